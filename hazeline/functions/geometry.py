@@ -156,8 +156,10 @@ def polygons_meet(a: Column, b: Column) -> Column:
     def touch(e: Column, f: Column) -> Column:
         return boxes_meet(_edge_bounds(e), _edge_bounds(f)) & straddles(e, f) & straddles(f, e)
 
-    rings_touch = let(near(b, a), lambda others: F.exists(near(a, b), lambda e: F.exists(others, lambda f: touch(e, f))))
-    return holds_ring(a, b) | holds_ring(b, a) | rings_touch
+    def touches_any(others: Column) -> Column:
+        return F.exists(near(a, b), lambda e: F.exists(others, lambda f: touch(e, f)))
+
+    return holds_ring(a, b) | holds_ring(b, a) | let(near(b, a), touches_any)
 
 
 def outline(polygon: Column) -> Column:

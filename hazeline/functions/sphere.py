@@ -17,6 +17,12 @@ def is_located(latitude: Column | str = "latitude", longitude: Column | str = "l
     return latitude.between(-90, 90) & longitude.between(-180, 180) & ((latitude != 0) | (longitude != 0))
 
 
+def grid_cell(cells_per_degree: int) -> list[Column]:
+    """``cell_x`` and ``cell_y``: where a row's ``longitude`` and ``latitude`` fall on a regular grid."""
+    axes = {"cell_x": "longitude", "cell_y": "latitude"}
+    return [F.floor(F.col(degrees) * cells_per_degree).cast("int").alias(name) for name, degrees in axes.items()]
+
+
 def distance_km(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lon_b: Column | str) -> Column:
     """The great-circle distance, by the haversine formula."""
     north = F.sin(F.radians(column(lat_b) - column(lat_a)) / 2)

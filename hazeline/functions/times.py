@@ -12,8 +12,7 @@ from hazeline.functions.values import column
 
 EPOCH = datetime(1970, 1, 1)
 
-_CLOCK = r"([01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = rf"^(?!0000)\d{{4}}-\d\d-\d\d[ T]{_CLOCK}:[0-5]\d(Z|[+-]{_CLOCK})?\z"
+_ISO_TIME = r"^(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:[+-](?:[01]\d|2[0-3]):[0-5]\d|Z|)\z"
 _YEAR_DAY = r"(?!0000)\d{4}(?!000)([0-2]\d\d|3[0-5]\d|36[0-6])"
 
 # IANA zone names that Java leaves out of its list, with the zone that each stands for.
@@ -45,10 +44,10 @@ def plus_hours(time: Column | str, hours: Column | int) -> Column:
 def parse_time(text: Column | str) -> Column:
     """Read ``YYYY-MM-DD HH:MM:SS`` (space or T, optional Z or offset) as UTC; null if unreadable."""
     text = column(text)
-    offset = F.substring(text, 21, 2).cast("int") * 60 + F.substring(text, 24, 2).cast("int")
-    sign = F.substring(text, 20, 1)
-    to_utc = F.when(sign == "+", -offset).when(sign == "-", offset).otherwise(0)
-    return F.when(text.rlike(_ISO_TIME), plus_minutes(F.substring(text, 1, 19).try_cast("timestamp_ntz"), to_utc))
+    is_shifted = (F.octet_length(text) > 20) & ~text.endswith("00:00")
+    offset = F.when(is_shifted, F.substring(text, 20, 6).cast("interval hour to minute"))
+    wall_clock = F.substring(text, 1, 19).try_cast("timestamp_ntz")
+    return F.when(text.rlike(_ISO_TIME), wall_clock - offset.otherwise(F.expr("INTERVAL 0 MINUTES")))
 
 
 def _day_of_year_time(text: Column, hours: Column, minutes: Column) -> Column:

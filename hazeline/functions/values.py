@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_DECIMAL_NUMBER = r"^[+-]?+\d*+\.?+\d*+(?:[eE][+-]?\d+)?+\z"
 
 
 def column(value: Column | str) -> Column:
@@ -25,13 +25,17 @@ def is_finite(value: Column | str) -> Column:
 
 
 def finite(value: Column | str) -> Column:
-    """The value, with NaN and infinities as null and -0.0 as 0.0."""
-    return F.when(is_finite(value), column(value) + 0.0)
+    """The value, with NaN and infinities as null and -0.0 as 0.0.
+
+    The remainder by infinity is the value itself if that is finite, and NaN if not. Unlike a CASE, it
+    evaluates the value only once.
+    """
+    return F.nanvl(column(value) % math.inf, F.lit(None)) + 0.0
 
 
 def number(text: Column) -> Column:
-    """The double that a text spells in decimal notation; null for anything else, such as 'NA'."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
+    """The double that a text spells in decimal notation; null for anything else, such as 'NA' or '1d'."""
+    return finite(F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double"))
 
 
 def not_negative(value: Column | str) -> Column:
@@ -46,14 +50,19 @@ def round_half_even(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def last_per_key(items: Column) -> Column:
+def last_per_key(items: Column, also: Callable[[Column], Column] | None = None) -> Column:
     """From an array of structs whose first field is ``key``, keep the greatest struct of each key.
 
-    This removes repeats within one fetched file where the file is, with no shuffle.
+    This removes repeats within one fetched file where the file is, with no shuffle. Structs for which
+    ``also`` holds are kept in any case.
     """
 
     def run_ends(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, place: ~item["key"].eqNullSafe(F.get(ordered, place + 1)["key"]))
+        def is_kept(item: Column, place: Column) -> Column:
+            is_last = ~item["key"].eqNullSafe(F.get(ordered, place + 1)["key"])
+            return is_last | also(item) if also else is_last
+
+        return F.filter(ordered, is_kept)
 
     return let(F.sort_array(items), run_ends)
 

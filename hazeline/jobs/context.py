@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.runtime import new_shared_folder
+from hazeline.runtime import shared_folder, unique_name
 from hazeline.settings import Settings
 from hazeline.sinks.warehouse import Warehouse
 from hazeline.sources.tables import Tables
@@ -14,10 +14,11 @@ class Run:
     """Resolves the settings. ``settings`` names the warehouse, so it can be handed on to other jobs."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
+        folder = settings.warehouse or f"{shared_folder(spark)}/{unique_name('warehouse')}"
         self.spark = spark
-        self.settings = replace(settings, warehouse=settings.warehouse or new_shared_folder(spark, "warehouse"))
+        self.settings = replace(settings, warehouse=folder)
         self.inputs = Tables(spark, data_dir, settings.sources)
-        self.warehouse = Warehouse(spark, self.settings.warehouse, settings.schema, settings.tables)
+        self.warehouse = Warehouse(spark, folder, settings.schema, settings.tables)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it."""

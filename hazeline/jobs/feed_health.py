@@ -1,5 +1,7 @@
 """Jobs that keep watch on the feeds."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,23 +9,22 @@ from hazeline.jobs.context import Run
 from hazeline.plans import feed_health, sketches
 from hazeline.runtime import side_by_side
 from hazeline.settings import DEFAULTS, Settings
+from hazeline.sinks.warehouse import Output
 from hazeline.sources.schemas import FILE_COLUMNS
 
 
 def feed_file_validation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Check the files of all feeds not checked before, quarantine the unusable ones, and return all verdicts."""
+    """Check the files not checked before, quarantine the unusable ones, and return the verdicts on all files."""
     run = Run(spark, data_dir, settings)
-    table, quarantine = "file_verdicts", "file_quarantine"
-    with run.warehouse.commit(table) as commit:
-        key = ["table_name", "file_id"]
-        unchecked = {
-            name: commit.not_in(table, run.inputs.read(name).withColumn("table_name", F.lit(name)), key).drop("table_name")
-            for name in feed_health.FILE_TABLES
-        }
-        commit.append(table, feed_health.verdicts(unchecked))
-        unusable = commit.read(table).where(F.isnull("elements")).select("table_name", *FILE_COLUMNS, "verdict", "body")
-        commit.append(quarantine, commit.not_in(quarantine, unusable, key))
-    return feed_health.with_redeliveries(commit.read(table))
+    logs = {name: f"{name}_verdicts" for name in feed_health.FILE_TABLES}
+    with run.warehouse.commit("file_verdicts") as commit:
+        checked = feed_health.verdicts({name: commit.unseen(logs[name], run.inputs.read(name)) for name in logs})
+        commit.split(
+            checked,
+            *[Output(logs[name], F.col("table_name") == name, checked.drop("body").columns) for name in logs],
+            Output("file_quarantine", F.isnull("elements"), ["table_name", *FILE_COLUMNS, "verdict", "body"]),
+        )
+    return feed_health.with_redeliveries(reduce(DataFrame.union, map(commit.read, logs.values())))
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,7 +32,7 @@ def active_sensors_approx(spark: SparkSession, data_dir: str, settings: Settings
     run = Run(spark, data_dir, settings)
     table, snapshot_log = "sensor_activity_sketches", "sensor_activity_snapshot_log"
     with run.warehouse.commit(table) as commit:
-        rows = commit.not_in(snapshot_log, run.inputs.read("sensor_readings"), ["fetched_at"])
+        rows = commit.unseen(snapshot_log, run.inputs.read("sensor_readings"), "fetched_at")
         side_by_side(
             spark,
             lambda: commit.append(table, sketches.daily_activity(rows)),

@@ -17,7 +17,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_GRID_CLOCK = datetime(2025, 11, 6)
 
-DETECTION_FEED = SnapshotFeed("fire_detect", "fire_detects", detections.parse, detections.latest_per_place, detections.rejected)
+DETECTION_FEED = SnapshotFeed(
+    "fire_detect", "fire_detects", detections.TABLE_COLUMNS, detections.parse, detections.records
+)
 
 
 def fire_points_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,7 +53,7 @@ def fire_perimeters_load(spark: SparkSession, data_dir: str, settings: Settings
 def fire_detects_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the detection files; return each file's latest detection at each place."""
     run = Run(spark, data_dir, settings)
-    return DETECTION_FEED.load(run.warehouse, run.inputs.read("detect_files"))
+    return DETECTION_FEED.load(run.warehouse, run.inputs.read("detect_files")).read(DETECTION_FEED.snapshots_table)
 
 
 def detect_grid_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,8 +65,9 @@ def detect_grid_load(spark: SparkSession, data_dir: str, settings: Settings = DE
 def detect_grid_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build a grid of past detections from the detection files, as of the clock, and replace its table."""
     run = Run(spark, data_dir, settings)
-    found = detections.distinct_detections(detections.parse(run.inputs.read("detect_files")))
-    return run.replace("rebuilt_detect_grid", with_srid(detections.activity_grid(found, settings.clock or DEFAULT_GRID_CLOCK)))
+    found = detections.distinct_detections(run.inputs.read("detect_files"))
+    grid = detections.activity_grid(found, settings.clock or DEFAULT_GRID_CLOCK)
+    return run.replace("rebuilt_detect_grid", with_srid(grid))
 
 
 def detect_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,12 +75,14 @@ def detect_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     run = Run(spark, data_dir, settings)
     table, file_log, day = "detections", "detections_file_log", times.day("utc_ts")
     with run.warehouse.commit(table) as commit:
-        files = commit.not_in(file_log, run.inputs.read("detect_files"), ["file_id"])
-        merged = detections.distinct_detections(detections.parse(files))
+        files = commit.unseen(file_log, run.inputs.read("detect_files"))
+        merged = detections.distinct_detections(files)
         if commit.has(table):
             new = materialize(merged)
             merged = detections.merge(commit.with_stored(table, new, commit.days_to_read(table, new, day)))
         side_by_side(
-            spark, lambda: commit.replace_days(table, merged, day), lambda: commit.append(file_log, files.select("file_id"))
+            spark,
+            lambda: commit.replace_days(table, merged, day),
+            lambda: commit.append(file_log, files.select("file_id")),
         )
     return commit.read(table)

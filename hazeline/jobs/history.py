@@ -1,9 +1,10 @@
 """Merge reading snapshots into their histories.
 
 Each source has its own table ``history_<source>``, stored by day; a merge rewrites only the days that
-its readings fall on. All sources append to ``history_change_log``, ``history_quarantine`` and
-``history_merges``, which tallies the snapshots applied. A source's four writes are one commit, so
-after a stop a snapshot has been applied in full or not at all, and is never applied twice.
+its readings fall on. ``history_<source>_snapshots`` lists the snapshots applied. All sources append to
+``history_change_log``, ``history_quarantine`` and ``history_merges``, which counts what each merge did.
+A source's five writes are one commit, so after a stop a snapshot has been applied in full or not at
+all, and is never applied twice.
 """
 
 import logging
@@ -17,10 +18,11 @@ from hazeline.functions import times
 from hazeline.jobs import readings
 from hazeline.jobs.context import Run
 from hazeline.operators import upsert
-from hazeline.plans import history, monitors, sensors
+from hazeline.plans import history, monitors, sensors, snapshots
 from hazeline.plans.history import Source
-from hazeline.runtime import cached, materialize, side_by_side
+from hazeline.runtime import side_by_side
 from hazeline.settings import DEFAULTS, Settings
+from hazeline.sinks.warehouse import Commit, Output
 from hazeline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -55,105 +57,115 @@ def history_sync_mobile(spark: SparkSession, data_dir: str, settings: Settings =
 
 def history_sync_all(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run all five merges; return, per source, the rows that all merges so far have affected."""
-    return sync_all(Run(spark, data_dir, settings), fetched_readings)
+    return sync_all(Run(spark, data_dir, settings), merge_fetched)
 
 
 def history_changelog(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring all histories up to date; return every change that was ever made to a stored reading."""
     run = Run(spark, data_dir, settings)
-    sync_all(run, fetched_readings)
+    sync_all(run, merge_fetched)
     return run.warehouse.table(CHANGE_LOG)
 
 
 def history_key_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A dry run: set aside the rows that the merges would refuse, touch no history, and return their keys."""
     run = Run(spark, data_dir, settings)
-    from_sensors, from_monitors = all_incoming(run.inputs)
-    refused = [history.refused_rows(rows, history.offers(rows)) for rows in (from_sensors, materialize(from_monitors))]
-    return history.refused_keys(run.replace("history_refused_rows", refused[0].unionByName(refused[1], allowMissingColumns=True)))
+    from_sensors, from_monitors = map(history.refused_rows, all_incoming(run.inputs))
+    refused = from_sensors.unionByName(from_monitors, allowMissingColumns=True)
+    return history.refused_keys(run.replace("history_refused_rows", refused))
 
 
 def all_incoming(inputs: Tables) -> tuple[DataFrame, DataFrame]:
     """The incoming rows of the sensor history, and those of the four monitor histories."""
-    outliers = inputs.read("unit_outliers")
+    outliers, names = inputs.read("unit_outliers"), inputs.read("sensor_names")
     return (
-        history.incoming_sensors(sensors.readings(inputs.read("sensor_readings")), outliers, inputs.read("sensor_names")),
-        history.incoming_monitors(monitors.readings(monitors.parse(inputs.read("monitor_files"))), outliers),
+        history.incoming_sensors(sensors.readings(inputs.read("sensor_readings")), outliers, names),
+        history.incoming_monitors(monitors.readings(inputs.read("monitor_files")), outliers),
     )
 
 
-def fetched_readings(run: Run, source: Source) -> DataFrame:
-    """A source's readings, straight from its feeds."""
-    if source is history.PURPLE_AIR:
-        return sensors.readings(run.inputs.read("sensor_readings"))
-    return monitors.readings(monitors.parse(run.inputs.read("monitor_files"), source.feeds))
-
-
-def loaded_readings(run: Run, source: Source) -> DataFrame:
-    """A source's readings from the tables that the load jobs wrote, which saves parsing them again."""
-    if source is history.PURPLE_AIR:
-        return run.warehouse.table(readings.SENSOR_SNAPSHOTS)
-    tables = {feed: run.warehouse.table(readings.MONITOR_FEEDS[feed].snapshots_table) for feed in source.feeds}
-    return reduce(DataFrame.union, (rows.withColumn("feed", F.lit(feed)) for feed, rows in tables.items()))
+def table_of(source: Source) -> str:
+    return f"history_{source.name}"
 
 
-def sync_all(run: Run, readings_of: Callable[[Run, Source], DataFrame]) -> DataFrame:
+def sync_all(run: Run, merge_one: Callable[[Run, Source], None]) -> DataFrame:
     """Merge all sources side by side. If one fails the others still commit, and then the error is raised."""
+    side_by_side(run.spark, *[partial(merge_one, run, source) for source in history.SOURCES])
+    return history.accounts(run.warehouse.table(MERGES))
 
-    def sync(source: Source) -> None:
-        merge(run, source, readings_of(run, source))
 
-    side_by_side(run.spark, *[partial(sync, source) for source in history.SOURCES])
-    return history.accounts(run.warehouse.table(MERGES))
+def merge_fetched(run: Run, source: Source) -> None:
+    """Merge a source straight from its feeds."""
+    if source is history.PURPLE_AIR:
+        merge(run, source, run.inputs.read("sensor_readings"), sensors.readings)
+    else:
+        merge(run, source, run.inputs.read("monitor_files").where(F.col("feed").isin(*source.feeds)), monitors.readings)
 
 
-def table_of(source: Source) -> str:
-    return f"history_{source.name}"
+def merge_loaded(run: Run, source: Source) -> None:
+    """Merge a source from the tables that the load jobs wrote, which saves parsing its feeds again."""
+    if source is history.PURPLE_AIR:
+        rows = run.warehouse.table(readings.SENSOR_SNAPSHOTS)
+    else:
+        tables = {feed: run.warehouse.table(readings.MONITOR_FEEDS[feed].snapshots_table) for feed in source.feeds}
+        rows = reduce(DataFrame.union, (table.withColumn("feed", F.lit(feed)) for feed, table in tables.items()))
+    merge(run, source, rows, lambda loaded: loaded)
 
 
-def merge(run: Run, source: Source, rows: DataFrame) -> None:
-    """Apply the snapshots among a source's readings that haven't been applied yet.
+def merge(run: Run, source: Source, feed: DataFrame, to_readings: Callable[[DataFrame], DataFrame]) -> None:
+    """Apply the snapshots in ``feed`` that haven't been applied yet; only those go through ``to_readings``.
 
-    The first merge starts from the source's rows in the input table ``reading_history``.
+    The first merge starts from the source's rows in the input table ``reading_history``. Snapshots take
+    effect in the order in which they were fetched, but after all that earlier merges applied.
     """
-    table, day, tallied = table_of(source), times.day("utc_ts"), Observation()
-    with (
-        run.warehouse.commit(table) as commit,
-        cached(_incoming(run, source, commit.not_in(MERGES, rows, [source.snapshot_column]))) as incoming,
-        cached(history.offers(incoming)) as offers,
-    ):
-        if not commit.has(table):
-            stored = run.inputs.read("reading_history").where(F.col("source") == source.name)
-        elif days := commit.days_to_read(table, offers, day):
-            stored = commit.read(table, days)
-        else:
+    table = table_of(source)
+    applied, snapshot = f"{table}_snapshots", "fetched_at" if source is history.PURPLE_AIR else "file_id"
+    with run.warehouse.commit(table) as commit:
+        new = commit.unseen(applied, feed, snapshot)
+        if commit.has(table) and new.isEmpty():
             log.info("%s: no new snapshots", table)
             return
-        with cached(history.replay(stored, offers)) as replayed:
-            counts = [F.sum(F.when(F.col("outcome") == name, F.col("keys"))).alias(name) for name in (upsert.INSERTED, upsert.UPDATED)]
-            commit.append(MERGES, history.tallies(replayed, offers).observe(tallied, *counts))
-            side_by_side(
-                run.spark,
-                lambda: commit.replace_days(table, history.final_rows(replayed, source), day),
-                lambda: commit.append(CHANGE_LOG, history.change_log(replayed), times.day("changed_at")),
-                lambda: commit.append(QUARANTINE, history.as_quarantine(history.refused_rows(incoming, offers))),
-            )
-    log.info(
-        "%s: inserted %d rows, replaced %d, quarantined %d",
-        table,
-        tallied.get[upsert.INSERTED] or 0,
-        tallied.get[upsert.UPDATED] or 0,
-        commit.written[QUARANTINE],
+        side_by_side(
+            run.spark,
+            lambda: _apply(run, commit, source, to_readings(new)),
+            lambda: commit.append(applied, new.select(snapshot).distinct()),
+        )
+
+
+def _apply(run: Run, commit: Commit, source: Source, rows: DataFrame) -> None:
+    table, day, tally = table_of(source), times.day("utc_ts"), Observation()
+    is_first = not commit.has(table)
+    incoming = _incoming(run.inputs, source, rows)
+    if is_first:
+        stored = run.inputs.read("reading_history").where(F.col("source") == source.name)
+    else:
+        stored = commit.read(table, commit.days_to_read(table, incoming, day))
+    outcomes = history.outcomes(stored, history.offers(incoming)).observe(
+        tally, *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in history.OUTCOMES]
     )
-
-
-def _incoming(run: Run, source: Source, rows: DataFrame) -> DataFrame:
-    outliers = run.inputs.read("unit_outliers") if source.takes_outlier_codes else None
+    outputs = [
+        Output(table, F.col("is_final"), ["source", *source.columns, "changes"], replace_days=day),
+        Output(CHANGE_LOG, history.is_change(), history.CHANGE_LOG_COLUMNS),
+        Output(QUARANTINE, snapshots.is_refused(), history.QUARANTINE_COLUMNS),
+    ]
+    commit.split(history.versions(outcomes), *outputs)
+
+    # Spark drops the tally from a plan that it knows to be empty.
+    counts = tally.get if any(commit.written[o.table] for o in outputs) else dict.fromkeys(history.OUTCOMES, 0)
+    if not is_first:
+        counts[upsert.STORED] = 0
+    figures = [F.lit(count).cast("bigint").alias(outcome) for outcome, count in counts.items()]
+    commit.append(MERGES, run.spark.range(1, numPartitions=1).select(F.lit(source.name).alias("source"), *figures))
+    log.info("%s: %s", table, ", ".join(f"{counts[outcome]} {outcome}" for outcome in history.OUTCOMES[1:]))
+
+
+def _incoming(inputs: Tables, source: Source, rows: DataFrame) -> DataFrame:
+    outliers = inputs.read("unit_outliers") if source.takes_outlier_codes else None
     if source is history.PURPLE_AIR:
-        return history.incoming_sensors(rows, outliers, run.inputs.read("sensor_names"))
+        return history.incoming_sensors(rows, outliers, inputs.read("sensor_names"))
     return history.incoming_monitors(rows, outliers, [source])
 
 
 def _sync(run: Run, source: Source) -> DataFrame:
-    merge(run, source, fetched_readings(run, source))
+    merge_fetched(run, source)
     return run.warehouse.table(table_of(source)).select(*source.columns)

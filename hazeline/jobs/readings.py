@@ -8,38 +8,28 @@ from pyspark.sql import functions as F
 
 from hazeline.jobs.context import Run
 from hazeline.jobs.snapshot_feed import SnapshotFeed
-from hazeline.plans import air_layer, exclusions, monitors, sensors
+from hazeline.plans import air_layer, exclusions, monitors, sensors, snapshots
 from hazeline.runtime import side_by_side
 from hazeline.settings import DEFAULTS, Settings
+from hazeline.sinks.warehouse import Output
 from hazeline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
 SENSOR_SNAPSHOTS = "purple_air_snapshots"
 
-
-def _monitor_feed(name: str, current_table: str) -> SnapshotFeed:
-    return SnapshotFeed(
-        name,
-        current_table,
-        parse=partial(monitors.parse, feeds=[name]),
-        rows=lambda parsed: monitors.readings(parsed).select(*monitors.TABLE_COLUMNS[name]),
-        rejected=monitors.rejected,
-    )
-
-
+_CURRENT_MONITOR_TABLES = {
+    "airnow": "airnow_monitors",
+    "clarity": "clarity_sensors",
+    "airsis": "airsis_monitors",
+    "wrcc": "wrcc_monitors",
+}
 MONITOR_FEEDS = {
-    "airnow": _monitor_feed("airnow", "airnow_monitors"),
-    "clarity": _monitor_feed("clarity", "clarity_sensors"),
-    "airsis": _monitor_feed("airsis", "airsis_monitors"),
-    "wrcc": _monitor_feed("wrcc", "wrcc_monitors"),
+    feed: SnapshotFeed(feed, table, monitors.TABLE_COLUMNS[feed], monitors.parse, monitors.records)
+    for feed, table in _CURRENT_MONITOR_TABLES.items()
 }
 
 
-def _load_monitors(run: Run, feed: str) -> DataFrame:
-    return MONITOR_FEEDS[feed].load(run.warehouse, run.inputs.read("monitor_files"))
-
-
 def airnow_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load the agency monitors' snapshots; return all their readings with AQI, latency and status."""
     return _load_monitors(Run(spark, data_dir, settings), "airnow")
@@ -53,22 +43,29 @@ def clarity_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def mobile_monitors_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load each mobile fleet into its own tables; return the readings of both, labelled by provider."""
     run = Run(spark, data_dir, settings)
-    return reduce(DataFrame.union, side_by_side(spark, *[partial(_load_monitors, run, feed) for feed in monitors.MOBILE_FEEDS]))
+    loads = [partial(_load_monitors, run, feed) for feed in monitors.MOBILE_FEEDS]
+    return reduce(DataFrame.union, side_by_side(spark, *loads))
+
+
+def _load_monitors(run: Run, name: str) -> DataFrame:
+    feed, files = MONITOR_FEEDS[name], run.inputs.read("monitor_files")
+    return feed.load(run.warehouse, files.where(F.col("feed") == name)).read(feed.snapshots_table)
 
 
 def monitor_current_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the four monitor tables that the map reads up to date, without archiving; return them as one."""
     run = Run(spark, data_dir, settings)
     files = run.inputs.read("monitor_files")
+    checked = monitors.check(files)
+    columns = ["sector_id", "file_id", "pos", "fetched_at", "unit_id", "latitude", "longitude", "utc_ts"]
+    columns += ["raw_pm25", "nowcast", "site_name", "aqi", "latency_mins", "status"]
 
-    def refresh(feed: str) -> DataFrame:
-        return MONITOR_FEEDS[feed].refresh_current(run.warehouse, files).select(
-            F.lit(feed).alias("feed"),
-            *("sector_id", "file_id", "pos", "fetched_at", "unit_id", "latitude", "longitude", "utc_ts"),
-            *("raw_pm25", "nowcast", "site_name", "aqi", "latency_mins", "status"),
-        )
+    def refresh(name: str) -> DataFrame:
+        own = F.col("feed") == name
+        current = MONITOR_FEEDS[name].refresh_current(run.warehouse, files.where(own), checked.where(own))
+        return current.select(F.lit(name).alias("feed"), *columns)
 
-    return reduce(DataFrame.union, side_by_side(spark, *[partial(refresh, feed) for feed in MONITOR_FEEDS]))
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(refresh, name) for name in MONITOR_FEEDS]))
 
 
 def purple_air_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,22 +76,20 @@ def purple_air_load(spark: SparkSession, data_dir: str, settings: Settings = DEF
     run = Run(spark, data_dir, settings)
     snapshot_log, quarantine, current = "purple_air_snapshot_log", "purple_air_quarantine", "purple_air"
     with run.warehouse.commit(sensors.FEED) as commit:
-        rows = commit.not_in(snapshot_log, run.inputs.read("sensor_readings"), ["fetched_at"])
-        readings = sensors.readings(rows)
+        rows = commit.unseen(snapshot_log, run.inputs.read("sensor_readings"), "fetched_at")
+        records = sensors.records(rows)
+        loaded = Output(SENSOR_SNAPSHOTS, ~snapshots.is_refused(), sensors.TABLE_COLUMNS)
+        refused = Output(quarantine, snapshots.is_refused(), sensors.QUARANTINE_COLUMNS)
 
         def refresh_current() -> None:
             commit.append(snapshot_log, rows.groupBy("fetched_at").agg(F.count("*").alias("rows")))
-            newest = commit.read(snapshot_log).agg(F.max("fetched_at")).scalar()
-            commit.replace(current, commit.with_stored(current, readings).where(F.col("fetched_at") == newest))
-
-        side_by_side(
-            spark,
-            lambda: commit.append(SENSOR_SNAPSHOTS, readings),
-            lambda: commit.append(quarantine, sensors.rejected(rows)),
-            refresh_current,
-        )
-    loaded, refused = commit.written[SENSOR_SNAPSHOTS], commit.written[quarantine]
-    log.info("%s: read %d rows, loaded %d, quarantined %d", sensors.FEED, loaded + refused, loaded, refused)
+            if commit.written[snapshot_log] or not commit.has(current):
+                readings = commit.with_stored(current, records.where(loaded.where).select(*loaded.columns))
+                newest = commit.read(snapshot_log).agg(F.max("fetched_at")).scalar()
+                commit.replace(current, readings.where(F.col("fetched_at") == newest))
+
+        side_by_side(spark, lambda: commit.split(records, loaded, refused), refresh_current)
+    log.info("%s: read %d rows", sensors.FEED, commit.written[SENSOR_SNAPSHOTS] + commit.written[quarantine])
     return commit.read(SENSOR_SNAPSHOTS)
 
 
@@ -104,10 +99,11 @@ def exclusion_lists_load(spark: SparkSession, data_dir: str, settings: Settings
     files = run.inputs.read("exclusion_files")
 
     def load(list_name: str) -> DataFrame:
-        feed = SnapshotFeed(f"{list_name}_exclusion", f"{list_name}_exclusions", exclusions.parse, exclusions.entries)
-        entries = feed.load(run.warehouse, files.where(F.col("list_name") == list_name))
-        in_force = run.warehouse.table(feed.current_files_table).select("file_id", F.lit(True).alias("is_current"))
-        return entries.join(in_force, "file_id", "left").fillna(False, "is_current")
+        name = f"{list_name}_exclusion"
+        feed = SnapshotFeed(name, f"{name}s", exclusions.TABLE_COLUMNS, exclusions.parse, exclusions.records)
+        commit = feed.load(run.warehouse, files.where(F.col("list_name") == list_name))
+        in_force = commit.read(feed.current_files_table).select("file_id", F.lit(True).alias("is_current"))
+        return commit.read(feed.snapshots_table).join(in_force, "file_id", "left").fillna(False, "is_current")
 
     return reduce(DataFrame.union, side_by_side(spark, *[partial(load, name) for name in exclusions.LISTS]))
 
@@ -115,7 +111,7 @@ def exclusion_lists_load(spark: SparkSession, data_dir: str, settings: Settings
 def air_quality_layer(inputs: Tables) -> DataFrame:
     """The newest reading of every unit, straight from the feeds."""
     return air_layer.current_layer(
-        monitors.current(monitors.parse(inputs.read("monitor_files"))),
+        monitors.current(inputs.read("monitor_files")),
         sensors.readings(sensors.newest_snapshot(inputs.read("sensor_readings"))),
         inputs.read("unit_outliers"),
         inputs.read("sensor_names"),

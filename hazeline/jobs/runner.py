@@ -58,13 +58,15 @@ def run_named_jobs(
     def readings_then_history() -> None:
         side_by_side(spark, *[partial(attempt, name) for name in READING_LOADS])
         all_loaded = all(name in results for name in READING_LOADS)
-        attempt(HISTORY_SYNC, partial(history.sync_all, run, history.loaded_readings) if all_loaded else None)
+        attempt(HISTORY_SYNC, partial(history.sync_all, run, history.merge_loaded) if all_loaded else None)
 
     side_by_side(spark, readings_then_history, *[partial(attempt, name) for name in OTHER_LOADS])
 
     def summary(name: str) -> DataFrame:
         if name not in results:
             return spark.range(1, numPartitions=1).select(F.lit(name), F.lit("failed"), F.lit(None).cast("bigint"))
-        return results[name].agg(F.lit(name), F.lit("ok"), F.sum("final_rows") if name == HISTORY_SYNC else F.count("*"))
+        rows = F.sum("final_rows") if name == HISTORY_SYNC else F.count("*")
+        return results[name].agg(F.lit(name), F.lit("ok"), rows)
 
-    return reduce(DataFrame.union, (summary(name) for name in JOBS if name in names)).toDF("job", "outcome", "row_count")
+    summaries = [summary(name) for name in JOBS if name in names]
+    return reduce(DataFrame.union, summaries).toDF("job", "outcome", "row_count")

@@ -15,22 +15,22 @@ from hazeline.functions import times
 from hazeline.functions.geometry import with_srid
 from hazeline.jobs.context import Run
 from hazeline.plans import smoke, snapshots
-from hazeline.runtime import cached, materialize, side_by_side
+from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
-from hazeline.sinks.warehouse import Commit, Warehouse
+from hazeline.sinks.warehouse import Commit, Output, Warehouse
 
 log = logging.getLogger(__name__)
 
 RECORDS, FILE_LOG, QUARANTINE = "smoke_plume_records", "smoke_file_log", "smoke_quarantine"
-PLUMES, RUNS = "smoke_plumes", "smoke_runs"
-PAYLOADS, STATUS, STATUS_ARCHIVE, METRICS = "smoke_payloads", "smoke_status", "smoke_status_archive", "smoke_metrics"
+PLUMES, RUNS, RECENT_RUNS = "smoke_plumes", "smoke_runs", "smoke_recent_runs"
+STATUS, STATUS_ARCHIVE = "smoke_status", "smoke_status_archive"
+PAYLOADS, METRICS = "smoke_payloads", "smoke_metrics"
 
 
 def smoke_plumes_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the whole smoke job; return the plumes that the map shows after each sector's last file."""
     run = Run(spark, data_dir, settings)
-    load_files(run, run.inputs.read("smoke_files"))
-    return run.warehouse.table(PLUMES)
+    return load_files(run, run.inputs.read("smoke_files"))
 
 
 def smoke_plume_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,13 +48,14 @@ def smoke_payload_archive(spark: SparkSession, data_dir: str, settings: Settings
 def smoke_status_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish each run's status document and each sector's newest; return them without their count maps."""
     run = Run(spark, data_dir, settings)
-    return _publish_status(run, _replayed_runs(run)).drop("counts_by_density", "counts_by_satellite")
+    runs = materialize(smoke.replay(run.inputs.read("smoke_files"), settings))
+    return _publish_status(run, runs, runs).drop("counts_by_density", "counts_by_satellite")
 
 
 def smoke_run_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write one monitoring record per run as JSON lines; return their figures."""
     run = Run(spark, data_dir, settings)
-    return _publish_metrics(run, _replayed_runs(run)).drop("environment", "job")
+    return _publish_metrics(run, smoke.replay(run.inputs.read("smoke_files"), settings)).drop("environment", "job")
 
 
 def archived_payload(warehouse: Warehouse, sector_id: int, key: str) -> str | None:
@@ -64,57 +65,75 @@ def archived_payload(warehouse: Warehouse, sector_id: int, key: str) -> str | No
     return found.agg(F.max_by("body", "file_id")).first()[0]
 
 
-def load_files(run: Run, files: DataFrame) -> None:
-    """Take in the files not seen before and bring every output up to date."""
-    records, _ = side_by_side(run.spark, partial(_record, run, files), partial(_best_effort, _archive, run, files))
-    with run.warehouse.commit(PLUMES) as commit:
-        # Deciding again from the narrow file log puts a late file in its proper place.
-        commit.replace(RUNS, smoke.runs(records.read(FILE_LOG), run.settings.smoke_retention_hours))
-        runs = commit.read(RUNS)
-        last_filled = snapshots.newest(runs.where(F.col("action") == smoke.REPLACED))
-        candidates = records.read(RECORDS, records.days_to_read(RECORDS, last_filled, times.day("fetched_at")))
-        commit.replace(PLUMES, with_srid(smoke.shown_plumes(candidates, runs)))
-    side_by_side(run.spark, *[partial(_best_effort, step, run, runs) for step in (_publish_status, _publish_metrics)])
+def load_files(run: Run, files: DataFrame) -> DataFrame:
+    """Take in the files not seen before, bring every output up to date, and return the plumes shown."""
+    loaded, _ = side_by_side(run.spark, partial(_record, run, files), partial(_best_effort, _archive, run, files))
+    decided = _decide(run, loaded.read(FILE_LOG), loaded.read(RECORDS))
+    runs = decided.read(RUNS)
+    side_by_side(
+        run.spark,
+        partial(_best_effort, _publish_status, run, runs, decided.read(RECENT_RUNS)),
+        partial(_best_effort, _publish_metrics, run, runs),
+    )
+    return decided.read(PLUMES)
 
 
-def _best_effort(step: Callable[[Run, DataFrame], DataFrame], run: Run, rows: DataFrame) -> None:
+def _best_effort(step: Callable[..., DataFrame], run: Run, *inputs: DataFrame) -> None:
     try:
-        step(run, rows)
+        step(run, *inputs)
     except Exception:
         log.warning("a side output of the smoke job failed; the next run will catch up", exc_info=True)
 
 
-def _replayed_runs(run: Run) -> DataFrame:
-    summaries = smoke.summaries(smoke.parse(run.inputs.read("smoke_files")), run.settings)
-    return materialize(smoke.runs(materialize(summaries), run.settings.smoke_retention_hours))
+def _record(run: Run, files: DataFrame) -> Commit:
+    with run.warehouse.commit(RECORDS) as commit:
+        parsed = smoke.with_summary(smoke.parse(commit.unseen(FILE_LOG, files)), run.settings)
+        commit.split(
+            with_srid(smoke.records(parsed)),
+            Output(RECORDS, snapshots.is_loaded(), smoke.PLUME_COLUMNS),
+            Output(QUARANTINE, snapshots.is_refused(), snapshots.QUARANTINE_COLUMNS),
+            Output(FILE_LOG, F.col("opens_file"), smoke.SUMMARY_COLUMNS),
+        )
+    return commit
 
 
-def _record(run: Run, files: DataFrame) -> Commit:
-    with run.warehouse.commit(RECORDS) as commit, cached(smoke.parse(commit.not_in(FILE_LOG, files, ["file_id"]))) as parsed:
-        commit.append(FILE_LOG, smoke.summaries(parsed, run.settings))
+def _decide(run: Run, file_log: DataFrame, records: DataFrame) -> Commit:
+    """Apply the keep-or-clear rule to the logged files that have no run yet.
+
+    They are replayed after the few earlier files that bear on them, which ``smoke_recent_runs`` remembers.
+    """
+    with run.warehouse.commit(PLUMES) as commit:
+        new_files, new_plumes = commit.unseen(RUNS, file_log), commit.unseen(RUNS, records)
+        files = new_files.withColumn("is_new", F.lit(True))
+        if commit.has(RECENT_RUNS):
+            earlier = smoke.files_that_bear_on(new_files, commit.read(RECENT_RUNS), commit.read(RUNS))
+            files = files.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        commit.replace(RECENT_RUNS, smoke.runs(files, run.settings.smoke_retention_hours))
+        recent = commit.read(RECENT_RUNS)
+        shown = smoke.still_shown(commit.with_stored(PLUMES, new_plumes.select(*smoke.SHOWN_COLUMNS)), recent)
         side_by_side(
             run.spark,
-            lambda: commit.append(RECORDS, with_srid(smoke.plumes(parsed)), times.day("fetched_at")),
-            lambda: commit.append(QUARANTINE, snapshots.rejected_files(parsed)),
+            lambda: commit.append(RUNS, recent.where("is_new").drop("is_new")),
+            lambda: commit.replace(PLUMES, with_srid(shown)),
         )
-    log.info("smoke: read %d files, loaded %d plumes, quarantined %d files", *[commit.written[t] for t in (FILE_LOG, RECORDS, QUARANTINE)])
     return commit
 
 
 def _archive(run: Run, files: DataFrame) -> DataFrame:
     with run.warehouse.commit(PAYLOADS) as commit:
-        payloads = smoke.payloads(commit.not_in(PAYLOADS, files, ["file_id"]), run.settings)
+        payloads = smoke.payloads(commit.unseen(PAYLOADS, files), run.settings)
         commit.append(PAYLOADS, payloads, times.day("fetched_at"), sorted_by=["sector_id"])
     return commit.read(PAYLOADS)
 
 
-def _publish_status(run: Run, runs: DataFrame) -> DataFrame:
+def _publish_status(run: Run, runs: DataFrame, recent_runs: DataFrame) -> DataFrame:
     with run.warehouse.commit(STATUS) as commit:
-        dated = smoke.status_documents(commit.not_in(STATUS_ARCHIVE, runs, ["file_id"]), run.settings)
+        dated = smoke.status_documents(commit.unseen(STATUS_ARCHIVE, runs), run.settings)
+        current = smoke.status_documents(snapshots.newest(recent_runs), run.settings)
         side_by_side(
             run.spark,
             lambda: commit.append(STATUS_ARCHIVE, dated, times.day("last_checked"), "json", sorted_by=["sector_id"]),
-            lambda: commit.replace(STATUS, smoke.status_documents(snapshots.newest(runs), run.settings), "json"),
+            lambda: commit.replace(STATUS, current, "json"),
         )
     return commit.read(STATUS_ARCHIVE)
 
@@ -122,6 +141,5 @@ def _publish_status(run: Run, runs: DataFrame) -> DataFrame:
 def _publish_metrics(run: Run, runs: DataFrame) -> DataFrame:
     labels = {"environment": F.lit(run.settings.environment), "job": F.lit(smoke_plumes_load.__name__)}
     with run.warehouse.commit(METRICS) as commit:
-        records = smoke.run_metrics(commit.not_in(METRICS, runs, ["file_id"])).withColumns(labels)
-        commit.append(METRICS, records, file_format="json")
+        commit.append(METRICS, smoke.run_metrics(commit.unseen(METRICS, runs)).withColumns(labels), file_format="json")
     return commit.read(METRICS)

@@ -8,29 +8,28 @@
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hazeline.plans import snapshots
-from hazeline.runtime import cached, side_by_side
-from hazeline.sinks.warehouse import Commit, Warehouse
-from hazeline.sources.schemas import FILE_COLUMNS, SNAPSHOT_ORDER
+from hazeline.sinks.warehouse import Commit, Output, Warehouse
+from hazeline.sources.schemas import FILE_COLUMNS
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class SnapshotFeed:
-    """A feed's table names, and the plans that parse its files and give their rows and refusals."""
+    """A feed's tables and columns, and its two plans as described in :mod:`hazeline.plans.snapshots`."""
 
     name: str
     current_table: str
+    columns: Sequence[str]
     parse: Callable[[DataFrame], DataFrame]
-    rows: Callable[[DataFrame], DataFrame]
-    rejected: Callable[[DataFrame], DataFrame] = snapshots.rejected_files
+    records: Callable[[DataFrame], DataFrame]
 
     @property
     def snapshots_table(self) -> str:
@@ -40,56 +39,42 @@ class SnapshotFeed:
     def current_files_table(self) -> str:
         return f"{self.name}_current_files"
 
-    def load(self, warehouse: Warehouse, files: DataFrame) -> DataFrame:
-        """Parse the files not seen before, once, write all tables, and return the rows of all snapshots.
-
-        The file log is published last. After a stop the same files are read again, and refreshing the
-        current table with them a second time changes nothing.
-        """
+    def load(self, warehouse: Warehouse, files: DataFrame) -> Commit:
+        """Parse the files not seen before, once, and change all five tables together."""
         file_log, quarantine, seen = f"{self.name}_file_log", f"{self.name}_quarantine", Observation()
-        with (
-            warehouse.commit(self.name) as archive,
-            warehouse.commit(self.current_table) as current,
-            cached(snapshots.without_accepted_bodies(self.parse(archive.not_in(file_log, files, ["file_id"])))) as parsed,
-        ):
-            logged = parsed.select(*FILE_COLUMNS, "verdict", "accepted", "elements")
-            recovered = F.count_if(F.col("verdict") == "recovered").alias("recovered")
-            archive.append(file_log, logged.observe(seen, F.sum("elements").alias("elements"), recovered))
-            side_by_side(
-                warehouse.spark,
-                lambda: archive.append(self.snapshots_table, self.rows(parsed)),
-                lambda: archive.append(quarantine, self.rejected(parsed)),
-                lambda: self._refresh(current, parsed),
+        with warehouse.commit(self.name) as commit:
+            parsed = self.parse(commit.unseen(file_log, files)).observe(
+                seen, F.sum("elements").alias("rows"), F.count_if(F.col("verdict") == "recovered").alias("recovered")
             )
-        log.info(
-            "%s: read %d files with %d rows, loaded %d rows, quarantined %d files and rows",
-            self.name,
-            archive.written[file_log],
-            seen.get["elements"] or 0,
-            archive.written[self.snapshots_table],
-            archive.written[quarantine],
-        )
-        if seen.get["recovered"]:
-            log.warning("%s: ignored text after the document in %d files; see %s", self.name, seen.get["recovered"], file_log)
-        return archive.read(self.snapshots_table)
-
-    def refresh_current(self, warehouse: Warehouse, files: DataFrame) -> DataFrame:
-        """Bring only the current table up to date, and return it."""
-        with warehouse.commit(self.current_table) as current:
-            self._refresh(current, self.parse(files).drop("body"))
-        return current.read(self.current_table)
-
-    def _refresh(self, commit: Commit, parsed: DataFrame) -> None:
-        if commit.has(self.current_files_table):
-            shown = commit.read(self.current_files_table).select(
-                F.col("sector_id").alias("shown_sector"), F.struct(*SNAPSHOT_ORDER).alias("shown")
+            commit.split(
+                self.records(parsed),
+                Output(self.snapshots_table, snapshots.is_loaded(), self.columns),
+                Output(quarantine, snapshots.is_refused(), snapshots.QUARANTINE_COLUMNS),
+                Output(file_log, F.col("opens_file"), [*FILE_COLUMNS, "verdict", "accepted", "elements"]),
             )
-            outdated = (F.col("sector_id") == F.col("shown_sector")) & (F.struct(*SNAPSHOT_ORDER) <= F.col("shown"))
-            parsed = parsed.join(shown, outdated, "left_anti")
-        with cached(snapshots.newest(parsed)) as newest:
-
-            def replace_sectors(table: str, rows: DataFrame) -> None:
-                commit.replace(table, commit.upserted(table, rows, newest.select("sector_id")))
-
-            replace_sectors(self.current_files_table, newest.select(*FILE_COLUMNS))
-            replace_sectors(self.current_table, self.rows(newest))
+            if commit.written[file_log] or not commit.has(self.current_table):
+                promoted = self._promote(commit, commit.added(file_log))
+                self._show(commit, promoted, commit.added(self.snapshots_table).join(promoted, "file_id", "left_semi"))
+        if commit.written[file_log]:
+            log.info("%s: read %d files with %d rows", self.name, commit.written[file_log], seen.get["rows"] or 0)
+            if recovered := seen.get["recovered"]:
+                log.warning("%s: ignored text after the document in %d files; see %s", self.name, recovered, file_log)
+        return commit
+
+    def refresh_current(self, warehouse: Warehouse, files: DataFrame, checked: DataFrame) -> DataFrame:
+        """Bring only the current table up to date, and return it. ``checked`` says which files are ``accepted``."""
+        with warehouse.commit(self.name) as commit:
+            promoted = self._promote(commit, checked)
+            records = self.records(self.parse(files.join(promoted, "file_id", "left_semi")))
+            self._show(commit, promoted, records.where(snapshots.is_loaded()).select(*self.columns))
+        return commit.read(self.current_table)
+
+    def _promote(self, commit: Commit, checked: DataFrame) -> DataFrame:
+        """Record each sector's newest accepted file; return those of them that weren't in force before."""
+        table = self.current_files_table
+        before = commit.read(table) if commit.has(table) else None
+        commit.replace(table, snapshots.newest(commit.with_stored(table, checked.select(*FILE_COLUMNS, "accepted"))))
+        return commit.read(table) if before is None else commit.read(table).join(before, "file_id", "left_anti")
+
+    def _show(self, commit: Commit, promoted: DataFrame, rows: DataFrame) -> None:
+        commit.replace(self.current_table, commit.upserted(self.current_table, rows, promoted.select("sector_id")))

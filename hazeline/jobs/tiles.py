@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.jobs.context import Run
 from hazeline.jobs.outlooks import current_outlooks
 from hazeline.jobs.readings import air_quality_layer
-from hazeline.plans import detections, fires, perimeters, smoke, snapshots, tiles
+from hazeline.plans import detections, fires, perimeters, smoke, tiles
 from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks.warehouse import Warehouse
@@ -43,19 +43,18 @@ def _fire_points(run: Run) -> DataFrame:
 
 
 def _fire_perimeters(run: Run) -> DataFrame:
-    return perimeters.map_layer(run.inputs.read("fire_perimeters")).select("fire_id", "incident_name", "cumulative_acres", "geom")
+    shapes = perimeters.map_layer(run.inputs.read("fire_perimeters"))
+    return shapes.select("fire_id", "incident_name", "cumulative_acres", "geom")
 
 
 def _fire_detects(run: Run) -> DataFrame:
-    newest = snapshots.newest(detections.parse(run.inputs.read("detect_files")))
-    return detections.latest_per_place(newest).select("utc_ts", "frp", "satellite", "latitude", "longitude")
+    return detections.current(run.inputs.read("detect_files")).select(*detections.KEY, "frp", "satellite")
 
 
 def _smoke(run: Run) -> DataFrame:
-    parsed = materialize(smoke.parse(run.inputs.read("smoke_files")))
-    runs = smoke.runs(smoke.summaries(parsed), run.settings.smoke_retention_hours)
-    held = smoke.sector_states(runs).select(F.col("table_file_id").alias("file_id"), "is_fallback")
-    return smoke.plumes(parsed).join(held, "file_id").select("density_class", "start_utc", "end_utc", "is_fallback", "geom")
+    files = run.inputs.read("smoke_files")
+    held = smoke.still_shown(files, smoke.replay(files, run.settings))
+    return smoke.records(smoke.parse(held)).select("density_class", "start_utc", "end_utc", "is_fallback", "geom")
 
 
 def _outlooks(run: Run) -> DataFrame:

@@ -65,7 +65,8 @@ def examples(history: DataFrame, outliers: DataFrame) -> DataFrame:
             }
         )
         .join(monitored, ["monitor_id", "hour"])
-        .select("unit_id", times.hour_start("hour").alias("hour_start"), "monitor_id", "sensor_pm25", "monitor_pm25", *FEATURES)
+        .withColumn("hour_start", times.hour_start("hour"))
+        .select("unit_id", "hour_start", "monitor_id", "sensor_pm25", "monitor_pm25", *FEATURES)
     )
 
 

@@ -22,7 +22,8 @@ def daily_pattern_clusters(spark: SparkSession, data_dir: str, settings: Setting
     run = Run(spark, data_dir, settings)
     grouped = cluster(materialize(profiles(run.inputs.read("reading_history"))))
     means = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])
-    run.replace("daily_patterns", grouped.groupBy("cluster_id").agg(F.count("*").alias("units"), means.alias("profile")))
+    patterns = grouped.groupBy("cluster_id").agg(F.count("*").alias("units"), means.alias("profile"))
+    run.replace("daily_patterns", patterns)
     return grouped
 
 
@@ -51,15 +52,18 @@ def cluster(unit_profiles: DataFrame) -> DataFrame:
     step is one aggregation that returns at most 16 rows of sums.
     """
     group = F.floor((F.array_position("profile", F.array_max("profile")) - 1) / (HOURS // GROUPS)).cast("int")
-    sums = F.array(*[F.sum(F.col("profile")[hour]) for hour in range(HOURS)]).alias("sums")
+    sums = F.array(*[F.sum(F.col("profile")[hour]) for hour in range(HOURS)])
+    totals = [F.count("*").alias("units"), sums.alias("sums")]
     proposed = group
     for step in range(MOST_STEPS):
-        moves = unit_profiles.groupBy(group.alias("old"), proposed.alias("new")).agg(F.count("*").alias("units"), sums).collect()
+        moves = unit_profiles.groupBy(group.alias("old"), proposed.alias("new")).agg(*totals).collect()
         moved = sum(move.units for move in moves if move.old != move.new)
         if not moves or (step > 0 and moved < SETTLED_SHARE * sum(move.units for move in moves)):
             break
-        members = {new: [move for move in moves if move.new == new] for new in sorted({move.new for move in moves})}
-        centres = {new: np.sum([m.sums for m in parts], axis=0) / sum(m.units for m in parts) for new, parts in members.items()}
+        centres = {}
+        for new in sorted({move.new for move in moves}):
+            joining = [move for move in moves if move.new == new]
+            centres[new] = np.sum([move.sums for move in joining], axis=0) / sum(move.units for move in joining)
         group, proposed = proposed, _nearest(centres)
     return unit_profiles.withColumn("cluster_id", group)
 

@@ -1,9 +1,8 @@
 """Learn from the outlier list what faulty sensors' readings look like, and score every sensor."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from hazeline.functions import sphere, times
 from hazeline.functions.values import not_negative
 from hazeline.jobs.context import Run
 from hazeline.models import fitting
+from hazeline.operators.joins import lookup
 from hazeline.runtime import materialize
 from hazeline.settings import DEFAULTS, Settings
 
@@ -29,10 +29,11 @@ def faulty_sensor_model(spark: SparkSession, data_dir: str, settings: Settings =
     sensors = materialize(
         traits(run.inputs.read("sensor_readings"))
         .join(faulty, F.col("sensor_index").cast("string") == F.col("unit_id"), "left")
-        .withColumns({"label": F.isnotnull("unit_id").cast("int"), "held_out": F.col("sensor_index") % HOLD_OUT_EVERY == 0})
+        .withColumn("label", F.isnotnull("unit_id").cast("int"))
+        .withColumn("held_out", F.col("sensor_index") % HOLD_OUT_EVERY == 0)
     )
     model = fit(sensors.where(~F.col("held_out")))
-    scored = model.transform(sensors).withColumn("score", vector_to_array("probability")[1]) if model else sensors.withColumn("score", F.lit(0.5))
+    scored = model.transform(sensors) if model else sensors.withColumn("score", F.lit(0.5))
     predictions = scored.select("sensor_index", "label", "held_out", "score")
     return fitting.publish(run, "faulty_sensor", model, predictions, ranking_quality(predictions.where("held_out")))
 
@@ -44,10 +45,12 @@ def traits(rows: DataFrame) -> DataFrame:
     ones a level unlike that of their area. A sensor with no values gets -1 throughout.
     """
     value = F.log1p(not_negative("raw_pm25"))
-    low, lower, level, upper, high = (F.percentile_approx(value, [0.05, 0.25, 0.5, 0.75, 0.95], 200)[n] for n in range(5))
-    cell = [F.floor(F.max(F.when(sphere.is_located(), F.col(name))) * AREA_CELLS_PER_DEGREE) for name in ("latitude", "longitude")]
+    quantiles = F.percentile_approx(value, [0.05, 0.25, 0.5, 0.75, 0.95], 200)
+    low, lower, level, upper, high = (quantiles[place] for place in range(5))
+    cell = [F.max(F.when(sphere.is_located(), index)) for index in sphere.grid_cell(AREA_CELLS_PER_DEGREE)]
     values, hours = (
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(item), 8)) for item in ("raw_pm25", times.hour_number("fetched_at"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(item), 8))
+        for item in ("raw_pm25", times.hour_number("fetched_at"))
     )
     own = materialize(
         rows.where(F.isnotnull("sensor_index"))
@@ -65,15 +68,15 @@ def traits(rows: DataFrame) -> DataFrame:
         )
     )
     areas = own.groupBy("area").agg(F.percentile_approx("level", 0.5).alias("area_level"))
-    compared = own.join(areas, "area").withColumn("over_area", F.col("level") - F.col("area_level"))
+    compared = lookup(own, areas, ["area"]).withColumn("over_area", F.col("level") - F.col("area_level"))
     return compared.select("sensor_index", *FEATURES).fillna(-1.0, FEATURES)
 
 
 def fit(training: DataFrame) -> PipelineModel | None:
-    """A forest over :func:`traits`, or none unless both labels occur."""
+    """A forest that gives the share of faults among sensors with like :func:`traits`; none without both labels."""
     if training.select("label").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(numTrees=40, maxDepth=5, minInstancesPerNode=2, seed=1)
+    forest = RandomForestRegressor(predictionCol="score", numTrees=40, maxDepth=5, minInstancesPerNode=2, seed=1)
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(training)
 
 

@@ -19,7 +19,9 @@ log = logging.getLogger(__name__)
 DEFAULT_CUTOFF = datetime(2025, 11, 1)
 
 
-def fit_line(examples: DataFrame, features: Sequence[str], target: Column, weight: Column, ridge: float) -> PipelineModel:
+def fit_line(
+    examples: DataFrame, features: Sequence[str], target: Column, weight: Column, ridge: float
+) -> PipelineModel:
     """Weighted least squares in one pass over the examples, from their normal equations."""
     regression = LinearRegression(solver="normal", regParam=ridge, weightCol="weight")
     stages = [VectorAssembler(inputCols=list(features), outputCol="features"), regression]

@@ -56,7 +56,8 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _merge_into_neighbours(links: DataFrame, seed: int) -> DataFrame:
     """Each node's choice among itself and its neighbours; a hub's links are reduced before the shuffle."""
     a_first = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("offer"))
+    offer = F.when(a_first, F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64("offer", F.lit(seed))).alias("component"))
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import geometry
 from hazeline.operators import overlay
+from hazeline.operators.joins import lookup
 from hazeline.operators.rings import Rings
-from hazeline.runtime import materialize
+from hazeline.runtime import materialize, shared_out
 
 FAN_IN = 64
 TILE_DEGREES = 4.0
@@ -35,14 +36,15 @@ def dissolve(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> Da
     if most is None:
         return _unite(parts, keys)
 
-    distinct = parts.join(crowded, keys).groupBy(*keys, "count", *geometry.BOUNDS, "geom")
+    distinct = lookup(parts, crowded, keys, "inner").groupBy(*keys, "count", *geometry.BOUNDS, "geom")
     batch = F.pmod(F.xxhash64("geom"), F.ceil(F.col("count") / fan_in))
     tree = _unite(distinct.agg(F.sum("outlines").alias("outlines")).withColumn("_batch", batch), [*keys, "_batch"])
     batches = math.ceil(most / fan_in)
     while batches > 1:
-        tree = _unite(tree.withColumn("_batch", F.floor(F.col("_batch") / fan_in)), [*keys, "_batch"])
+        tree = tree.withColumn("_batch", F.floor(F.col("_batch") / fan_in))
+        tree = _unite(tree, [*keys, "_batch"], each_is_valid=True)
         batches = math.ceil(batches / fan_in)
-    return _unite(parts.join(crowded, keys, "left_anti"), keys).unionByName(tree.drop("_batch"))
+    return _unite(lookup(parts, crowded, keys, "left_anti"), keys).unionByName(tree.drop("_batch"))
 
 
 def covered_area(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TILE_DEGREES) -> DataFrame:
@@ -51,7 +53,8 @@ def covered_area(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = T
     Polygons are cut into tiles and united tile by tile, so a key's whole shape is never in one row.
     """
     last = math.ceil(180 / tile_degrees)
-    tiles = shapes.select(*keys, F.explode("geom").alias("polygon")).withColumn("box", geometry.bounds(F.flatten("polygon")))
+    polygons = shapes.select(*keys, F.explode("geom").alias("polygon"))
+    tiles = polygons.withColumn("box", geometry.bounds(F.flatten("polygon")))
     limits = {}
     for axis in "xy":
         low, high = (
@@ -64,9 +67,10 @@ def covered_area(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = T
         limits[f"max{axis}"] = F.when(tile < high, (tile + 1) * tile_degrees).otherwise(math.inf)
 
     uncut = F.least(*[F.abs(limit) for limit in limits.values()]) == math.inf
-    cut = F.filter(F.transform("polygon", lambda ring: geometry.clip_ring(ring, **limits)), lambda ring: F.size(ring) >= 4)
+    clipped = F.transform("polygon", lambda ring: geometry.clip_ring(ring, **limits))
+    piece = F.when(uncut, F.col("polygon")).otherwise(F.filter(clipped, lambda ring: F.size(ring) >= 4))
     tile_keys = [*keys, "tile_x", "tile_y"]
-    pieces = materialize(tiles.select(*tile_keys, F.array(F.when(uncut, F.col("polygon")).otherwise(cut)).alias("geom")))
+    pieces = materialize(tiles.select(*tile_keys, F.array(piece).alias("geom")))
     united = dissolve(pieces.where(F.size(F.col("geom")[0]) > 0), tile_keys)
     return united.groupBy(*keys).agg(F.sum(geometry.area().try_cast("decimal(38,24)")).cast("double").alias("area"))
 
@@ -76,11 +80,14 @@ def shared_area(a: Column, b: Column) -> Column:
     return F.arrow_udf(_shared_areas, "double")(F.array(a, b))
 
 
-def _unite(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The work per byte is high, so the number of tasks is fixed rather than left to adaptive execution.
-    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _unite(parts: DataFrame, keys: Sequence[str], each_is_valid: bool = False) -> DataFrame:
+    def unions(geometries: pa.Array) -> pa.Array:
+        given = Rings.from_arrow(geometries)
+        united = [overlay.union(given.geometry(row), each_is_valid) for row in range(len(geometries))]
+        return Rings.from_lists(united).to_arrow()
+
     gathered = (
-        parts.repartition(tasks, *keys)
+        shared_out(parts, *keys)
         .groupBy(*keys)
         .agg(
             F.sum("outlines").alias("outlines"),
@@ -88,17 +95,7 @@ def _unite(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.flatten(F.collect_list("geom")).alias("geom"),
         )
     )
-    return gathered.withColumn("geom", F.arrow_udf(_unions, geometry.GEOMETRY)("geom"))
-
-
-def _unions(geometries: pa.Array) -> pa.Array:
-    given = Rings.from_arrow(geometries)
-    items, starts = [overlay.union(given.geometry(row)) for row in range(len(geometries))], []
-    for _ in range(2):
-        starts.append(np.cumsum([0, *map(len, items)]))
-        items = [part for item in items for part in item]
-    points = np.concatenate([np.empty((0, 2)), *items])
-    return Rings(points, np.cumsum([0, *map(len, items)]), *reversed(starts)).to_arrow()
+    return gathered.withColumn("geom", F.arrow_udf(unions, geometry.GEOMETRY)("geom"))
 
 
 def _shared_areas(pairs: pa.Array) -> pa.Array:

@@ -1,4 +1,4 @@
-"""A join for keys that may be crowded."""
+"""Joins for keys that may be crowded."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,17 @@ MAX_SLICES = 1_024
 MAX_HOT_KEYS = 4_096
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, of which one key may hold many, with a ``table`` of few rows per key. Null keys match.
+
+    Adaptive execution broadcasts the table if it measures small, and otherwise splits the partitions of
+    hot keys. It can split them only if both sides come straight from a shuffle, which a table that was
+    just grouped by the same keys does not. Joining on a struct of the keys brings that shuffle about.
+    """
+    key = F.struct(*keys)
+    return rows.join(table.withColumn("_key", key).drop(*keys), key == F.col("_key"), how).drop("_key")
+
+
 def salted_join(
     crowd: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.operators.joins import lookup
 from hazeline.runtime import materialize
 
 
@@ -84,16 +85,25 @@ def with_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     return ranged.withColumn(name, F.lit(offsets).cast("array<bigint>")[F.col("_range")] + place).drop("_range")
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, weight: Column, **percents: int) -> DataFrame:
-    """Per key, the value at place ``ceil(n * percent / 100)`` of its ``n`` values in ascending order.
+def histogram(rows: DataFrame, keys: Sequence[str], value: str, item: str) -> DataFrame:
+    """Count the ``rows`` of each key with each ``value``, and in the same pass its ``distinct`` items.
 
-    Each row stands for ``weight`` values. Spark's ``percentile`` holds a group's distinct values in
-    memory; this ranks a histogram that is split by magnitude.
+    The value must never be null: the items are counted on one more row per key, which has none.
     """
-    histogram = rows.groupBy(*keys, value).agg(F.sum(weight).alias("_count"))
+    counted = rows.groupingSets([[*keys, value], [*keys, item]], *keys, value, item).count()
+    per_value = F.sum(F.when(F.isnotnull(value), F.col("count")))
+    return materialize(counted.groupBy(*keys, value).agg(per_value.alias("rows"), F.count(item).alias("distinct")))
+
+
+def exact_percentiles(counts: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
+    """Per key of a :func:`histogram`, the value at place ``ceil(n * percent / 100)`` of its ``n`` in ascending order.
+
+    Spark's ``percentile`` holds a group's distinct values in memory; this ranks them in chunks by magnitude.
+    """
+    counts = counts.where(F.isnotnull(value))
     magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1024)
-    ranked = with_preceding(histogram, keys, [value], magnitude, _below=total(F.col("_count")))
-    sized = ranked.join(histogram.groupBy(*keys).agg(F.sum("_count").alias("_size")), list(keys))
+    ranked = with_preceding(counts, keys, [value], magnitude, _below=total(F.col("rows")))
+    sized = lookup(ranked, counts.groupBy(*keys).agg(F.sum("rows").alias("_size")), keys)
     return sized.groupBy(*keys).agg(
         *[
             F.max(F.when(F.col("_below") * 100 < F.col("_size") * percent, F.col(value))).alias(name)

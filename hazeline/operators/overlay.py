@@ -8,7 +8,6 @@ grid of 1e-12 degrees, so shared edges and touching corners are recognised exact
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -27,9 +26,15 @@ Node = tuple[int, int, int]
 Graph = dict[Node, dict[Node, int]]
 
 
-def union(polygons: list[Polygon]) -> list[Polygon]:
-    """All that the polygons cover by the even-odd rule, as polygons that don't overlap."""
-    return [polygon for near in _clusters(polygons) for polygon in _nest(list(_boundary(near, bool)))]
+def union(polygons: list[Polygon], each_is_valid: bool = False) -> list[Polygon]:
+    """All that the polygons cover by the even-odd rule, as polygons that don't overlap.
+
+    If each is known to be valid by itself, those that lie apart from all others are passed on as they are.
+    """
+    united = []
+    for near in _clusters(polygons):
+        united += near if each_is_valid and len(near) == 1 else _nest(list(_boundary(near, bool)))
+    return united
 
 
 def shared_area(a: Polygon, b: Polygon) -> float:
@@ -85,10 +90,15 @@ def _meetings(a: Node, b: Node, c: Node, d: Node) -> list[Node]:
     return [(x // common, y // common, turn // common)]
 
 
-def _bearing(p: Node, q: Node) -> tuple[int, Fraction | int]:
+def _ratio(numerator: int, denominator: int) -> int:
+    """A whole number that sorts like the fraction; it has bits enough to tell any two on the grid apart."""
+    return (numerator << 256) // denominator
+
+
+def _bearing(p: Node, q: Node) -> tuple[int, int]:
     """Sorts directions counter-clockwise, starting just after due south."""
     dx, dy = q[0] * p[2] - p[0] * q[2], q[1] * p[2] - p[1] * q[2]
-    return (0 if dx > 0 else 2, Fraction(dy, dx)) if dx else (1 if dy > 0 else 3, 0)
+    return (0 if dx > 0 else 2, _ratio(dy, dx)) if dx else (1 if dy > 0 else 3, 0)
 
 
 def _cut_at_meetings(edges: list[tuple[Node, Node, int]], ends: np.ndarray) -> Graph:
@@ -102,7 +112,7 @@ def _cut_at_meetings(edges: list[tuple[Node, Node, int]], ends: np.ndarray) -> G
     pieces: dict[tuple[Node, Node], int] = defaultdict(int)
     for number, (p, q, mask) in enumerate(edges):
         axis = int(p[0] == q[0])
-        path = sorted({p, q, *stops[number]}, key=lambda n: Fraction(n[axis], n[2])) if number in stops else (p, q)
+        path = sorted({p, q, *stops[number]}, key=lambda n: _ratio(n[axis], n[2])) if number in stops else (p, q)
         for piece in pairwise(path):
             pieces[piece] ^= mask
     graph: Graph = defaultdict(dict)

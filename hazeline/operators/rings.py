@@ -32,6 +32,14 @@ class Rings(NamedTuple):
         points = np.column_stack([axis.to_numpy(zero_copy_only=False) for axis in items.flatten()])
         return Rings(points, *reversed(starts))
 
+    @staticmethod
+    def from_lists(geometries: list[list[list[np.ndarray]]]) -> "Rings":
+        """The reverse of :meth:`geometry`, for all rows."""
+        polygons = [polygon for geometry in geometries for polygon in geometry]
+        rings = [ring for polygon in polygons for ring in polygon]
+        starts = [np.cumsum([0, *map(len, parts)]) for parts in (rings, polygons, geometries)]
+        return Rings(np.concatenate([np.empty((0, 2)), *rings]), *starts)
+
     def to_arrow(self) -> pa.Array:
         items = pa.StructArray.from_arrays([self.points[:, 0], self.points[:, 1]], ["x", "y"])
         for starts in (self.ring_starts, self.polygon_starts, self.geometry_starts):

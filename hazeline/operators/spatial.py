@@ -20,7 +20,7 @@ _GRID_LIMIT = 512.0
 
 
 def within_km(
-    left: DataFrame, right: DataFrame, km: float, right_position: tuple[str, str], on: Sequence[str] = ()
+    left: DataFrame, right: DataFrame, km: float, right_position: Sequence[str], on: Sequence[str] = ()
 ) -> DataFrame:
     """Pair rows at most ``km`` apart, adding ``distance_km``.
 

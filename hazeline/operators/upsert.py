@@ -3,6 +3,8 @@
 A stored row is replaced only when a tracked column differs. After each snapshot the stored tracked
 values therefore equal that snapshot's, whether or not it wrote. So comparing each snapshot with the
 one before decides every write, and one window replaces a loop over snapshots.
+
+A key has one row per snapshot at most, so its window doesn't grow with the rows that a unit sends.
 """
 
 from collections.abc import Sequence
@@ -13,40 +15,36 @@ from pyspark.sql import functions as F
 STORED, INSERTED, UPDATED, UNCHANGED = "stored", "inserted", "updated", "unchanged"
 
 
-def replay(
-    stored: DataFrame, offered: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]
-) -> DataFrame:
-    """All stored and offered rows, each with what the merge made of it.
-
-    A key has one row per snapshot at most, so its window doesn't grow with a unit's row count.
+def with_outcomes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tracked: Sequence[str]) -> DataFrame:
+    """Add the ``outcome`` of merging each row, and ``old``, the tracked values that its key had just before.
 
     Args:
-        stored: The table, with ``changes`` counting each row's replacements so far.
-        offered: Incoming rows with the ``order`` columns; at most one per key and snapshot.
+        rows: The table's rows and the incoming rows; at most one per key and snapshot.
         keys: The table's key.
-        order: The columns that put snapshots in order; the first is never null.
+        order: The columns that put snapshots in order; the first is null for exactly the table's rows.
         tracked: The columns whose change replaces a row; null equals null.
+    """
+    values = F.struct(*tracked)
+    return rows.withColumn("old", F.lag(values).over(Window.partitionBy(*keys).orderBy(*order))).withColumn(
+        "outcome",
+        F.when(F.isnull(order[0]), STORED)
+        .when(F.isnull("old"), INSERTED)
+        .when(F.col("old").eqNullSafe(values), UNCHANGED)
+        .otherwise(UPDATED),
+    )
+
+
+def versions(outcomes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The rows that the table held at some point; this reuses the shuffle and sort of :func:`with_outcomes`.
 
-    Returns:
-        The rows with ``outcome``, ``old`` (the tracked values just before), ``changes`` (replacements up
-        to and including the row) and ``is_final`` (the row that the table holds at the end).
+    ``changes``, which the table's rows bring along, goes on counting the key's replacements. ``is_final``
+    marks the row that the table holds at the end.
     """
     in_order = Window.partitionBy(*keys).orderBy(*order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    values, outcome = F.struct(*tracked), F.col("outcome")
-    return (
-        stored.unionByName(offered, allowMissingColumns=True)
-        .withColumn("old", F.lag(values).over(in_order))
-        .withColumn(
-            "outcome",
-            F.when(F.isnull(order[0]), STORED)
-            .when(F.isnull("old"), INSERTED)
-            .when(F.col("old").eqNullSafe(values), UNCHANGED)
-            .otherwise(UPDATED),
-        )
-        .withColumn("_step", F.coalesce("changes", (outcome == UPDATED).cast("bigint")))
-        .withColumns({"changes": F.sum("_step").over(so_far), "_all": F.sum("_step").over(whole_key)})
-        .withColumn("is_final", (outcome != UNCHANGED) & (F.col("changes") == F.col("_all")))
-        .drop("_step", "_all")
+    step = F.coalesce("changes", (F.col("outcome") == UPDATED).cast("bigint"))
+    return outcomes.where(F.col("outcome") != UNCHANGED).withColumns(
+        {
+            "changes": F.sum(step).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "is_final": F.lead("outcome").over(in_order).isNull(),
+        }
     )

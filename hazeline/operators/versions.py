@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import times
 from hazeline.operators.ordered import largest, total, with_preceding
-from hazeline.runtime import materialize
 from hazeline.sources.schemas import SNAPSHOT_ORDER
 
 
@@ -16,7 +15,7 @@ def membership_changes(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Args:
         versions: One row per file: the ``keys`` that name its list, ``file_id``, ``fetched_at`` and
-            the array ``members``, in which nulls and repeats are ignored.
+            the array ``members``, in which nulls and repeats are ignored. It is read twice.
         keys: The columns that name a list.
 
     Returns:
@@ -24,9 +23,8 @@ def membership_changes(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
         and ``change_type``. A list's first file has no previous file and adds all its members.
     """
     members = F.array_distinct(F.array_compact("members")).alias("members")
-    files = materialize(versions.select(*keys, *SNAPSHOT_ORDER, members))
     linked = with_preceding(
-        files,
+        versions.select(*keys, *SNAPSHOT_ORDER, members),
         keys,
         SNAPSHOT_ORDER,
         times.hour_number("fetched_at"),
@@ -38,10 +36,6 @@ def membership_changes(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     def changes(change_type: str, units: Column) -> Column:
         return F.transform(units, lambda unit: F.struct(unit.alias("unit_id"), F.lit(change_type).alias("change_type")))
 
-    return linked.select(
-        *keys,
-        *SNAPSHOT_ORDER,
-        "version_no",
-        F.col("previous.file_id").alias("previous_file_id"),
-        F.inline(F.concat(changes("added", F.array_except(now, before)), changes("removed", F.array_except(before, now)))),
-    )
+    both = F.concat(changes("added", F.array_except(now, before)), changes("removed", F.array_except(before, now)))
+    previous = F.col("previous.file_id").alias("previous_file_id")
+    return linked.select(*keys, *SNAPSHOT_ORDER, "version_no", previous, F.inline(both))

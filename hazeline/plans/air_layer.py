@@ -19,8 +19,9 @@ def current_layer(monitor_rows: DataFrame, sensor_rows: DataFrame, outliers: Dat
     sensor_rows = sensor_rows.withColumns(
         {"feed": F.lit(sensors.FEED), "unit_id": F.col("unit_id").cast("string"), "site_name": F.lit(None)}
     )
-    shown = monitor_rows.select(COLUMNS).union(sensor_rows.select(COLUMNS)).where(sphere.is_located() & F.isnotnull("unit_id"))
-    newest = greatest_per_key(shown, ["feed", "unit_id"], "utc_ts", "nowcast", "latitude", "longitude", "status", "site_name")
+    both = monitor_rows.select(COLUMNS).union(sensor_rows.select(COLUMNS))
+    order = ["utc_ts", "nowcast", "latitude", "longitude", "status", "site_name"]
+    newest = greatest_per_key(both.where(sphere.is_located() & F.isnotnull("unit_id")), ["feed", "unit_id"], *order)
     codes = outliers.where(F.col("unit_status") != 0).groupBy("unit_id").agg(F.max("unit_status").alias("code"))
     display_names = names.groupBy("unit_id").agg(F.min("location_name").alias("display_name"))
     feed = F.col("feed")

@@ -52,7 +52,8 @@ def advance(rows: DataFrame, earlier_states: DataFrame | None = None) -> DataFra
         steps.withColumn("is_news", F.coalesce(F.col("last_ts") > newest_before, F.lit(True)))
         .where("is_news")
         .withColumn("is_open", F.coalesce(F.last(signal, ignorenulls=True).over(so_far), F.lit(False)))
-        .withColumns({"was_open": F.lag("is_open", default=False).over(in_order), "is_last": F.lead("last_ts").over(in_order).isNull()})
+        .withColumn("was_open", F.lag("is_open", default=False).over(in_order))
+        .withColumn("is_last", F.lead("last_ts").over(in_order).isNull())
         .withColumn("opened_ts", F.when(is_open | was_open, F.max(opening).over(so_far)))
         .groupBy("sensor_index", "opened_ts")
         .agg(
@@ -76,7 +77,8 @@ def events(advanced: DataFrame) -> DataFrame:
 
 def states(advanced: DataFrame) -> DataFrame:
     """What an :func:`advance` leaves of each sensor: its newest reading time, and its open alert if any."""
-    still_open = [F.when(F.isnull("closed_ts"), F.col(name)).alias(name) for name in ("opened_ts", "readings", "peak_aqi")]
+    figures = ("opened_ts", "readings", "peak_aqi")
+    still_open = [F.when(F.isnull("closed_ts"), F.col(name)).alias(name) for name in figures]
     return advanced.where(F.isnotnull("last_ts")).select("sensor_index", "last_ts", *still_open)
 
 

@@ -10,91 +10,104 @@ from hazeline.functions.values import last_per_key, let, number, round_half_even
 from hazeline.plans import snapshots
 from hazeline.runtime import with_costly_columns
 from hazeline.sources import documents
-from hazeline.sources.schemas import FILE_COLUMNS
 
 FEATURE_SCHEMA = "struct<properties: map<string, string>>"
 KEY = ("latitude", "longitude", "utc_ts")
+TABLE_COLUMNS = ("file_id", "pos", "sector_id", "fetched_at", *KEY, "frp", "source", "satellite")
 
 GRID_CELLS_PER_DEGREE = 20
 RECENT_HOURS = 72
 MAX_ZOOM = 12
 
+_OPTIONAL_PROPERTIES = ("YearDay", "Time", "FRP", "Source", "Satellite")
+
 
 def parse(files: DataFrame) -> DataFrame:
-    """The files with their typed ``spots``, their ``verdict`` and whether they are ``accepted``.
+    """The files with their ``features``, their ``verdict`` and whether they are ``accepted``.
 
-    The export sometimes leaves part of an earlier write after the document; such a file is
-    'recovered'. A default stands in for a property only if no feature of the file has it.
+    The export sometimes leaves part of an earlier write after the document; such a file is 'recovered'.
     """
     features = documents.features(F.col("body"), FEATURE_SCHEMA, ["Source", "Satellite"], ignore_trailing_text=True)
-    keys = F.array_compact(F.transform("features", lambda feature: F.map_keys(feature["properties"])))
-    parsed = with_costly_columns(with_costly_columns(files, features=features), keys=F.array_distinct(F.flatten(keys)))
-    sends = {key: F.array_contains("keys", key) for key in ("FRP", "Source", "Satellite", "YearDay", "Time")}
-    parsed = with_costly_columns(parsed, **{f"sends_{key}": test for key, test in sends.items()})
-
-    def spot(feature: Column, pos: Column) -> Column:
-        properties = feature["properties"]
-
-        def or_default(key: str, value: Column, default: float | str) -> Column:
-            return F.when(F.col(f"sends_{key}"), value).otherwise(default)
-
-        # Detections entered by hand have a fire power of -999; they are shown as 1 MW.
-        power = let(number(properties["FRP"]), lambda mw: F.when(mw < -1, 1.0).otherwise(round_half_even(mw, 2)))
-        time = let(number(properties["Time"]), lambda clock: times.parse_detection_time(properties["YearDay"], clock))
-        return F.struct(
-            F.struct(
-                round_half_even(number(properties["Lat"]), 4).alias("latitude"),
-                round_half_even(number(properties["Lon"]), 4).alias("longitude"),
-            ).alias("key"),
-            time.alias("utc_ts"),
-            pos.alias("pos"),
-            or_default("FRP", power, 0.0).alias("frp"),
-            or_default("Source", properties["Source"], "Unknown").alias("source"),
-            or_default("Satellite", properties["Satellite"], "Unknown").alias("satellite"),
-        )
-
-    recovered = F.isnotnull("features") & ~documents.is_one_object(F.col("body"))
-    return with_costly_columns(parsed, spots=F.when(F.size("keys") > 0, F.transform("features", spot))).select(
-        *files.columns,
-        "spots",
-        (F.col("sends_YearDay") & F.col("sends_Time")).alias("is_timed"),
-        F.transform(
-            F.filter("spots", lambda spot: spot["utc_ts"].isNull()),
-            lambda spot: F.struct(spot["pos"].alias("pos"), F.to_json(F.get("features", spot["pos"])).alias("content")),
-        ).alias("timeless"),
-        F.array_size("features").alias("elements"),
-        F.when(recovered, "recovered").otherwise(documents.verdict("body", "features")).alias("verdict"),
-        F.isnotnull("features").alias("accepted"),
+    return with_costly_columns(files, features=features).withColumns(
+        {"elements": F.array_size("features"), "verdict": verdict("features"), "accepted": F.isnotnull("features")}
     )
 
 
-def latest_per_place(parsed: DataFrame) -> DataFrame:
-    """Each file's latest detection at each rounded position; ties go to the last feature."""
-    readable = F.filter("spots", lambda spot: spot["utc_ts"].isNotNull() | ~F.col("is_timed"))
-    return parsed.select(*FILE_COLUMNS, F.inline(last_per_key(readable))).select(
-        "file_id", "pos", "sector_id", "fetched_at", "key.*", "utc_ts", "frp", "source", "satellite"
-    )
+def verdict(features: str) -> Column:
+    recovered = F.isnotnull(features) & ~documents.is_one_object(F.col("body"))
+    return F.when(recovered, "recovered").otherwise(documents.verdict("body", features))
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: broken files, and features with unreadable times in files that do send times."""
-    timeless = parsed.where("is_timed").select(*FILE_COLUMNS, F.inline("timeless"))
-    return snapshots.rejected_files(parsed).unionByName(
-        snapshots.quarantine_rows(timeless, F.col("pos"), F.lit("unreadable_time"), F.col("content"))
+def records(parsed: DataFrame) -> DataFrame:
+    """Each file's latest detection at each rounded position; ties go to the last feature.
+
+    A default stands in for a property only if no feature of the file has it. In a file that does send
+    times, the features without a readable one are refused.
+    """
+    sends = {f"sends_{key}": documents.has_property("features", key) for key in _OPTIONAL_PROPERTIES}
+    is_timed = F.col("sends_YearDay") & F.col("sends_Time")
+    says_anything = F.exists("features", lambda feature: F.size(feature["properties"]) > 0)
+    latest = last_per_key(F.transform("features", _spot), also=lambda spot: is_timed & spot["utc_ts"].isNull())
+    files = with_costly_columns(with_costly_columns(parsed, **sends), features=F.when(says_anything, latest))
+
+    def or_default(key: str, value: Column, default: float | str) -> Column:
+        return F.when(F.col(f"sends_{key}"), value).otherwise(default)
+
+    # Detections entered by hand have a fire power of -999; they are shown as 1 MW.
+    megawatts = number(F.col("item.FRP"))
+    rows = snapshots.itemized(files, "features").withColumns(
+        {
+            "pos": F.col("item.pos"),
+            "latitude": F.col("item.key.latitude"),
+            "longitude": F.col("item.key.longitude"),
+            "utc_ts": F.col("item.utc_ts"),
+            "frp": or_default("FRP", F.when(megawatts < -1, 1.0).otherwise(round_half_even(megawatts, 2)), 0.0),
+            "source": or_default("Source", F.col("item.Source"), "Unknown"),
+            "satellite": or_default("Satellite", F.col("item.Satellite"), "Unknown"),
+        }
+    )
+    return snapshots.with_refusals(rows, F.when(is_timed & F.isnull("utc_ts"), "unreadable_time"), F.to_json("item"))
+
+
+def _spot(feature: Column, pos: Column) -> Column:
+    properties = feature["properties"]
+    latitude, longitude = (round_half_even(number(properties[key]), 4) for key in ("Lat", "Lon"))
+    time = let(number(properties["Time"]), lambda clock: times.parse_detection_time(properties["YearDay"], clock))
+    return F.struct(
+        F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("key"),
+        time.alias("utc_ts"),
+        pos.alias("pos"),
+        *[properties[key].alias(key) for key in _OPTIONAL_PROPERTIES],
     )
 
 
-def distinct_detections(parsed: DataFrame) -> DataFrame:
+def current(files: DataFrame) -> DataFrame:
+    """The detections of each sector's last unbroken file; only those files are parsed in full."""
+    unbroken = documents.features(F.col("body"), documents.ANY_FEATURE, ignore_trailing_text=True).isNotNull()
+    newest = snapshots.in_force(files, with_costly_columns(files, accepted=unbroken))
+    return records(parse(newest)).where(snapshots.is_loaded()).select(*TABLE_COLUMNS)
+
+
+def sightings(all_records: DataFrame) -> DataFrame:
+    """The :func:`records` that say where and when a fire was seen."""
+    return all_records.where(sphere.is_located() & F.isnotnull("utc_ts")).select(*KEY, "frp", "fetched_at")
+
+
+def distinct_detections(files: DataFrame) -> DataFrame:
     """One row per place and time that any file lists."""
-    listed = latest_per_place(parsed).where(sphere.is_located() & F.isnotnull("utc_ts"))
-    return merge(listed.select(*KEY, "frp", F.col("fetched_at").alias("first_fetched_at"), F.lit(1).alias("files")))
+    listed = sightings(records(parse(files)))
+    return merge(listed.withColumns({"first_fetched_at": F.col("fetched_at"), "files": F.lit(1)}))
 
 
 def merge(detections: DataFrame) -> DataFrame:
     """Combine rows for the same detection that come from different files, in any order."""
     return (
         detections.groupBy(*KEY)
-        .agg(F.max("frp").alias("frp"), F.min("first_fetched_at").alias("first_fetched_at"), F.sum("files").alias("files"))
+        .agg(
+            F.max("frp").alias("frp"),
+            F.min("first_fetched_at").alias("first_fetched_at"),
+            F.sum("files").alias("files"),
+        )
         .withColumn("delay_mins", times.minutes_between("utc_ts", "first_fetched_at"))
     )
 
@@ -103,13 +116,10 @@ def activity_grid(detections: DataFrame, clock: datetime) -> DataFrame:
     """Fire activity up to ``clock`` in cells of 0.05 degrees; ``lsd`` is the last day seen."""
     now = times.moment(clock)
     x, y = F.col("cell_x"), F.col("cell_y")
-    west, east, south, north = (number / GRID_CELLS_PER_DEGREE for number in (x, x + 1, y, y + 1))
+    west, east, south, north = (edge / GRID_CELLS_PER_DEGREE for edge in (x, x + 1, y, y + 1))
     return (
         detections.where(F.col("utc_ts") <= now)
-        .groupBy(
-            F.floor(F.col("longitude") * GRID_CELLS_PER_DEGREE).cast("int").alias("cell_x"),
-            F.floor(F.col("latitude") * GRID_CELLS_PER_DEGREE).cast("int").alias("cell_y"),
-        )
+        .groupBy(*sphere.grid_cell(GRID_CELLS_PER_DEGREE))
         .agg(
             times.day(F.max("utc_ts")).cast("string").alias("lsd"),
             F.count_if(F.col("utc_ts") > times.plus_hours(now, -RECENT_HOURS)).alias("last_72hr"),
@@ -123,7 +133,11 @@ def activity_grid(detections: DataFrame, clock: datetime) -> DataFrame:
 def tile_pyramid(detections: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """Detections per web map tile. Coarser zooms are summed from the finest, not from the detections."""
     tiles = 2**max_zoom
-    totals = [F.sum("detections").alias("detections"), F.sum("total_frp").alias("total_frp"), F.max("last_ts").alias("last_ts")]
+    totals = [
+        F.sum("detections").alias("detections"),
+        F.sum("total_frp").alias("total_frp"),
+        F.max("last_ts").alias("last_ts"),
+    ]
     finest = detections.where(F.abs("latitude") <= sphere.MAX_MAP_LATITUDE).select(
         F.least(F.floor(sphere.map_x("longitude") * tiles), F.lit(tiles - 1)).alias("x"),
         F.floor(sphere.map_y("latitude") * tiles).alias("y"),

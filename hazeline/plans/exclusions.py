@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import times
+from hazeline.operators.joins import lookup
 from hazeline.operators.ordered import largest, with_preceding
 from hazeline.operators.versions import membership_changes
+from hazeline.plans import snapshots
 from hazeline.runtime import materialize, with_costly_columns
 from hazeline.sources import documents
 from hazeline.sources.schemas import FILE_COLUMNS
@@ -14,6 +16,7 @@ ID_LIST, RECORD_LIST = "purple_air", "qc"
 LISTS = (ID_LIST, RECORD_LIST)
 
 RECORD_SCHEMA = "struct<unit_id: string, unit_type: string>"
+TABLE_COLUMNS = ("file_id", "pos", "list_name", "sector_id", "fetched_at", "unit_id", "unit_type")
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -37,16 +40,16 @@ def parse(files: DataFrame) -> DataFrame:
     )
 
 
-def entries(parsed: DataFrame) -> DataFrame:
+def records(parsed: DataFrame) -> DataFrame:
     """One row per list element; ids stay text, with their leading zeros."""
-    rows = parsed.select("list_name", *FILE_COLUMNS, F.posexplode("entries").alias("pos", "entry"))
-    return rows.select("file_id", "pos", "list_name", "sector_id", "fetched_at", "entry.*")
+    return snapshots.with_refusals(snapshots.itemized(parsed, "entries").select("*", "item.*"))
 
 
 def periods(parsed: DataFrame) -> DataFrame:
     """The unbroken runs of accepted versions that list each unit; ``listed_until`` is null while it lasts."""
     one_list = ["list_name", "sector_id"]
-    versions = materialize(parsed.where("accepted").select("list_name", *FILE_COLUMNS, F.col("entries.unit_id").alias("members")))
+    members = F.col("entries.unit_id").alias("members")
+    versions = materialize(parsed.where("accepted").select("list_name", *FILE_COLUMNS, members))
     added = F.col("change_type") == "added"
     start = F.when(added, F.struct("version_no", "file_id", "fetched_at"))
     changes = with_preceding(
@@ -56,16 +59,14 @@ def periods(parsed: DataFrame) -> DataFrame:
         times.day("fetched_at"),
         earlier_start=largest(start),
     )
-    return (
-        changes.groupBy(*one_list, "unit_id", F.coalesce(start, "earlier_start").alias("start"))
-        .agg(F.max(F.when(~added, F.struct("version_no", "fetched_at"))).alias("end"))
-        .join(versions.groupBy(*one_list).count(), one_list)
-        .select(
-            *one_list,
-            "unit_id",
-            F.col("start.file_id").alias("first_file_id"),
-            F.col("start.fetched_at").alias("listed_from"),
-            F.col("end.fetched_at").alias("listed_until"),
-            (F.coalesce("end.version_no", "count") - F.col("start.version_no")).alias("versions"),
-        )
+    runs = changes.groupBy(*one_list, "unit_id", F.coalesce(start, "earlier_start").alias("start")).agg(
+        F.max(F.when(~added, F.struct("version_no", "fetched_at"))).alias("end")
+    )
+    return lookup(runs, versions.groupBy(*one_list).count(), one_list).select(
+        *one_list,
+        "unit_id",
+        F.col("start.file_id").alias("first_file_id"),
+        F.col("start.fetched_at").alias("listed_from"),
+        F.col("end.fetched_at").alias("listed_until"),
+        (F.coalesce("end.version_no", "count") - F.col("start.version_no")).alias("versions"),
     )

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, sphere, times
 from hazeline.functions.text import DENSITY_CLASSES
-from hazeline.operators.ordered import exact_percentiles
+from hazeline.operators.joins import lookup
+from hazeline.operators.ordered import exact_percentiles, histogram
 from hazeline.operators.spatial import points_in_polygons
 from hazeline.plans import units
 from hazeline.runtime import materialize, with_costly_columns
@@ -35,7 +36,8 @@ def with_smoke(history: DataFrame, plumes: DataFrame) -> DataFrame:
     # A plume with a wild date is followed only over the days that have readings.
     first_day, last_day = (F.lit(day).cast("date") for day in place_days.agg(F.min("day"), F.max("day")).first())
     first, last = F.greatest(times.day("start_utc"), first_day), F.least(times.day("end_utc"), last_day)
-    daily = polygons.where(first_day.isNotNull() & (first <= last)).withColumn("day", F.explode(F.sequence(first, last)))
+    in_range = polygons.where(first_day.isNotNull() & (first <= last))
+    daily = in_range.withColumn("day", F.explode(F.sequence(first, last)))
 
     midnight = F.col("day").cast("timestamp_ntz")
     spans = (
@@ -51,13 +53,13 @@ def with_smoke(history: DataFrame, plumes: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "end", "plumes", "thickness")).alias("spans"))
     )
     overhead = F.filter("spans", lambda span: F.col("utc_ts").between(span["start"], span["end"]))
-    thickest = F.element_at(F.lit(_THIN_TO_THICK), F.array_max("spans.thickness"))
+    thickest = F.coalesce(F.array_max("spans.thickness"), F.lit(0))
     count = F.aggregate("spans.plumes", F.lit(0).cast("bigint"), lambda total, more: total + more)
-    return with_costly_columns(readings.join(spans, _PLACE_DAY, "left"), spans=overhead).select(
+    return with_costly_columns(lookup(readings, spans, _PLACE_DAY), spans=overhead).select(
         *units.UNIT,
         "utc_ts",
         "pm25",
-        F.coalesce(thickest, F.lit(CLEAR)).alias("smoke_class"),
+        F.lit([CLEAR, *_THIN_TO_THICK])[thickest].alias("smoke_class"),
         F.coalesce(count, F.lit(0)).alias("plumes"),
     )
 
@@ -71,15 +73,16 @@ def by_smoke_class(history: DataFrame, plumes: DataFrame) -> DataFrame:
     """Trusted PM2.5 of each source under each class of smoke, and under clear skies."""
     keys = ["source", "smoke_class"]
     trusted = history.where(air.is_trusted() & units.pm25().isNotNull())
-    readings = materialize(with_smoke(trusted, plumes).select(*keys, "unit_id", "pm25"))
+    counts = histogram(with_smoke(trusted, plumes), keys, "pm25", "unit_id")
+    value, rows = F.col("pm25"), F.col("rows")
     return (
-        readings.groupBy(keys)
+        counts.groupBy(keys)
         .agg(
-            F.count("*").alias("readings"),
-            F.count_distinct("unit_id").alias("units"),
-            F.avg("pm25").alias("mean_pm25"),
-            (F.count_if(F.col("pm25") > air.MODERATE_PM25) / F.count("*")).alias("share_above"),
+            F.sum(rows).alias("readings"),
+            F.sum("distinct").alias("units"),
+            (F.sum(value * rows) / F.sum(rows)).alias("mean_pm25"),
+            (F.sum(F.when(value > air.MODERATE_PM25, rows).otherwise(0)) / F.sum(rows)).alias("share_above"),
         )
-        .join(exact_percentiles(readings, keys, "pm25", F.lit(1), median_pm25=50), keys)
+        .join(exact_percentiles(counts, keys, "pm25", median_pm25=50), keys)
         .select(*keys, "readings", "units", "mean_pm25", "median_pm25", "share_above")
     )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, times
-from hazeline.operators.ordered import exact_percentiles
-from hazeline.plans import sensors
+from hazeline.operators.joins import lookup
+from hazeline.operators.ordered import exact_percentiles, histogram
+from hazeline.plans import detections, sensors
 from hazeline.runtime import materialize, with_costly_columns
 from hazeline.sources import documents
 from hazeline.sources.schemas import FILE_COLUMNS
@@ -29,10 +30,9 @@ def verdicts(tables: dict[str, DataFrame]) -> DataFrame:
 
     def check(table: str, files: DataFrame) -> DataFrame:
         body = F.col("body")
-        items = documents.array_elements(body) if table == "exclusion_files" else _features(table, documents.ANY_FEATURE)
-        verdict = documents.verdict(body, "items")
-        if table == "detect_files":
-            verdict = F.when(F.isnotnull("items") & ~documents.is_one_object(body), "recovered").otherwise(verdict)
+        is_list = table == "exclusion_files"
+        items = documents.array_elements(body) if is_list else _features(table, documents.ANY_FEATURE)
+        verdict = detections.verdict("items") if table == "detect_files" else documents.verdict(body, "items")
         labels = [F.col(name).cast("string") for name in files.columns if name not in ("file_id", "body")]
         return with_costly_columns(files, items=items).select(
             F.lit(table).alias("table_name"),
@@ -50,7 +50,7 @@ def verdicts(tables: dict[str, DataFrame]) -> DataFrame:
 def with_redeliveries(checked: DataFrame) -> DataFrame:
     """Mark the :func:`verdicts` of files that had already come under a smaller id."""
     same = ["table_name", "fingerprint"]
-    return checked.join(checked.groupBy(same).agg(F.min("file_id").alias("first_id")), same).select(
+    return lookup(checked, checked.groupBy(same).agg(F.min("file_id").alias("first_id")), same).select(
         "table_name",
         *FILE_COLUMNS,
         "verdict",
@@ -119,22 +119,23 @@ def property_drift(monitor_files: DataFrame, detect_files: DataFrame, smoke_file
 
 def latency_report(monitor_readings: DataFrame, sensor_readings: DataFrame) -> DataFrame:
     """How fresh each feed's readings were, per hour of fetching, with exact percentiles."""
-    columns = ["feed", "fetched_at", F.col("unit_id").cast("string"), "latency_mins", "status"]
-    both = monitor_readings.select(columns).union(sensor_readings.withColumn("feed", F.lit(sensors.FEED)).select(columns))
+    hour = times.hour_number("fetched_at").alias("hour")
+    columns = ["feed", hour, F.col("unit_id").cast("string"), "latency_mins"]
+    sensor_readings = sensor_readings.withColumn("feed", F.lit(sensors.FEED))
+    both = monitor_readings.select(columns).union(sensor_readings.select(columns))
     keys = ["feed", "hour"]
-    counts = materialize(
-        both.withColumn("hour", times.hour_number("fetched_at")).groupBy(*keys, "unit_id", "latency_mins", "status").count()
-    )
+    counts = histogram(both, keys, "latency_mins", "unit_id")
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     statuses = {"fresh": air.FRESH, "late": air.LATE, "stale": air.STALE}
     totals = counts.groupBy(keys).agg(
-        F.sum("count").alias("readings"),
-        F.count_distinct("unit_id").alias("units"),
-        *[rows_where(F.col("status") == code).alias(name) for name, code in statuses.items()],
+        F.sum("rows").alias("readings"),
+        F.sum("distinct").alias("units"),
+        *[rows_where(air.latency_status("latency_mins") == code).alias(name) for name, code in statuses.items()],
         rows_where(F.col("latency_mins") < 0).alias("future"),
     )
-    percentiles = exact_percentiles(counts, keys, "latency_mins", F.col("count"), median_latency=50, p95_latency=95, max_latency=100)
-    return totals.join(percentiles, keys).withColumn("hour", times.hour_start("hour")).withColumnRenamed("hour", "fetch_hour")
+    percents = {"median_latency": 50, "p95_latency": 95, "max_latency": 100}
+    report = totals.join(exact_percentiles(counts, keys, "latency_mins", **percents), keys)
+    return report.withColumn("hour", times.hour_start("hour")).withColumnRenamed("hour", "fetch_hour")

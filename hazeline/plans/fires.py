@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import geometry, sphere, times
 from hazeline.functions.text import title_case
+from hazeline.operators.joins import lookup
 from hazeline.operators.spatial import points_in_polygons, within_km
 from hazeline.plans import detections as detection_plans
 from hazeline.plans.perimeters import outlines
@@ -31,7 +32,7 @@ def detections_inside(detections: DataFrame, perimeters: DataFrame) -> DataFrame
     """Per mapped fire, the detections that any of its outlines covers; each counts once per fire."""
     detections = materialize(detections.select(*detection_plans.KEY, "frp"))
     fires = perimeters.groupBy("fire_id").agg(F.max("last_modified").alias("mapped_at"))
-    polygons = materialize(_polygons(perimeters).join(fires, "fire_id"))
+    polygons = materialize(lookup(_polygons(perimeters), fires, ["fire_id"]))
     covered = points_in_polygons(detections.select(_PLACE).distinct(), polygons).distinct()
     totals = (
         covered.join(detections, _PLACE)
@@ -44,7 +45,8 @@ def detections_inside(detections: DataFrame, perimeters: DataFrame) -> DataFrame
             F.count_if(F.col("utc_ts") > F.col("mapped_at")).alias("after_mapping"),
         )
     )
-    return polygons.select("fire_id").distinct().join(totals, "fire_id", "left").fillna(0, ["detections", "after_mapping"])
+    mapped = polygons.select("fire_id").distinct()
+    return mapped.join(totals, "fire_id", "left").fillna(0, ["detections", "after_mapping"])
 
 
 def nearest_fire(detections: DataFrame, fire_points: DataFrame, km: float = ATTRIBUTION_KM) -> DataFrame:
@@ -65,7 +67,7 @@ def nearest_fire(detections: DataFrame, fire_points: DataFrame, km: float = ATTR
         .groupBy(*key, "fire_id")
         .agg(F.min("distance_km").alias("distance_km"))
         .groupBy(*key)
-        .agg(nearest["fire_id"].alias("fire_id"), nearest["distance_km"].alias("distance_km"), F.count("*").alias("candidates"))
+        .agg(*[nearest[name].alias(name) for name in ("fire_id", "distance_km")], F.count("*").alias("candidates"))
     )
     return detections.join(matches, key, "left").fillna(0, "candidates")
 

@@ -4,22 +4,39 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, sphere, times
 from hazeline.functions.geometry import point
 from hazeline.operators import upsert
+from hazeline.operators.joins import lookup
 from hazeline.plans import monitors, sensors
+from hazeline.runtime import with_costly_columns
 from hazeline.sources.schemas import SNAPSHOT_ORDER
 
 KEY = ("unit_id", "utc_ts", "source")
 TRACKED = ("raw_pm25", "nowcast", "status")
 
+REFUSED = "refused"
+OUTCOMES = (upsert.STORED, upsert.INSERTED, upsert.UPDATED, upsert.UNCHANGED, REFUSED)
+
+# A day's rows are merged and written in at most this many tasks, which bounds its number of files.
+SLICES_PER_DAY = 4_096
+
 _MEASURED = ("latitude", "longitude", "timezone", "raw_pm25", "nowcast")
 _AGENCY = ("deployment_type", "device_type", "instrument", "aqsid", "full_aqsid")
 _OFFER = (*KEY, *SNAPSHOT_ORDER)
 
+# Refused offers pass through the merge under keys of their own, where they affect no other row.
+_MERGE_KEY = ("slice", *KEY, "reason")
+
+CHANGE_LOG_COLUMNS = (
+    *("source", "unit_id", "utc_ts", "change_no", "changed_at"),
+    *(f"{side}_{name}" for name in TRACKED for side in ("old", "new")),
+)
+QUARANTINE_COLUMNS = (*_OFFER, "reason", "content")
+
 
 @dataclass(frozen=True)
 class Source:
@@ -31,11 +48,6 @@ class Source:
     condition: str = "true"
     takes_outlier_codes: bool = False
 
-    @property
-    def snapshot_column(self) -> str:
-        """The column that tells this source's snapshots apart."""
-        return "fetched_at" if sensors.FEED in self.feeds else "file_id"
-
     @property
     def values(self) -> tuple[str, ...]:
         """The columns that a merge writes besides the key."""
@@ -69,19 +81,26 @@ MONITOR_SOURCES = SOURCES[1:]
 
 def incoming_sensors(readings: DataFrame, outliers: DataFrame, names: DataFrame) -> DataFrame:
     """Low-cost sensor readings as rows for their history, named from the list of display names."""
-    listed = names.groupBy("unit_id").agg(
+    listed = _per_unit(names).agg(
         F.min("location_name").alias("site_name"), F.count_distinct(F.struct("location_name")).alias("variants")
     )
     rows = readings.withColumns(
         {"feed": F.lit(sensors.FEED), "file_id": F.lit(None).cast("bigint"), "unit_id": F.col("unit_id").cast("string")}
     )
-    return _incoming(rows.join(listed, "unit_id", "left").fillna(1, "variants"), [PURPLE_AIR], outliers)
+    return _incoming(lookup(rows, listed, ["unit_id"]).fillna(1, "variants"), [PURPLE_AIR], outliers)
 
 
-def incoming_monitors(readings: DataFrame, outliers: DataFrame | None, sources: Sequence[Source] = MONITOR_SOURCES) -> DataFrame:
+def incoming_monitors(
+    readings: DataFrame, outliers: DataFrame | None, sources: Sequence[Source] = MONITOR_SOURCES
+) -> DataFrame:
     """Monitor readings, which name their ``feed``, as rows for those of ``sources`` that take them."""
     provider = F.when(F.col("feed") == "airnow", "AirNow").otherwise(F.upper("feed"))
-    return _incoming(readings.withColumns({"provider": provider, "variants": F.lit(1).cast("bigint")}), sources, outliers)
+    rows = readings.withColumns({"provider": provider, "variants": F.lit(1).cast("bigint")})
+    return _incoming(rows, sources, outliers)
+
+
+def _per_unit(overrides: DataFrame) -> GroupedData:
+    return overrides.where(F.isnotnull("unit_id")).groupBy("unit_id")
 
 
 def _incoming(rows: DataFrame, sources: Sequence[Source], outliers: DataFrame | None) -> DataFrame:
@@ -96,9 +115,9 @@ def _incoming(rows: DataFrame, sources: Sequence[Source], outliers: DataFrame |
         rows = _with_outlier_codes(rows, outliers, F.col("source").isin(checked))
     rows = rows.withColumns({name: F.round(name, 5) for name in ("latitude", "longitude")})
 
-    def if_stored(name: str) -> Column:
+    def if_stored(name: str) -> Column | str:
         lacking = [source.name for source in sources if name not in source.values]
-        return F.when(~F.col("source").isin(lacking), F.col(name)).alias(name) if lacking else F.col(name)
+        return F.when(~F.col("source").isin(lacking), F.col(name)).alias(name) if lacking else name
 
     names = dict.fromkeys(name for source in sources for name in source.values)
     return rows.select(*_OFFER, "variants", *map(if_stored, names))
@@ -107,7 +126,7 @@ def _incoming(rows: DataFrame, sources: Sequence[Source], outliers: DataFrame |
 def _with_outlier_codes(rows: DataFrame, outliers: DataFrame, applies: Column) -> DataFrame:
     """A unit's fault code replaces its status, whereas a verdict of 0 or null leaves the status alone."""
     code = F.nullif("unit_status", F.lit(0))
-    verdicts = outliers.groupBy("unit_id").agg(
+    verdicts = _per_unit(outliers).agg(
         F.max(code).alias("code"),
         F.count_distinct(code).alias("codes"),
         F.bool_or(code.isNull()).alias("also_fine"),
@@ -115,7 +134,7 @@ def _with_outlier_codes(rows: DataFrame, outliers: DataFrame, applies: Column) -
     )
     flagged = applies & (F.col("codes") > 0)
     own_status_too = F.col("also_fine") & ~F.array_contains("codes_like_a_status", F.col("status"))
-    return rows.join(verdicts, "unit_id", "left").withColumns(
+    return lookup(rows, verdicts, ["unit_id"]).withColumns(
         {
             "status": F.when(flagged, F.col("code")).otherwise(F.col("status")),
             "variants": F.col("variants") * F.when(flagged, F.col("codes") + own_status_too.cast("int")).otherwise(1),
@@ -123,113 +142,118 @@ def _with_outlier_codes(rows: DataFrame, outliers: DataFrame, applies: Column) -
     )
 
 
-def _value_columns(incoming: DataFrame) -> list[str]:
-    return [name for name in incoming.columns if name not in (*_OFFER, "variants")]
+def _refusal(disagrees: Column) -> Column:
+    return F.when(F.isnull("unit_id"), "no_unit").when(disagrees, "conflict")
 
 
-def _refusal(disagrees: Column) -> Column:
-    return F.when(F.isnull("unit_id"), "no_unit").when(disagrees, "conflict").alias("reason")
+def _slice(key_hash: Column) -> Column:
+    return F.unix_date(times.day("utc_ts")).cast("bigint") * SLICES_PER_DAY + F.pmod(key_hash, F.lit(SLICES_PER_DAY))
 
 
 def offers(incoming: DataFrame) -> DataFrame:
-    """One row per key and snapshot. Its ``reason`` is null unless the merge must refuse the key."""
-    values = F.struct(*_value_columns(incoming))
-    grouped = incoming.groupBy(*_OFFER).agg(
-        F.min(values).alias("least"), F.max(values).alias("greatest"), F.max("variants").alias("variants")
-    )
-    return grouped.select(*_OFFER, "least.*", _refusal((F.col("least") != F.col("greatest")) | (F.col("variants") > 1)))
-
+    """One row per key and snapshot, reduced before the shuffle however many rows the key has.
 
-def refused_rows(incoming: DataFrame, all_offers: DataFrame) -> DataFrame:
-    """The incoming rows of the keys that :func:`offers` refused, with the reason."""
-    conflicts = all_offers.where(F.col("reason") == "conflict").select(F.struct(*_OFFER).alias("refused"))
-    matched = incoming.join(conflicts, F.struct(*_OFFER) == F.col("refused"), "left")
-    return matched.select(*incoming.columns, _refusal(F.isnotnull("refused"))).where(F.isnotnull("reason"))
+    A key that the merge must refuse has a ``reason``, and its lowest and highest row as JSON in ``content``.
+    Rows without a unit are told apart by their values, so that each is kept and they don't pile up on one
+    key. ``slice`` shares out the keys of each day.
+    """
+    values = F.struct(*[name for name in incoming.columns if name not in (*_OFFER, "variants")])
+    spread = F.when(F.isnull("unit_id"), F.xxhash64("values", "utc_ts")).otherwise(F.xxhash64("unit_id", "utc_ts"))
+    grouped = (
+        with_costly_columns(incoming, values=values)
+        .groupBy(spread.alias("spread"), *_OFFER)
+        .agg(F.min("values").alias("lowest"), F.max("values").alias("highest"), F.max("variants").alias("variants"))
+    )
+    return grouped.withColumn("reason", _refusal(F.expr("lowest != highest OR variants > 1"))).select(
+        _slice(F.col("spread")).alias("slice"),
+        *_OFFER,
+        "lowest.*",
+        "reason",
+        F.when(F.isnotnull("reason"), F.to_json(F.struct("lowest", "highest", "variants"))).alias("content"),
+    )
 
 
-def as_quarantine(refused: DataFrame) -> DataFrame:
-    """:func:`refused_rows` in one shape for all sources, with the values as JSON."""
-    return refused.select(*_OFFER, "reason", F.to_json(F.struct(_value_columns(refused.drop("reason")))).alias("content"))
+def refused_rows(incoming: DataFrame) -> DataFrame:
+    """All distinct rows of the keys that a merge must refuse, with the ``reason``."""
+    rows = incoming.distinct()
+    keys = rows.groupBy(*_OFFER).agg(_refusal(F.sum("variants") > 1).alias("reason"))
+    return lookup(rows, keys.where(F.isnotnull("reason")), _OFFER, "inner")
 
 
 def refused_keys(refused: DataFrame) -> DataFrame:
     """Reduce :func:`refused_rows` to one row per key and snapshot, counting its different versions."""
-    return (
-        refused.distinct()
-        .groupBy("source", *SNAPSHOT_ORDER, "unit_id", "utc_ts", "reason")
-        .agg(F.sum("variants").alias("variants"))
-    )
+    keys = refused.groupBy("source", *SNAPSHOT_ORDER, "unit_id", "utc_ts", "reason")
+    return keys.agg(F.sum("variants").alias("variants"))
 
 
-def replay(stored: DataFrame, all_offers: DataFrame) -> DataFrame:
-    """Merge the offers that weren't refused into stored rows; see :func:`hazeline.operators.upsert.replay`."""
-    accepted = all_offers.where(F.isnull("reason")).drop("reason").withColumn("created_at", F.col("fetched_at"))
+def outcomes(stored: DataFrame, all_offers: DataFrame) -> DataFrame:
+    """The stored rows and the :func:`offers`, each with one of :data:`OUTCOMES`."""
     if "changes" not in stored.columns:
         stored = stored.withColumn("changes", F.lit(0).cast("bigint"))
-    kept = [name for name in accepted.columns if name not in SNAPSHOT_ORDER]
-    return upsert.replay(stored.select(*kept, "changes"), accepted, KEY, SNAPSHOT_ORDER, TRACKED)
+    stored = stored.withColumn("slice", _slice(F.xxhash64("unit_id", "utc_ts")))
+    offered = all_offers.withColumn("created_at", F.col("fetched_at"))
+    shared = [name for name in offered.columns if name in stored.columns]
+    rows = stored.select(*shared, "changes").unionByName(offered, allowMissingColumns=True).repartition("slice")
+    merged = upsert.with_outcomes(rows, _MERGE_KEY, SNAPSHOT_ORDER, TRACKED)
+    return merged.withColumn("outcome", F.when(F.isnull("reason"), F.col("outcome")).otherwise(REFUSED))
 
 
-def final_rows(replayed: DataFrame, source: Source) -> DataFrame:
-    """The history after a :func:`replay`."""
-    return replayed.where("is_final").withColumn("aqi", air.aqi("nowcast")).select("source", *source.columns, "changes")
-
-
-def change_log(replayed: DataFrame) -> DataFrame:
-    """The old and new tracked values of each replacement in a :func:`replay`."""
-    return replayed.where(F.col("outcome") == upsert.UPDATED).select(
-        "source",
-        "unit_id",
-        "utc_ts",
-        F.col("changes").cast("int").alias("change_no"),
-        F.col("fetched_at").alias("changed_at"),
-        *[value for name in TRACKED for value in (F.col("old")[name].alias(f"old_{name}"), F.col(name).alias(f"new_{name}"))],
+def versions(all_outcomes: DataFrame) -> DataFrame:
+    """The :func:`outcomes` other than 'unchanged', with the columns of a history and of the change log."""
+    return upsert.versions(all_outcomes, _MERGE_KEY, SNAPSHOT_ORDER).withColumns(
+        {
+            "is_final": F.col("is_final") & F.isnull("reason"),
+            "aqi": air.aqi("nowcast"),
+            "change_no": F.col("changes").cast("int"),
+            "changed_at": F.col("fetched_at"),
+            **{f"old_{name}": F.col(f"old.{name}") for name in TRACKED},
+            **{f"new_{name}": F.col(name) for name in TRACKED},
+        }
     )
 
 
-def tallies(replayed: DataFrame, all_offers: DataFrame) -> DataFrame:
-    """Per snapshot, the ``keys`` that met each outcome, 'refused' included. Stored rows have no snapshot."""
-    refused = all_offers.where(F.isnotnull("reason")).withColumn("outcome", F.lit("refused"))
-    columns = ["source", *SNAPSHOT_ORDER, "outcome"]
-    return replayed.select(columns).unionByName(refused.select(columns)).groupBy(columns).agg(F.count("*").alias("keys"))
-
-
-def accounts(all_tallies: DataFrame) -> DataFrame:
-    """Sum :func:`tallies` to one row per source, even for a source that has none."""
-    names = F.lit([source.name for source in SOURCES])
-    blank = all_tallies.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("source"))
+def is_change() -> Column:
+    """True for the :func:`versions` that replaced a stored row."""
+    return F.col("outcome") == upsert.UPDATED
 
-    def keys(*outcomes: str) -> Column:
-        return F.sum(F.when(F.col("outcome").isin(*outcomes), F.col("keys")).otherwise(0))
 
-    return (
-        all_tallies.unionByName(blank, allowMissingColumns=True)
-        .groupBy("source", F.array_position(names, F.col("source")).cast("int").alias("run_order"))
-        .agg(
-            keys(upsert.STORED).alias("stored_rows"),
-            *[keys(outcome).alias(outcome) for outcome in (upsert.INSERTED, upsert.UPDATED, upsert.UNCHANGED)],
-            keys(upsert.INSERTED, upsert.UPDATED).alias("rows_affected"),
-            keys(upsert.STORED, upsert.INSERTED).alias("final_rows"),
-        )
+def accounts(merges: DataFrame) -> DataFrame:
+    """Sum the counts of :data:`OUTCOMES` that each merge recorded to one row per source."""
+    run_order = F.array_position(F.lit([source.name for source in SOURCES]), F.col("source")).cast("int")
+    stored, inserted, updated, unchanged = (F.sum(outcome) for outcome in OUTCOMES[:4])
+    return merges.groupBy("source", run_order.alias("run_order")).agg(
+        stored.alias("stored_rows"),
+        inserted.alias("inserted"),
+        updated.alias("updated"),
+        unchanged.alias("unchanged"),
+        (inserted + updated).alias("rows_affected"),
+        (stored + inserted).alias("final_rows"),
     )
 
 
-def as_of(replayed: DataFrame, clock: datetime) -> DataFrame:
-    """Each key as it stood at ``clock`` during a :func:`replay`, and how often it changed afterwards."""
-    known = F.isnull("fetched_at") | (F.col("fetched_at") <= times.moment(clock))
-    version = F.when(known, F.col("changes"))
+def as_of(all_outcomes: DataFrame, clock: datetime) -> DataFrame:
+    """Each key as it stood at ``clock``, and how often it changed afterwards."""
+    is_later = F.coalesce(F.col("fetched_at") > times.moment(clock), F.lit(False))
+    in_order = Window.partitionBy(*_MERGE_KEY).orderBy(*SNAPSHOT_ORDER)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        replayed.where(F.col("outcome") != upsert.UNCHANGED)
-        .groupBy("source", "unit_id", "utc_ts")
-        .agg(*[F.max_by(name, version).alias(name) for name in (*TRACKED, "created_at")], F.count_if(~known).alias("later_changes"))
-        .where(F.isnotnull("created_at"))
+        all_outcomes.where(~F.col("outcome").isin(upsert.UNCHANGED, REFUSED))
+        .withColumns(
+            {
+                "in_force": ~is_later & F.lead(is_later, default=True).over(in_order),
+                "later_changes": F.count_if(is_later).over(whole_key),
+            }
+        )
+        .where("in_force")
+        .select("source", "unit_id", "utc_ts", *TRACKED, "created_at", "later_changes")
     )
 
 
-def revision_summary(log: DataFrame) -> DataFrame:
-    """Per unit in a :func:`change_log`: how often, in what, by how much and how late it was revised."""
+def revision_summary(all_outcomes: DataFrame) -> DataFrame:
+    """Per unit with revised readings: how often, in what, by how much and how late they were revised."""
     raw, nowcast, status = (~F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}")) for name in TRACKED)
-    return log.groupBy("source", "unit_id").agg(
+    changes = versions(all_outcomes.where(is_change()))
+    return changes.groupBy("source", "unit_id").agg(
         F.count("*").alias("changes"),
         F.count_if(F.col("change_no") == 1).alias("readings_changed"),
         F.count_if(raw).alias("raw_changes"),

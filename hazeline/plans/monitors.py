@@ -1,17 +1,14 @@
 """The four hourly GeoJSON feeds of monitors: agency monitors, Clarity sensors and two mobile fleets."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import times
 from hazeline.functions.values import not_negative, number
 from hazeline.operators.versions import membership_changes
 from hazeline.plans import snapshots
-from hazeline.runtime import with_costly_columns
+from hazeline.runtime import materialize, with_costly_columns
 from hazeline.sources import documents
-from hazeline.sources.schemas import FILE_COLUMNS
 
 MOBILE_FEEDS = ("airsis", "wrcc")
 FEEDS = ("airnow", "clarity", *MOBILE_FEEDS)
@@ -32,23 +29,32 @@ TEXT_PROPERTIES = {
 
 _ORIGIN = ("file_id", "pos", "sector_id", "fetched_at")
 _READING = ("unit_id", "latitude", "longitude", "utc_ts", "timezone", "raw_pm25", "nowcast", "site_name")
+_DERIVED = ("aqi", "latency_mins", "status")
 _DETAILS = {
     "airnow": ("deployment_type", "device_type", "instrument", "aqsid", "full_aqsid"),
     "clarity": (),
     **dict.fromkeys(MOBILE_FEEDS, ("provider", "deployment_type", "aqsid", "full_aqsid")),
 }
-TABLE_COLUMNS = {feed: (*_ORIGIN, *_READING, *_DETAILS[feed], "aqi", "latency_mins", "status") for feed in FEEDS}
+TABLE_COLUMNS = {feed: (*_ORIGIN, *_READING, *_DETAILS[feed], *_DERIVED) for feed in FEEDS}
 
 
-def parse(files: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
-    """The files of some feeds with their ``features``, their ``verdict`` and whether they are ``accepted``.
+def parse(files: DataFrame) -> DataFrame:
+    """The files with their ``features``, their ``verdict`` and whether they are ``accepted``.
 
     A mobile fleet may well have no monitor out, so its empty files count. In the other feeds an
     empty file means that the export failed.
     """
-    features = documents.features(F.col("body"), FEATURE_SCHEMA, list(TEXT_PROPERTIES.values()))
+    return _judged(files, documents.features(F.col("body"), FEATURE_SCHEMA, list(TEXT_PROPERTIES.values())))
+
+
+def check(files: DataFrame) -> DataFrame:
+    """The same verdicts as :func:`parse` for less work, since nothing inside the features is read."""
+    return _judged(files, documents.features(F.col("body"), documents.ANY_FEATURE))
+
+
+def _judged(files: DataFrame, features: Column) -> DataFrame:
     fewest = F.when(F.col("feed").isin(*MOBILE_FEEDS), 0).otherwise(1)
-    return with_costly_columns(files.where(F.col("feed").isin(*feeds)), features=features).withColumns(
+    return with_costly_columns(files.where(F.col("feed").isin(*FEEDS)), features=features).withColumns(
         {
             "elements": F.array_size("features"),
             "verdict": documents.verdict("body", "features"),
@@ -57,56 +63,47 @@ def parse(files: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
     )
 
 
-def _features(parsed: DataFrame) -> DataFrame:
-    """One row per feature. The feeds name the start of the measured hour; ``utc_ts`` is its end."""
+def records(parsed: DataFrame) -> DataFrame:
+    """Every feature as a reading with the columns of all four feeds; one without a readable time is refused.
+
+    The feeds name the start of the measured hour, whereas ``utc_ts`` is its end. A mobile fleet's file in
+    which no feature says how it is deployed holds only temporary monitors.
+    """
     all_temporary = F.col("feed").isin(*MOBILE_FEEDS) & ~documents.has_property("features", "deploymentType")
-    features = with_costly_columns(parsed, all_temporary=all_temporary).select(
-        "feed", *FILE_COLUMNS, "all_temporary", F.posexplode("features").alias("pos", "feature")
-    )
-    measured_from = times.parse_time(F.col("feature.properties")["lastValidUTCTime"])
-    return with_costly_columns(features, utc_ts=times.plus_hours(measured_from, 1))
-
-
-def readings(parsed: DataFrame) -> DataFrame:
-    """One row per feature with a readable time, with the columns of all four feeds."""
-    properties, coordinates = F.col("feature.properties"), F.col("feature.geometry.coordinates")
-    texts = {name: properties[key] for name, key in TEXT_PROPERTIES.items()}
-    texts["deployment_type"] = F.when(F.col("all_temporary"), "Temporary").otherwise(texts["deployment_type"])
-    rows = _features(parsed).where(F.isnotnull("utc_ts"))
-    return snapshots.with_aqi_and_status(
-        rows.select(
-            "feed",
-            *_ORIGIN,
-            "utc_ts",
-            F.upper("feed").alias("provider"),
-            number(F.get(coordinates, 1)).alias("latitude"),
-            number(F.get(coordinates, 0)).alias("longitude"),
-            number(properties["PM2.5_1hr"]).alias("raw_pm25"),
-            number(properties["PM2.5_nowcast"]).alias("nowcast"),
-            *[text.alias(name) for name, text in texts.items()],
-        ).withColumns({name: not_negative(name) for name in ("raw_pm25", "nowcast")})
+    features = snapshots.itemized(with_costly_columns(parsed, all_temporary=all_temporary), "features")
+    properties, coordinates = F.col("item.properties"), F.col("item.geometry.coordinates")
+    measured = with_costly_columns(
+        features,
+        utc_ts=times.plus_hours(times.parse_time(properties["lastValidUTCTime"]), 1),
+        latitude=number(F.get(coordinates, 1)),
+        longitude=number(F.get(coordinates, 0)),
+        raw_pm25=number(properties["PM2.5_1hr"]),
+        nowcast=number(properties["PM2.5_nowcast"]),
     )
+    values = {name: properties[key] for name, key in TEXT_PROPERTIES.items()}
+    values["deployment_type"] = F.when(F.col("all_temporary"), "Temporary").otherwise(values["deployment_type"])
+    values.update(provider=F.upper("feed"), raw_pm25=not_negative("raw_pm25"), nowcast=not_negative("nowcast"))
+    rows = snapshots.with_aqi_and_status(measured.withColumns(values))
+    timeless = F.isnotnull("pos") & F.isnull("utc_ts")
+    return snapshots.with_refusals(rows, F.when(timeless, "unreadable_time"), F.to_json("item"))
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows: files that aren't accepted, and features without a readable time."""
-    timeless = _features(parsed).where(F.isnull("utc_ts"))
-    return snapshots.rejected_files(parsed).unionByName(
-        snapshots.quarantine_rows(timeless, F.col("pos"), F.lit("unreadable_time"), F.to_json("feature"))
-    )
+def readings(files: DataFrame) -> DataFrame:
+    """The readings that these files hold, each naming its ``feed``."""
+    return records(parse(files)).where(F.isnotnull("utc_ts")).select("feed", *TABLE_COLUMNS["airnow"])
 
 
-def current(parsed: DataFrame) -> DataFrame:
-    """The readings of each feed's and sector's last accepted file."""
-    return readings(snapshots.newest(parsed, ["feed", "sector_id"]))
+def current(files: DataFrame) -> DataFrame:
+    """The readings of each feed's and sector's last accepted file; only those files are parsed in full."""
+    return readings(snapshots.in_force(files, check(files), ["feed", "sector_id"]))
 
 
-def roster_changes(parsed: DataFrame) -> DataFrame:
+def roster_changes(files: DataFrame) -> DataFrame:
     """The monitors that each unbroken file lists, or no longer lists, compared with the one before."""
-    roster = F.transform("features", lambda feature: feature["properties"]["monitorID"])
-    rosters = parsed.where(F.isnotnull("features")).withColumn("members", roster)
+    listed = documents.features(F.col("body"), "struct<properties: struct<monitorID: string>>", ["monitorID"])
+    rosters = with_costly_columns(files, members=listed["properties"]["monitorID"]).where(F.isnotnull("members"))
     return (
-        membership_changes(rosters, ["feed", "sector_id"])
+        membership_changes(materialize(rosters.drop("body")), ["feed", "sector_id"])
         .where(F.isnotnull("previous_file_id"))
         .select("feed", "sector_id", "file_id", "previous_file_id", "fetched_at", "unit_id", "change_type")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, sphere, times
 from hazeline.functions.values import not_negative
-from hazeline.operators.joins import salted_join
+from hazeline.operators.joins import lookup, salted_join
 from hazeline.operators.spatial import within_km
 from hazeline.plans import history as history_plans
 from hazeline.plans import units
@@ -35,7 +35,8 @@ def nearest_monitor(positions: DataFrame, km: float = MONITOR_RANGE_KM) -> DataF
     """For each unit that isn't a permanent monitor, the nearest one within ``km`` and how many there are."""
     positions = materialize(positions)
     is_monitor = F.col("source") == MONITOR_SOURCE
-    monitors = positions.where(is_monitor).groupBy(_PLACE).agg(F.min("unit_id").alias("monitor_id"), F.count("*").alias("monitors"))
+    sites = positions.where(is_monitor).groupBy(_PLACE)
+    monitors = sites.agg(F.min("unit_id").alias("monitor_id"), F.count("*").alias("monitors"))
     others = positions.where(~is_monitor)
     nearest = F.min(F.struct("distance_km", "monitor_id"))
     in_range = (
@@ -47,14 +48,16 @@ def nearest_monitor(positions: DataFrame, km: float = MONITOR_RANGE_KM) -> DataF
             F.sum("monitors").alias("monitors_in_range"),
         )
     )
-    return others.join(in_range, _PLACE, "left").drop(*_PLACE).fillna(0, "monitors_in_range")
+    return lookup(others, in_range, _PLACE).drop(*_PLACE).fillna(0, "monitors_in_range")
 
 
-def collocated_agreement(history: DataFrame, km: float = COLLOCATED_KM, fewest_hours: int = COLLOCATED_HOURS) -> DataFrame:
+def collocated_agreement(
+    history: DataFrame, km: float = COLLOCATED_KM, fewest_hours: int = COLLOCATED_HOURS
+) -> DataFrame:
     """How closely each sensor follows each permanent monitor that stands within ``km`` of it."""
     positions = materialize(units.positions(history))
-    monitors = _as_other(positions.where(F.col("source") == MONITOR_SOURCE)).select(F.col("unit_id").alias("monitor_id"), *_OTHER_PLACE)
-    pairs = within_km(positions.where(F.col("source").isin(*SENSOR_SOURCES)), monitors, km, _OTHER_PLACE)
+    monitors = positions.where(F.col("source") == MONITOR_SOURCE).select(F.col("unit_id").alias("monitor_id"), *_PLACE)
+    pairs = within_km(positions.where(F.col("source").isin(*SENSOR_SOURCES)), _as_other(monitors), km, _OTHER_PLACE)
 
     values = units.hourly(history, "pm25").where(F.isnotnull("pm25"))
     sensed = values.where(F.col("source").isin(*SENSOR_SOURCES)).withColumnRenamed("pm25", "sensed")
@@ -85,22 +88,26 @@ def outlier_check(history: DataFrame, km: float = NEIGHBOUR_KM, fewest: int = FE
     moves the median by at most one rank, so two ranks serve all units that stand there.
     """
     positions = materialize(units.positions(history))
-    readings = materialize(units.hourly(history, "pm25").where(F.isnotnull("pm25")).join(positions, UNIT))
-    places = positions.select(_PLACE).distinct()
-    near = within_km(places, _as_other(places), km, _OTHER_PLACE).drop("distance_km")
-    values = _as_other(readings.groupBy(*_PLACE, "hour", "pm25").count())
-
-    in_order = Window.partitionBy(*_PLACE, "hour").orderBy("pm25")
-    ranked = salted_join(values, near, _OTHER_PLACE).withColumns(
-        {
-            "rank": F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "others": F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1,
-        }
+    places = materialize(positions.select(_PLACE).distinct().withColumn("place", F.monotonically_increasing_id()))
+    homes = lookup(positions, places, _PLACE).select(*UNIT, "place")
+    readings = materialize(units.hourly(history, "pm25").where(F.isnotnull("pm25")).join(homes, UNIT))
+    near = within_km(places, places.toDF(*_OTHER_PLACE, "other"), km, _OTHER_PLACE).select("place", "other")
+    values = readings.groupBy(F.col("place").alias("other"), "hour", "pm25").count()
+
+    # Spark's sort compares rows in full only where their first key ties, so that key is a hash.
+    place_hour = ["spread", "place", "hour"]
+    in_order = Window.partitionBy(place_hour).orderBy("pm25")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        salted_join(values, near, ["other"])
+        .withColumn("spread", F.xxhash64("place", "hour"))
+        .withColumns({"rank": F.sum("count").over(so_far), "others": F.sum("count").over(whole) - 1})
     )
     middle, value = F.ceil(F.col("others") / 2), F.col("pm25")
     medians = (
         ranked.where(F.col("others") >= fewest)
-        .groupBy(*_PLACE, "hour")
+        .groupBy(place_hour)
         .agg(
             F.min(F.when(F.col("rank") >= middle, value)).alias("middle"),
             F.min(F.when(F.col("rank") > middle, value)).alias("above_middle"),
@@ -109,7 +116,7 @@ def outlier_check(history: DataFrame, km: float = NEIGHBOUR_KM, fewest: int = FE
     median = F.when(value > F.col("middle"), F.col("middle")).otherwise(F.col("above_middle"))
     too_high = _far_above(value, median)
     return (
-        readings.join(medians, [*_PLACE, "hour"])
+        readings.join(medians, ["place", "hour"])
         .groupBy(*UNIT)
         .agg(
             F.count("*").alias("checked_hours"),

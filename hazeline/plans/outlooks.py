@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, geometry, sphere, times
+from hazeline.operators.joins import lookup
 from hazeline.operators.ordered import greatest_per_key, with_rank
 from hazeline.operators.spatial import points_in_boxes
 from hazeline.runtime import materialize
@@ -23,7 +24,8 @@ def _forecast_zone_day(time: Column | str) -> Column:
 
 
 def _published(forecasts: DataFrame) -> DataFrame:
-    return forecasts.where(F.isnotnull("publication_time")).withColumn("forecast_day", times.parse_compact_date("forecast_date"))
+    published = forecasts.where(F.isnotnull("publication_time"))
+    return published.withColumn("forecast_day", times.parse_compact_date("forecast_date"))
 
 
 def _is_current(today: Column) -> Column:
@@ -131,7 +133,7 @@ def measured_air(forecasts: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
     return (
-        outlooks.join(measured, area, "left")
+        lookup(outlooks, measured, area)
         .fillna(0, ["readings", "units"])
         .select("objectid", "collection_id", "forecast_day", "readings", "units", "mean_nowcast", "max_aqi")
     )

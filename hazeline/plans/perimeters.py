@@ -7,6 +7,7 @@ from hazeline.functions import geometry, times
 from hazeline.functions.text import ascii_upper
 from hazeline.operators.components import with_component
 from hazeline.operators.dissolve import dissolve, shared_area
+from hazeline.operators.joins import lookup
 from hazeline.operators.ordered import first_per_key, largest, total, with_preceding
 from hazeline.operators.rings import crosses_itself
 from hazeline.operators.simplify import simplified
@@ -58,12 +59,8 @@ def map_layer(perimeters: DataFrame, tolerance: float = TOLERANCE_DEGREES) -> Da
 def hidden_by_name(perimeters: DataFrame) -> DataFrame:
     """The fires that :func:`map_layer` leaves out, each with the fire shown in its place."""
     fires = _fires(perimeters).select("fire_id", "incident_name", "cumulative_acres")
-    shown = _largest_per_name(fires).toDF("kept_fire_id", "kept_name", "kept_acres")
-    return (
-        fires.join(shown, F.col("incident_name").eqNullSafe(F.col("kept_name")))
-        .where(F.col("fire_id") != F.col("kept_fire_id"))
-        .drop("kept_name")
-    )
+    shown = _largest_per_name(fires).toDF("kept_fire_id", "incident_name", "kept_acres")
+    return lookup(fires, shown, ["incident_name"]).where(F.col("fire_id") != F.col("kept_fire_id"))
 
 
 def shapes(perimeters: DataFrame) -> DataFrame:
@@ -128,7 +125,8 @@ def overlaps(perimeters: DataFrame, least_share: float = LEAST_OVERLAP_SHARE) ->
         .groupBy("fire_a", "fire_b", "area_a", "area_b")
         .agg(F.least(F.sum(shared), smaller).alias("shared_area"))
         .where((shared > 0) & (shared >= smaller * least_share))
-        .select("fire_a", "fire_b", shared, *[(shared / F.col(f"area_{side}")).alias(f"share_of_{side}") for side in "ab"])
+        .withColumns({f"share_of_{side}": shared / F.col(f"area_{side}") for side in "ab"})
+        .drop("area_a", "area_b")
     )
 
 
@@ -168,10 +166,12 @@ def identity_groups(perimeters: DataFrame) -> DataFrame:
     fire rather than one per pair.
     """
     rows = _identified(perimeters).withColumnRenamed("fire_id", "node")
-    holders = rows.select(F.col("node").alias("a"), ascii_upper(F.trim("irwin_id")).alias("id")).where(F.col("id") != "").distinct()
-    links = holders.join(holders.groupBy("id").agg(F.min("a").alias("b")), "id")
+    ids = rows.select(F.col("node").alias("a"), ascii_upper(F.trim("irwin_id")).alias("id"))
+    holders = ids.where(F.col("id") != "").distinct()
+    links = lookup(holders, holders.groupBy("id").agg(F.min("a").alias("b")), ["id"])
     fires = with_component(rows.groupBy("node").agg(F.max("cumulative_acres").alias("acres")), links)
     groups = fires.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.max("acres").alias("group_acres")
     )
-    return fires.join(groups, "component").select(F.col("node").alias("fire_id"), "group_id", "group_size", "group_acres")
+    members = fires.select("component", F.col("node").alias("fire_id"))
+    return lookup(members, groups, ["component"]).drop("component")

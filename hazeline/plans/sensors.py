@@ -3,16 +3,21 @@
 A runaway sensor can flood this feed, so nothing here gathers a sensor's raw rows in one place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions import sphere, times
+from hazeline.functions import air, sphere, times
 from hazeline.operators.ordered import largest, with_preceding
 from hazeline.plans import snapshots
 from hazeline.runtime import with_costly_columns
 
 FEED = "purple_air"
 
+_ORIGIN = ("fetched_at", "unit_id", "latitude", "longitude")
+_VALUES = ("corrected_pm25", "nowcast", "timezone", "raw_pm25")
+TABLE_COLUMNS = (*_ORIGIN, "utc_ts", *_VALUES, "aqi", "latency_mins", "status")
+QUARANTINE_COLUMNS = (*_ORIGIN, "time_text", *_VALUES, "reason")
+
 FLATLINE_HOURS, FLATLINE_READINGS = 6, 4
 JITTER_KM = 0.5
 
@@ -27,27 +32,24 @@ def identified(rows: DataFrame) -> DataFrame:
     return timed(rows.where(F.isnotnull("sensor_index"))).where(F.isnotnull("utc_ts"))
 
 
-def readings(rows: DataFrame) -> DataFrame:
-    """Every row with a readable time. Unlike monitors, sensors keep negative values and their own time."""
-    readable = timed(rows).where(F.isnotnull("utc_ts"))
-    return snapshots.with_aqi_and_status(
-        readable.select(
-            "fetched_at",
-            F.col("sensor_index").alias("unit_id"),
-            "latitude",
-            "longitude",
-            "utc_ts",
-            F.col("epa_pm25").alias("corrected_pm25"),
-            F.col("epa_nowcast").alias("nowcast"),
-            "timezone",
-            "raw_pm25",
-        )
-    )
+def is_on_time() -> Column:
+    """True if a reading was neither from the future nor already stale when it was fetched."""
+    return F.col("utc_ts").between(times.plus_minutes("fetched_at", -air.LATE_MINUTES), F.col("fetched_at"))
+
+
+def records(rows: DataFrame) -> DataFrame:
+    """Every row as a reading; one without a readable time has a ``reason`` to be refused.
+
+    Unlike monitors, sensors keep negative values and their own time.
+    """
+    names = {"sensor_index": "unit_id", "utc_ts": "time_text", "epa_pm25": "corrected_pm25", "epa_nowcast": "nowcast"}
+    parsed = with_costly_columns(rows.withColumnsRenamed(names), utc_ts=times.parse_time("time_text"))
+    return snapshots.with_aqi_and_status(parsed).withColumn("reason", F.when(F.isnull("utc_ts"), "unreadable_time"))
 
 
-def rejected(rows: DataFrame) -> DataFrame:
-    """Quarantine rows: those without a readable time, as they came."""
-    return rows.where(times.parse_time("utc_ts").isNull()).withColumn("reason", F.lit("unreadable_time"))
+def readings(rows: DataFrame) -> DataFrame:
+    """The :func:`records` that are loaded."""
+    return records(rows).where(F.isnotnull("utc_ts")).select(*TABLE_COLUMNS)
 
 
 def newest_snapshot(rows: DataFrame) -> DataFrame:
@@ -56,15 +58,15 @@ def newest_snapshot(rows: DataFrame) -> DataFrame:
 
 def final_readings(rows: DataFrame) -> DataFrame:
     """The last word on each sensor and reading time, with the snapshots that listed it."""
-    values = ("raw_pm25", "epa_nowcast", "epa_pm25", "latitude", "longitude")
-    per_snapshot = identified(rows).groupBy("sensor_index", "utc_ts", "fetched_at").agg(F.max(F.struct(*values)).alias("row"))
+    ranked_by = F.struct("raw_pm25", "epa_nowcast", "epa_pm25", "latitude", "longitude")
+    values = ("latitude", "longitude", "raw_pm25", "epa_pm25", "epa_nowcast")
     return (
-        per_snapshot.groupBy("sensor_index", "utc_ts")
+        identified(rows)
+        .groupBy("sensor_index", "utc_ts", "fetched_at")
+        .agg(F.max(ranked_by).alias("row"))
+        .groupBy("sensor_index", "utc_ts")
         .agg(
-            *[
-                F.max_by(f"row.{name}", "fetched_at").alias(name)
-                for name in ("latitude", "longitude", "raw_pm25", "epa_pm25", "epa_nowcast")
-            ],
+            *[F.max_by(f"row.{name}", "fetched_at").alias(name) for name in values],
             F.min("fetched_at").alias("first_fetched_at"),
             F.max("fetched_at").alias("last_fetched_at"),
             F.count("*").alias("snapshots"),
@@ -86,11 +88,13 @@ def flatlines(rows: DataFrame, hours: int = FLATLINE_HOURS, fewest_readings: int
         .withColumn("chunk", F.floor(times.hour_number("utc_ts") / hours))
     )
     value = F.col("raw_pm25")
+
+    def repeats(window: WindowSpec) -> Column:
+        return value.eqNullSafe(F.lag(value).over(window))
+
     in_chunk = Window.partitionBy("sensor_index", "chunk").orderBy("utc_ts")
     pieces = (
-        final.withColumns(
-            {"starts": ~value.eqNullSafe(F.lag(value).over(in_chunk)), "at_end": F.lead(value).over(in_chunk).isNull()}
-        )
+        final.withColumns({"starts": ~repeats(in_chunk), "at_end": F.lead(value).over(in_chunk).isNull()})
         .withColumn("piece", F.count_if("starts").over(in_chunk))
         .groupBy("sensor_index", "chunk", "piece", "raw_pm25")
         .agg(
@@ -102,7 +106,7 @@ def flatlines(rows: DataFrame, hours: int = FLATLINE_HOURS, fewest_readings: int
         .where((F.col("piece") == 1) | F.col("at_end"))
     )
     in_sensor = Window.partitionBy("sensor_index").orderBy("first_ts")
-    continues = (F.col("piece") == 1) & value.eqNullSafe(F.lag(value).over(in_sensor))
+    continues = (F.col("piece") == 1) & repeats(in_sensor)
     return (
         pieces.withColumns({"starts": ~continues, "at_end": F.lead(value).over(in_sensor).isNull()})
         .withColumn("run", F.count_if("starts").over(in_sensor))
@@ -125,9 +129,8 @@ def relocations(rows: DataFrame, jitter_km: float = JITTER_KM) -> DataFrame:
         .groupBy("sensor_index", "fetched_at")
         .agg(F.max(F.struct("latitude", "longitude")).alias("place"))
     )
-    steps = with_preceding(
-        places, ["sensor_index"], ["fetched_at"], times.day("fetched_at"), before=largest(F.struct("fetched_at", "place"))
-    )
+    before = largest(F.struct("fetched_at", "place"))
+    steps = with_preceding(places, ["sensor_index"], ["fetched_at"], times.day("fetched_at"), before=before)
     return (
         steps.select(
             "sensor_index",

@@ -20,22 +20,20 @@ CHATTY_SHARE = 0.015
 def pm25_quantiles(rows: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of corrected PM2.5 per one-degree cell and day."""
     estimates = F.percentile_approx("epa_pm25", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
+    quantiles = [estimates[place].alias(name) for place, name in enumerate(("p50", "p90", "p99"))]
     return (
         rows.where(sphere.is_located() & F.isnotnull("epa_pm25"))
-        .groupBy(
-            F.floor("longitude").cast("int").alias("cell_x"),
-            F.floor("latitude").cast("int").alias("cell_y"),
-            times.day("fetched_at").alias("fetch_date"),
-        )
-        .agg(F.count("*").alias("readings"), *[estimates[place].alias(name) for place, name in enumerate(("p50", "p90", "p99"))])
+        .groupBy(*sphere.grid_cell(1), times.day("fetched_at").alias("fetch_date"))
+        .agg(F.count("*").alias("readings"), *quantiles)
     )
 
 
 def daily_activity(rows: DataFrame) -> DataFrame:
     """Per time zone and day, sketches of the distinct sensors and readings; any period can be merged from them."""
+    zone = F.coalesce("timezone", F.lit("(none)"))
     return (
         sensors.identified(rows)
-        .groupBy(F.coalesce("timezone", F.lit("(none)")).alias("zone_name"), times.day("fetched_at").alias("fetch_date"))
+        .groupBy(zone.alias("zone_name"), times.day("fetched_at").alias("fetch_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.hll_sketch_agg("sensor_index", DISTINCT_LOG2_REGISTERS).alias("sensors"),

@@ -4,14 +4,15 @@ Satellites see no smoke at night, so an empty file doesn't mean clear skies. A s
 on the map until a file brings new ones, or until they are too old.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import geometry, times
 from hazeline.functions.text import DENSITY_CLASSES, density_class
 from hazeline.functions.values import last_per_key, value_counts
 from hazeline.operators.ordered import largest, with_preceding
-from hazeline.runtime import with_costly_columns
+from hazeline.plans import snapshots
+from hazeline.runtime import materialize, with_costly_columns
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sources import documents
 from hazeline.sources.schemas import FILE_COLUMNS, SNAPSHOT_ORDER
@@ -21,6 +22,13 @@ FEATURE_SCHEMA = "struct<geometry: struct<type: string, coordinates: string>, pr
 ACTIONS = REPLACED, RETAINED, CLEARED, EMPTY, FAILED = ("replaced", "retained", "cleared", "empty", "failed")
 
 _TIME_RANGES = ("start_utc_min", "start_utc_max", "end_utc_min", "end_utc_max")
+_COUNTS = ("counts_by_density", "counts_by_satellite")
+_AUDIT = ("sha256_hash", "content_length", "source_last_modified", "archived_geojson_key")
+_EXTENT = ("start_utc", "end_utc", "geom")
+
+PLUME_COLUMNS = ("file_id", "pos", "sector_id", "fetched_at", "satellite", "density", "density_class", *_EXTENT)
+SHOWN_COLUMNS = ("sector_id", "file_id", "pos", "satellite", "density", *_EXTENT)
+SUMMARY_COLUMNS = (*FILE_COLUMNS, "verdict", "accepted", "plume_count", *_TIME_RANGES, *_COUNTS, *_AUDIT)
 
 
 def parse(files: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def parse(files: DataFrame) -> DataFrame:
             pos.alias("pos"),
             properties["Satellite"].alias("satellite"),
             density.alias("density"),
-            density_class(density, documents.sent_as_number(properties, "Density")).alias("density_class"),
+            density_class(density, documents.sent_as_double(properties, "Density")).alias("density_class"),
             times.parse_plume_time(properties["Start"]).alias("start_utc"),
             times.parse_plume_time(properties["End"]).alias("end_utc"),
         )
@@ -53,31 +61,37 @@ def parse(files: DataFrame) -> DataFrame:
     parsed = with_costly_columns(files, listed=F.transform(features, plume))
     parsed = with_costly_columns(parsed, plumes=F.when(F.forall("listed", is_sound), last_per_key(F.col("listed"))))
     faulty = F.isnotnull("listed") & F.isnull("plumes")
-    return parsed.withColumns(
-        {"verdict": F.when(faulty, "faulty").otherwise(documents.verdict("body", "listed")), "accepted": F.isnotnull("plumes")}
-    ).drop("listed")
+    verdict = F.when(faulty, "faulty").otherwise(documents.verdict("body", "listed"))
+    return parsed.withColumns({"verdict": verdict, "accepted": F.isnotnull("plumes")}).drop("listed")
 
 
-def plumes(parsed: DataFrame) -> DataFrame:
+def records(parsed: DataFrame) -> DataFrame:
     """One row per accepted file and distinct geometry, from the first feature that has it."""
-    return parsed.select(*FILE_COLUMNS, F.inline("plumes")).select(
-        "file_id", "pos", "sector_id", "fetched_at", "satellite", "density", "density_class", "start_utc", "end_utc", "key.geom"
-    )
+    values = [f"item.{name}" for name in ("satellite", "density", "density_class", "start_utc", "end_utc", "key.geom")]
+    return snapshots.with_refusals(snapshots.itemized(parsed, "plumes").drop("pos").select("*", "item.pos", *values))
+
+
+def plumes(files: DataFrame) -> DataFrame:
+    """The plumes that these files hold."""
+    return records(parse(files)).where(F.isnotnull("pos")).select(*PLUME_COLUMNS)
 
 
-def _audit_columns(settings: Settings) -> list[Column]:
-    return [
-        F.sha2("body", 256).alias("sha256_hash"),
-        F.octet_length("body").cast("bigint").alias("content_length"),
-        times.iso_text("last_modified").alias("source_last_modified"),
-        times.dated_key("fetched_at", settings.payload_prefix, "smoke", "geojson").alias("archived_geojson_key"),
-    ]
+def _with_audit(files: DataFrame, settings: Settings) -> DataFrame:
+    return files.withColumns(
+        {
+            "sha256_hash": F.sha2("body", 256),
+            "content_length": F.octet_length("body").cast("bigint"),
+            "source_last_modified": times.iso_text("last_modified"),
+            "archived_geojson_key": times.dated_key("fetched_at", settings.payload_prefix, "smoke", "geojson"),
+        }
+    )
 
 
 def payloads(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The unbroken bodies, faulty features or not, with their checksum, size and dated archive key."""
-    unbroken = documents.features(F.col("body"), documents.ANY_FEATURE, optional=True).isNotNull()
-    return with_costly_columns(files, unbroken=unbroken).where("unbroken").select(*FILE_COLUMNS, *_audit_columns(settings), "body")
+    is_unbroken = documents.features(F.col("body"), documents.ANY_FEATURE, optional=True).isNotNull()
+    unbroken = with_costly_columns(files, is_unbroken=is_unbroken).where("is_unbroken")
+    return _with_audit(unbroken, settings).select(*FILE_COLUMNS, *_AUDIT, "body")
 
 
 def payload_audit(archived: DataFrame) -> DataFrame:
@@ -93,34 +107,40 @@ def payload_audit(archived: DataFrame) -> DataFrame:
     return compared.withColumn("unchanged", unchanged).drop("fetched_at", "before")
 
 
-def summaries(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One narrow row per file with all that decisions, status documents and metrics need of it."""
-    return parsed.select(
-        *FILE_COLUMNS,
-        "verdict",
-        "accepted",
-        F.array_size("plumes").cast("bigint").alias("plume_count"),
-        *[
-            pick(f"plumes.{time}").alias(f"{time}_{name}")
-            for time in ("start_utc", "end_utc")
-            for name, pick in (("min", F.array_min), ("max", F.array_max))
-        ],
-        value_counts(F.col("plumes.density_class"), tuple(DENSITY_CLASSES)).alias("counts_by_density"),
-        value_counts(F.col("plumes.satellite")).alias("counts_by_satellite"),
-        *_audit_columns(settings),
+def _counts() -> dict[str, Column]:
+    return {
+        "density": value_counts(F.col("plumes.density_class"), tuple(DENSITY_CLASSES)),
+        "satellite": value_counts(F.col("plumes.satellite")),
+    }
+
+
+def with_summary(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the :data:`SUMMARY_COLUMNS`, which are all that decisions, status documents and metrics need of a file."""
+    extremes = [pick(f"plumes.{time}") for time in ("start_utc", "end_utc") for pick in (F.array_min, F.array_max)]
+    return _with_audit(parsed, settings).withColumns(
+        {
+            "plume_count": F.array_size("plumes").cast("bigint"),
+            **dict(zip(_TIME_RANGES, extremes)),
+            **dict(zip(_COUNTS, _counts().values())),
+        }
     )
 
 
 def plume_counts(files: DataFrame) -> DataFrame:
-    """The counts in file :func:`summaries`, one row per dimension and label."""
-    counts = F.create_map(F.lit("density"), "counts_by_density", F.lit("satellite"), "counts_by_satellite")
-    return files.select("file_id", F.explode(counts).alias("dimension", "counts")).select(
-        "file_id", "dimension", F.explode("counts").alias("label", "plumes")
-    )
+    """Each accepted file's plumes per dimension and label; the three density classes appear even with none."""
+    counts = F.create_map(*[part for dimension, count in _counts().items() for part in (F.lit(dimension), count)])
+    dimensions = parse(files).select("file_id", F.explode(counts).alias("dimension", "counts"))
+    return dimensions.select("file_id", "dimension", F.explode("counts").alias("label", "plumes"))
+
+
+def replay(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The :func:`runs` of a whole archive, starting from empty tables."""
+    summaries = materialize(with_summary(parse(files), settings).select(*SUMMARY_COLUMNS))
+    return runs(summaries, settings.smoke_retention_hours)
 
 
 def runs(files: DataFrame, retention_hours: float = DEFAULTS.smoke_retention_hours) -> DataFrame:
-    """Add to file :func:`summaries` what each run did, and what its sector's table held afterwards.
+    """Add to file summaries what each run did, and what its sector's table held afterwards.
 
     No step-by-step replay is needed. Plumes only get older, so the table is still filled before a run
     exactly if the sector's last plumes were young enough at its last empty file.
@@ -168,25 +188,40 @@ def runs(files: DataFrame, retention_hours: float = DEFAULTS.smoke_retention_hou
     )
 
 
+def files_that_bear_on(new_files: DataFrame, recent_runs: DataFrame, all_runs: DataFrame) -> DataFrame:
+    """The summaries of the earlier files that :func:`runs` needs to decide on new ones.
+
+    A sector's last two files with plumes and last two without are enough, and also repeat its last
+    decision. Only a sector that gets a file dated before one of those needs all its files again.
+    """
+    latest_first = Window.partitionBy("sector_id", F.col("plume_count") > 0).orderBy(*map(F.desc, SNAPSHOT_ORDER))
+    last = recent_runs.where("accepted").withColumn("place", F.row_number().over(latest_first)).where("place <= 2")
+    order = F.struct(*SNAPSHOT_ORDER)
+    late = (
+        new_files.groupBy("sector_id")
+        .agg(F.min(order).alias("first_new"))
+        .join(last.groupBy("sector_id").agg(F.max(order).alias("last_known")), "sector_id")
+        .where("first_new < last_known")
+    )
+    parts = last.join(late, "sector_id", "left_anti"), all_runs.join(late, "sector_id", "left_semi")
+    return DataFrame.union(*[part.select(*SUMMARY_COLUMNS) for part in parts])
+
+
 def sector_states(all_runs: DataFrame) -> DataFrame:
     """Each sector after the last of its :func:`runs`, and how many runs took each action."""
     last = F.max(F.struct(*SNAPSHOT_ORDER, "action", "table_file_id", "table_rows", "last_scan"))
-    last_sound = F.max(F.when(F.col("accepted"), F.struct(*SNAPSHOT_ORDER, "action")))
     return all_runs.groupBy("sector_id").agg(
         last["file_id"].alias("last_file_id"),
         last["action"].alias("last_action"),
         *[last[name].alias(name) for name in ("table_file_id", "table_rows", "last_scan")],
         *[F.count_if(F.col("action") == action).alias(f"{action}_runs") for action in ACTIONS],
-        (last_sound["action"] != REPLACED).alias("is_fallback"),
     )
 
 
-def shown_plumes(plume_rows: DataFrame, all_runs: DataFrame) -> DataFrame:
-    """The plumes that each sector's table holds after its last run."""
-    held = sector_states(all_runs).select(F.col("table_file_id").alias("file_id"), "is_fallback")
-    return plume_rows.join(held, "file_id").select(
-        "sector_id", "file_id", "pos", "satellite", "density", "start_utc", "end_utc", "geom", "is_fallback"
-    )
+def still_shown(rows: DataFrame, all_runs: DataFrame) -> DataFrame:
+    """The ``rows`` of the file that each sector's table holds after its last run, and whether it is a fallback."""
+    held = snapshots.newest(all_runs).select("table_file_id", (F.col("action") != REPLACED).alias("is_fallback"))
+    return rows.join(held, F.col("file_id") == F.col("table_file_id")).drop("table_file_id")
 
 
 def status_documents(all_runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -203,8 +238,7 @@ def status_documents(all_runs: DataFrame, settings: Settings = DEFAULTS) -> Data
         "sha256_hash",
         "source_last_modified",
         "archived_geojson_key",
-        "counts_by_density",
-        "counts_by_satellite",
+        *_COUNTS,
         *[times.iso_text(name).alias(name) for name in _TIME_RANGES],
         times.dated_key("fetched_at", settings.status_prefix, "hms_status", "json").alias("status_key"),
     )
@@ -234,7 +268,8 @@ def lull_report(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Empty files by sector, inside and outside the nightly lull; those outside point to an outage."""
     lull = in_lull("fetched_at", settings.lull_start_hour, settings.lull_end_hour)
     return (
-        files.groupBy("sector_id", lull.alias("in_lull"))
+        parse(files)
+        .groupBy("sector_id", lull.alias("in_lull"))
         .agg(
             F.count("*").alias("files"),
             F.count_if(~F.col("accepted")).alias("failed_files"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import geometry, times
 from hazeline.operators.components import with_component
 from hazeline.operators.dissolve import covered_area
+from hazeline.operators.joins import lookup
 from hazeline.operators.ordered import largest, with_preceding
 from hazeline.operators.spatial import meeting_boxes
 from hazeline.runtime import materialize
@@ -34,10 +35,9 @@ def tracks(plumes: DataFrame, gap_hours: int = TRACK_GAP_HOURS) -> DataFrame:
         times.day("fetched_at"),
         before=largest(F.struct(*SNAPSHOT_ORDER)),
     ).where(F.col("fetched_at") <= times.plus_hours("before.fetched_at", gap_hours))
-    outlines = materialize(
-        nodes.select("file_id", "density_class", "node", F.explode(F.transform("geom", geometry.outline)).alias("outline"))
-        .join(steps.select("file_id", F.col("before.file_id").alias("follows")), "file_id", "left")
-    )
+    follows = steps.select("file_id", F.col("before.file_id").alias("follows"))
+    outline = F.explode(F.transform("geom", geometry.outline)).alias("outline")
+    outlines = materialize(nodes.select("file_id", "density_class", "node", outline).join(follows, "file_id", "left"))
     earlier = outlines.select("file_id", "density_class", F.col("node").alias("a"), F.col("outline").alias("earlier"))
     later = outlines.select(
         F.col("follows").alias("file_id"), "density_class", F.col("node").alias("b"), F.col("outline").alias("later")
@@ -54,4 +54,4 @@ def tracks(plumes: DataFrame, gap_hours: int = TRACK_GAP_HOURS) -> DataFrame:
         F.min("fetched_at").alias("track_start"),
         F.max("fetched_at").alias("track_end"),
     )
-    return members.select("component", "file_id", "pos").join(summary, "component").drop("component")
+    return lookup(members.select("component", "file_id", "pos"), summary, ["component"]).drop("component")

@@ -1,7 +1,11 @@
 """What all feeds of fetched files share.
 
-Each feed's ``parse`` gives one row per file, with its number of ``elements``, its ``verdict`` and
-whether it is ``accepted``. An accepted file is a full snapshot of its sector and displaces the ones before it.
+Each feed's ``parse`` gives one row per file, with its number of ``elements``, its ``verdict`` and whether
+it is ``accepted``. An accepted file is a full snapshot of its sector and displaces the ones before it.
+
+Each feed's ``records`` gives one row per element, and one with no ``pos`` for a file that has none. A
+record that is refused has a ``reason`` and its ``content``. One pass over the records can therefore fill
+the table, the quarantine and the log of files.
 """
 
 from collections.abc import Sequence
@@ -13,29 +17,44 @@ from hazeline.functions import air, times
 from hazeline.operators.ordered import greatest_per_key
 from hazeline.sources.schemas import FILE_COLUMNS, SNAPSHOT_ORDER
 
+QUARANTINE_COLUMNS = (*FILE_COLUMNS, "pos", "reason", "content")
+
+
+def itemized(parsed: DataFrame, elements: str) -> DataFrame:
+    """One row per ``item`` of an array, with its ``pos``. Every file has a row, and one that ``opens_file``."""
+    rows = parsed.withColumn("body", F.when(~F.col("accepted"), F.col("body")))
+    items = rows.select("*", F.posexplode_outer(elements).alias("pos", "item")).drop(elements)
+    return items.withColumn("opens_file", F.expr("coalesce(pos, 0) = 0"))
 
-def newest(parsed: DataFrame, keys: Sequence[str] = ("sector_id",)) -> DataFrame:
-    """The last accepted file of each sector; a late delivery never displaces a newer file."""
-    return greatest_per_key(parsed.where("accepted"), keys, *SNAPSHOT_ORDER)
 
+def with_refusals(items: DataFrame, reason: Column | None = None, content: Column | None = None) -> DataFrame:
+    """Refuse the :func:`itemized` rows of files that aren't accepted, and those for which ``reason`` is given."""
+    accepted = F.col("accepted")
+    rows = items.withColumn("reason", F.when(accepted, reason).otherwise(F.col("verdict")))
+    return rows.withColumn("content", F.when(~accepted, F.col("body")).when(F.isnotnull("reason"), content))
 
-def rejected_files(parsed: DataFrame) -> DataFrame:
-    """Quarantine rows for the files that aren't accepted."""
-    return quarantine_rows(parsed.where(~F.col("accepted")), F.lit(None), F.col("verdict"), F.col("body"))
 
+def is_loaded() -> Column:
+    """True for the records that go to the feed's table."""
+    return F.expr("pos IS NOT NULL AND reason IS NULL")
 
-def quarantine_rows(rows: DataFrame, pos: Column, reason: Column, content: Column) -> DataFrame:
-    """The shape of every quarantine table; ``pos`` is null where a whole file was refused."""
-    return rows.select(*FILE_COLUMNS, pos.cast("int").alias("pos"), reason.alias("reason"), content.alias("content"))
+
+def is_refused() -> Column:
+    """True for the records that go to the quarantine."""
+    return F.isnotnull("reason")
+
+
+def newest(files: DataFrame, keys: Sequence[str] = ("sector_id",)) -> DataFrame:
+    """The last accepted file of each sector; a late delivery never displaces a newer file."""
+    return greatest_per_key(files.where("accepted"), keys, *SNAPSHOT_ORDER)
 
 
-def without_accepted_bodies(parsed: DataFrame) -> DataFrame:
-    """Keep only the bodies that the quarantine needs, which halves what a job caches."""
-    return parsed.withColumn("body", F.when(~F.col("accepted"), F.col("body")))
+def in_force(files: DataFrame, checked: DataFrame, keys: Sequence[str] = ("sector_id",)) -> DataFrame:
+    """The ``files`` that are the :func:`newest` of ``checked``. They are picked by id, so no body is sorted."""
+    return files.join(newest(checked.select(*keys, *SNAPSHOT_ORDER, "accepted"), keys), "file_id", "left_semi")
 
 
 def with_aqi_and_status(readings: DataFrame, clock: Column | str = "fetched_at") -> DataFrame:
     """Add ``aqi`` from the NowCast, and ``latency_mins`` and ``status`` as of ``clock``."""
-    return readings.withColumns(
-        {"aqi": air.aqi("nowcast"), "latency_mins": times.minutes_between("utc_ts", clock)}
-    ).withColumn("status", air.latency_status("latency_mins"))
+    timed = readings.withColumns({"aqi": air.aqi("nowcast"), "latency_mins": times.minutes_between("utc_ts", clock)})
+    return timed.withColumn("status", air.latency_status("latency_mins"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import geometry, sphere
 from hazeline.functions.values import let
-from hazeline.runtime import materialize, with_costly_columns
+from hazeline.operators.joins import lookup
+from hazeline.runtime import materialize, shared_out, with_costly_columns
 from hazeline.sinks.vector_tiles import EXTENT, encode_layer
 
 ZOOMS = range(4, 11)
@@ -20,7 +21,9 @@ MARGIN = 64
 _TILE = ["zoom", "tile_x", "tile_y", "layer"]
 
 
-def vector_tiles(layers: Mapping[str, DataFrame], zooms: range = ZOOMS, features_per_part: int = FEATURES_PER_PART) -> DataFrame:
+def vector_tiles(
+    layers: Mapping[str, DataFrame], zooms: range = ZOOMS, features_per_part: int = FEATURES_PER_PART
+) -> DataFrame:
     """One encoded ``tile`` per zoom, tile, layer and ``part``; a tile server concatenates a tile's rows.
 
     A layer has a ``geom`` or else a ``latitude`` and ``longitude``; its other columns become properties.
@@ -29,11 +32,11 @@ def vector_tiles(layers: Mapping[str, DataFrame], zooms: range = ZOOMS, features
     """
 
     def gather(columns: list[str]) -> list[DataFrame]:
-        found = [
-            rows.select(F.lit(name).alias("layer"), F.to_json(F.struct(rows.drop(*columns).columns)).alias("properties"), *columns)
-            for name, rows in layers.items()
-            if ("geom" in rows.columns) == ("geom" in columns)
-        ]
+        found = []
+        for name, rows in layers.items():
+            if ("geom" in rows.columns) == ("geom" in columns):
+                properties = F.to_json(F.struct(rows.drop(*columns).columns))
+                found.append(rows.select(F.lit(name).alias("layer"), properties.alias("properties"), *columns))
         return [reduce(DataFrame.union, found)] if found else []
 
     cut = [_cut_points(rows, zooms) for rows in gather(["latitude", "longitude"])]
@@ -42,7 +45,7 @@ def vector_tiles(layers: Mapping[str, DataFrame], zooms: range = ZOOMS, features
     crowded = features.groupBy(_TILE).count().where(F.col("count") > features_per_part)
     part = F.coalesce(F.pmod(F.xxhash64("feature_no"), F.ceil(F.col("count") / features_per_part)), F.lit(0))
     return (
-        features.join(crowded, _TILE, "left")
+        lookup(features, crowded, _TILE)
         .groupBy(*_TILE, part.cast("int").alias("part"))
         .agg(F.sort_array(F.collect_list(F.struct("properties", "rings"))).alias("content"))
         .select(
@@ -96,7 +99,8 @@ def _cut_polygons(rows: DataFrame, zooms: range) -> DataFrame:
 
         def oriented(snapped: Column) -> Column:
             steps = F.filter(snapped, lambda p, at: p != F.get(snapped, at + 1))
-            turn = geometry.signed_area(snapped.cast("array<struct<x:double,y:double>>")) * F.when(place == 0, 1).otherwise(-1)
+            area = geometry.signed_area(snapped.cast("array<struct<x:double,y:double>>"))
+            turn = area * F.when(place == 0, 1).otherwise(-1)
             return let(turn, lambda sign: F.when(sign > 0, steps).when(sign < 0, F.reverse(steps)))
 
         return let(F.transform(inside, lambda p: _snapped(p["x"], p["y"])), oriented)
@@ -104,11 +108,10 @@ def _cut_polygons(rows: DataFrame, zooms: range) -> DataFrame:
     polygons = rows.select("layer", "properties", F.explode("geom").alias("polygon"))
     polygons = with_costly_columns(polygons, polygon=F.transform("polygon", lambda ring: F.transform(ring, projected)))
     tiles = _with_zooms(polygons.withColumn("box", geometry.bounds(F.flatten("polygon"))), zooms)
-    for axis in "xy":
-        tiles = tiles.withColumn(f"tile_{axis}", F.explode(F.sequence(_tile_number(box[f"min{axis}"]), _tile_number(box[f"max{axis}"]))))
-        if axis == "x":
-            # One large shape covers many tiles, so its columns of tiles are shared out before the cutting.
-            tiles = tiles.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "zoom", "tile_x", "box")
+    across, down = (F.sequence(_tile_number(box[f"min{axis}"]), _tile_number(box[f"max{axis}"])) for axis in "xy")
+    # One large shape covers many tiles, so its columns of tiles are shared out before the cutting.
+    columns = shared_out(tiles.withColumn("tile_x", F.explode(across)), "zoom", "tile_x", "box", "properties")
+    tiles = columns.withColumn("tile_y", F.explode(down))
     return (
         with_costly_columns(tiles, rings=F.transform("polygon", drawn))
         .where(F.get("rings", 0).isNotNull())

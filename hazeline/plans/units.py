@@ -47,7 +47,8 @@ def by_hour() -> WindowSpec:
 def aqi_table(history: DataFrame) -> DataFrame:
     """Every stored NowCast value with its AQI, its category and how often it occurs."""
     counts = history.where(F.isnotnull("nowcast")).groupBy("nowcast").agg(F.count("*").alias("readings"))
-    return counts.withColumn("aqi", air.aqi("nowcast")).select("nowcast", "aqi", air.aqi_category("aqi").alias("category"), "readings")
+    indexed = counts.withColumn("aqi", air.aqi("nowcast"))
+    return indexed.select("nowcast", "aqi", air.aqi_category("aqi").alias("category"), "readings")
 
 
 def daily_summary(history: DataFrame) -> DataFrame:
@@ -85,28 +86,32 @@ def recomputed_nowcast(history: DataFrame) -> DataFrame:
     """The US EPA's NowCast from the last twelve hourly values, next to the one that the feed sent.
 
     The faster the air changes, the less weight older hours get. Two of the last three hours must
-    have a value.
+    have a value. The past hours are fetched as plain columns, so the weighting stays in generated code.
     """
-    recent = by_hour().rangeBetween(1 - NOWCAST_HOURS, 0)
-    known = F.when(F.isnotnull("pm25"), F.struct("hour", not_negative("pm25").alias("value")))
-    low, high, weight = F.col("low"), F.col("high"), F.col("weight")
+    recent, in_order = {}, by_hour()
+    for back in range(NOWCAST_HOURS):
+        recent[f"age_{back}"] = age = F.col("hour") - F.lag("hour", back).over(in_order)
+        recent[f"value_{back}"] = F.when(age < NOWCAST_HOURS, F.lag("pm25", back).over(in_order))
 
-    def add(sums: Column, past: Column) -> Column:
-        share = F.pow(weight, F.col("hour") - past["hour"])
-        return F.array(sums[0] + share * past["value"], sums[1] + share)
+    def each(term: str, separator: str) -> str:
+        return separator.join(term.format(age=f"age_{back}", value=f"value_{back}") for back in range(NOWCAST_HOURS))
 
-    mean = F.aggregate("past", F.array(F.lit(0.0), F.lit(0.0)), add, lambda sums: sums[0] / sums[1])
-    second_newest = F.try_element_at("past.hour", F.lit(-2))
+    def total(term: str) -> Column:
+        return F.expr(each(f"nvl2({{value}}, {term}, 0)", " + "))
+
+    low, high = F.col("low"), F.col("high")
+    mean = F.try_divide(total("{value} * pow(weight, {age})"), total("pow(weight, {age})"))
     return (
         hourly(history, "pm25", "nowcast")
-        .withColumn("past", F.collect_list(known).over(recent))
-        .withColumns({"low": F.array_min("past.value"), "high": F.array_max("past.value")})
+        .withColumn("pm25", not_negative("pm25"))
+        .withColumns(recent)
+        .selectExpr("*", f"least({each('{value}', ', ')}) AS low", f"greatest({each('{value}', ', ')}) AS high")
         .withColumn("weight", F.when(high > 0, F.greatest(low / high, F.lit(NOWCAST_LEAST_WEIGHT))).otherwise(1.0))
         .select(
             *UNIT,
             times.hour_start("hour").alias("hour_start"),
-            F.size("past").cast("bigint").alias("hours"),
-            F.when(second_newest >= F.col("hour") - 2, F.least(F.greatest(mean, low), high)).alias("computed_nowcast"),
+            total("1L").alias("hours"),
+            F.when(total("int({age} <= 2)") >= 2, F.least(F.greatest(mean, low), high)).alias("computed_nowcast"),
             F.col("nowcast").alias("stored_nowcast"),
         )
     )
@@ -152,7 +157,8 @@ def category_rollup(history: DataFrame) -> DataFrame:
     levels = ["source", "reading_date", "category"]
     per_unit = (
         history.withColumn("aqi", air.aqi("nowcast"))
-        .withColumns({"reading_date": times.day("utc_ts"), "category": F.coalesce(air.aqi_category("aqi"), F.lit("unknown"))})
+        .withColumn("reading_date", times.day("utc_ts"))
+        .withColumn("category", F.coalesce(air.aqi_category("aqi"), F.lit("unknown")))
         .groupBy(*levels, "unit_id")
         .agg(F.count("*").alias("readings"), F.max("aqi").alias("max_aqi"))
     )

@@ -1,360 +1 @@
-"""Reports that write no table. Each applies a plan of :mod:`hazeline.plans` to a data folder."""
-
-from datetime import datetime, timedelta
-
-from pyspark.sql import DataFrame, SparkSession
-
-from hazeline.jobs.history import all_incoming
-from hazeline.plans import (
-    detections,
-    exclusions,
-    exposure,
-    feed_health,
-    fire_events,
-    fires,
-    history,
-    monitors,
-    neighbours,
-    outlooks,
-    perimeters,
-    sensors,
-    sketches,
-    smoke,
-    smoke_extent,
-    units,
-)
-from hazeline.runtime import materialize
-from hazeline.settings import DEFAULTS, Settings
-from hazeline.sources.schemas import SNAPSHOT_ORDER
-from hazeline.sources.tables import Tables
-
-DEFAULT_AUDIT_CLOCK = datetime(2025, 11, 4, 12)
-DEFAULT_BACKFILL_CLOCK, BACKFILL_DAYS = datetime(2025, 11, 6, 3), 9
-
-
-class _Inputs(Tables):
-    """The input tables, and the rows that several reports derive from them."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
-        super().__init__(spark, data_dir, settings.sources)
-
-    def detections(self) -> DataFrame:
-        return detections.distinct_detections(detections.parse(self.read("detect_files")))
-
-    def smoke_files(self) -> DataFrame:
-        return smoke.parse(self.read("smoke_files"))
-
-    def plumes(self) -> DataFrame:
-        return smoke.plumes(self.smoke_files())
-
-    def merges(self) -> DataFrame:
-        """A replay of all five history merges, carrying only the tracked columns."""
-        columns = [*history.KEY, *SNAPSHOT_ORDER, *history.TRACKED, "reason"]
-        from_sensors, from_monitors = (history.offers(rows).select(columns) for rows in all_incoming(self))
-        return history.replay(self.read("reading_history"), from_sensors.union(from_monitors))
-
-
-# The feeds
-
-
-def feed_property_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Which properties each GeoJSON feed sent per day, to catch keys that appear, vanish or turn null."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return feed_health.property_drift(*map(inputs.read, ("monitor_files", "detect_files", "smoke_files")))
-
-
-def feed_latency_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How fresh each reading feed was, hour by hour."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return feed_health.latency_report(
-        monitors.readings(monitors.parse(inputs.read("monitor_files"))), sensors.readings(inputs.read("sensor_readings"))
-    )
-
-
-def monitor_roster_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Monitors that appear in or vanish from a feed between one snapshot and the next."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return monitors.roster_changes(monitors.parse(inputs.read("monitor_files")))
-
-
-def exclusion_list_periods(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The periods during which each unit was on an exclusion list."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return exclusions.periods(exclusions.parse(inputs.read("exclusion_files")))
-
-
-# Low-cost sensors
-
-
-def sensor_final_readings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The sensor archive reduced to the last word on each sensor and reading time."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return sensors.final_readings(inputs.read("sensor_readings"))
-
-
-def sensor_flatlines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sensors that were stuck on one value for six hours or more."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return sensors.flatlines(inputs.read("sensor_readings"))
-
-
-def sensor_relocations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Moves of sensors, so that a moved sensor's history isn't read as that of one place."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return sensors.relocations(inputs.read("sensor_readings"))
-
-
-def pm25_quantiles_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The estimated daily spread of sensor PM2.5 per one-degree cell."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return sketches.pm25_quantiles(inputs.read("sensor_readings"))
-
-
-def chatty_sensors_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Runaway sensors that flood the feed, hour by hour."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return sketches.chatty_sensors(inputs.read("sensor_readings"))
-
-
-# The history and its revisions
-
-
-def history_local_time(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The local time and the point of every stored reading."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return history.with_local_time(inputs.read("reading_history")).select(
-        "source", "unit_id", "utc_ts", "local_ts", "offset_mins", "point"
-    )
-
-
-def history_as_of(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The history as it was known at the clock, for audits of what the map showed."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return history.as_of(inputs.merges(), settings.clock or DEFAULT_AUDIT_CLOCK)
-
-
-def history_revision_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Which units have their readings revised, how often, by how much and how late."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return history.revision_summary(history.change_log(inputs.merges()))
-
-
-# Air quality by unit
-
-
-def pm25_to_aqi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The Air Quality Index and its category for every stored NowCast value."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.aqi_table(inputs.read("reading_history"))
-
-
-def unit_daily_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each unit's air quality per local calendar day."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.daily_summary(inputs.read("reading_history"))
-
-
-def unit_rolling_day_mean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The trailing 24-hour mean of every hourly reading."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.rolling_day_mean(inputs.read("reading_history"))
-
-
-def nowcast_recompute(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The NowCast worked out again from hourly values, to check what the feeds supply."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.recomputed_nowcast(inputs.read("reading_history"))
-
-
-def unit_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stretches in which a unit sent nothing for long enough to count as stale."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.outages(inputs.read("reading_history"))
-
-
-def unhealthy_air_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each unit's spells of three or more hours of unhealthy air."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.unhealthy_episodes(inputs.read("reading_history"))
-
-
-def aqi_category_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Readings and units by source, day and AQI category, with subtotals."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.category_rollup(inputs.read("reading_history"))
-
-
-def worst_units_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ten units with the worst air per source and day."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return units.worst_per_day(inputs.read("reading_history"))
-
-
-# Air quality by place
-
-
-def nearest_permanent_monitor(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The nearest permanent monitor of every sensor and mobile monitor."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return neighbours.nearest_monitor(units.positions(inputs.read("reading_history")))
-
-
-def collocated_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How well sensors agree with the permanent monitors right next to them."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return neighbours.collocated_agreement(inputs.read("reading_history"))
-
-
-def neighbour_outlier_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """How often each unit disagrees sharply with its neighbours, as input to an outlier list."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return neighbours.outlier_check(inputs.read("reading_history"))
-
-
-def pm25_surface(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """An hourly PM2.5 map interpolated from all units."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return neighbours.surface(inputs.read("reading_history"))
-
-
-# Smoke
-
-
-def smoke_retention_decisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """What the keep-or-clear rule decided at each smoke file."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return smoke.runs(materialize(smoke.summaries(inputs.smoke_files())), settings.smoke_retention_hours).select(
-        "file_id", "sector_id", "fetched_at", "action", "staleness_hours", "table_file_id", "table_rows"
-    )
-
-
-def smoke_plume_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each smoke file's plumes by density class and by satellite."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return smoke.plume_counts(smoke.summaries(inputs.smoke_files()))
-
-
-def smoke_lull_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether empty smoke files fall in the satellites' nightly lull or point to an outage."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return smoke.lull_report(inputs.smoke_files(), settings)
-
-
-def smoke_daily_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ground under smoke of each class per sector and day."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return smoke_extent.daily_coverage(inputs.plumes())
-
-
-def smoke_plume_tracks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Plumes followed from one snapshot to the next as they drift, split and merge."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return smoke_extent.tracks(inputs.plumes())
-
-
-def readings_under_smoke(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stored readings that were taken under a smoke plume."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return exposure.under_smoke(inputs.read("reading_history"), inputs.plumes())
-
-
-def pm25_by_smoke_density(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """PM2.5 at ground level under each class of smoke, next to that under clear skies."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return exposure.by_smoke_class(inputs.read("reading_history"), inputs.plumes())
-
-
-# Outlooks
-
-
-def outlook_daily_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The outlooks that were on the map at the clock, and at that time on each of the eight days before."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return outlooks.shown_at(
-        inputs.read("outlook_forecasts"),
-        [(settings.clock or DEFAULT_BACKFILL_CLOCK) - timedelta(days=back) for back in range(BACKFILL_DAYS)],
-    )
-
-
-def outlook_air_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The air that was measured inside each outlook's area on its forecast day."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return outlooks.measured_air(inputs.read("outlook_forecasts"), inputs.read("reading_history"))
-
-
-# Fire outlines
-
-
-def perimeter_dissolve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """All outlines of each fire united into one shape, measured without counting overlaps twice."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return perimeters.shapes(inputs.read("fire_perimeters"))
-
-
-def perimeter_simplify(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every outline with its points thinned out to about a metre, keeping its topology."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return perimeters.thinned(inputs.read("fire_perimeters"))
-
-
-def perimeter_measures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """A check of every outline, with its size, bounds and area."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return perimeters.measures(inputs.read("fire_perimeters"))
-
-
-def perimeter_name_duplicates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The fires that the one-per-name rule hides from the map, and the fire shown in their place."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return perimeters.hidden_by_name(inputs.read("fire_perimeters"))
-
-
-def perimeter_overlaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Different fires whose outlines overlap, such as merged fires or one fire under two ids."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return perimeters.overlaps(inputs.read("fire_perimeters"))
-
-
-def fire_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each fire's reported size over time, and how fast it grew."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return perimeters.growth(inputs.read("fire_perimeters"))
-
-
-def fire_identity_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The fire ids that belong to one incident because their outlines share inter-agency ids."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return perimeters.identity_groups(inputs.read("fire_perimeters"))
-
-
-def fire_point_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Reported fires checked against mapped outlines."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return fires.reconciliation(inputs.read("fire_points"), inputs.read("fire_perimeters"))
-
-
-# Satellite detections
-
-
-def detects_in_perimeters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The detections inside each fire's mapped outline."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return fires.detections_inside(inputs.detections(), inputs.read("fire_perimeters"))
-
-
-def detect_nearest_fire(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The nearest reported fire of each detection; those with none may be new fires."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return fires.nearest_fire(inputs.detections(), inputs.read("fire_points"))
-
-
-def detect_tile_pyramid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Detections per web map tile at every zoom level."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return detections.tile_pyramid(inputs.detections())
-
-
-def detect_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Fire events: detections that are close in space and time."""
-    inputs = _Inputs(spark, data_dir, settings)
-    return fire_events.fire_events(inputs.detections())
+"""Reports that write no table. Each applies plans of :mod:`hazeline.plans` to the inputs in a data folder."""

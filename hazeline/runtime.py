@@ -13,17 +13,35 @@ from pyspark.sql import functions as F
 
 from hazeline.storage import Storage
 
+# No result depends on these, so the jobs also run in a session that was started without them.
+SESSION_OPTIONS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column operation triples the time taken to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share most of their generated code, but make more classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-def new_shared_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach."""
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the :data:`SESSION_OPTIONS`; the master and its resources are left to the caller."""
+    return SparkSession.builder.appName("hazeline").config(map=SESSION_OPTIONS)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach: ``spark.checkpoint.dir``, which only local mode may leave unset."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="hazeline-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/hazeline-{label}-{uuid.uuid4().hex}"
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hazeline-"))
+    return context.getCheckpointDir()
+
+
+def unique_name(label: str) -> str:
+    return f"hazeline-{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -33,9 +51,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     made here is removed when the application ends.
     """
     spark = rows.sparkSession
-    folder = new_shared_folder(spark, "stage")
-    rows.write.parquet(folder)
-    Storage(spark, folder).remove_on_exit(folder)
+    root = shared_folder(spark)
+    folder = Storage(spark, root).new_scratch_folder(root, unique_name("stage"))
+    rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -56,7 +74,16 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     a document several times. Filters on the output of a generator stay above it.
     """
     values = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*(kept if len(kept) < len(rows.columns) else ["*"]), F.inline(F.array(values)))
+
+
+def shared_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into the session's full number of partitions, for steps that take much work per byte.
+
+    Adaptive execution merges partitions by their bytes, and would leave such a step to a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.runtime import unique_name
 from hazeline.storage import Storage
 
 _HEAD, _TAIL = '{"type":"FeatureCollection","features":[', "]}"
@@ -14,9 +15,9 @@ def write_collection(features: DataFrame, path: str) -> None:
     Tasks write the lines in parallel, each led by a comma. The parts are then streamed into one file,
     less the first comma, so the document is never held in a row or in memory.
     """
-    storage, parts = Storage(features.sparkSession, path), f"{path}.parts"
-    features.select(F.concat(F.lit(","), "feature")).write.text(parts, compression="none")
-    storage.remove_on_exit(parts)
+    storage = Storage(features.sparkSession, path)
+    parts = storage.new_scratch_folder(path.rpartition("/")[0], unique_name("parts"))
+    features.select(F.concat(F.lit(","), "feature")).write.mode("append").text(parts, compression="none")
     filled = [f"{parts}/{name}" for name in storage.names(parts) if storage.size(f"{parts}/{name}")]
     with storage.create(path) as document:
         document.write(f"{_HEAD}\n".encode())

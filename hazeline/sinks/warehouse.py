@@ -1,8 +1,8 @@
 """Output tables that change all or nothing.
 
 Spark's file sources can neither overwrite a table while it is read nor change two tables together.
-So a job writes only new folders, and ends by publishing one small manifest that lists the folders
-making up each of its tables::
+So a job has Spark write only new folders, and ends by publishing one small manifest that lists the
+folders making up each of its tables::
 
     <root>/<table>/<random id>/...           data, never changed once written
     <root>/_commits/<writer>/<number>.json   manifests; the highest number is in force
@@ -15,10 +15,11 @@ several writers append to is the union of what they list. Nothing is ever delete
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,19 @@ from hazeline.storage import Storage
 
 log = logging.getLogger(__name__)
 
-_DAY = "stored_day"
+_TABLE, _DAY = "stored_table", "stored_day"
+
+
+class Output(NamedTuple):
+    """The rows and columns that :meth:`Commit.split` sends to one table.
+
+    They are appended, unless ``replace_days`` gives their day: then they replace the days they fall on.
+    """
+
+    table: str
+    where: Column
+    columns: Sequence[str]
+    replace_days: Column | None = None
 
 
 class Warehouse:
@@ -45,7 +58,7 @@ class Warehouse:
 
     def table(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """A table as last committed; of a table stored by day, ``days`` reads only those."""
-        return self._read(self._published("tables", name), days)
+        return _read(self, self._published("tables", name), days)
 
     def file(self, name: str) -> str:
         """The path of a document or model as last committed."""
@@ -54,6 +67,19 @@ class Warehouse:
     def table_names(self) -> list[str]:
         return sorted({name for manifest in self._manifests() for name in manifest["tables"]})
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no table needs any more. Their owner may remove them while no job is running."""
+        used = set()
+        for manifest in self._manifests():
+            paths = [path for entry in manifest["tables"].values() for path in entry["folders"]]
+            used.update(tuple(path.split("/")[:2]) for path in [*paths, *manifest["files"].values()])
+        return [
+            f"{self.root}/{name}/{write}"
+            for name in self.storage.names(self.root)
+            for write in self.storage.names(f"{self.root}/{name}")
+            if (name, write) not in used
+        ]
+
     @contextmanager
     def commit(self, writer: str) -> Iterator["Commit"]:
         """Gather writes, and publish them together if the block ends without an error."""
@@ -62,16 +88,26 @@ class Warehouse:
         commit = Commit(self, manifest)
         yield commit
         if json.dumps(manifest) != before:
-            self._publish(writer, manifest)
+            self._publish(writer, {**manifest, "number": manifest["number"] + 1, "rows_written": commit.written})
             log.info("%s: wrote %s", writer, ", ".join(f"{n} rows to {t}" for t, n in commit.written.items()))
 
     def stored_name(self, name: str) -> str:
         return check_identifier(self._names.get(name, name))
 
+    def _manifest_path(self, writer: str, number: int) -> str:
+        return f"{self.root}/_commits/{writer}/{number:012d}.json"
+
     def _manifest(self, writer: str) -> dict[str, Any]:
-        folder = f"{self.root}/_commits/{writer}"
-        if published := self.storage.names(folder):
-            return json.loads(self.storage.read_text(f"{folder}/{published[-1]}"))
+        """The manifest in force. Numbers have no gaps, so a few probes find it without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not self.storage.exists(self._manifest_path(writer, number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        if latest := bisect_left(range(1, beyond), True, key=is_free):
+            return json.loads(self.storage.read_text(self._manifest_path(writer, latest)))
         return {"number": 0, "tables": {}, "files": {}, "state": {}}
 
     def _manifests(self) -> list[dict[str, Any]]:
@@ -85,20 +121,10 @@ class Warehouse:
 
     def _publish(self, writer: str, manifest: dict[str, Any]) -> None:
         """Of two runs that started from the same manifest, the slower one fails here."""
-        folder = f"{self.root}/_commits/{writer}"
-        manifest["number"] += 1
-        draft = f"{folder}/_{uuid.uuid4().hex}"
+        draft = f"{self.root}/_commits/{writer}/_{uuid.uuid4().hex}"
         with self.storage.create(draft) as stream:
             stream.write(json.dumps(manifest).encode())
-        self.storage.move(draft, f"{folder}/{manifest['number']:012d}.json")
-
-    def _read(self, entries: Sequence[dict[str, Any]], days: Collection[date] | None) -> DataFrame:
-        folders = [folder for entry in entries for folder in entry["folders"]]
-        if days is not None:
-            wanted = {f"{_DAY}={day.isoformat()}" for day in days}
-            folders = [folder for folder in folders if _leaf(folder) in wanted]
-        reader = self.spark.read.format(entries[0]["format"]).schema(StructType.fromJson(entries[0]["schema"]))
-        return reader.option("recursiveFileLookup", True).load([f"{self.root}/{folder}" for folder in folders])
+        self.storage.move(draft, self._manifest_path(writer, manifest["number"]))
 
 
 class Commit:
@@ -110,19 +136,23 @@ class Commit:
     """
 
     def __init__(self, warehouse: Warehouse, manifest: dict[str, Any]) -> None:
-        self.spark = warehouse.spark
         self.state: dict[str, Any] = manifest["state"]
         self.written: dict[str, int] = {}
         self._warehouse = warehouse
         self._tables = manifest["tables"]
         self._files = manifest["files"]
+        self._added: dict[str, dict[str, Any]] = {}
 
     def has(self, name: str) -> bool:
         return self._warehouse.stored_name(name) in self._tables
 
     def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
         """This writer's rows of a table as they are now; later writes don't alter the result."""
-        return self._warehouse._read([self._tables[self._warehouse.stored_name(name)]], days)
+        return _read(self._warehouse, [self._tables[self._warehouse.stored_name(name)]], days)
+
+    def added(self, name: str) -> DataFrame:
+        """The rows that this commit last wrote to a table."""
+        return _read(self._warehouse, [self._added[name]], None)
 
     def days_to_read(self, name: str, rows: DataFrame, day: Column) -> list[date]:
         """The days of a table that ``rows`` touch. The calendar bounds this list, whatever their number."""
@@ -130,22 +160,35 @@ class Commit:
 
     def with_stored(self, name: str, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
         """``rows`` together with the table's rows, if there is such a table yet."""
-        return rows.unionByName(self.read(name, days).select(rows.columns)) if self.has(name) else rows
+        return rows.union(self.read(name, days).select(rows.columns)) if self.has(name) else rows
+
+    def upserted(self, name: str, rows: DataFrame, keys: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+        """``rows`` together with those of the table's rows that match no row of ``keys``."""
+        if not self.has(name):
+            return rows
+        return rows.unionByName(self.read(name, days).join(keys, keys.columns, "left_anti"))
 
-    def not_in(self, name: str, rows: DataFrame, keys: Sequence[str], days: Collection[date] | None = None) -> DataFrame:
-        """The ``rows`` whose keys the table doesn't hold yet."""
+    def not_in(self, name: str, rows: DataFrame, keys: Sequence[str], days: Collection[date]) -> DataFrame:
+        """The ``rows`` whose keys these days of the table don't hold yet."""
         if not self.has(name):
             return rows
         return rows.join(self.read(name, days), list(keys), "left_anti").select(rows.columns)
 
-    def upserted(self, name: str, rows: DataFrame, keys: DataFrame, days: Collection[date] | None = None) -> DataFrame:
-        """``rows`` together with those of the table's rows that match no row of ``keys``."""
+    def unseen(self, name: str, rows: DataFrame, key: str = "file_id") -> DataFrame:
+        """The ``rows`` whose file or snapshot the table doesn't name yet.
+
+        The smallest new key is found from the key column alone. Keys mostly rise with arrival, so as a
+        pushed-down filter it lets the scan skip the old part of a long archive.
+        """
         if not self.has(name):
             return rows
-        return rows.unionByName(self.read(name, days).join(keys, keys.columns, "left_anti"))
+        seen = self.read(name).select(key)
+        first = rows.select(key).distinct().join(seen, key, "left_anti").agg(F.min(key).cast("string")).first()[0]
+        recent = F.col(key) >= F.lit(first).cast(rows.schema[key].dataType)
+        return rows.where(recent).join(seen.where(recent), key, "left_anti").select(rows.columns)
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
-        self._record(name, rows, file_format, self._write(name, rows, None, file_format))
+        self._record(name, rows.schema, file_format, [], self._write(name, rows, None, file_format))
 
     def append(
         self,
@@ -156,13 +199,38 @@ class Commit:
         sorted_by: Sequence[str] = (),
     ) -> None:
         """Add rows. With ``day`` they are stored in one folder per day, each file in the given order."""
-        self._record(name, rows, file_format, self._folders(name) + self._write(name, rows, day, file_format, sorted_by))
+        new = self._write(name, rows, day, file_format, sorted_by)
+        self._record(name, rows.schema, file_format, self._folders(name), new)
 
     def replace_days(self, name: str, rows: DataFrame, day: Column) -> None:
         """Replace the days that ``rows`` fall on, and leave all other days where they are."""
         new = self._write(name, rows, day, "parquet")
-        replaced = {_leaf(folder) for folder in new}
-        self._record(name, rows, "parquet", [old for old in self._folders(name) if _leaf(old) not in replaced] + new)
+        self._record(name, rows.schema, "parquet", self._folders(name, but_days_of=new), new)
+
+    def split(self, rows: DataFrame, *outputs: Output) -> None:
+        """Write several tables in one pass over ``rows``, with no cache and no shuffle.
+
+        A row goes to every output whose condition it meets. The files have the columns of all outputs,
+        null where they belong to another table, and each table is read with its own.
+        """
+        tables = [self._warehouse.stored_name(output.table) for output in outputs]
+        takers: dict[str, list[str]] = {}
+        for table, output in zip(tables, outputs):
+            for name in output.columns:
+                takers.setdefault(name, []).append(f"'{table}'")
+        targets = F.array(*[F.when(output.where, table) for table, output in zip(tables, outputs)])
+        routed, folder_columns = rows.select("*", F.explode(targets).alias(_TABLE)).dropna(subset=_TABLE), [_TABLE]
+        if dated := {table: o.replace_days for table, o in zip(tables, outputs) if o.replace_days is not None}:
+            routed = routed.withColumn(_DAY, F.coalesce(*[F.when(F.col(_TABLE) == t, day) for t, day in dated.items()]))
+            folder_columns.append(_DAY)
+        values = [f"if({_TABLE} IN ({', '.join(owners)}), {name}, NULL) AS {name}" for name, owners in takers.items()]
+        counts = {output.table: F.count_if(F.col(_TABLE) == table) for table, output in zip(tables, outputs)}
+        folder = self._save(routed.selectExpr(*folder_columns, *values), counts, folder_columns, "parquet")
+
+        for table, output in zip(tables, outputs):
+            new = self._filled(output.table, f"{folder}/{_TABLE}={table}", table in dated)
+            kept = self._folders(output.table, but_days_of=new if table in dated else ())
+            self._record(output.table, StructType([rows.schema[name] for name in output.columns]), "parquet", kept, new)
 
     def new_file(self, name: str, file_name: str) -> str:
         """An unused path to write to, which becomes the file ``name`` when the commit is published."""
@@ -173,29 +241,46 @@ class Commit:
     def _new_folder(self, name: str) -> str:
         return f"{self._warehouse.stored_name(name)}/{uuid.uuid4().hex}"
 
-    def _folders(self, name: str) -> list[str]:
-        return self._tables[self._warehouse.stored_name(name)]["folders"] if self.has(name) else []
+    def _folders(self, name: str, but_days_of: Sequence[str] = ()) -> list[str]:
+        folders = self._tables[self._warehouse.stored_name(name)]["folders"] if self.has(name) else []
+        replaced = {_leaf(folder) for folder in but_days_of}
+        return [folder for folder in folders if _leaf(folder) not in replaced]
 
-    def _record(self, name: str, rows: DataFrame, file_format: str, folders: list[str]) -> None:
-        entry = {"format": file_format, "schema": rows.schema.jsonValue(), "folders": folders}
-        self._tables[self._warehouse.stored_name(name)] = entry
+    def _record(self, name: str, schema: StructType, file_format: str, kept: list[str], new: list[str]) -> None:
+        self._added[name] = {"format": file_format, "schema": schema.toNullable().jsonValue(), "folders": new}
+        self._tables[self._warehouse.stored_name(name)] = {**self._added[name], "folders": kept + new}
 
     def _write(
         self, name: str, rows: DataFrame, day: Column | None, file_format: str, sorted_by: Sequence[str] = ()
     ) -> list[str]:
-        folder = self._new_folder(name)
-        path = f"{self._warehouse.root}/{folder}"
         if day is not None:
             # Rebalancing gives well-sized files: it splits large days and merges small ones.
             rows = rows.withColumn(_DAY, day).hint("rebalance", _DAY).sortWithinPartitions(_DAY, *sorted_by)
-        counted = Observation()
-        writer = rows.observe(counted, F.count("*").alias("rows")).write.format(file_format)
-        writer.save(path, partitionBy=None if day is None else _DAY, ignoreNullFields=False)
-        self.written[name] = counted.get["rows"]
-        if day is not None:
-            return [f"{folder}/{leaf}" for leaf in self._warehouse.storage.names(path)]
+        folder = self._save(rows, {name: F.count("*")}, [] if day is None else [_DAY], file_format)
+        return self._filled(name, folder, day is not None)
+
+    def _save(self, rows: DataFrame, counts: dict[str, Column], folder_columns: list[str], file_format: str) -> str:
+        """Write to a new folder, named after the first of the tables whose rows ``counts`` counts."""
+        folder, counted = self._new_folder(next(iter(counts))), Observation()
+        writer = rows.observe(counted, *[count.alias(name) for name, count in counts.items()]).write
+        writer.save(f"{self._warehouse.root}/{folder}", file_format, partitionBy=folder_columns, ignoreNullFields=False)
+        self.written.update(counted.get)
+        return folder
+
+    def _filled(self, name: str, folder: str, by_day: bool) -> list[str]:
+        if by_day:
+            return [f"{folder}/{leaf}" for leaf in self._warehouse.storage.names(f"{self._warehouse.root}/{folder}")]
         return [folder] if self.written[name] else []
 
 
+def _read(warehouse: Warehouse, entries: Sequence[dict[str, Any]], days: Collection[date] | None) -> DataFrame:
+    folders = [folder for entry in entries for folder in entry["folders"]]
+    if days is not None:
+        wanted = {f"{_DAY}={day.isoformat()}" for day in days}
+        folders = [folder for folder in folders if _leaf(folder) in wanted]
+    reader = warehouse.spark.read.format(entries[0]["format"]).schema(StructType.fromJson(entries[0]["schema"]))
+    return reader.option("recursiveFileLookup", True).load([f"{warehouse.root}/{folder}" for folder in folders])
+
+
 def _leaf(folder: str) -> str:
     return folder.rpartition("/")[2]

@@ -17,6 +17,7 @@ ANY_FEATURE = "struct<id: string>"
 _OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unreadable"}
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*[,\]}])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+_LINE_WITH_A_DOUBLE = r"\n-?+\d++\.\d++(?:E-?\d++)?+(?![^\n])"
 
 
 def _first_object(text: Column, fields: str) -> Column:
@@ -32,7 +33,7 @@ def _only_object(text: Column, fields: str) -> Column:
     the second element only if the text is exactly one value.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     items = _first_object(sealed, f"items: array<struct<{fields}, _seal: string>>")["items"]
     return let(items, lambda found: F.when(F.get(found, 1)["_seal"] == seal, F.get(found, 0)))
 
@@ -44,13 +45,11 @@ def is_one_object(body: Column) -> Column:
 
 def _quote_numbers(body: Column, keys: Sequence[str]) -> Column:
     """Turn numbers under these keys into strings, and repeat them as numbers under ``#key``."""
-    if not keys:
-        return body
     return F.regexp_replace(body, rf'"(?<!\\")({"|".join(keys)})"\s*+:\s*+({_NUMBER})', '"$1":"$2","#$1":$2')
 
 
-def sent_as_number(properties: Column, key: str) -> Column:
-    """The value of one of a feed's ``text_keys`` if it was a JSON number, and null if it was a string."""
+def sent_as_double(properties: Column, key: str) -> Column:
+    """The value of one of a feed's ``text_keys`` if it was a JSON number like 5.0; null if it was a string."""
     return properties[f"#{key}"].try_cast("double")
 
 
@@ -64,8 +63,8 @@ def features(
 ) -> Column:
     """The features of a GeoJSON FeatureCollection, or null if the body is broken.
 
-    Sound files are parsed once. If a feature doesn't fit the schema the file is parsed again one
-    feature at a time, so that only the faulty parts become null.
+    Most files are parsed once. A file is parsed again, with more care, if a feature doesn't fit the
+    schema, so that only the faulty parts become null, or if a text may be a rewritten number.
 
     Args:
         body: The document.
@@ -76,26 +75,31 @@ def features(
     """
     parse = _first_object if ignore_trailing_text else _only_object
 
-    def read(text: Column) -> Column:
+    def one_by_one(text: Column) -> Column:
+        texts = parse(text, "features: array<string>")["features"]
+        return F.transform(texts, lambda feature: F.from_json(feature, feature_schema, _OPTIONS))
+
+    def is_in_doubt(feature: Column) -> Column:
+        properties = feature["properties"]
+        return F.concat_ws("\n", F.lit(""), *[properties[key] for key in text_keys]).rlike(_LINE_WITH_A_DOUBLE)
+
+    at_once = parse(body, f"features: array<{feature_schema}>")["features"]
+    if text_keys:
         attempts = [
-            parse(text, f"features: array<{feature_schema}>")["features"],
-            F.transform(
-                parse(text, "features: array<string>")["features"],
-                lambda feature: F.from_json(feature, feature_schema, _OPTIONS),
-            ),
+            let(at_once, lambda found: F.when(~F.exists(found, is_in_doubt), found)),
+            let(_quote_numbers(body, text_keys), one_by_one),
         ]
-        if optional:
-            absent = is_one_object(text) & ~F.array_contains(F.json_object_keys(text), "features")
-            attempts.append(F.when(absent, F.array()))
-        return F.coalesce(*attempts)
-
-    return let(_quote_numbers(body, text_keys), read)
+    else:
+        attempts = [at_once, one_by_one(body)]
+    if optional:
+        absent = is_one_object(body) & ~F.array_contains(F.json_object_keys(body), "features")
+        attempts.append(F.when(absent, F.array()))
+    return F.coalesce(*attempts)
 
 
 def has_property(all_features: Column | str, key: str) -> Column:
     """True if any feature of a file has the key, even with a null value."""
-    found = F.exists(all_features, lambda feature: F.map_contains_key(feature["properties"], key))
-    return F.coalesce(found, F.lit(False))
+    return F.exists(all_features, lambda feature: F.map_contains_key(feature["properties"], key)).eqNullSafe(True)
 
 
 def array_elements(body: Column) -> Column:

@@ -10,10 +10,15 @@ from hazeline.sources import raw_files
 from hazeline.sources.schemas import SCHEMAS
 from hazeline.storage import Storage
 
-# Tables whose rows are whole documents: few bytes on disk, but much work per row.
-_DOCUMENT_TABLES = ("monitor_files", "detect_files", "smoke_files")
-_SPLIT_BYTES = 128 << 20
-_DOCUMENT_BYTES_PER_TASK = 64 << 10
+# Tables that take much more work to parse than to read, and the columns that spread their rows evenly.
+_COSTLY_TABLES = {
+    "monitor_files": ["file_id"],
+    "detect_files": ["file_id"],
+    "smoke_files": ["file_id"],
+    "sensor_readings": ["sensor_index", "fetched_at"],
+}
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_COSTLY_BYTES_PER_TASK = 128 << 10
 
 
 class Tables:
@@ -36,8 +41,7 @@ class Tables:
         path = self._path(name)
         if self._is_raw(name, path):
             return _missing_as_null(raw_files.read(self._spark.read, name, path))
-        rows = self._spark.read.schema(SCHEMAS[name]).parquet(path)
-        return _missing_as_null(self._spread(rows, path) if name in _DOCUMENT_TABLES else rows)
+        return _missing_as_null(self._spread(self._spark.read.schema(SCHEMAS[name]).parquet(path), name, path))
 
     def read_checked(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a column that the source lacks is an error instead of nulls."""
@@ -57,7 +61,8 @@ class Tables:
             return _missing_as_null(raw_files.read(reader, name, path))
         # A plain path must be a folder, whereas a pattern may also match a single file.
         folder, _, last = path.rpartition("/")
-        return _missing_as_null(reader.schema(SCHEMAS[name]).parquet(f"{folder or '.'}/{{{last}}}"))
+        rows = reader.schema(SCHEMAS[name]).parquet(f"{folder or '.'}/{{{last}}}")
+        return _missing_as_null(self._spread(rows, name, path))
 
     def _path(self, name: str) -> str:
         if name in self._paths:
@@ -70,14 +75,14 @@ class Tables:
     def _is_raw(name: str, path: str) -> bool:
         return name in raw_files.FEEDS and not path.endswith(".parquet")
 
-    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Share out a table that has fewer splits than there are cores; larger ones aren't shuffled."""
-        cores = self._spark.sparkContext.defaultParallelism
-        if len(rows.inputFiles()) >= cores:
+    def _spread(self, rows: DataFrame, name: str, path: str) -> DataFrame:
+        """Share out a costly table whose splits would leave most cores idle; larger ones aren't shuffled."""
+        if name not in _COSTLY_TABLES:
             return rows
         size = Storage(self._spark, path).size(path)
-        tasks = min(cores, size // _DOCUMENT_BYTES_PER_TASK)
-        return rows.repartition(tasks, "file_id") if tasks > 1 and size < cores * _SPLIT_BYTES else rows
+        tasks = min(self._spark.sparkContext.defaultParallelism, size // _COSTLY_BYTES_PER_TASK)
+        splits = size // _SMALLEST_SPLIT_BYTES + 1
+        return rows.repartition(tasks, *_COSTLY_TABLES[name]) if tasks > 2 * splits else rows
 
 
 def _missing_as_null(rows: DataFrame) -> DataFrame:

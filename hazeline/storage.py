@@ -11,8 +11,7 @@ class Storage:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -50,6 +49,10 @@ class Storage:
         if self.exists(target) or not self._fs.rename(self._path(path), self._path(target)):
             raise FileExistsError(target)
 
-    def remove_on_exit(self, folder: str) -> None:
-        """Have a scratch folder that this application made removed when it ends."""
+    def new_scratch_folder(self, parent: str, name: str) -> str:
+        """Make a folder that is removed when the application ends; an existing one is an error."""
+        folder = f"{parent}/{name}"
+        if self.exists(folder) or not self._fs.mkdirs(self._path(folder)):
+            raise FileExistsError(folder)
         self._fs.deleteOnExit(self._path(folder))
+        return folder

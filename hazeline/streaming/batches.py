@@ -46,9 +46,3 @@ def wait(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-def shared_out(files: DataFrame) -> DataFrame:
-    """Spread a batch of fetched files over the cores if it came in fewer splits than that."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files

@@ -14,11 +14,10 @@ from hazeline.functions import air, sphere, times
 from hazeline.jobs.context import Run
 from hazeline.operators.spatial import within_km
 from hazeline.plans import detections, sensors, snapshots
-from hazeline.runtime import cached, materialize, side_by_side
+from hazeline.runtime import cached, side_by_side
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks.warehouse import Commit
 from hazeline.streaming import batches
-from hazeline.streaming.sensors import is_on_time
 
 WINDOW_HOURS, SLIDE_HOURS, CELLS_PER_DEGREE = 6, 2, 2
 MATCH_KM, MATCH_HOURS = 5.0, 6
@@ -29,28 +28,30 @@ _DETECTION = [f"detect_{name}" for name in detections.KEY]
 
 def stream_detect_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count distinct detections per half-degree cell in sliding six-hour windows, as files arrive in any order."""
-    run, table, seen = Run(spark, data_dir, settings), "detect_activity", "detect_activity_seen"
-
-    def count(commit: Commit, files: DataFrame) -> None:
-        with cached(snapshots.without_accepted_bodies(detections.parse(batches.shared_out(files)))) as parsed:
-            listed = materialize(detections.distinct_detections(parsed).select(*detections.KEY, "frp"))
-            days = commit.days_to_read(seen, listed, times.day("utc_ts"))
+    run, table = Run(spark, data_dir, settings), "detect_activity"
+    seen, quarantine, day = f"{table}_seen", f"{table}_quarantine", times.day("utc_ts")
+
+    def count(commit: Commit, records: DataFrame) -> None:
+        with cached(records):
+            commit.append(quarantine, records.where(snapshots.is_refused()).select(*snapshots.QUARANTINE_COLUMNS))
+            listed = detections.sightings(records).groupBy(*detections.KEY).agg(F.max("frp").alias("frp"))
+            days = commit.days_to_read(seen, listed, day)
             new = commit.not_in(seen, listed, detections.KEY, days)
             # A detection that is listed again adds nothing to a count, but may raise a peak.
-            changes = _in_windows(new.withColumn("detections", F.lit(1)).union(listed.withColumn("detections", F.lit(0))))
+            changes = new.withColumn("detections", F.lit(1)).union(listed.withColumn("detections", F.lit(0)))
             windows = (
-                commit.with_stored(table, changes, _widened(days))
+                commit.with_stored(table, _in_windows(changes), _widened(days))
                 .groupBy("cell_x", "cell_y", "window_start", "window_end")
                 .agg(F.sum("detections").alias("detections"), F.max("max_frp").alias("max_frp"))
             )
             side_by_side(
                 spark,
                 lambda: commit.replace_days(table, windows, times.day("window_start")),
-                lambda: commit.append(seen, new.drop("frp"), times.day("utc_ts")),
-                lambda: commit.append("detect_activity_quarantine", detections.rejected(parsed)),
+                lambda: commit.append(seen, new, day),
             )
 
-    arriving = run.inputs.stream("detect_files", settings.files_per_batch)
+    files = run.inputs.stream("detect_files", settings.files_per_batch)
+    arriving = detections.records(detections.parse(files)).select(*snapshots.QUARANTINE_COLUMNS, *detections.KEY, "frp")
     batches.wait(batches.start(run, table, arriving, batches.once_per_batch(run, table, count)))
     return run.warehouse.table(table)
 
@@ -58,35 +59,26 @@ def stream_detect_activity(spark: SparkSession, data_dir: str, settings: Setting
 def stream_detects_near_sensors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Match high sensor readings with detections within 5 km in the six hours before; return a row per reading.
 
-    Either feed may run ahead. A match is written once, in the batch that brings the later of its halves.
+    Both feeds go into one stream, in which a detection is a row without a sensor. Either may run ahead. A
+    match is written once, in the batch that brings the later of its halves.
     """
     run, table = Run(spark, data_dir, settings), "sensor_detect_matches"
-    seen_readings, seen_detections, day = "match_seen_readings", "match_seen_detections", times.day("utc_ts")
+    seen, day = f"{table}_seen", times.day("utc_ts")
 
     def match(commit: Commit, batch: DataFrame) -> None:
-        arrived = materialize(batch.distinct())
-        days = _widened(commit.days_to_read(seen_readings, arrived, day))
-        readings = commit.not_in(seen_readings, arrived.where(F.isnotnull("sensor_index")), _READING, days)
-        spots = commit.not_in(seen_detections, arrived.where(F.isnull("sensor_index")).select(*detections.KEY), detections.KEY, days)
-        matches = _matches(readings, commit.with_stored(seen_detections, spots, days))
-        if commit.has(seen_readings):
-            matches = matches.union(_matches(commit.read(seen_readings, days), spots))
-        side_by_side(
-            spark,
-            lambda: commit.append(table, matches, day),
-            lambda: commit.append(seen_readings, readings, day),
-            lambda: commit.append(seen_detections, spots, day),
-        )
-
-    high = run.inputs.stream("sensor_readings", settings.files_per_batch).where(F.col("epa_nowcast") > air.MODERATE_PM25)
-    listed = detections.latest_per_place(detections.parse(run.inputs.stream("detect_files", settings.files_per_batch)))
-    both = (
-        sensors.identified(high)
-        .where(is_on_time())
-        .select(_READING)
-        .unionByName(listed.select(*detections.KEY), allowMissingColumns=True)
-        .where(sphere.is_located() & F.isnotnull("utc_ts"))
-    )
+        with cached(batch):
+            days = _widened(commit.days_to_read(seen, batch, day))
+            earlier = commit.with_stored(seen, batch.limit(0), days)
+            commit.append(seen, batch.subtract(earlier), day)
+            new = commit.added(seen)
+            commit.append(table, _matches(new, new.union(earlier)).union(_matches(earlier, new)))
+
+    rows = run.inputs.stream("sensor_readings", settings.files_per_batch)
+    high = rows.where(F.col("epa_nowcast") > air.MODERATE_PM25)
+    readings = sensors.identified(high).where(sensors.is_on_time() & sphere.is_located()).select(_READING)
+    files = run.inputs.stream("detect_files", settings.files_per_batch)
+    spots = detections.sightings(detections.records(detections.parse(files))).select(*detections.KEY)
+    both = readings.unionByName(spots, allowMissingColumns=True)
     batches.wait(batches.start(run, table, both, batches.once_per_batch(run, table, match)))
     return (
         run.warehouse.table(table)
@@ -100,15 +92,17 @@ def stream_detects_near_sensors(spark: SparkSession, data_dir: str, settings: Se
 
 
 def _widened(days: Collection[date]) -> set[date]:
-    return {day + timedelta(days=shift) for day in days for shift in (-1, 0, 1)}
+    """The days, and those next to them."""
+    before = {day - timedelta(days=1) for day in days if day > date.min}
+    after = {day + timedelta(days=1) for day in days if day < date.max}
+    return {*before, *days, *after}
 
 
 def _in_windows(found: DataFrame) -> DataFrame:
     latest_start = F.floor(times.hour_number("utc_ts") / SLIDE_HOURS) * SLIDE_HOURS
     starts = F.sequence(latest_start - WINDOW_HOURS + SLIDE_HOURS, latest_start, F.lit(SLIDE_HOURS))
     return found.withColumn("start", F.explode(starts)).select(
-        F.floor(F.col("longitude") * CELLS_PER_DEGREE).cast("int").alias("cell_x"),
-        F.floor(F.col("latitude") * CELLS_PER_DEGREE).cast("int").alias("cell_y"),
+        *sphere.grid_cell(CELLS_PER_DEGREE),
         times.hour_start("start").alias("window_start"),
         times.hour_start(F.col("start") + WINDOW_HOURS).alias("window_end"),
         "detections",
@@ -116,10 +110,11 @@ def _in_windows(found: DataFrame) -> DataFrame:
     )
 
 
-def _matches(readings: DataFrame, spots: DataFrame) -> DataFrame:
+def _matches(with_readings: DataFrame, with_detections: DataFrame) -> DataFrame:
     """Both are put in six-hour slots; a detection can match readings of its own slot and the next."""
-    slot = F.floor(times.hour_number("utc_ts") / MATCH_HOURS)
-    spots = spots.select(*detections.KEY, F.explode(F.array(slot, slot + 1))).toDF(*_DETECTION, "slot")
-    near = within_km(readings.withColumn("slot", slot), spots, MATCH_KM, ("detect_latitude", "detect_longitude"), on=["slot"])
+    slot, is_detection = F.floor(times.hour_number("utc_ts") / MATCH_HOURS), F.isnull("sensor_index")
+    readings = with_readings.where(~is_detection).withColumn("slot", slot)
+    spots = with_detections.where(is_detection).select(*detections.KEY, F.explode(F.array(slot, slot + 1)))
+    near = within_km(readings, spots.toDF(*_DETECTION, "slot"), MATCH_KM, _DETECTION[:2], on=["slot"])
     in_time = F.col("utc_ts").between(F.col("detect_utc_ts"), times.plus_hours("detect_utc_ts", MATCH_HOURS))
     return near.where(in_time).select(*_READING, *_DETECTION, "distance_km")

@@ -6,23 +6,23 @@ from hazeline.jobs import history as history_jobs
 from hazeline.jobs import smoke as smoke_jobs
 from hazeline.jobs.context import Run
 from hazeline.plans import history, monitors, sensors, smoke, snapshots
-from hazeline.runtime import cached
 from hazeline.settings import DEFAULTS, Settings
-from hazeline.sinks.warehouse import Commit
+from hazeline.sinks.warehouse import Commit, Output
 from hazeline.streaming import batches
 
 
 def stream_monitor_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append the readings of all four monitor feeds to one table, each file exactly once, in any order."""
-    run = Run(spark, data_dir, settings)
-    table = "monitor_readings"
+    run, table = Run(spark, data_dir, settings), "monitor_readings"
     columns = ["feed", "file_id", "pos", "sector_id", "fetched_at", "unit_id", "latitude", "longitude", "utc_ts"]
     columns += ["raw_pm25", "nowcast", "aqi", "latency_mins", "status"]
 
     def load(commit: Commit, files: DataFrame) -> None:
-        with cached(snapshots.without_accepted_bodies(monitors.parse(batches.shared_out(files)))) as parsed:
-            commit.append(table, monitors.readings(parsed).select(columns))
-            commit.append("monitor_quarantine", monitors.rejected(parsed))
+        commit.split(
+            monitors.records(monitors.parse(files)),
+            Output(table, snapshots.is_loaded(), columns),
+            Output("monitor_quarantine", snapshots.is_refused(), ["feed", *snapshots.QUARANTINE_COLUMNS]),
+        )
 
     arriving = run.inputs.stream("monitor_files", settings.files_per_batch)
     batches.wait(batches.start(run, table, arriving, batches.once_per_batch(run, table, load)))
@@ -37,8 +37,11 @@ def stream_history_upsert(spark: SparkSession, data_dir: str, settings: Settings
     """
     run, source = Run(spark, data_dir, settings), history.PURPLE_AIR
     table = history_jobs.table_of(source)
-    arriving = sensors.readings(run.inputs.stream("sensor_readings", settings.files_per_batch))
-    batches.wait(batches.start(run, table, arriving, lambda batch, _: history_jobs.merge(run, source, batch)))
+
+    def merge(rows: DataFrame, _: int) -> None:
+        history_jobs.merge(run, source, rows, sensors.readings)
+
+    batches.wait(batches.start(run, table, run.inputs.stream("sensor_readings", settings.files_per_batch), merge))
     return run.warehouse.table(table).select(
         "unit_id", "utc_ts", "raw_pm25", "corrected_pm25", "nowcast", "status", "created_at", "changes"
     )
@@ -47,10 +50,10 @@ def stream_history_upsert(spark: SparkSession, data_dir: str, settings: Settings
 def stream_smoke_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the smoke job on files as they arrive; return the state that each sector is left in."""
     run = Run(spark, data_dir, settings)
-    arriving = run.inputs.stream("smoke_files", settings.files_per_batch)
 
     def load(files: DataFrame, _: int) -> None:
-        smoke_jobs.load_files(run, batches.shared_out(files))
+        smoke_jobs.load_files(run, files)
 
+    arriving = run.inputs.stream("smoke_files", settings.files_per_batch)
     batches.wait(batches.start(run, smoke_jobs.PLUMES, arriving, load))
-    return smoke.sector_states(run.warehouse.table(smoke_jobs.RUNS)).drop("is_fallback")
+    return smoke.sector_states(run.warehouse.table(smoke_jobs.RUNS))

@@ -1,6 +1,6 @@
 """Live tables over the feed of low-cost sensors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, times
@@ -13,11 +13,6 @@ from hazeline.sinks.warehouse import Commit
 from hazeline.streaming import batches
 
 
-def is_on_time() -> Column:
-    """True if a reading was neither from the future nor already stale when it was fetched."""
-    return F.col("utc_ts").between(times.plus_minutes("fetched_at", -air.LATE_MINUTES), F.col("fetched_at"))
-
-
 def stream_sensor_latest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each sensor's newest reading, whatever order rows come in; return them with their staleness.
 
@@ -39,8 +34,9 @@ def stream_sensor_latest(spark: SparkSession, data_dir: str, settings: Settings
 
     batches.wait(batches.start(run, table, newest, batches.once_per_batch(run, table, upsert), "update"))
     stored = run.warehouse.table(table)
-    latest = stored.select("key.sensor_index", *[f"reading.{name}" for name in ("utc_ts", "fetched_at", "raw_pm25", "nowcast")])
-    return snapshots.with_aqi_and_status(latest.where(F.isnotnull("sensor_index")), stored.agg(F.max("last_fetched_at")).scalar())
+    values = [f"reading.{name}" for name in ("utc_ts", "fetched_at", "raw_pm25", "nowcast")]
+    latest = stored.select("key.sensor_index", *values).where(F.isnotnull("sensor_index"))
+    return snapshots.with_aqi_and_status(latest, stored.agg(F.max("last_fetched_at")).scalar())
 
 
 def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,10 +47,11 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
     frees the state of hours that can no longer change.
     """
     run, table, side_table = Run(spark, data_dir, settings), "sensor_hourly", "sensor_off_time_rows"
-    rows = sensors.identified(run.inputs.stream("sensor_readings", settings.files_per_batch)).where(F.isnotnull("epa_pm25"))
+    arriving = run.inputs.stream("sensor_readings", settings.files_per_batch)
+    rows = sensors.identified(arriving.where(F.isnotnull("epa_pm25")))
     value = not_negative("epa_pm25")
     hours = (
-        rows.where(is_on_time())
+        rows.where(sensors.is_on_time())
         .select("sensor_index", "epa_pm25", times.instant("utc_ts").alias("measured"))
         .withWatermark("measured", f"{air.LATE_MINUTES + 1} minutes")
         .dropDuplicates()
@@ -69,13 +66,13 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
         .withColumnRenamed("window", "hour_start")
     )
     reason = F.when(F.col("utc_ts") > F.col("fetched_at"), "future").otherwise("late")
-    off_time = rows.where(~is_on_time()).withColumn("reason", reason)
+    off_time = rows.where(~sensors.is_on_time()).withColumn("reason", reason)
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
         day = times.day("hour_start")
         with cached(changed):
-            keys = changed.select("sensor_index", "hour_start")
-            commit.replace_days(table, commit.upserted(table, changed, keys, commit.days_to_read(table, changed, day)), day)
+            keys, days = changed.select("sensor_index", "hour_start"), commit.days_to_read(table, changed, day)
+            commit.replace_days(table, commit.upserted(table, changed, keys, days), day)
 
     def set_aside(commit: Commit, batch: DataFrame) -> None:
         commit.append(side_table, batch)
