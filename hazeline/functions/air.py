@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.values import column
+from hazeline.functions.values import column, reused
 
 # The US EPA's 2024 PM2.5 breakpoints: lowest and highest µg/m³, lowest and highest AQI, category.
 AQI_BANDS = (
@@ -21,6 +21,7 @@ FRESH, LATE, STALE = 0, 1, 2
 FRESH_MINUTES, LATE_MINUTES = 160, 250
 
 
+@reused
 def aqi(pm25: Column | str) -> Column:
     """The AQI of a concentration, interpolated within its band and rounded half to even.
 
@@ -37,6 +38,7 @@ def aqi(pm25: Column | str) -> Column:
     return F.rint(index.otherwise(unbounded)).try_cast("bigint")
 
 
+@reused
 def aqi_category(index: Column | str) -> Column:
     """The name of the band that an AQI falls in."""
     index = column(index)
@@ -46,6 +48,7 @@ def aqi_category(index: Column | str) -> Column:
     return category.otherwise(AQI_BANDS[-1][-1])
 
 
+@reused
 def latency_status(minutes: Column | str) -> Column:
     """Whether a reading of this age is fresh, late or stale."""
     minutes = column(minutes)

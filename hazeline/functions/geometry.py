@@ -7,7 +7,7 @@ closed array of ``struct<x, y>`` points in degrees of longitude and latitude.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.values import column, is_finite, let
+from hazeline.functions.values import column, is_finite, let, reused
 
 GEOMETRY = "array<array<array<struct<x:double,y:double>>>>"
 BOUNDS = ("minx", "miny", "maxx", "maxy")
@@ -44,6 +44,7 @@ def geojson_rings(polygon: Column) -> Column:
     return F.transform(polygon, lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"])))
 
 
+@reused
 def is_usable(geom: Column | str = "geom") -> Column:
     """True if nothing is empty or missing and every ring is closed with four points or more."""
 
@@ -66,6 +67,11 @@ def bounds(all_points: Column) -> Column:
     return F.struct(*[extreme.alias(name) for extreme, name in zip(extremes, BOUNDS)])
 
 
+@reused
+def polygon_bounds(polygon: Column | str = "polygon") -> Column:
+    return bounds(F.flatten(polygon))
+
+
 def boxes_meet(a: Column, b: Column) -> Column:
     """True if two bounds have a point in common."""
     return (a["minx"] <= b["maxx"]) & (b["minx"] <= a["maxx"]) & (a["miny"] <= b["maxy"]) & (b["miny"] <= a["maxy"])
@@ -90,6 +96,7 @@ def signed_area(ring: Column) -> Column:
     return _total(strips) / 2
 
 
+@reused
 def area(geom: Column | str = "geom") -> Column:
     """Square degrees inside the outer rings, less the holes."""
 
@@ -99,6 +106,7 @@ def area(geom: Column | str = "geom") -> Column:
     return _total(F.flatten(F.transform(geom, ring_areas)))
 
 
+@reused
 def edges(polygon: Column | str) -> Column:
     """The edges of all rings of a polygon as ``struct<x1, y1, x2, y2>``, each with ``y1 <= y2``."""
 
@@ -122,11 +130,13 @@ def _edge_bounds(edge: Column) -> dict[str, Column]:
     return {"minx": F.least(x1, x2), "miny": edge["y1"], "maxx": F.greatest(x1, x2), "maxy": edge["y2"]}
 
 
-def covers(polygon_edges: Column, x: Column, y: Column) -> Column:
+@reused
+def covers(polygon_edges: Column | str, x: Column | str, y: Column | str) -> Column:
     """True if a point is on a polygon's :func:`edges`, or inside them by the even-odd rule.
 
     Only edges that reach the point's latitude matter, so callers may leave the others out.
     """
+    x, y = column(x), column(y)
     inside, on_ring = 1, 2
 
     def step(state: Column, edge: Column) -> Column:
@@ -165,7 +175,7 @@ def polygons_meet(a: Column, b: Column) -> Column:
 def outline(polygon: Column) -> Column:
     """A polygon prepared for :func:`polygons_meet`: its bounds, its edges and one point of each ring."""
     return F.struct(
-        bounds(F.flatten(polygon)).alias("box"),
+        polygon_bounds(polygon).alias("box"),
         edges(polygon).alias("edges"),
         F.transform(polygon, lambda ring: ring[0]).alias("starts"),
     )

@@ -5,12 +5,13 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.values import column
+from hazeline.functions.values import column, reused
 
 EARTH_RADIUS_KM = 6371.0
 MAX_MAP_LATITUDE = 85.0
 
 
+@reused
 def is_located(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> Column:
     """True for a real position; feeds send 0/0 and 999 for unknown ones."""
     latitude, longitude = column(latitude), column(longitude)
@@ -23,6 +24,7 @@ def grid_cell(cells_per_degree: int) -> list[Column]:
     return [F.floor(F.col(degrees) * cells_per_degree).cast("int").alias(name) for name, degrees in axes.items()]
 
 
+@reused
 def distance_km(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lon_b: Column | str) -> Column:
     """The great-circle distance, by the haversine formula."""
     north = F.sin(F.radians(column(lat_b) - column(lat_a)) / 2)

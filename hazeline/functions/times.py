@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.values import column
+from hazeline.functions.values import column, reused
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -41,6 +41,7 @@ def plus_hours(time: Column | str, hours: Column | int) -> Column:
     return F.timestamp_add("HOUR", F.lit(hours), column(time))
 
 
+@reused
 def parse_time(text: Column | str) -> Column:
     """Read ``YYYY-MM-DD HH:MM:SS`` (space or T, optional Z or offset) as UTC; null if unreadable."""
     text = column(text)
@@ -79,20 +80,24 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (column(later) - column(earlier)).cast("decimal(18,6)")
 
 
+@reused
 def minutes_between(earlier: Column | str, later: Column | str) -> Column:
     """The whole minutes from one time to another, cut toward zero."""
     return ((column(later) - column(earlier)).cast("bigint") / 60).cast("bigint")
 
 
+@reused
 def day(time: Column | str) -> Column:
     return column(time).cast("date")
 
 
+@reused
 def hour_number(time: Column | str) -> Column:
     """The clock hour as a count of hours since 1970, which makes a compact key and range frame."""
     return F.unix_date(day(time)) * 24 + F.hour(time)
 
 
+@reused
 def hour_start(number: Column | str) -> Column:
     """The start of the hour with a given :func:`hour_number`."""
     return plus_hours(moment(EPOCH), column(number))
@@ -103,11 +108,13 @@ def instant(time: Column | str) -> Column:
     return F.timestamp_seconds(seconds_between(moment(EPOCH), time))
 
 
+@reused
 def iso_text(time: Column | str, suffix: str = "Z") -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` and a suffix; fractions of a second are cut."""
     return F.concat(F.translate(F.substring_index(column(time).cast("string"), ".", 1), " ", "T"), F.lit(suffix))
 
 
+@reused
 def dated_key(time: Column | str, prefix: str, stem: str, extension: str) -> Column:
     """``prefix/YYYY/MM/DD/stem_YYYYMMDD_HHMMSSZ.extension``."""
     folder, stamp = F.date_format(day(time), "yyyy/MM/dd"), F.translate(iso_text(time), "T-:", "_")

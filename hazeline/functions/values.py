@@ -2,10 +2,15 @@
 
 import math
 from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_P = ParamSpec("_P")
+
 _DECIMAL_NUMBER = r"^[+-]?+\d*+\.?+\d*+(?:[eE][+-]?\d+)?+\z"
 
 
@@ -14,6 +19,23 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def reused(build: Callable[_P, Column]) -> Callable[_P, Column]:
+    """Build an expression only once per application if it is asked for by column names and constants.
+
+    Each operator costs several calls into the JVM, which adds up to seconds for the larger rules.
+    Columns are immutable, so any number of plans can share one.
+    """
+    remembered = lru_cache(maxsize=256)(lambda _context, *args, **kwargs: build(*args, **kwargs))
+
+    @wraps(build)
+    def build_or_reuse(*args: _P.args, **kwargs: _P.kwargs) -> Column:
+        if all(isinstance(value, str | int | float | tuple) for value in (*args, *kwargs.values())):
+            return remembered(SparkContext._active_spark_context, *args, **kwargs)
+        return build(*args, **kwargs)
+
+    return build_or_reuse
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
@@ -24,6 +46,7 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
+@reused
 def finite(value: Column | str) -> Column:
     """The value, with NaN and infinities as null and -0.0 as 0.0.
 
@@ -33,11 +56,13 @@ def finite(value: Column | str) -> Column:
     return F.nanvl(column(value) % math.inf, F.lit(None)) + 0.0
 
 
-def number(text: Column) -> Column:
+@reused
+def number(text: Column | str) -> Column:
     """The double that a text spells in decimal notation; null for anything else, such as 'NA' or '1d'."""
     return finite(F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double"))
 
 
+@reused
 def not_negative(value: Column | str) -> Column:
     """Raise negative values to 0. Null stays null, which ``greatest`` would not do."""
     value = column(value)
@@ -67,7 +92,8 @@ def last_per_key(items: Column, also: Callable[[Column], Column] | None = None)
     return let(F.sort_array(items), run_ends)
 
 
-def value_counts(values: Column, always: tuple[str, ...] = ()) -> Column:
+@reused
+def value_counts(values: Column | str, always: tuple[str, ...] = ()) -> Column:
     """Map each non-null text of an array to its count; those in ``always`` appear even with 0."""
 
     def count(present: Column) -> Column:

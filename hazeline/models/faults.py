@@ -88,7 +88,7 @@ def ranking_quality(scored: DataFrame) -> DataFrame:
     pairs_in_order = F.aggregate(
         F.sort_array(F.collect_list(F.struct("step", "faulty", "sound"))),
         F.array(F.lit(0.0), F.lit(0.0)),
-        lambda below, step: F.array(below[0] + step["sound"], below[1] + step["faulty"] * (below[0] + step["sound"] / 2)),
+        lambda sums, step: F.array(sums[0] + step["sound"], sums[1] + step["faulty"] * (sums[0] + step["sound"] / 2)),
     )[1]
     return steps.agg(
         F.sum("faulty").cast("bigint").alias("faulty_sensors"),

@@ -54,7 +54,7 @@ def covered_area(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = T
     """
     last = math.ceil(180 / tile_degrees)
     polygons = shapes.select(*keys, F.explode("geom").alias("polygon"))
-    tiles = polygons.withColumn("box", geometry.bounds(F.flatten("polygon")))
+    tiles = polygons.withColumn("box", geometry.polygon_bounds())
     limits = {}
     for axis in "xy":
         low, high = (

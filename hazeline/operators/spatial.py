@@ -16,7 +16,7 @@ _CELL = ["_level", "_column", "_row"]
 
 # Box grids have cells 4 ** level degrees wide, from 1/64 of a degree up to the whole map.
 _FINEST_LEVEL = -3
-_GRID_LIMIT = 512.0
+_GRID_LIMIT = 512
 
 
 def within_km(
@@ -53,51 +53,51 @@ def within_km(
     )
     return (
         salted_join(homes, searches, [*on, "_band", "_cell"])
-        .withColumn("distance_km", sphere.distance_km("latitude", "longitude", latitude, longitude))
+        .withColumn("distance_km", sphere.distance_km("latitude", "longitude", *right_position))
         .where(F.col("distance_km") <= km)
         .drop("_band", "_cell")
     )
 
 
-def _on_grid(degrees: Column) -> Column:
-    """Coordinates far off the map share the outermost cells."""
-    return F.greatest(F.least(degrees, F.lit(_GRID_LIMIT)), F.lit(-_GRID_LIMIT))
+def _on_grid(degrees: str) -> str:
+    """SQL for a coordinate on the grids; those far off the map share the outermost cells."""
+    return f"greatest(least({degrees}, {_GRID_LIMIT}), -{_GRID_LIMIT})"
 
 
-def _level(box: Column) -> Column:
-    """The finest grid on which a box spans about three cells each way, whatever its size."""
-    width, height = (_on_grid(box[f"max{axis}"]) - _on_grid(box[f"min{axis}"]) for axis in "xy")
-    return F.greatest(F.ceil(F.log(4.0, F.greatest(width, height) / 2)), F.lit(_FINEST_LEVEL)).cast("int")
+def _index(degrees: str) -> str:
+    """SQL for the number of the cell that holds a coordinate, on the row's grid ``_level``."""
+    return f"floor({_on_grid(degrees)} / pow(4, _level))"
 
 
-def _index(degrees: Column) -> Column:
-    return F.floor(_on_grid(degrees) / F.pow(4.0, F.col("_level"))).cast("int")
+def _level(box: str) -> Column:
+    """The finest grid on which a box spans about three cells each way, whatever its size."""
+    width, height = (f"{_on_grid(f'{box}.max{axis}')} - {_on_grid(f'{box}.min{axis}')}" for axis in "xy")
+    return F.expr(f"int(greatest(ceil(log(4, greatest({width}, {height}) / 2)), {_FINEST_LEVEL}))")
 
 
-def _levels_used(boxes: DataFrame, box: Column) -> Column:
-    return boxes.agg(F.collect_set(_level(box))).scalar()
+def _levels_used(boxes: DataFrame, box: str) -> Column:
+    """The grids that hold a box, of which there are at most nine."""
+    levels = boxes.agg(F.collect_set(_level(box))).first()[0]
+    return F.lit(sorted(levels)).cast("array<int>")
 
 
-def _cells_of_box(rows: DataFrame, box: Column) -> DataFrame:
-    across = rows.withColumn("_column", F.explode(F.sequence(_index(box["minx"]), _index(box["maxx"]))))
-    return across.withColumn("_row", F.explode(F.sequence(_index(box["miny"]), _index(box["maxy"]))))
+def _cells_of_box(rows: DataFrame, box: str) -> DataFrame:
+    across, up = (f"explode(sequence({_index(f'{box}.min{axis}')}, {_index(f'{box}.max{axis}')}))" for axis in "xy")
+    return rows.selectExpr("*", f"{across} AS _column").selectExpr("*", f"{up} AS _row")
 
 
 def _join_points(points: DataFrame, boxes: DataFrame, cells: DataFrame, on: Sequence[str]) -> DataFrame:
     """Look each point up on every grid that holds a box, and keep the boxes that contain it."""
-    box, x, y = F.col("box"), F.col("longitude"), F.col("latitude")
-    placed = (
-        points.withColumn("_level", _levels_used(boxes, box))
-        .withColumn("_level", F.explode_outer("_level"))
-        .withColumns({"_column": _index(x), "_row": _index(y)})
+    placed = points.withColumn("_level", F.explode(_levels_used(boxes, "box"))).selectExpr(
+        "*", f"{_index('longitude')} AS _column", f"{_index('latitude')} AS _row"
     )
-    inside = x.between(box["minx"], box["maxx"]) & y.between(box["miny"], box["maxy"])
+    inside = "longitude BETWEEN box.minx AND box.maxx AND latitude BETWEEN box.miny AND box.maxy"
     return salted_join(placed, cells, [*on, *_CELL]).where(inside).drop(*_CELL)
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Pair rows that have ``latitude`` and ``longitude`` with the rows whose ``box`` holds them."""
-    cells = _cells_of_box(boxes.withColumn("_level", _level(F.col("box"))), F.col("box"))
+    cells = _cells_of_box(boxes.withColumn("_level", _level("box")), "box")
     return _join_points(points, boxes, cells, on)
 
 
@@ -106,24 +106,24 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame, on: Sequence[str]
 
     Each cell carries only the edges that reach its latitudes. The polygon is left out of the result.
     """
-    boxes = polygons.withColumns({"box": geometry.bounds(F.flatten("polygon")), "_edges": geometry.edges("polygon")})
-    cells = _cells_of_box(boxes.drop("polygon").withColumn("_level", _level(F.col("box"))), F.col("box"))
-    in_row = F.filter("_edges", lambda edge: F.col("_row").between(_index(edge["y1"]), _index(edge["y2"])))
+    boxes = polygons.withColumns({"box": geometry.polygon_bounds(), "_edges": geometry.edges("polygon")})
+    cells = _cells_of_box(boxes.drop("polygon").withColumn("_level", _level("box")), "box")
+    in_row = F.expr(f"filter(_edges, edge -> {_index('edge.y1')} <= _row AND _row <= {_index('edge.y2')})")
     return (
         _join_points(points, boxes, cells.withColumn("_edges", in_row), on)
-        .where(geometry.covers(F.col("_edges"), F.col("longitude"), F.col("latitude")))
+        .where(geometry.covers("_edges", "longitude", "latitude"))
         .drop("box", "_edges")
     )
 
 
-def meeting_boxes(left: DataFrame, right: DataFrame, a: Column, b: Column, on: Sequence[str] = ()) -> DataFrame:
+def meeting_boxes(left: DataFrame, right: DataFrame, a: str, b: str, on: Sequence[str] = ()) -> DataFrame:
     """Pair the rows whose boxes, ``a`` of ``left`` and ``b`` of ``right``, have a point in common.
 
     A pair is found once: on the grid of its larger box, in the cell that holds the south-west corner
     of their overlap. A box visits the coarser grids, where it meets only boxes that are at home.
     """
 
-    def visits(rows: DataFrame, box: Column, hosts: Column) -> DataFrame:
+    def visits(rows: DataFrame, box: str, hosts: Column) -> DataFrame:
         rows = rows.withColumns({"_home": _level(box), "_level": hosts})
         levels = F.array_append(F.filter("_level", lambda level: level > F.col("_home")), F.col("_home"))
         return _cells_of_box(rows.withColumn("_level", F.explode(levels)), box)
@@ -133,11 +133,9 @@ def meeting_boxes(left: DataFrame, right: DataFrame, a: Column, b: Column, on: S
     rights = visits(right, b, _levels_used(left, a)).withColumn(
         "_left_at_home", F.explode(F.when(at_home, F.lit([True, False])).otherwise(F.lit([True])))
     )
-    corner_cell = (F.col("_column") == _index(F.greatest(a["minx"], b["minx"]))) & (
-        F.col("_row") == _index(F.greatest(a["miny"], b["miny"]))
-    )
+    column, row = (_index(f"greatest({a}.min{axis}, {b}.min{axis})") for axis in "xy")
     return (
         salted_join(lefts.drop("_home"), rights.drop("_home"), [*on, *_CELL, "_left_at_home"])
-        .where(geometry.boxes_meet(a, b) & corner_cell)
+        .where(geometry.boxes_meet(F.col(a), F.col(b)) & F.expr(f"_column = {column} AND _row = {row}"))
         .drop(*_CELL, "_left_at_home")
     )

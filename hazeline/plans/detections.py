@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import geometry, sphere, times
-from hazeline.functions.values import last_per_key, let, number, round_half_even
+from hazeline.functions.values import last_per_key, let, number, reused, round_half_even
 from hazeline.plans import snapshots
 from hazeline.runtime import with_costly_columns
 from hazeline.sources import documents
@@ -27,14 +27,14 @@ def parse(files: DataFrame) -> DataFrame:
 
     The export sometimes leaves part of an earlier write after the document; such a file is 'recovered'.
     """
-    features = documents.features(F.col("body"), FEATURE_SCHEMA, ["Source", "Satellite"], ignore_trailing_text=True)
+    features = documents.features("body", FEATURE_SCHEMA, ("Source", "Satellite"), ignore_trailing_text=True)
     return with_costly_columns(files, features=features).withColumns(
         {"elements": F.array_size("features"), "verdict": verdict("features"), "accepted": F.isnotnull("features")}
     )
 
 
 def verdict(features: str) -> Column:
-    recovered = F.isnotnull(features) & ~documents.is_one_object(F.col("body"))
+    recovered = F.isnotnull(features) & ~documents.is_one_object("body")
     return F.when(recovered, "recovered").otherwise(documents.verdict("body", features))
 
 
@@ -45,16 +45,13 @@ def records(parsed: DataFrame) -> DataFrame:
     times, the features without a readable one are refused.
     """
     sends = {f"sends_{key}": documents.has_property("features", key) for key in _OPTIONAL_PROPERTIES}
-    is_timed = F.col("sends_YearDay") & F.col("sends_Time")
-    says_anything = F.exists("features", lambda feature: F.size(feature["properties"]) > 0)
-    latest = last_per_key(F.transform("features", _spot), also=lambda spot: is_timed & spot["utc_ts"].isNull())
-    files = with_costly_columns(with_costly_columns(parsed, **sends), features=F.when(says_anything, latest))
+    files = with_costly_columns(with_costly_columns(parsed, **sends), features=_latest_spots())
 
     def or_default(key: str, value: Column, default: float | str) -> Column:
         return F.when(F.col(f"sends_{key}"), value).otherwise(default)
 
     # Detections entered by hand have a fire power of -999; they are shown as 1 MW.
-    megawatts = number(F.col("item.FRP"))
+    megawatts = number("item.FRP")
     rows = snapshots.itemized(files, "features").withColumns(
         {
             "pos": F.col("item.pos"),
@@ -66,7 +63,17 @@ def records(parsed: DataFrame) -> DataFrame:
             "satellite": or_default("Satellite", F.col("item.Satellite"), "Unknown"),
         }
     )
-    return snapshots.with_refusals(rows, F.when(is_timed & F.isnull("utc_ts"), "unreadable_time"), F.to_json("item"))
+    return snapshots.with_refusals(rows, F.when(_is_timeless(F.col("item")), "unreadable_time"), F.to_json("item"))
+
+
+@reused
+def _latest_spots() -> Column:
+    says_anything = F.exists("features", lambda feature: F.size(feature["properties"]) > 0)
+    return F.when(says_anything, last_per_key(F.transform("features", _spot), also=_is_timeless))
+
+
+def _is_timeless(spot: Column) -> Column:
+    return F.col("sends_YearDay") & F.col("sends_Time") & spot["utc_ts"].isNull()
 
 
 def _spot(feature: Column, pos: Column) -> Column:
@@ -83,7 +90,7 @@ def _spot(feature: Column, pos: Column) -> Column:
 
 def current(files: DataFrame) -> DataFrame:
     """The detections of each sector's last unbroken file; only those files are parsed in full."""
-    unbroken = documents.features(F.col("body"), documents.ANY_FEATURE, ignore_trailing_text=True).isNotNull()
+    unbroken = documents.features("body", documents.ANY_FEATURE, ignore_trailing_text=True).isNotNull()
     newest = snapshots.in_force(files, with_costly_columns(files, accepted=unbroken))
     return records(parse(newest)).where(snapshots.is_loaded()).select(*TABLE_COLUMNS)
 

@@ -26,7 +26,7 @@ def parse(files: DataFrame) -> DataFrame:
     """
     holds_ids = F.col("list_name") == ID_LIST
     entries = F.transform(
-        documents.array_elements(F.col("body")),
+        documents.array_elements("body"),
         lambda element: F.when(
             holds_ids, F.struct(element.alias("unit_id"), F.lit(None).cast("string").alias("unit_type"))
         ).otherwise(F.from_json(element, RECORD_SCHEMA)),

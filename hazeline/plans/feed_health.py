@@ -18,7 +18,7 @@ FILE_TABLES = ("monitor_files", "detect_files", "smoke_files", "exclusion_files"
 
 def _features(table: str, feature_schema: str) -> Column:
     return documents.features(
-        F.col("body"), feature_schema, ignore_trailing_text=table == "detect_files", optional=table == "smoke_files"
+        "body", feature_schema, ignore_trailing_text=table == "detect_files", optional=table == "smoke_files"
     )
 
 
@@ -31,7 +31,7 @@ def verdicts(tables: dict[str, DataFrame]) -> DataFrame:
     def check(table: str, files: DataFrame) -> DataFrame:
         body = F.col("body")
         is_list = table == "exclusion_files"
-        items = documents.array_elements(body) if is_list else _features(table, documents.ANY_FEATURE)
+        items = documents.array_elements("body") if is_list else _features(table, documents.ANY_FEATURE)
         verdict = detections.verdict("items") if table == "detect_files" else documents.verdict(body, "items")
         labels = [F.col(name).cast("string") for name in files.columns if name not in ("file_id", "body")]
         return with_costly_columns(files, items=items).select(

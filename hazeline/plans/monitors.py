@@ -44,12 +44,12 @@ def parse(files: DataFrame) -> DataFrame:
     A mobile fleet may well have no monitor out, so its empty files count. In the other feeds an
     empty file means that the export failed.
     """
-    return _judged(files, documents.features(F.col("body"), FEATURE_SCHEMA, list(TEXT_PROPERTIES.values())))
+    return _judged(files, documents.features("body", FEATURE_SCHEMA, tuple(TEXT_PROPERTIES.values())))
 
 
 def check(files: DataFrame) -> DataFrame:
     """The same verdicts as :func:`parse` for less work, since nothing inside the features is read."""
-    return _judged(files, documents.features(F.col("body"), documents.ANY_FEATURE))
+    return _judged(files, documents.features("body", documents.ANY_FEATURE))
 
 
 def _judged(files: DataFrame, features: Column) -> DataFrame:
@@ -74,11 +74,11 @@ def records(parsed: DataFrame) -> DataFrame:
     properties, coordinates = F.col("item.properties"), F.col("item.geometry.coordinates")
     measured = with_costly_columns(
         features,
-        utc_ts=times.plus_hours(times.parse_time(properties["lastValidUTCTime"]), 1),
+        utc_ts=times.plus_hours(times.parse_time("item.properties.lastValidUTCTime"), 1),
         latitude=number(F.get(coordinates, 1)),
         longitude=number(F.get(coordinates, 0)),
-        raw_pm25=number(properties["PM2.5_1hr"]),
-        nowcast=number(properties["PM2.5_nowcast"]),
+        raw_pm25=number("item.properties.`PM2.5_1hr`"),
+        nowcast=number("item.properties.`PM2.5_nowcast`"),
     )
     values = {name: properties[key] for name, key in TEXT_PROPERTIES.items()}
     values["deployment_type"] = F.when(F.col("all_temporary"), "Temporary").otherwise(values["deployment_type"])
@@ -100,7 +100,7 @@ def current(files: DataFrame) -> DataFrame:
 
 def roster_changes(files: DataFrame) -> DataFrame:
     """The monitors that each unbroken file lists, or no longer lists, compared with the one before."""
-    listed = documents.features(F.col("body"), "struct<properties: struct<monitorID: string>>", ["monitorID"])
+    listed = documents.features("body", "struct<properties: struct<monitorID: string>>", ("monitorID",))
     rosters = with_costly_columns(files, members=listed["properties"]["monitorID"]).where(F.isnotnull("members"))
     return (
         membership_changes(materialize(rosters.drop("body")), ["feed", "sector_id"])

@@ -114,12 +114,12 @@ def overlaps(perimeters: DataFrame, least_share: float = LEAST_OVERLAP_SHARE) ->
     pieces = materialize(
         with_costly_columns(dissolve(outlines(perimeters), ["fire_id"]), area=geometry.area())
         .select("fire_id", "area", F.explode("geom").alias("polygon"))
-        .withColumn("box", geometry.bounds(F.flatten("polygon")))
+        .withColumn("box", geometry.polygon_bounds())
     )
     a, b = (pieces.toDF(*[f"{name}_{side}" for name in ("fire", "area", "polygon", "box")]) for side in "ab")
     shared, smaller = F.col("shared_area"), F.least("area_a", "area_b")
     return (
-        meeting_boxes(a, b, F.col("box_a"), F.col("box_b"))
+        meeting_boxes(a, b, "box_a", "box_b")
         .where(F.col("fire_a") < F.col("fire_b"))
         .withColumn("shared_area", shared_area(F.col("polygon_a"), F.col("polygon_b")))
         .groupBy("fire_a", "fire_b", "area_a", "area_b")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import geometry, times
 from hazeline.functions.text import DENSITY_CLASSES, density_class
-from hazeline.functions.values import last_per_key, value_counts
+from hazeline.functions.values import last_per_key, reused, value_counts
 from hazeline.operators.ordered import largest, with_preceding
 from hazeline.plans import snapshots
 from hazeline.runtime import materialize, with_costly_columns
@@ -37,14 +37,19 @@ def parse(files: DataFrame) -> DataFrame:
     One feature without readable times or a usable shape makes the whole file 'faulty': half a smoke
     map would mislead more than an old one.
     """
+    parsed = with_costly_columns(with_costly_columns(files, listed=_listed_plumes()), plumes=_distinct_if_all_sound())
+    faulty = F.isnotnull("listed") & F.isnull("plumes")
+    verdict = F.when(faulty, "faulty").otherwise(documents.verdict("body", "listed"))
+    return parsed.withColumns({"verdict": verdict, "accepted": F.isnotnull("plumes")}).drop("listed")
 
+
+@reused
+def _listed_plumes() -> Column:
     def plume(feature: Column, pos: Column) -> Column:
         properties, shape = feature["properties"], feature["geometry"]
-        density = properties["Density"]
+        geom, density = geometry.from_geojson(shape["type"], shape["coordinates"]), properties["Density"]
         return F.struct(
-            F.struct(
-                shape["type"].alias("kind"), geometry.from_geojson(shape["type"], shape["coordinates"]).alias("geom")
-            ).alias("key"),
+            F.struct(shape["type"].alias("kind"), geom.alias("geom")).alias("key"),
             (-pos).alias("precedence"),
             pos.alias("pos"),
             properties["Satellite"].alias("satellite"),
@@ -54,15 +59,15 @@ def parse(files: DataFrame) -> DataFrame:
             times.parse_plume_time(properties["End"]).alias("end_utc"),
         )
 
+    return F.transform(documents.features("body", FEATURE_SCHEMA, ("Density", "Satellite"), optional=True), plume)
+
+
+@reused
+def _distinct_if_all_sound() -> Column:
     def is_sound(plume: Column) -> Column:
         return plume["start_utc"].isNotNull() & plume["end_utc"].isNotNull() & geometry.is_usable(plume["key"]["geom"])
 
-    features = documents.features(F.col("body"), FEATURE_SCHEMA, ["Density", "Satellite"], optional=True)
-    parsed = with_costly_columns(files, listed=F.transform(features, plume))
-    parsed = with_costly_columns(parsed, plumes=F.when(F.forall("listed", is_sound), last_per_key(F.col("listed"))))
-    faulty = F.isnotnull("listed") & F.isnull("plumes")
-    verdict = F.when(faulty, "faulty").otherwise(documents.verdict("body", "listed"))
-    return parsed.withColumns({"verdict": verdict, "accepted": F.isnotnull("plumes")}).drop("listed")
+    return F.when(F.forall("listed", is_sound), last_per_key(F.col("listed")))
 
 
 def records(parsed: DataFrame) -> DataFrame:
@@ -89,7 +94,7 @@ def _with_audit(files: DataFrame, settings: Settings) -> DataFrame:
 
 def payloads(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The unbroken bodies, faulty features or not, with their checksum, size and dated archive key."""
-    is_unbroken = documents.features(F.col("body"), documents.ANY_FEATURE, optional=True).isNotNull()
+    is_unbroken = documents.features("body", documents.ANY_FEATURE, optional=True).isNotNull()
     unbroken = with_costly_columns(files, is_unbroken=is_unbroken).where("is_unbroken")
     return _with_audit(unbroken, settings).select(*FILE_COLUMNS, *_AUDIT, "body")
 
@@ -109,8 +114,8 @@ def payload_audit(archived: DataFrame) -> DataFrame:
 
 def _counts() -> dict[str, Column]:
     return {
-        "density": value_counts(F.col("plumes.density_class"), tuple(DENSITY_CLASSES)),
-        "satellite": value_counts(F.col("plumes.satellite")),
+        "density": value_counts("plumes.density_class", tuple(DENSITY_CLASSES)),
+        "satellite": value_counts("plumes.satellite"),
     }
 
 

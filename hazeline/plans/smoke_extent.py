@@ -42,7 +42,7 @@ def tracks(plumes: DataFrame, gap_hours: int = TRACK_GAP_HOURS) -> DataFrame:
     later = outlines.select(
         F.col("follows").alias("file_id"), "density_class", F.col("node").alias("b"), F.col("outline").alias("later")
     )
-    links = meeting_boxes(earlier, later, F.col("earlier.box"), F.col("later.box"), ["file_id", "density_class"]).where(
+    links = meeting_boxes(earlier, later, "earlier.box", "later.box", ["file_id", "density_class"]).where(
         geometry.polygons_meet(F.col("earlier"), F.col("later"))
     )
     members = with_component(nodes.drop("geom"), links)

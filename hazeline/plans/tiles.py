@@ -107,7 +107,7 @@ def _cut_polygons(rows: DataFrame, zooms: range) -> DataFrame:
 
     polygons = rows.select("layer", "properties", F.explode("geom").alias("polygon"))
     polygons = with_costly_columns(polygons, polygon=F.transform("polygon", lambda ring: F.transform(ring, projected)))
-    tiles = _with_zooms(polygons.withColumn("box", geometry.bounds(F.flatten("polygon"))), zooms)
+    tiles = _with_zooms(polygons.withColumn("box", geometry.polygon_bounds()), zooms)
     across, down = (F.sequence(_tile_number(box[f"min{axis}"]), _tile_number(box[f"max{axis}"])) for axis in "xy")
     # One large shape covers many tiles, so its columns of tiles are shared out before the cutting.
     columns = shared_out(tiles.withColumn("tile_x", F.explode(across)), "zoom", "tile_x", "box", "properties")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import air, sphere, times
 from hazeline.functions.values import not_negative
 from hazeline.operators.ordered import first_per_key
+from hazeline.runtime import with_costly_columns
 
 UNIT = ["source", "unit_id"]
 
@@ -101,11 +102,10 @@ def recomputed_nowcast(history: DataFrame) -> DataFrame:
 
     low, high = F.col("low"), F.col("high")
     mean = F.try_divide(total("{value} * pow(weight, {age})"), total("pow(weight, {age})"))
+    hours = hourly(history, "pm25", "nowcast").withColumn("pm25", not_negative("pm25")).withColumns(recent)
+    values = each("{value}", ", ")
     return (
-        hourly(history, "pm25", "nowcast")
-        .withColumn("pm25", not_negative("pm25"))
-        .withColumns(recent)
-        .selectExpr("*", f"least({each('{value}', ', ')}) AS low", f"greatest({each('{value}', ', ')}) AS high")
+        with_costly_columns(hours, low=F.expr(f"least({values})"), high=F.expr(f"greatest({values})"))
         .withColumn("weight", F.when(high > 0, F.greatest(low / high, F.lit(NOWCAST_LEAST_WEIGHT))).otherwise(1.0))
         .select(
             *UNIT,

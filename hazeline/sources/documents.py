@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazeline.functions.values import let
+from hazeline.functions.values import column, let, reused
 
 # A feature schema for callers that only count features; the parser skips all that it doesn't name.
 ANY_FEATURE = "struct<id: string>"
@@ -38,9 +38,10 @@ def _only_object(text: Column, fields: str) -> Column:
     return let(items, lambda found: F.when(F.get(found, 1)["_seal"] == seal, F.get(found, 0)))
 
 
-def is_one_object(body: Column) -> Column:
+@reused
+def is_one_object(body: Column | str) -> Column:
     """True if a body is exactly one JSON object."""
-    return _only_object(body, "type: string").isNotNull()
+    return _only_object(column(body), "type: string").isNotNull()
 
 
 def _quote_numbers(body: Column, keys: Sequence[str]) -> Column:
@@ -53,8 +54,9 @@ def sent_as_double(properties: Column, key: str) -> Column:
     return properties[f"#{key}"].try_cast("double")
 
 
+@reused
 def features(
-    body: Column,
+    body: Column | str,
     feature_schema: str,
     text_keys: Sequence[str] = (),
     *,
@@ -73,6 +75,7 @@ def features(
         ignore_trailing_text: Accept the left-overs of an earlier write after the document.
         optional: Take a document with no ``features`` member as having none.
     """
+    body = column(body)
     parse = _first_object if ignore_trailing_text else _only_object
 
     def one_by_one(text: Column) -> Column:
@@ -97,12 +100,14 @@ def features(
     return F.coalesce(*attempts)
 
 
+@reused
 def has_property(all_features: Column | str, key: str) -> Column:
     """True if any feature of a file has the key, even with a null value."""
     return F.exists(all_features, lambda feature: F.map_contains_key(feature["properties"], key)).eqNullSafe(True)
 
 
-def array_elements(body: Column) -> Column:
+@reused
+def array_elements(body: Column | str) -> Column:
     """The elements of a JSON array as texts, numbers as written; null unless the body is just that."""
     quoted = F.regexp_replace(body, rf'\G((?:{_STRING}|[^"\d-]++)*+)({_NUMBER})', '$1"$2"')
     seal = F.xxhash64(body).cast("string")
@@ -111,6 +116,7 @@ def array_elements(body: Column) -> Column:
     return let(items, lambda found: F.when(F.get(found, 1) == F.array(seal), F.get(found, 0)))
 
 
+@reused
 def verdict(body: Column | str, elements: Column | str) -> Column:
     """'missing', 'broken', 'empty' or 'ok', from a body and the array parsed from it."""
     return (
