@@ -4,10 +4,10 @@ import sys
 
 from pyspark import cloudpickle
 
-from hazeline.settings import Settings
+from hazeline.settings import DatabaseTable, Settings
 from hazeline.sinks.warehouse import Warehouse
 
-__all__ = ["Settings", "Warehouse"]
+__all__ = ["DatabaseTable", "Settings", "Warehouse"]
 
 # The few Arrow functions travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

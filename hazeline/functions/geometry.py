@@ -44,6 +44,16 @@ def geojson_rings(polygon: Column) -> Column:
     return F.transform(polygon, lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"])))
 
 
+def to_ewkt(geom: Column | str = "geom") -> Column:
+    """The text from which PostGIS reads a multipolygon and its coordinate system; null unless it is usable."""
+
+    def listed(items: Column | str, depth: int) -> Column:
+        texts = F.transform(items, lambda item: listed(item, depth - 1) if depth else F.concat_ws(" ", item.x, item.y))
+        return F.concat(F.lit("("), F.array_join(texts, ","), F.lit(")"))
+
+    return F.when(is_usable(geom), F.concat(F.lit(f"SRID={SRID};MULTIPOLYGON"), listed(geom, depth=2)))
+
+
 @reused
 def is_usable(geom: Column | str = "geom") -> Column:
     """True if nothing is empty or missing and every ring is closed with four points or more."""

@@ -108,6 +108,11 @@ def instant(time: Column | str) -> Column:
     return F.timestamp_seconds(seconds_between(moment(EPOCH), time))
 
 
+def in_utc(zoned: Column | str) -> Column:
+    """The reverse of :func:`instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), moment(EPOCH))
+
+
 @reused
 def iso_text(time: Column | str, suffix: str = "Z") -> Column:
     """``YYYY-MM-DDTHH:MM:SS`` and a suffix; fractions of a second are cut."""

@@ -1,8 +1,9 @@
 """Numbers, missing values and arrays."""
 
 import math
-from collections.abc import Callable
-from functools import lru_cache, wraps
+from collections.abc import Callable, Sequence
+from functools import lru_cache, reduce, wraps
+from operator import or_
 from typing import ParamSpec
 
 from pyspark import SparkContext
@@ -37,8 +38,11 @@ def reused(build: Callable[_P, Column]) -> Callable[_P, Column]:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    """Evaluate ``value`` once, however often ``body`` uses it.
+
+    This folds an empty array, which unlike ``transform`` doesn't copy the result.
+    """
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def is_finite(value: Column | str) -> Column:
@@ -75,8 +79,8 @@ def round_half_even(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
-def last_per_key(items: Column, also: Callable[[Column], Column] | None = None) -> Column:
-    """From an array of structs whose first field is ``key``, keep the greatest struct of each key.
+def last_per_key(items: Column, key: Sequence[str], also: Callable[[Column], Column] | None = None) -> Column:
+    """From an array of structs that start with the fields in ``key``, keep the greatest struct of each key.
 
     This removes repeats within one fetched file where the file is, with no shuffle. Structs for which
     ``also`` holds are kept in any case.
@@ -84,7 +88,8 @@ def last_per_key(items: Column, also: Callable[[Column], Column] | None = None)
 
     def run_ends(ordered: Column) -> Column:
         def is_kept(item: Column, place: Column) -> Column:
-            is_last = ~item["key"].eqNullSafe(F.get(ordered, place + 1)["key"])
+            following = F.get(ordered, place + 1)
+            is_last = reduce(or_, (~item[name].eqNullSafe(following[name]) for name in key), following.isNull())
             return is_last | also(item) if also else is_last
 
         return F.filter(ordered, is_kept)

@@ -20,7 +20,7 @@ from hazeline.jobs.context import Run
 from hazeline.operators import upsert
 from hazeline.plans import history, monitors, sensors, snapshots
 from hazeline.plans.history import Source
-from hazeline.runtime import side_by_side
+from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks.warehouse import Commit, Output
 from hazeline.sources.tables import Tables
@@ -70,7 +70,10 @@ def history_changelog(spark: SparkSession, data_dir: str, settings: Settings = D
 def history_key_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A dry run: set aside the rows that the merges would refuse, touch no history, and return their keys."""
     run = Run(spark, data_dir, settings)
-    from_sensors, from_monitors = map(history.refused_rows, all_incoming(run.inputs))
+    sensor_rows, monitor_rows = all_incoming(run.inputs)
+    from_sensors, from_monitors = side_by_side(
+        spark, lambda: history.refused_rows(sensor_rows), lambda: history.refused_rows(materialize(monitor_rows))
+    )
     refused = from_sensors.unionByName(from_monitors, allowMissingColumns=True)
     return history.refused_keys(run.replace("history_refused_rows", refused))
 

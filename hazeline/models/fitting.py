@@ -28,11 +28,11 @@ def fit_line(
     return Pipeline(stages=stages).fit(examples.select(*features, target.alias("label"), weight.alias("weight")))
 
 
-def line_of(model: PipelineModel) -> Column:
+def line_of(model: PipelineModel, with_intercept: bool = True) -> Column:
     """The prediction of a :func:`fit_line` model as plain arithmetic, which stays in generated code."""
     assembler, line = model.stages
     terms = (F.col(name) * float(slope) for name, slope in zip(assembler.getInputCols(), line.coefficients))
-    return sum(terms, F.lit(float(line.intercept)))
+    return sum(terms, F.lit(float(line.intercept) if with_intercept else 0.0))
 
 
 def publish(run: Run, name: str, model: PipelineModel | None, predictions: DataFrame, quality: DataFrame) -> DataFrame:

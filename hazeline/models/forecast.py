@@ -1,7 +1,7 @@
 """Forecast each unit's PM2.5 six hours ahead.
 
 The model predicts the change of ``ln(1 + pm25)`` from how the present differs from the unit's own past.
-With all slopes at zero it is the no-change forecast, so it departs from that only as the data warrant.
+It is the no-change forecast plus a damped correction, so it departs from that only as the data warrant.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,18 +17,19 @@ from hazeline.settings import DEFAULTS, Settings
 
 HOURS_AHEAD = 6
 
-# Each feature is the mean level over these hours before the present one, less the present level.
+# Each feature compares the mean level of two spans, given as hours before the present one.
+_NOW = (0, 0)
 LOOKBACKS = {
-    "last_hour": (1, 1),
-    "last_3_hours": (3, 1),
-    "last_6_hours": (6, 1),
-    "last_12_hours": (12, 1),
-    "last_day": (23, 0),
-    "last_3_days": (71, 0),
-    "target_time_yesterday": (25 - HOURS_AHEAD, 23 - HOURS_AHEAD),
-    "this_time_yesterday": (25, 23),
+    "last_hours": ((2, 1), _NOW),
+    "earlier_hours": ((6, 3), _NOW),
+    "half_a_day_ago": ((12, 7), _NOW),
+    "last_day": ((23, 0), _NOW),
+    "same_step_yesterday": ((25 - HOURS_AHEAD, 23 - HOURS_AHEAD), (25, 23)),
 }
 
+# Units under the same smoke move together, so the slopes are less certain than the number of rows suggests.
+DAMPING = 0.8
+
 
 def pm25_forecast_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit on the targets before the clock; return forecasts, next to what came, for the hours from then on."""
@@ -39,7 +40,9 @@ def pm25_forecast_model(spark: SparkSession, data_dir: str, settings: Settings =
     level, model, forecast = F.log1p("current_pm25"), None, F.col("current_pm25")
     if not training.isEmpty():
         model = fitting.fit_line(training, list(LOOKBACKS), F.log1p("actual_pm25") - level, F.lit(1.0), ridge=0.01)
-        forecast = F.coalesce(not_negative(finite(F.expm1(level + fitting.line_of(model)))), forecast)
+        # The intercept is the drift of the training days, such as smoke building up. It isn't carried forward.
+        change = fitting.line_of(model, with_intercept=False) * DAMPING
+        forecast = F.coalesce(not_negative(finite(F.expm1(level + change))), forecast)
     predictions = hours.where(F.col("hour_start") >= cutoff).withColumn("predicted_pm25", forecast).drop(*LOOKBACKS)
 
     def log_error(name: str) -> Column:
@@ -55,11 +58,12 @@ def pm25_forecast_model(spark: SparkSession, data_dir: str, settings: Settings =
 
 def examples(history: DataFrame) -> DataFrame:
     """The hourly readings that have another six hours later, with their :data:`LOOKBACKS`."""
-    level, hours = F.col("level"), units.by_hour()
-    lookbacks = [
-        F.coalesce(F.avg(level).over(hours.rangeBetween(-oldest, -newest)) - level, F.lit(0.0)).alias(name)
-        for name, (oldest, newest) in LOOKBACKS.items()
-    ]
+    hours = units.by_hour()
+
+    def level(oldest: int, newest: int) -> Column:
+        return F.avg("level").over(hours.rangeBetween(-oldest, -newest)) if oldest else F.col("level")
+
+    lookbacks = [F.coalesce(level(*a) - level(*b), F.lit(0.0)).alias(name) for name, (a, b) in LOOKBACKS.items()]
     return (
         units.hourly(history, "pm25")
         .where(F.isnotnull("pm25"))

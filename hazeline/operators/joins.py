@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.runtime import shared_out
+
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 1_024
 MAX_HOT_KEYS = 4_096
@@ -42,4 +44,6 @@ def salted_join(
     slices = F.coalesce("_slices", F.lit(1))
     sliced = crowd.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*crowd.columns), slices))
     repeated = other.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.drop("_slices").join(repeated.drop("_slices"), [*keys, "_slice"]).drop("_slice")
+    # Were one side broadcast, the matches would be made in the few tasks that read the other.
+    left, right = (shared_out(side.drop("_slices"), *keys, "_slice") for side in (sliced, repeated))
+    return left.hint("merge").join(right, [*keys, "_slice"]).drop("_slice")

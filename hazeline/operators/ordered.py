@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.functions import times
 from hazeline.operators.joins import lookup
 from hazeline.runtime import materialize
 
@@ -72,6 +73,25 @@ def with_preceding(
     )
 
 
+def silences(rows: DataFrame, keys: Sequence[str], time: str, minutes: Column | int, end: Column) -> DataFrame:
+    """The gaps of more than ``minutes``, which must be 60 or more, between a key's rows or from its last to ``end``.
+
+    Rows are first reduced to one per key and clock hour, so the calendar bounds each key's window.
+
+    Returns:
+        The keys, ``last_seen``, ``next_seen`` (null if the gap is still open) and ``gap_mins``.
+    """
+    hours = rows.groupBy(*keys, times.hour_number(time).alias("hour")).agg(
+        F.min(time).alias("first_seen"), F.max(time).alias("last_seen")
+    )
+    return (
+        hours.withColumn("next_seen", F.lead("first_seen").over(Window.partitionBy(*keys).orderBy("hour")))
+        .withColumn("until", F.coalesce("next_seen", end))
+        .where(F.col("until") > times.plus_minutes("last_seen", minutes))
+        .select(*keys, "last_seen", "next_seen", times.minutes_between("last_seen", "until").alias("gap_mins"))
+    )
+
+
 def with_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number all rows from 1 in a total order, without sorting them in one task.
 

@@ -72,7 +72,8 @@ def _boundary(polygons: list[Polygon], wanted: Callable[[int], bool]) -> Iterato
     for nodes in _trace(graph, _cover_on_left(graph, edges, ends), wanted):
         ring = np.array([given.get(n) or (n[0] / (n[2] * _GRID), n[1] / (n[2] * _GRID)) for n in nodes])
         if abs(_area(ring)) > _SLIVER * np.ptp(ring, axis=0).sum():
-            yield ring
+            # Crossings that are all but the same become one point in doubles.
+            yield ring[np.append(True, (ring[1:] != ring[:-1]).any(axis=1))]
 
 
 def _meetings(a: Node, b: Node, c: Node, d: Node) -> list[Node]:

@@ -54,10 +54,7 @@ def records(parsed: DataFrame) -> DataFrame:
     megawatts = number("item.FRP")
     rows = snapshots.itemized(files, "features").withColumns(
         {
-            "pos": F.col("item.pos"),
-            "latitude": F.col("item.key.latitude"),
-            "longitude": F.col("item.key.longitude"),
-            "utc_ts": F.col("item.utc_ts"),
+            **{name: F.col(f"item.{name}") for name in ("pos", *KEY)},
             "frp": or_default("FRP", F.when(megawatts < -1, 1.0).otherwise(round_half_even(megawatts, 2)), 0.0),
             "source": or_default("Source", F.col("item.Source"), "Unknown"),
             "satellite": or_default("Satellite", F.col("item.Satellite"), "Unknown"),
@@ -69,7 +66,7 @@ def records(parsed: DataFrame) -> DataFrame:
 @reused
 def _latest_spots() -> Column:
     says_anything = F.exists("features", lambda feature: F.size(feature["properties"]) > 0)
-    return F.when(says_anything, last_per_key(F.transform("features", _spot), also=_is_timeless))
+    return F.when(says_anything, last_per_key(F.transform("features", _spot), KEY[:2], also=_is_timeless))
 
 
 def _is_timeless(spot: Column) -> Column:
@@ -81,7 +78,8 @@ def _spot(feature: Column, pos: Column) -> Column:
     latitude, longitude = (round_half_even(number(properties[key]), 4) for key in ("Lat", "Lon"))
     time = let(number(properties["Time"]), lambda clock: times.parse_detection_time(properties["YearDay"], clock))
     return F.struct(
-        F.struct(latitude.alias("latitude"), longitude.alias("longitude")).alias("key"),
+        latitude.alias("latitude"),
+        longitude.alias("longitude"),
         time.alias("utc_ts"),
         pos.alias("pos"),
         *[properties[key].alias(key) for key in _OPTIONAL_PROPERTIES],

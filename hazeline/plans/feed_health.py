@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, times
 from hazeline.operators.joins import lookup
-from hazeline.operators.ordered import exact_percentiles, histogram
+from hazeline.operators.ordered import exact_percentiles, histogram, silences
 from hazeline.plans import detections, sensors
 from hazeline.runtime import materialize, with_costly_columns
 from hazeline.sources import documents
@@ -15,6 +15,12 @@ from hazeline.sources.schemas import FILE_COLUMNS
 
 FILE_TABLES = ("monitor_files", "detect_files", "smoke_files", "exclusion_files")
 
+# The minutes between fetches of each GeoJSON feed.
+FETCH_MINUTES = {"monitor_files": 60, "detect_files": 360, "smoke_files": 180}
+
+# A fetch was missed once this many intervals pass; less is the ordinary drift of the schedule.
+MISSED_AFTER_INTERVALS = 1.75
+
 
 def _features(table: str, feature_schema: str) -> Column:
     return documents.features(
@@ -22,6 +28,18 @@ def _features(table: str, feature_schema: str) -> Column:
     )
 
 
+def _geojson_feeds(tables: dict[str, DataFrame], feature_schema: str) -> DataFrame:
+    """The files of the tables in :data:`FETCH_MINUTES` as one, with their ``feed`` and their ``features``."""
+    feeds = {"monitor_files": F.col("feed"), "detect_files": F.lit("detects"), "smoke_files": F.lit("smoke")}
+    parts = [
+        with_costly_columns(files, features=_features(table, feature_schema)).select(
+            feeds[table].alias("feed"), F.lit(FETCH_MINUTES[table]).alias("fetch_minutes"), *FILE_COLUMNS, "features"
+        )
+        for table, files in tables.items()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
 def verdicts(tables: dict[str, DataFrame]) -> DataFrame:
     """A verdict on every file of some :data:`FILE_TABLES`, with a ``fingerprint`` of all but its id.
 
@@ -60,25 +78,27 @@ def with_redeliveries(checked: DataFrame) -> DataFrame:
     )
 
 
-def property_drift(monitor_files: DataFrame, detect_files: DataFrame, smoke_files: DataFrame) -> DataFrame:
+def delivery_gaps(tables: dict[str, DataFrame]) -> DataFrame:
+    """The stretches in which one or more fetches brought a sector no unbroken file of a GeoJSON feed.
+
+    A gap that is still open is measured up to the feed's last fetch in any sector.
+    """
+    files = _geojson_feeds(tables, documents.ANY_FEATURE)
+    fetches = materialize(files.withColumn("is_unbroken", F.isnotnull("features")).drop("features"))
+    ends = fetches.groupBy("feed").agg(F.max("fetched_at").alias("last_fetch"))
+    keys = ["feed", "sector_id", "fetch_minutes", "last_fetch"]
+    delivered = lookup(fetches.where("is_unbroken"), ends, ["feed"])
+    overdue = F.ceil(F.col("fetch_minutes") * MISSED_AFTER_INTERVALS)
+    return silences(delivered, keys, "fetched_at", overdue, F.col("last_fetch")).drop(*keys[2:])
+
+
+def property_drift(tables: dict[str, DataFrame]) -> DataFrame:
     """Per feed and day, how many features and files have or lack each property, and what its values are.
 
     Each file is counted where it is parsed. A row with no property name carries its totals.
     """
-    schema = "struct<properties: map<string, variant>>"
-    feeds = [
-        ("monitor_files", monitor_files),
-        ("detect_files", detect_files.withColumn("feed", F.lit("detects"))),
-        ("smoke_files", smoke_files.withColumn("feed", F.lit("smoke"))),
-    ]
-    files = reduce(
-        DataFrame.unionByName,
-        (
-            with_costly_columns(rows, features=_features(table, schema)).select(
-                "feed", times.day("fetched_at").alias("fetch_date"), F.col("features.properties").alias("objects")
-            )
-            for table, rows in feeds
-        ),
+    files = _geojson_feeds(tables, "struct<properties: map<string, variant>>").select(
+        "feed", times.day("fetched_at").alias("fetch_date"), F.col("features.properties").alias("objects")
     )
     names = F.array_distinct(F.flatten(F.array_compact(F.transform("objects", lambda one: F.map_keys(one)))))
     kinds = F.transform(

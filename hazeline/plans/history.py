@@ -12,7 +12,7 @@ from hazeline.functions.geometry import point
 from hazeline.operators import upsert
 from hazeline.operators.joins import lookup
 from hazeline.plans import monitors, sensors
-from hazeline.runtime import with_costly_columns
+from hazeline.runtime import materialize, with_costly_columns
 from hazeline.sources.schemas import SNAPSHOT_ORDER
 
 KEY = ("unit_id", "utc_ts", "source")
@@ -174,10 +174,16 @@ def offers(incoming: DataFrame) -> DataFrame:
 
 
 def refused_rows(incoming: DataFrame) -> DataFrame:
-    """All distinct rows of the keys that a merge must refuse, with the ``reason``."""
-    rows = incoming.distinct()
-    keys = rows.groupBy(*_OFFER).agg(_refusal(F.sum("variants") > 1).alias("reason"))
-    return lookup(rows, keys.where(F.isnotnull("reason")), _OFFER, "inner")
+    """All distinct rows of the keys that a merge must refuse, with the ``reason``. ``incoming`` is read twice.
+
+    Only keys are shuffled to find those with several rows; just these rows are then compared in full.
+    """
+
+    def refused(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_OFFER).agg(_refusal(F.sum("variants") > 1).alias("reason")).where(F.isnotnull("reason"))
+
+    suspects = materialize(lookup(incoming, materialize(refused(incoming)), _OFFER, "left_semi").distinct())
+    return lookup(suspects, refused(suspects), _OFFER, "inner")
 
 
 def refused_keys(refused: DataFrame) -> DataFrame:

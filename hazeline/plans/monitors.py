@@ -98,12 +98,16 @@ def current(files: DataFrame) -> DataFrame:
     return readings(snapshots.in_force(files, check(files), ["feed", "sector_id"]))
 
 
+def rosters(files: DataFrame) -> DataFrame:
+    """The unbroken files with the ids of their ``members``, whatever those report."""
+    listed = documents.features("body", "struct<properties: struct<monitorID: string>>", ("monitorID",))
+    return with_costly_columns(files, members=listed["properties"]["monitorID"]).dropna(subset="members").drop("body")
+
+
 def roster_changes(files: DataFrame) -> DataFrame:
     """The monitors that each unbroken file lists, or no longer lists, compared with the one before."""
-    listed = documents.features("body", "struct<properties: struct<monitorID: string>>", ("monitorID",))
-    rosters = with_costly_columns(files, members=listed["properties"]["monitorID"]).where(F.isnotnull("members"))
     return (
-        membership_changes(materialize(rosters.drop("body")), ["feed", "sector_id"])
+        membership_changes(materialize(rosters(files)), ["feed", "sector_id"])
         .where(F.isnotnull("previous_file_id"))
         .select("feed", "sector_id", "file_id", "previous_file_id", "fetched_at", "unit_id", "change_type")
     )

@@ -1,14 +1,13 @@
-"""Compare units with the units around them.
+"""Compare units with the units around them."""
 
-Searches run between places rather than units, so any number of units on one spot cost one search.
-"""
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, sphere, times
 from hazeline.functions.values import not_negative
-from hazeline.operators.joins import lookup, salted_join
+from hazeline.operators.joins import lookup
 from hazeline.operators.spatial import within_km
 from hazeline.plans import history as history_plans
 from hazeline.plans import units
@@ -84,49 +83,65 @@ def collocated_agreement(
 def outlier_check(history: DataFrame, km: float = NEIGHBOUR_KM, fewest: int = FEWEST_NEIGHBOURS) -> DataFrame:
     """How often each unit is far above or below the median of the units within ``km`` of it.
 
-    The values around a place are ranked once per hour, its own included. Leaving one unit's value out
-    moves the median by at most one rank, so two ranks serve all units that stand there.
+    The median itself is never needed: a value is far above it exactly if it is far above at least half of
+    the neighbours. So neighbours are only counted, in the task that finds them, and no pair is shuffled.
+    They are found once per day, with the day's 24 values side by side.
     """
+    readings = units.hourly(history, "pm25").selectExpr("*", "floor(hour / 24) AS day", "pmod(hour, 24) AS slot")
     positions = materialize(units.positions(history))
-    places = materialize(positions.select(_PLACE).distinct().withColumn("place", F.monotonically_increasing_id()))
-    homes = lookup(positions, places, _PLACE).select(*UNIT, "place")
-    readings = materialize(units.hourly(history, "pm25").where(F.isnotnull("pm25")).join(homes, UNIT))
-    near = within_km(places, places.toDF(*_OTHER_PLACE, "other"), km, _OTHER_PLACE).select("place", "other")
-    values = readings.groupBy(F.col("place").alias("other"), "hour", "pm25").count()
-
-    # Spark's sort compares rows in full only where their first key ties, so that key is a hash.
-    place_hour = ["spread", "place", "hour"]
-    in_order = Window.partitionBy(place_hour).orderBy("pm25")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        salted_join(values, near, ["other"])
-        .withColumn("spread", F.xxhash64("place", "hour"))
-        .withColumns({"rank": F.sum("count").over(so_far), "others": F.sum("count").over(whole) - 1})
-    )
-    middle, value = F.ceil(F.col("others") / 2), F.col("pm25")
-    medians = (
-        ranked.where(F.col("others") >= fewest)
-        .groupBy(place_hour)
+    homes = lookup(positions, positions.groupBy(_PLACE).agg((F.count("*") > 1).alias("is_shared")), _PLACE)
+    days = materialize(_as_days(readings, UNIT, "pm25").join(homes, UNIT))
+    own, other, others = F.col("own"), F.col("values")[F.col("slot")], F.col("units")[F.col("slot")]
+
+    def neighbours_that(test: Callable[[Column], Column]) -> Column:
+        """A unit also finds itself, and is taken off again."""
+        return F.sum(F.when(test(other), others).otherwise(0)) - test(own).cast("int")
+
+    half = F.ceil(neighbours_that(F.isnotnull) / 2)
+    return (
+        within_km(days, _values_by_place(days), km, _OTHER_PLACE, on=["day"])
+        .select(*UNIT, "day", "values", "units", F.posexplode("pm25").alias("slot", "own"))
+        .where(own.isNotNull())
+        .groupBy(*UNIT, "day", "slot", "own")
         .agg(
-            F.min(F.when(F.col("rank") >= middle, value)).alias("middle"),
-            F.min(F.when(F.col("rank") > middle, value)).alias("above_middle"),
+            neighbours_that(F.isnotnull).alias("neighbours"),
+            (neighbours_that(lambda value: _far_above(own, value)) >= half).alias("too_high"),
+            (neighbours_that(lambda value: ~_far_above(value, own)) < half).alias("too_low"),
         )
-    )
-    median = F.when(value > F.col("middle"), F.col("middle")).otherwise(F.col("above_middle"))
-    too_high = _far_above(value, median)
-    return (
-        readings.join(medians, ["place", "hour"])
+        .where(F.col("neighbours") >= fewest)
         .groupBy(*UNIT)
         .agg(
             F.count("*").alias("checked_hours"),
-            F.count_if(too_high).alias("high_hours"),
-            F.count_if(~too_high & _far_above(median, value)).alias("low_hours"),
+            F.count_if("too_high").alias("high_hours"),
+            F.count_if(F.col("too_low") & ~F.col("too_high")).alias("low_hours"),
         )
         .withColumn("outlier_share", (F.col("high_hours") + F.col("low_hours")) / F.col("checked_hours"))
     )
 
 
+def _as_days(hours: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
+    """One row per key and ``day``, with each named column as an array by ``slot``, the hour of the day."""
+    arrays = {name: ", ".join(f"max(if(slot = {slot}, {name}, NULL))" for slot in range(24)) for name in names}
+    return hours.groupBy(*keys, "day").agg(*[F.expr(f"array({slots})").alias(name) for name, slots in arrays.items()])
+
+
+def _values_by_place(days: DataFrame) -> DataFrame:
+    """Each place's hourly ``values``, and how many ``units`` had each.
+
+    Units that share a place are merged, so it has no more rows than it has different values in an hour.
+    """
+    counted = (
+        days.where("is_shared")
+        .select(*_PLACE, "day", F.posexplode("pm25").alias("slot", "pm25"))
+        .groupBy(*_PLACE, "day", "slot", "pm25")
+        .count()
+        .withColumn("layer", F.row_number().over(Window.partitionBy(*_PLACE, "day", "slot").orderBy("pm25")))
+    )
+    shared = _as_days(counted, [*_PLACE, "layer"], "pm25", "count").drop("layer")
+    alone = days.where("NOT is_shared").select(*_PLACE, "day", "pm25", F.array_repeat(F.lit(1), 24))
+    return shared.union(alone).toDF(*_OTHER_PLACE, "day", "values", "units")
+
+
 def _far_above(value: Column, other: Column) -> Column:
     return value > other * 2 + 10
 

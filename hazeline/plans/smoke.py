@@ -49,7 +49,8 @@ def _listed_plumes() -> Column:
         properties, shape = feature["properties"], feature["geometry"]
         geom, density = geometry.from_geojson(shape["type"], shape["coordinates"]), properties["Density"]
         return F.struct(
-            F.struct(shape["type"].alias("kind"), geom.alias("geom")).alias("key"),
+            shape["type"].alias("kind"),
+            geom.alias("geom"),
             (-pos).alias("precedence"),
             pos.alias("pos"),
             properties["Satellite"].alias("satellite"),
@@ -65,15 +66,15 @@ def _listed_plumes() -> Column:
 @reused
 def _distinct_if_all_sound() -> Column:
     def is_sound(plume: Column) -> Column:
-        return plume["start_utc"].isNotNull() & plume["end_utc"].isNotNull() & geometry.is_usable(plume["key"]["geom"])
+        return plume["start_utc"].isNotNull() & plume["end_utc"].isNotNull() & geometry.is_usable(plume["geom"])
 
-    return F.when(F.forall("listed", is_sound), last_per_key(F.col("listed")))
+    return F.when(F.forall("listed", is_sound), last_per_key(F.col("listed"), ["kind", "geom"]))
 
 
 def records(parsed: DataFrame) -> DataFrame:
     """One row per accepted file and distinct geometry, from the first feature that has it."""
-    values = [f"item.{name}" for name in ("satellite", "density", "density_class", "start_utc", "end_utc", "key.geom")]
-    return snapshots.with_refusals(snapshots.itemized(parsed, "plumes").drop("pos").select("*", "item.pos", *values))
+    values = [f"item.{name}" for name in ("pos", "satellite", "density", "density_class", *_EXTENT)]
+    return snapshots.with_refusals(snapshots.itemized(parsed, "plumes").drop("pos").select("*", *values))
 
 
 def plumes(files: DataFrame) -> DataFrame:

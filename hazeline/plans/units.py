@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, sphere, times
 from hazeline.functions.values import not_negative
-from hazeline.operators.ordered import first_per_key
+from hazeline.operators.ordered import first_per_key, silences
 from hazeline.runtime import with_costly_columns
 
 UNIT = ["source", "unit_id"]
@@ -119,15 +119,7 @@ def recomputed_nowcast(history: DataFrame) -> DataFrame:
 
 def outages(history: DataFrame) -> DataFrame:
     """The silences after which a unit counted as stale; ``next_seen`` is null if it is still silent."""
-    hours = history.groupBy(*UNIT, times.hour_number("utc_ts").alias("hour")).agg(
-        F.min("utc_ts").alias("first_seen"), F.max("utc_ts").alias("last_seen")
-    )
-    return (
-        hours.withColumn("next_seen", F.lead("first_seen").over(by_hour()))
-        .withColumn("until", F.coalesce("next_seen", history.agg(F.max("utc_ts")).scalar()))
-        .where(F.col("until") > times.plus_minutes("last_seen", air.LATE_MINUTES))
-        .select(*UNIT, "last_seen", "next_seen", times.minutes_between("last_seen", "until").alias("gap_mins"))
-    )
+    return silences(history, UNIT, "utc_ts", air.LATE_MINUTES, end=history.agg(F.max("utc_ts")).scalar())
 
 
 def unhealthy_episodes(history: DataFrame, fewest_hours: int = EPISODE_HOURS) -> DataFrame:

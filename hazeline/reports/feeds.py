@@ -1,8 +1,9 @@
-"""Reports on the feeds themselves."""
+"""Reports on the feeds themselves, and on the lists that are applied to them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hazeline.plans import exclusions, feed_health, monitors, sensors
+from hazeline.plans import exclusions, feed_health, monitors, overrides, sensors
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sources.tables import Tables
 
@@ -10,7 +11,13 @@ from hazeline.sources.tables import Tables
 def feed_property_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which properties each GeoJSON feed sent per day, to catch keys that appear, vanish or turn null."""
     inputs = Tables(spark, data_dir, settings.sources)
-    return feed_health.property_drift(*map(inputs.read, ("monitor_files", "detect_files", "smoke_files")))
+    return feed_health.property_drift({name: inputs.read(name) for name in feed_health.FETCH_MINUTES})
+
+
+def feed_delivery_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stretches in which a sector's files of a feed were missing or broken, so that its table went stale."""
+    inputs = Tables(spark, data_dir, settings.sources)
+    return feed_health.delivery_gaps({name: inputs.read(name) for name in feed_health.FETCH_MINUTES})
 
 
 def feed_latency_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -31,3 +38,15 @@ def exclusion_list_periods(spark: SparkSession, data_dir: str, settings: Setting
     """The periods during which each unit was on an exclusion list."""
     inputs = Tables(spark, data_dir, settings.sources)
     return exclusions.periods(exclusions.parse(inputs.read("exclusion_files")))
+
+
+def override_list_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The fault codes and display names that contradict each other or match no unit of any feed or history."""
+    inputs = Tables(spark, data_dir, settings.sources)
+    unit_ids = (
+        inputs.read("reading_history")
+        .select("unit_id")
+        .union(inputs.read("sensor_readings").select(F.col("sensor_index").cast("string")))
+        .union(monitors.rosters(inputs.read("monitor_files")).select(F.explode("members")))
+    )
+    return overrides.audit(inputs.read("unit_outliers"), inputs.read("sensor_names"), unit_ids)

@@ -13,6 +13,25 @@ def check_identifier(name: str) -> str:
     return name
 
 
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table or view in PostgreSQL. Its JDBC library must be on Spark's class path.
+
+    Attributes:
+        url: The JDBC address.
+        table: ``name`` or ``schema.name``.
+        options: Spark's JDBC options, such as ``user``, ``password`` and, to read in parallel, ``partitionColumn``.
+    """
+
+    url: str = field(repr=False)
+    table: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self) -> None:
+        for part in self.table.split("."):
+            check_identifier(part)
+
+
 @dataclass(frozen=True)
 class Settings:
     """Options shared by all jobs; each has a default.
@@ -22,7 +41,7 @@ class Settings:
             stopped. Without one, each call writes to a new folder under ``spark.checkpoint.dir``.
         schema: Subfolder of the warehouse that holds the tables.
         tables: Other names for output tables, by their default name.
-        sources: Other paths for input tables, by their name.
+        sources: Other paths, or database tables, for input tables, by their name.
         clock: The moment for jobs that ask what is current; naive values are UTC.
         smoke_retention_hours: How old plumes may get while the smoke feed is empty.
         lull_start_hour: First UTC hour in which the satellites are expected to see no smoke.
@@ -38,7 +57,7 @@ class Settings:
     warehouse: str | None = None
     schema: str = "map"
     tables: Mapping[str, str] = field(default_factory=dict)
-    sources: Mapping[str, str] = field(default_factory=dict)
+    sources: Mapping[str, str | DatabaseTable] = field(default_factory=dict)
     clock: datetime | None = None
     smoke_retention_hours: float = 24.0
     lull_start_hour: int = 2

@@ -32,8 +32,7 @@ def read(reader: DataFrameReader | DataStreamReader, name: str, folder: str) ->
 
 
 def _last_modified() -> Column:
-    micros = F.unix_micros("_metadata.file_modification_time")
-    return F.timestamp_add("MICROSECOND", micros, times.moment(times.EPOCH))
+    return times.in_utc("_metadata.file_modification_time")
 
 
 def _fetched_at() -> Column:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from hazeline.functions.values import finite
-from hazeline.sources import raw_files
+from hazeline.settings import DatabaseTable
+from hazeline.sources import database, raw_files
 from hazeline.sources.schemas import SCHEMAS
 from hazeline.storage import Storage
 
@@ -25,19 +26,23 @@ class Tables:
     """The inputs under ``data_dir``.
 
     A table is the Parquet file or folder ``<name>.parquet``. A feed may instead be a folder ``<name>``
-    of the files as they were fetched (see :mod:`hazeline.sources.raw_files`). ``paths`` moves single
-    tables elsewhere. NaN and infinite doubles are read as null.
+    of the files as they were fetched (see :mod:`hazeline.sources.raw_files`). ``sources`` takes single
+    tables from other paths or from a database. NaN and infinite doubles are read as null.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, paths: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, sources: Mapping[str, str | DatabaseTable] | None = None
+    ) -> None:
         self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
-        self._paths = dict(paths or {})
-        if unknown := sorted(self._paths.keys() - SCHEMAS.keys()):
+        self._sources = dict(sources or {})
+        if unknown := sorted(self._sources.keys() - SCHEMAS.keys()):
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema."""
+        if self._is_in_database(name):
+            return _missing_as_null(database.read(self._spark, name, self._sources[name]))
         path = self._path(name)
         if self._is_raw(name, path):
             return _missing_as_null(raw_files.read(self._spark.read, name, path))
@@ -45,9 +50,10 @@ class Tables:
 
     def read_checked(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a column that the source lacks is an error instead of nulls."""
-        present = self._spark.read.parquet(self._path(name)).columns
-        if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in present]:
-            raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+        if not self._is_in_database(name):
+            present = self._spark.read.parquet(self._path(name)).columns
+            if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in present]:
+                raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
         return self.read(name)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -64,9 +70,14 @@ class Tables:
         rows = reader.schema(SCHEMAS[name]).parquet(f"{folder or '.'}/{{{last}}}")
         return _missing_as_null(self._spread(rows, name, path))
 
+    def _is_in_database(self, name: str) -> bool:
+        return isinstance(self._sources.get(name), DatabaseTable)
+
     def _path(self, name: str) -> str:
-        if name in self._paths:
-            return self._paths[name].rstrip("/")
+        if self._is_in_database(name):
+            raise ValueError(f"{name} is in a database, and only files can be read as a stream")
+        if name in self._sources:
+            return self._sources[name].rstrip("/")
         table, fetched = f"{self._data_dir}/{name}.parquet", f"{self._data_dir}/{name}"
         storage = Storage(self._spark, table)
         return fetched if not storage.exists(table) and storage.exists(fetched) else table

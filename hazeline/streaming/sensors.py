@@ -62,7 +62,7 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
             F.min(value).alias("min_pm25"),
             F.max(value).alias("max_pm25"),
         )
-        .withColumn("window", times.hour_start(F.floor(F.unix_seconds("window.start") / 3600)))
+        .withColumn("window", times.in_utc("window.start"))
         .withColumnRenamed("window", "hour_start")
     )
     reason = F.when(F.col("utc_ts") > F.col("fetched_at"), "future").otherwise("late")

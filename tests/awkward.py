@@ -18,6 +18,8 @@ CENTRES = [(40.0, -120.0), (40.0, -120.0), (52.0, 179.99), (89.99, 10.0)]
 NOWHERE = [(0.0, 0.0), (999.0, 999.0), (None, -120.0), (40.0, None)]
 SOURCES = ["purple_air", "permanent_monitors", "airnow_sensors", "clarity_sensors", "mobile_monitors"]
 UNITS = ["1", "2", "3", "4", "5", "6", "007", "a", "A"]
+ODD_DAYS = [2025366, 2025000, 2025367, 20251, None]
+DENSITIES = ["Light", " light ", 5, 5.0, "very light", "MED", "16", "27.0", 27, "dense", None]
 BROKEN = [None, "", "<html>Bad gateway</html>", "null", "7", "[]", "{}", '{"features": {}}', '{"features": null}']
 
 
@@ -174,7 +176,7 @@ class AwkwardTables:
             properties = {
                 "Lat": self.json_number(place["latitude"]),
                 "Lon": self.json_number(place["longitude"]),
-                "YearDay": self.rarely(self.pick([2025306, 2025307, "2025308"]), 2025366, 2025000, 2025367, 20251, None),
+                "YearDay": self.rarely(self.pick([2025306, 2025307, "2025308"]), *ODD_DAYS),
                 "Time": self.rarely(self.pick([0, "0930", 1200, 1230.0, 1275, 2400]), -1, 12.5, 10000, "noon", None),
                 "FRP": self.json_number(self.pick([-999, -1, -0.5, 0.125, 2.675, 310.0, None])),
                 "Source": self.pick(["Imager", None]),
@@ -195,7 +197,7 @@ class AwkwardTables:
             shapes = [("Polygon", polygons[0]), ("MultiPolygon", polygons[:1]), ("MultiPolygon", polygons)]
             properties = {
                 "Satellite": self.pick(["GEO-WEST", "geo-west", None]),
-                "Density": self.pick(["Light", " light ", 5, 5.0, "very light", "MED", "16", "27.0", 27, "dense", None]),
+                "Density": self.pick(DENSITIES),
                 "Start": self.pick(["2025305 2200", "2025306 0000", "2025306 1200"]),
                 "End": self.rarely(self.pick(["2025306 0000", "2025306 1800", "2025307 0000"]), "2025306 930"),
             }

@@ -23,8 +23,9 @@ from tests.support import InputFolder, assert_matches_statement, box, duck, ring
 TOLERANCE = 0.00001
 
 # Corners on a coarse lattice give shared edges, touching corners, spikes and self-crossings all the time.
-lattice_rings = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=3, max_size=7)
-lattice_polygons = st.lists(lattice_rings.map(lambda corners: np.array([*corners, corners[0]], float)), min_size=1, max_size=2)
+lattice_corners = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=3, max_size=7)
+lattice_rings = lattice_corners.map(lambda corners: np.array([*corners, corners[0]], float))
+lattice_polygons = st.lists(lattice_rings, min_size=1, max_size=2)
 placements = st.sampled_from([(1.0, 0.0), (0.001, -120.123456), (1 / 3, 39.1)])
 many_examples = hypothesis.settings(max_examples=300, deadline=None, derandomize=True, database=None)
 

@@ -29,11 +29,11 @@ def test_bad_keys_are_quarantined_with_their_values(spark, inputs, settings, war
     inputs.deliver("sensor_readings", *rows)
     assert values(history.history_sync_purple_air(spark, inputs.path, settings), "unit_id") == ["1"]
     refused = values(warehouse.table(history.QUARANTINE), "reason", "content")
-    spans = [(reason, *[json.loads(content)[end]["nowcast"] for end in ("lowest", "highest")]) for reason, content in refused]
+    spans = [(reason, *[json.loads(text)[end]["nowcast"] for end in ("lowest", "highest")]) for reason, text in refused]
     assert spans == [("conflict", 1, 2), ("no_unit", 3, 3), ("no_unit", 4, 4)]
 
 
-def test_after_a_stop_finished_sources_stay_and_nothing_is_applied_twice(spark, inputs, settings, warehouse, monkeypatch):
+def test_after_a_stop_finished_sources_stay_and_nothing_is_repeated(spark, inputs, settings, warehouse, monkeypatch):
     inputs.deliver("sensor_readings", sensor_row(1, 0, 1), sensor_row(1, 0, 2, 20))
     files = [fetched(collection(monitor("a", pm25=hour)), hour, feed="clarity") for hour in (1, 2)]
     inputs.deliver("monitor_files", *files)

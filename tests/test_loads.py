@@ -31,7 +31,8 @@ def test_agency_rows_stay_until_a_newer_file_with_features_comes(spark, inputs,
         return readings.airnow_load(spark, inputs.path, settings)
 
     caplog.set_level(logging.INFO, "hazeline")
-    load(fetched(collection(monitor("a"), monitor("b", lastValidUTCTime="")), 2), fetched(collection(monitor("c")), 2, 2))
+    partly_timeless = collection(monitor("a"), monitor("b", lastValidUTCTime=""))
+    load(fetched(partly_timeless, 2), fetched(collection(monitor("c")), 2, 2))
     assert "read 2 files with 3 rows" in caplog.text and "2 rows to airnow_snapshots" in caplog.text
 
     late, newer = fetched(collection(monitor("late")), 1), fetched(collection(monitor("d")), 3, 2)
@@ -63,7 +64,8 @@ def test_a_late_sensor_snapshot_is_stored_but_not_shown(spark, inputs, settings,
 
 def test_an_empty_list_lifts_id_exclusions_but_not_quality_records(spark, inputs, settings, warehouse):
     for hour, ids, records in [(0, '["0012"]', '[{"unit_id": 34, "unit_type": "sensor"}]'), (1, "[]", "[]")]:
-        inputs.deliver("exclusion_files", fetched(ids, hour, list_name="purple_air"), fetched(records, hour, list_name="qc"))
+        inputs.deliver("exclusion_files", fetched(ids, hour, list_name="purple_air"))
+        inputs.deliver("exclusion_files", fetched(records, hour, list_name="qc"))
         entries = readings.exclusion_lists_load(spark, inputs.path, settings)
     assert values(entries, "unit_id", "is_current") == [("0012", False), ("34", True)]
     assert warehouse.table("purple_air_exclusions").isEmpty()

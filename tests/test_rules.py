@@ -46,7 +46,7 @@ def test_minutes_are_cut_toward_zero(check):
 
 
 def test_time_texts(check):
-    spellings = ["2025-03-09 02:30:00", "2025-03-09T02:30:00Z", "2025-03-09 08:15:00+05:45", "2025-03-09T02:00:00-00:30"]
+    spellings = [f"2025-03-09{rest}" for rest in (" 02:30:00", "T02:30:00Z", " 08:15:00+05:45", "T02:00:00-00:30")]
     unreadable = [None, "2025-02-29 00:00:00", "2025-03-09 02:30:60", "2025-03-09 02:30", "2025-03-09 02:30:00+24:00"]
     check(times.parse_time, "string", dict.fromkeys(spellings, datetime(2025, 3, 9, 2, 30)) | dict.fromkeys(unreadable))
 

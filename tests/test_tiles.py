@@ -68,7 +68,7 @@ def on_map(longitude, latitude, zoom):
 
 def test_points_keep_their_place_and_properties_even_in_a_crowded_tile(spark):
     points = [(n, f"Cañón {n}", n % 2 == 0, n / 4, 40 + n / 1000, -120.0) for n in range(-25, 25)]
-    layer = spark.createDataFrame(points, "n int, name string, even boolean, share double, latitude double, longitude double")
+    layer = spark.createDataFrame(points, ["n", "name", "even", "share", "latitude", "longitude"])
     tiles, found = vector_tiles({"units": layer}, range(5, 6), features_per_part=10).collect(), []
     for row in tiles:
         for properties, ((point,),) in sum(decode(row.tile).values(), []):
@@ -96,7 +96,8 @@ def test_the_export_has_all_layers_and_every_monitor_at_every_zoom(spark, sample
     for row in rows:
         assert len(decode(row.tile)[row.layer]) == row.features
         monitors[row.zoom] += row.features * (row.layer == "monitors")
-    assert monitors == dict.fromkeys(ZOOMS, duck(sample_dir, crosscheck.statement("current_air_quality_layer")).num_rows)
+    layer = duck(sample_dir, crosscheck.statement("current_air_quality_layer"))
+    assert monitors == dict.fromkeys(ZOOMS, layer.num_rows)
     x, y = (on_map(-120.5, 39.5, 4) // EXTENT).astype(int).tolist()
     layers = {"monitors", "fire_points", "fire_perimeters", "fire_detects", "smoke", "outlooks"}
     assert decode(read_tile(warehouse, 4, x, y)).keys() == layers
