@@ -29,12 +29,12 @@ def polygon_through(*corners: tuple[Column, Column]) -> Column:
 
 
 def from_geojson(kind: Column, coordinates: Column) -> Column:
-    """Read the JSON text of a Polygon's or MultiPolygon's coordinates; null for other kinds."""
+    """Read the JSON text of a Polygon's or MultiPolygon's coordinates, quoted or not; null for other kinds."""
     text = F.when(kind == "MultiPolygon", coordinates).when(
         kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
     )
     return F.transform(
-        F.from_json(text, "array<array<array<array<double>>>>"),
+        F.from_json(F.replace(text, F.lit('"')), "array<array<array<array<double>>>>"),
         lambda rings: F.transform(rings, lambda ring: F.transform(ring, lambda xy: point(F.get(xy, 0), F.get(xy, 1)))),
     )
 

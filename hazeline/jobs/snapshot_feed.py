@@ -65,7 +65,7 @@ class SnapshotFeed:
         """Bring only the current table up to date, and return it. ``checked`` says which files are ``accepted``."""
         with warehouse.commit(self.name) as commit:
             promoted = self._promote(commit, checked)
-            records = self.records(self.parse(files.join(promoted, "file_id", "left_semi")))
+            records = self.records(self.parse(snapshots.of_files(files, promoted)))
             self._show(commit, promoted, records.where(snapshots.is_loaded()).select(*self.columns))
         return commit.read(self.current_table)
 

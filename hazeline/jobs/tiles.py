@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.jobs.context import Run
 from hazeline.jobs.outlooks import current_outlooks
 from hazeline.jobs.readings import air_quality_layer
-from hazeline.plans import detections, fires, perimeters, smoke, tiles
+from hazeline.plans import detections, fires, perimeters, smoke, snapshots, tiles
 from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks.warehouse import Warehouse
@@ -53,8 +53,10 @@ def _fire_detects(run: Run) -> DataFrame:
 
 def _smoke(run: Run) -> DataFrame:
     files = run.inputs.read("smoke_files")
-    held = smoke.still_shown(files, smoke.replay(files, run.settings))
-    return smoke.records(smoke.parse(held)).select("density_class", "start_utc", "end_utc", "is_fallback", "geom")
+    last_runs = materialize(snapshots.newest(smoke.replay(files, run.settings)))
+    held = snapshots.of_files(files, last_runs.select(F.col("table_file_id").alias("file_id")))
+    shown = smoke.still_shown(smoke.plumes(held), last_runs)
+    return shown.select("density_class", "start_utc", "end_utc", "is_fallback", "geom")
 
 
 def _outlooks(run: Run) -> DataFrame:

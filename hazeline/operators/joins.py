@@ -31,6 +31,8 @@ def salted_join(
     Adaptive execution splits partitions by their bytes, so it misses a key that is small to read but
     has many matches, such as a dense grid cell. Only the ``MAX_HOT_KEYS`` largest keys are sliced, which
     bounds the broadcast; all other keys are joined whole, so no row is lost. ``crowd`` is read twice.
+
+    The result is partitioned by the keys and the added column ``_slice``.
     """
     keys = list(keys)
     hot = F.broadcast(
@@ -46,4 +48,4 @@ def salted_join(
     repeated = other.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     # Were one side broadcast, the matches would be made in the few tasks that read the other.
     left, right = (shared_out(side.drop("_slices"), *keys, "_slice") for side in (sliced, repeated))
-    return left.hint("merge").join(right, [*keys, "_slice"]).drop("_slice")
+    return left.hint("merge").join(right, [*keys, "_slice"])

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from hazeline.functions import geometry, sphere
 from hazeline.operators.joins import salted_join
 
+# With ``on``, these partition the result of :func:`within_km`. All pairs of a left row agree in them, so
+# grouping by them as well sums up each left row's pairs without shuffling any.
+SEARCH = ("_band", "_cell", "_slice")
+
 _CELL = ["_level", "_column", "_row"]
 
 # Box grids have cells 4 ** level degrees wide, from 1/64 of a degree up to the whole map.
@@ -22,7 +26,7 @@ _GRID_LIMIT = 512
 def within_km(
     left: DataFrame, right: DataFrame, km: float, right_position: Sequence[str], on: Sequence[str] = ()
 ) -> DataFrame:
-    """Pair rows at most ``km`` apart, adding ``distance_km``.
+    """Pair rows at most ``km`` apart, adding ``distance_km`` and the :data:`SEARCH` columns.
 
     ``left`` has ``latitude`` and ``longitude``; ``right_position`` names those columns of ``right``.
     The globe is cut into bands of latitude, and each band into as many cells as fit around it, so a
@@ -55,7 +59,6 @@ def within_km(
         salted_join(homes, searches, [*on, "_band", "_cell"])
         .withColumn("distance_km", sphere.distance_km("latitude", "longitude", *right_position))
         .where(F.col("distance_km") <= km)
-        .drop("_band", "_cell")
     )
 
 
@@ -92,7 +95,7 @@ def _join_points(points: DataFrame, boxes: DataFrame, cells: DataFrame, on: Sequ
         "*", f"{_index('longitude')} AS _column", f"{_index('latitude')} AS _row"
     )
     inside = "longitude BETWEEN box.minx AND box.maxx AND latitude BETWEEN box.miny AND box.maxy"
-    return salted_join(placed, cells, [*on, *_CELL]).where(inside).drop(*_CELL)
+    return salted_join(placed, cells, [*on, *_CELL]).where(inside).drop(*_CELL, "_slice")
 
 
 def points_in_boxes(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
@@ -137,5 +140,5 @@ def meeting_boxes(left: DataFrame, right: DataFrame, a: str, b: str, on: Sequenc
     return (
         salted_join(lefts.drop("_home"), rights.drop("_home"), [*on, *_CELL, "_left_at_home"])
         .where(geometry.boxes_meet(F.col(a), F.col(b)) & F.expr(f"_column = {column} AND _row = {row}"))
-        .drop(*_CELL, "_left_at_home")
+        .drop(*_CELL, "_left_at_home", "_slice")
     )

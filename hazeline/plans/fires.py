@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import geometry, sphere, times
 from hazeline.functions.text import title_case
 from hazeline.operators.joins import lookup
-from hazeline.operators.spatial import points_in_polygons, within_km
+from hazeline.operators.spatial import SEARCH, points_in_polygons, within_km
 from hazeline.plans import detections as detection_plans
 from hazeline.plans.perimeters import outlines
 from hazeline.runtime import materialize
@@ -64,12 +64,12 @@ def nearest_fire(detections: DataFrame, fire_points: DataFrame, km: float = ATTR
     matches = (
         within_km(detections, reports.distinct(), km, ("fire_latitude", "fire_longitude"))
         .where(F.col("utc_ts").between(F.coalesce("active_from", "utc_ts"), F.coalesce("active_until", "utc_ts")))
-        .groupBy(*key, "fire_id")
+        .groupBy(*SEARCH, *key, "fire_id")
         .agg(F.min("distance_km").alias("distance_km"))
-        .groupBy(*key)
+        .groupBy(*SEARCH, *key)
         .agg(*[nearest[name].alias(name) for name in ("fire_id", "distance_km")], F.count("*").alias("candidates"))
     )
-    return detections.join(matches, key, "left").fillna(0, "candidates")
+    return detections.join(matches.drop(*SEARCH), key, "left").fillna(0, "candidates")
 
 
 def reconciliation(fire_points: DataFrame, perimeters: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import air, sphere, times
 from hazeline.functions.values import not_negative
 from hazeline.operators.joins import lookup
-from hazeline.operators.spatial import within_km
+from hazeline.operators.spatial import SEARCH, within_km
 from hazeline.plans import history as history_plans
 from hazeline.plans import units
 from hazeline.plans.units import UNIT
@@ -40,14 +40,14 @@ def nearest_monitor(positions: DataFrame, km: float = MONITOR_RANGE_KM) -> DataF
     nearest = F.min(F.struct("distance_km", "monitor_id"))
     in_range = (
         within_km(others.select(_PLACE).distinct(), _as_other(monitors), km, _OTHER_PLACE)
-        .groupBy(_PLACE)
+        .groupBy(*SEARCH, *_PLACE)
         .agg(
             nearest["monitor_id"].alias("monitor_id"),
             nearest["distance_km"].alias("distance_km"),
             F.sum("monitors").alias("monitors_in_range"),
         )
     )
-    return lookup(others, in_range, _PLACE).drop(*_PLACE).fillna(0, "monitors_in_range")
+    return lookup(others, in_range, _PLACE).drop(*SEARCH, *_PLACE).fillna(0, "monitors_in_range")
 
 
 def collocated_agreement(
@@ -100,9 +100,9 @@ def outlier_check(history: DataFrame, km: float = NEIGHBOUR_KM, fewest: int = FE
     half = F.ceil(neighbours_that(F.isnotnull) / 2)
     return (
         within_km(days, _values_by_place(days), km, _OTHER_PLACE, on=["day"])
-        .select(*UNIT, "day", "values", "units", F.posexplode("pm25").alias("slot", "own"))
+        .select(*SEARCH, *UNIT, "day", "values", "units", F.posexplode("pm25").alias("slot", "own"))
         .where(own.isNotNull())
-        .groupBy(*UNIT, "day", "slot", "own")
+        .groupBy(*SEARCH, *UNIT, "day", "slot", "own")
         .agg(
             neighbours_that(F.isnotnull).alias("neighbours"),
             (neighbours_that(lambda value: _far_above(own, value)) >= half).alias("too_high"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, times
 from hazeline.operators.ordered import greatest_per_key
+from hazeline.runtime import materialize
 from hazeline.sources.schemas import FILE_COLUMNS, SNAPSHOT_ORDER
 
 QUARANTINE_COLUMNS = (*FILE_COLUMNS, "pos", "reason", "content")
@@ -49,9 +50,18 @@ def newest(files: DataFrame, keys: Sequence[str] = ("sector_id",)) -> DataFrame:
     return greatest_per_key(files.where("accepted"), keys, *SNAPSHOT_ORDER)
 
 
+def of_files(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The ``rows`` of the files in ``chosen``, which should be a stored table so that its size is known.
+
+    Chosen files are mostly recent, so their smallest id lets the scan skip the rest of a long archive.
+    """
+    recent = rows.where(F.col("file_id") >= chosen.agg(F.min("file_id")).scalar())
+    return recent.join(chosen, "file_id", "left_semi")
+
+
 def in_force(files: DataFrame, checked: DataFrame, keys: Sequence[str] = ("sector_id",)) -> DataFrame:
     """The ``files`` that are the :func:`newest` of ``checked``. They are picked by id, so no body is sorted."""
-    return files.join(newest(checked.select(*keys, *SNAPSHOT_ORDER, "accepted"), keys), "file_id", "left_semi")
+    return of_files(files, materialize(newest(checked, keys).select("file_id")))
 
 
 def with_aqi_and_status(readings: DataFrame, clock: Column | str = "fetched_at") -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hazeline.storage import Storage
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No result depends on these, so the jobs also run in a session that was started without them.
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
@@ -78,12 +80,21 @@ def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(kept if len(kept) < len(rows.columns) else ["*"]), F.inline(F.array(values)))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The partitions for a shuffle that adaptive execution won't resize.
+
+    That is the session's number, except that on a single machine more tasks than cores only add overhead.
+    """
+    context, wanted = spark.sparkContext, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(wanted, context.defaultParallelism) if context.master.startswith("local") else wanted
+
+
 def shared_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle into the session's full number of partitions, for steps that take much work per byte.
+    """Shuffle into :func:`fixed_partitions`, for steps that take much work per byte.
 
     Adaptive execution merges partitions by their bytes, and would leave such a step to a few tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

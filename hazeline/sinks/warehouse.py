@@ -213,24 +213,13 @@ class Commit:
         A row goes to every output whose condition it meets. The files have the columns of all outputs,
         null where they belong to another table, and each table is read with its own.
         """
-        tables = [self._warehouse.stored_name(output.table) for output in outputs]
-        takers: dict[str, list[str]] = {}
-        for table, output in zip(tables, outputs):
-            for name in output.columns:
-                takers.setdefault(name, []).append(f"'{table}'")
-        targets = F.array(*[F.when(output.where, table) for table, output in zip(tables, outputs)])
-        routed, folder_columns = rows.select("*", F.explode(targets).alias(_TABLE)).dropna(subset=_TABLE), [_TABLE]
-        if dated := {table: o.replace_days for table, o in zip(tables, outputs) if o.replace_days is not None}:
-            routed = routed.withColumn(_DAY, F.coalesce(*[F.when(F.col(_TABLE) == t, day) for t, day in dated.items()]))
-            folder_columns.append(_DAY)
-        values = [f"if({_TABLE} IN ({', '.join(owners)}), {name}, NULL) AS {name}" for name, owners in takers.items()]
-        counts = {output.table: F.count_if(F.col(_TABLE) == table) for table, output in zip(tables, outputs)}
-        folder = self._save(routed.selectExpr(*folder_columns, *values), counts, folder_columns, "parquet")
-
-        for table, output in zip(tables, outputs):
-            new = self._filled(output.table, f"{folder}/{_TABLE}={table}", table in dated)
-            kept = self._folders(output.table, but_days_of=new if table in dated else ())
-            self._record(output.table, StructType([rows.schema[name] for name in output.columns]), "parquet", kept, new)
+        counts = {output.table: F.count_if(F.col(_TABLE) == output.table) for output in outputs}
+        routed = _routed(rows, outputs)
+        folder = self._save(routed, counts, [name for name in (_TABLE, _DAY) if name in routed.columns], "parquet")
+        for table, _, columns, day in outputs:
+            new = self._filled(table, f"{folder}/{_TABLE}={table}", by_day=day is not None)
+            kept = self._folders(table, but_days_of=() if day is None else new)
+            self._record(table, StructType([rows.schema[name] for name in columns]), "parquet", kept, new)
 
     def new_file(self, name: str, file_name: str) -> str:
         """An unused path to write to, which becomes the file ``name`` when the commit is published."""
@@ -257,7 +246,7 @@ class Commit:
             # Rebalancing gives well-sized files: it splits large days and merges small ones.
             rows = rows.withColumn(_DAY, day).hint("rebalance", _DAY).sortWithinPartitions(_DAY, *sorted_by)
         folder = self._save(rows, {name: F.count("*")}, [] if day is None else [_DAY], file_format)
-        return self._filled(name, folder, day is not None)
+        return self._filled(name, folder, by_day=day is not None)
 
     def _save(self, rows: DataFrame, counts: dict[str, Column], folder_columns: list[str], file_format: str) -> str:
         """Write to a new folder, named after the first of the tables whose rows ``counts`` counts."""
@@ -273,6 +262,20 @@ class Commit:
         return [folder] if self.written[name] else []
 
 
+def _routed(rows: DataFrame, outputs: Sequence[Output]) -> DataFrame:
+    """A copy of each row for each output that takes it, with the columns that name its folder."""
+    targets = F.array(*[F.when(output.where, output.table) for output in outputs])
+    copies = rows.select("*", F.explode(targets).alias(_TABLE)).where(F.isnotnull(_TABLE))
+    columns = [F.col(_TABLE)]
+    if days := [F.when(F.col(_TABLE) == o.table, o.replace_days) for o in outputs if o.replace_days is not None]:
+        columns.append(F.coalesce(*days).alias(_DAY))
+    for field in rows.schema:
+        if takers := ", ".join(f"'{output.table}'" for output in outputs if field.name in output.columns):
+            value = F.expr(f"if({_TABLE} IN ({takers}), {field.name}, NULL)")
+            columns.append(value.alias(field.name, metadata=field.metadata or None))
+    return copies.select(columns)
+
+
 def _read(warehouse: Warehouse, entries: Sequence[dict[str, Any]], days: Collection[date] | None) -> DataFrame:
     folders = [folder for entry in entries for folder in entry["folders"]]
     if days is not None:

@@ -1,15 +1,19 @@
 """Start streams whose batches go to the warehouse exactly once."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.jobs.context import Run
+from hazeline.runtime import SHUFFLE_PARTITIONS, fixed_partitions
 from hazeline.sinks.warehouse import Commit
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_starting = Lock()
+
 
 def once_per_batch(run: Run, writer: str, apply: Callable[[Commit, DataFrame], None]) -> BatchHandler:
     """Commit each batch together with its number, so that one that Spark sends again is recognised."""
@@ -28,14 +32,21 @@ def once_per_batch(run: Run, writer: str, apply: Callable[[Commit, DataFrame], N
 
 def start(run: Run, name: str, stream: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
     """Start a stream from its checkpoint, which is kept in the warehouse beside the tables it fills."""
-    interval = run.settings.trigger_interval
-    return (
+    interval, options = run.settings.trigger_interval, run.spark.conf
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{run.warehouse.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
     )
+    # A stream copies the session's options as it starts, and keeps one state store per shuffle partition.
+    with _starting:
+        partitions = options.get(SHUFFLE_PARTITIONS)
+        options.set(SHUFFLE_PARTITIONS, fixed_partitions(run.spark))
+        try:
+            return writer.start()
+        finally:
+            options.set(SHUFFLE_PARTITIONS, partitions)
 
 
 def wait(*queries: StreamingQuery) -> None:

@@ -44,44 +44,62 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
 
     Lateness is judged against each row's own snapshot, so it doesn't depend on batch sizes; late and
     future rows go to a side table. The watermark trails all rows that can still be on time, and so only
-    frees the state of hours that can no longer change.
+    forgets the samples that can no longer be sent again.
     """
     run, table, side_table = Run(spark, data_dir, settings), "sensor_hourly", "sensor_off_time_rows"
     arriving = run.inputs.stream("sensor_readings", settings.files_per_batch)
     rows = sensors.identified(arriving.where(F.isnotnull("epa_pm25")))
-    value = not_negative("epa_pm25")
-    hours = (
+    # Unlike ``dropDuplicates``, an aggregation reduces a flood of copies before the shuffle.
+    samples = (
         rows.where(sensors.is_on_time())
-        .select("sensor_index", "epa_pm25", times.instant("utc_ts").alias("measured"))
+        .withColumn("measured", times.instant("utc_ts"))
         .withWatermark("measured", f"{air.LATE_MINUTES + 1} minutes")
-        .dropDuplicates()
-        .groupBy("sensor_index", F.window("measured", "1 hour"))
-        .agg(
-            F.count("*").alias("samples"),
-            F.avg(value).alias("mean_pm25"),
-            F.min(value).alias("min_pm25"),
-            F.max(value).alias("max_pm25"),
-        )
-        .withColumn("window", times.in_utc("window.start"))
-        .withColumnRenamed("window", "hour_start")
+        .groupBy("sensor_index", "measured", "epa_pm25")
+        .agg(F.min("fetched_at").alias("known_since"))
     )
     reason = F.when(F.col("utc_ts") > F.col("fetched_at"), "future").otherwise("late")
     off_time = rows.where(~sensors.is_on_time()).withColumn("reason", reason)
 
-    def upsert(commit: Commit, changed: DataFrame) -> None:
-        day = times.day("hour_start")
-        with cached(changed):
-            keys, days = changed.select("sensor_index", "hour_start"), commit.days_to_read(table, changed, day)
-            commit.replace_days(table, commit.upserted(table, changed, keys, days), day)
+    def count(commit: Commit, listed: DataFrame) -> None:
+        """A sample is new if it was first fetched after all that earlier batches counted."""
+        day, counted_until = times.day("hour_start"), F.lit(commit.state.get("counted_until")).cast("timestamp_ntz")
+        new = listed.where(counted_until.isNull() | (F.col("known_since") > counted_until))
+        with cached(_merged_hours(_as_hours(new))) as hours:
+            last = hours.agg(F.max("known_since").cast("string")).first()[0]
+            if last or not commit.has(table):
+                with_earlier = commit.with_stored(table, hours, commit.days_to_read(table, hours, day))
+                commit.replace_days(table, _merged_hours(with_earlier), day)
+                commit.state["counted_until"] = last
 
     def set_aside(commit: Commit, batch: DataFrame) -> None:
         commit.append(side_table, batch)
 
     batches.wait(
-        batches.start(run, table, hours, batches.once_per_batch(run, table, upsert), "update"),
+        batches.start(run, table, samples, batches.once_per_batch(run, table, count), "update"),
         batches.start(run, side_table, off_time, batches.once_per_batch(run, side_table, set_aside)),
     )
-    return run.warehouse.table(table)
+    return run.warehouse.table(table).drop("known_since")
+
+
+def _as_hours(samples: DataFrame) -> DataFrame:
+    """Each sample as the figures of an hour that has no other."""
+    return samples.select(
+        "sensor_index",
+        times.hour_start(F.floor(F.unix_seconds("measured") / 3600)).alias("hour_start"),
+        F.lit(1).alias("samples"),
+        *[not_negative("epa_pm25").alias(name) for name in ("mean_pm25", "min_pm25", "max_pm25")],
+        "known_since",
+    )
+
+
+def _merged_hours(hours: DataFrame) -> DataFrame:
+    return hours.groupBy("sensor_index", "hour_start").agg(
+        F.sum("samples").alias("samples"),
+        (F.sum(F.col("mean_pm25") * F.col("samples")) / F.sum("samples")).alias("mean_pm25"),
+        F.min("min_pm25").alias("min_pm25"),
+        F.max("max_pm25").alias("max_pm25"),
+        F.max("known_since").alias("known_since"),
+    )
 
 
 def stream_aqi_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 
 from hazeline.models import correction, daily_patterns, faults, forecast
 from tests.awkward import AwkwardTables
-from tests.support import InputFolder, sample_table, values
+from tests.support import InputFolder, assert_matches_statement, sample_table, values
 
 CUTOFF = datetime(2025, 11, 1)
 
@@ -19,7 +19,9 @@ def large_dir(data_root):
 
 
 def test_the_correction_at_least_halves_the_error(spark, large_dir, settings, warehouse):
-    rows = correction.sensor_correction_model(spark, large_dir, settings).toPandas()
+    predictions = correction.sensor_correction_model(spark, large_dir, settings)
+    assert_matches_statement(predictions.drop("predicted_pm25"), "hours_to_correct", large_dir)
+    rows = predictions.toPandas()
     before, after = ((rows[name] - rows.monitor_pm25).abs().mean() for name in ("sensor_pm25", "predicted_pm25"))
     assert len(rows) >= 200 and rows.hour_start.min() >= CUTOFF
     assert after <= before / 2
@@ -28,7 +30,9 @@ def test_the_correction_at_least_halves_the_error(spark, large_dir, settings, wa
 
 
 def test_the_forecast_beats_no_change(spark, sample_dir, settings, warehouse):
-    rows = forecast.pm25_forecast_model(spark, sample_dir, settings).toPandas()
+    predictions = forecast.pm25_forecast_model(spark, sample_dir, settings)
+    assert_matches_statement(predictions.drop("predicted_pm25"), "hours_to_forecast", sample_dir)
+    rows = predictions.toPandas()
     misses = [np.log1p(rows[name]) - np.log1p(rows.actual_pm25) for name in ("predicted_pm25", "current_pm25")]
     model, no_change = (np.sqrt((miss**2).mean()) for miss in misses)
     assert len(rows) >= 5_000 and model < no_change
@@ -36,7 +40,9 @@ def test_the_forecast_beats_no_change(spark, sample_dir, settings, warehouse):
 
 
 def test_held_out_faulty_sensors_score_higher(spark, large_dir, settings, warehouse):
-    rows = faults.faulty_sensor_model(spark, large_dir, settings).toPandas()
+    predictions = faults.faulty_sensor_model(spark, large_dir, settings)
+    assert_matches_statement(predictions.drop("score"), "sensors_to_score", large_dir)
+    rows = predictions.toPandas()
     faulty, sound = (rows.score[rows.held_out & (rows.label == label)].to_numpy() for label in (1, 0))
     roc_area = (np.sign(faulty[:, None] - sound).mean() + 1) / 2
     assert rows.score.between(0, 1).all() and roc_area >= 0.8
