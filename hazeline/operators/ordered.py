@@ -4,12 +4,14 @@ from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.functions import times
 from hazeline.operators.joins import lookup
-from hazeline.runtime import materialize
+from hazeline.runtime import fixed_partitions, materialize
+
+ROWS_PER_WINDOW = 5_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[Column | str], *order: Column | str) -> DataFrame:
@@ -45,32 +47,33 @@ def total(value: Column) -> Fold:
 
 
 def with_preceding(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_window: int = ROWS_PER_WINDOW, **folds: Fold
 ) -> DataFrame:
-    """Add one column per fold, taken over the earlier rows of the same key.
+    """Add one column per fold, taken over the earlier rows of the same non-null key. ``rows`` is read twice.
 
-    A plain window would sort a hot key in one task. Here each key is cut into chunks, such as hours,
-    that are folded in parallel; only one summary row per chunk meets the others. ``chunk`` must never
-    fall as ``order`` rises, and neither it nor the keys may be null. ``rows`` is read twice.
+    This is a plain window if no key has more than ``rows_per_window`` rows. Otherwise the rows are cut
+    into even ranges that are folded in parallel, and only one summary per key and range meets the others.
     """
-    earlier = (Window.unboundedPreceding, -1)
-    chunk_keys = [*keys, "_chunk"]
-    in_chunk = Window.partitionBy(*chunk_keys).orderBy(*order).rowsBetween(*earlier)
-    across_chunks = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(*earlier)
-
-    chunked = rows.withColumn("_chunk", chunk)
-    summaries = chunked.groupBy(*chunk_keys).agg(*[fold.aggregate(fold.value).alias(n) for n, fold in folds.items()])
-    carried = summaries.select(
-        *chunk_keys, *[fold.aggregate(F.col(n)).over(across_chunks).alias(f"_carried_{n}") for n, fold in folds.items()]
-    )
-    return (
-        chunked.withColumns({f"_own_{n}": fold.aggregate(fold.value).over(in_chunk) for n, fold in folds.items()})
-        .join(carried, chunk_keys, "left")
-        .select(
-            *rows.columns,
-            *[fold.combine(F.col(f"_own_{n}"), F.col(f"_carried_{n}")).alias(n) for n, fold in folds.items()],
-        )
-    )
+
+    def earlier(partition: Sequence[str], *by: str) -> WindowSpec:
+        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+
+    if rows.groupBy(*keys).count().where(F.col("count") > rows_per_window).isEmpty():
+        part, carried = list(keys), dict.fromkeys(folds, F.lit(None))
+    else:
+        part, carried = [*keys, "_range"], {name: F.col(name) for name in folds}
+        ranged = _in_ranges(rows, *keys, *order)
+        summaries = ranged.groupBy(part).agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
+        before = {name: fold.aggregate(F.col(name)).over(earlier(keys, "_range")) for name, fold in folds.items()}
+        rows = ranged.join(summaries.withColumns(before), part)
+    own = {name: fold.aggregate(fold.value).over(earlier(part, *order)) for name, fold in folds.items()}
+    return rows.withColumns({name: folds[name].combine(own[name], carried[name]) for name in folds}).drop("_range")
+
+
+def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``_range``, which rises with the order. The rows are written, so a retried task cannot see other ranges."""
+    ranges = rows.repartitionByRange(fixed_partitions(rows.sparkSession), *order)
+    return materialize(ranges.withColumn("_range", F.spark_partition_id()))
 
 
 def silences(rows: DataFrame, keys: Sequence[str], time: str, minutes: Column | int, end: Column) -> DataFrame:
@@ -95,10 +98,9 @@ def silences(rows: DataFrame, keys: Sequence[str], time: str, minutes: Column |
 def with_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Number all rows from 1 in a total order, without sorting them in one task.
 
-    The rows are cut into ranges and written, so that a retried task cannot see other ranges. One
-    count per range is collected to give each its offset.
+    The rows are cut into ranges, and one count per range is collected to give each its offset.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = _in_ranges(rows, *order)
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
     place = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
@@ -118,11 +120,10 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, item: str) -> Da
 def exact_percentiles(counts: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """Per key of a :func:`histogram`, the value at place ``ceil(n * percent / 100)`` of its ``n`` in ascending order.
 
-    Spark's ``percentile`` holds a group's distinct values in memory; this ranks them in chunks by magnitude.
+    Spark's ``percentile`` holds a group's distinct values in memory, which this never does.
     """
     counts = counts.where(F.isnotnull(value))
-    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 1024)
-    ranked = with_preceding(counts, keys, [value], magnitude, _below=total(F.col("rows")))
+    ranked = with_preceding(counts, keys, [value], _below=total(F.col("rows")))
     sized = lookup(ranked, counts.groupBy(*keys).agg(F.sum("rows").alias("_size")), keys)
     return sized.groupBy(*keys).agg(
         *[

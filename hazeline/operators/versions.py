@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions import times
 from hazeline.operators.ordered import largest, total, with_preceding
 from hazeline.sources.schemas import SNAPSHOT_ORDER
 
@@ -27,7 +26,6 @@ def membership_changes(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
         versions.select(*keys, *SNAPSHOT_ORDER, members),
         keys,
         SNAPSHOT_ORDER,
-        times.hour_number("fetched_at"),
         version_no=total(F.lit(1)),
         previous=largest(F.struct(*SNAPSHOT_ORDER, "members")),
     )

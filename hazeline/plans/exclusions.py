@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions import times
 from hazeline.operators.joins import lookup
 from hazeline.operators.ordered import largest, with_preceding
 from hazeline.operators.versions import membership_changes
@@ -52,13 +51,8 @@ def periods(parsed: DataFrame) -> DataFrame:
     versions = materialize(parsed.where("accepted").select("list_name", *FILE_COLUMNS, members))
     added = F.col("change_type") == "added"
     start = F.when(added, F.struct("version_no", "file_id", "fetched_at"))
-    changes = with_preceding(
-        membership_changes(versions, one_list),
-        [*one_list, "unit_id"],
-        ["version_no"],
-        times.day("fetched_at"),
-        earlier_start=largest(start),
-    )
+    changes = materialize(membership_changes(versions, one_list))
+    changes = with_preceding(changes, [*one_list, "unit_id"], ["version_no"], earlier_start=largest(start))
     runs = changes.groupBy(*one_list, "unit_id", F.coalesce(start, "earlier_start").alias("start")).agg(
         F.max(F.when(~added, F.struct("version_no", "fetched_at"))).alias("end")
     )

@@ -158,7 +158,7 @@ def offers(incoming: DataFrame) -> DataFrame:
     key. ``slice`` shares out the keys of each day.
     """
     values = F.struct(*[name for name in incoming.columns if name not in (*_OFFER, "variants")])
-    spread = F.when(F.isnull("unit_id"), F.xxhash64("values", "utc_ts")).otherwise(F.xxhash64("unit_id", "utc_ts"))
+    spread = F.xxhash64(F.coalesce("unit_id", F.to_json("values")), "utc_ts")
     grouped = (
         with_costly_columns(incoming, values=values)
         .groupBy(spread.alias("spread"), *_OFFER)

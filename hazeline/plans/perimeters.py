@@ -141,7 +141,6 @@ def growth(perimeters: DataFrame) -> DataFrame:
         steps,
         ["fire_id"],
         ["last_modified"],
-        times.day("last_modified"),
         earlier_steps=total(F.lit(1)),
         earlier_peak=largest(F.col("acres")),
         before=largest(F.struct("last_modified", "acres")),

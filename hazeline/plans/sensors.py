@@ -130,7 +130,7 @@ def relocations(rows: DataFrame, jitter_km: float = JITTER_KM) -> DataFrame:
         .agg(F.max(F.struct("latitude", "longitude")).alias("place"))
     )
     before = largest(F.struct("fetched_at", "place"))
-    steps = with_preceding(places, ["sensor_index"], ["fetched_at"], times.day("fetched_at"), before=before)
+    steps = with_preceding(places, ["sensor_index"], ["fetched_at"], before=before)
     return (
         steps.select(
             "sensor_index",

@@ -106,7 +106,6 @@ def payload_audit(archived: DataFrame) -> DataFrame:
         archived.drop("body"),
         ["sector_id"],
         SNAPSHOT_ORDER,
-        times.day("fetched_at"),
         before=largest(F.struct(*SNAPSHOT_ORDER, "sha256_hash")),
     )
     unchanged = F.col("sha256_hash").eqNullSafe(F.col("before.sha256_hash"))
@@ -156,7 +155,6 @@ def runs(files: DataFrame, retention_hours: float = DEFAULTS.smoke_retention_hou
         files,
         ["sector_id"],
         SNAPSHOT_ORDER,
-        times.day("fetched_at"),
         last_filled=largest(F.when(has_plumes, F.struct(*SNAPSHOT_ORDER, "plume_count", "end_utc_max"))),
         last_empty=largest(F.when(~has_plumes, F.struct(*SNAPSHOT_ORDER))),
     )

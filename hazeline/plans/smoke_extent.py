@@ -32,7 +32,6 @@ def tracks(plumes: DataFrame, gap_hours: int = TRACK_GAP_HOURS) -> DataFrame:
         nodes.select(*FILE_COLUMNS).distinct(),
         ["sector_id"],
         SNAPSHOT_ORDER,
-        times.day("fetched_at"),
         before=largest(F.struct(*SNAPSHOT_ORDER)),
     ).where(F.col("fetched_at") <= times.plus_hours("before.fetched_at", gap_hours))
     follows = steps.select("file_id", F.col("before.file_id").alias("follows"))

@@ -30,6 +30,9 @@ from hazeline.storage import Storage
 
 log = logging.getLogger(__name__)
 
+# Dates, or their ISO texts.
+Days = Collection[date | str]
+
 _TABLE, _DAY = "stored_table", "stored_day"
 
 
@@ -56,7 +59,7 @@ class Warehouse:
         self.storage = Storage(spark, self.root)
         self._names = dict(names or {})
 
-    def table(self, name: str, days: Collection[date] | None = None) -> DataFrame:
+    def table(self, name: str, days: Days | None = None) -> DataFrame:
         """A table as last committed; of a table stored by day, ``days`` reads only those."""
         return _read(self, self._published("tables", name), days)
 
@@ -146,7 +149,7 @@ class Commit:
     def has(self, name: str) -> bool:
         return self._warehouse.stored_name(name) in self._tables
 
-    def read(self, name: str, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, name: str, days: Days | None = None) -> DataFrame:
         """This writer's rows of a table as they are now; later writes don't alter the result."""
         return _read(self._warehouse, [self._tables[self._warehouse.stored_name(name)]], days)
 
@@ -154,21 +157,25 @@ class Commit:
         """The rows that this commit last wrote to a table."""
         return _read(self._warehouse, [self._added[name]], None)
 
-    def days_to_read(self, name: str, rows: DataFrame, day: Column) -> list[date]:
-        """The days of a table that ``rows`` touch. The calendar bounds this list, whatever their number."""
-        return [row[0] for row in rows.select(day).distinct().collect()] if self.has(name) else []
+    def days_to_read(self, name: str, rows: DataFrame, day: Column, margin: int = 0) -> Days:
+        """The days of a table within ``margin`` of those of ``rows``. The calendar bounds this list."""
+        if not self.has(name):
+            return []
+        days = rows.select(day.alias("day")).distinct()
+        nearby = days.select(*[F.date_add("day", shift).cast("string") for shift in range(-margin, margin + 1)])
+        return {text for row in nearby.collect() for text in row}
 
-    def with_stored(self, name: str, rows: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    def with_stored(self, name: str, rows: DataFrame, days: Days | None = None) -> DataFrame:
         """``rows`` together with the table's rows, if there is such a table yet."""
         return rows.union(self.read(name, days).select(rows.columns)) if self.has(name) else rows
 
-    def upserted(self, name: str, rows: DataFrame, keys: DataFrame, days: Collection[date] | None = None) -> DataFrame:
+    def upserted(self, name: str, rows: DataFrame, keys: DataFrame, days: Days | None = None) -> DataFrame:
         """``rows`` together with those of the table's rows that match no row of ``keys``."""
         if not self.has(name):
             return rows
         return rows.unionByName(self.read(name, days).join(keys, keys.columns, "left_anti"))
 
-    def not_in(self, name: str, rows: DataFrame, keys: Sequence[str], days: Collection[date]) -> DataFrame:
+    def not_in(self, name: str, rows: DataFrame, keys: Sequence[str], days: Days) -> DataFrame:
         """The ``rows`` whose keys these days of the table don't hold yet."""
         if not self.has(name):
             return rows
@@ -276,10 +283,10 @@ def _routed(rows: DataFrame, outputs: Sequence[Output]) -> DataFrame:
     return copies.select(columns)
 
 
-def _read(warehouse: Warehouse, entries: Sequence[dict[str, Any]], days: Collection[date] | None) -> DataFrame:
+def _read(warehouse: Warehouse, entries: Sequence[dict[str, Any]], days: Days | None) -> DataFrame:
     folders = [folder for entry in entries for folder in entry["folders"]]
     if days is not None:
-        wanted = {f"{_DAY}={day.isoformat()}" for day in days}
+        wanted = {f"{_DAY}={day}" for day in days}
         folders = [folder for folder in folders if _leaf(folder) in wanted]
     reader = warehouse.spark.read.format(entries[0]["format"]).schema(StructType.fromJson(entries[0]["schema"]))
     return reader.option("recursiveFileLookup", True).load([f"{warehouse.root}/{folder}" for folder in folders])

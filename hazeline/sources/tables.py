@@ -90,10 +90,12 @@ class Tables:
         """Share out a costly table whose splits would leave most cores idle; larger ones aren't shuffled."""
         if name not in _COSTLY_TABLES:
             return rows
-        size = Storage(self._spark, path).size(path)
-        tasks = min(self._spark.sparkContext.defaultParallelism, size // _COSTLY_BYTES_PER_TASK)
-        splits = size // _SMALLEST_SPLIT_BYTES + 1
-        return rows.repartition(tasks, *_COSTLY_TABLES[name]) if tasks > 2 * splits else rows
+        size, cores = Storage(self._spark, path).size(path), self._spark.sparkContext.defaultParallelism
+        tasks, splits = min(cores, size // _COSTLY_BYTES_PER_TASK), size // _SMALLEST_SPLIT_BYTES + 1
+        if tasks <= 2 * splits:
+            return rows
+        # A stream's later batches may be larger than all that is there now.
+        return rows.repartition(cores if rows.isStreaming else tasks, *_COSTLY_TABLES[name])
 
 
 def _missing_as_null(rows: DataFrame) -> DataFrame:

@@ -4,9 +4,6 @@ A detection counts however late it comes, so no watermark could ever free its st
 seen is kept in tables stored by day instead, and a batch reads only the days that it touches.
 """
 
-from collections.abc import Collection
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +32,12 @@ def stream_detect_activity(spark: SparkSession, data_dir: str, settings: Setting
         with cached(records):
             commit.append(quarantine, records.where(snapshots.is_refused()).select(*snapshots.QUARANTINE_COLUMNS))
             listed = detections.sightings(records).groupBy(*detections.KEY).agg(F.max("frp").alias("frp"))
-            days = commit.days_to_read(seen, listed, day)
+            days = commit.days_to_read(seen, listed, day, margin=1)
             new = commit.not_in(seen, listed, detections.KEY, days)
             # A detection that is listed again adds nothing to a count, but may raise a peak.
             changes = new.withColumn("detections", F.lit(1)).union(listed.withColumn("detections", F.lit(0)))
             windows = (
-                commit.with_stored(table, _in_windows(changes), _widened(days))
+                commit.with_stored(table, _in_windows(changes), days)
                 .groupBy("cell_x", "cell_y", "window_start", "window_end")
                 .agg(F.sum("detections").alias("detections"), F.max("max_frp").alias("max_frp"))
             )
@@ -67,7 +64,7 @@ def stream_detects_near_sensors(spark: SparkSession, data_dir: str, settings: Se
 
     def match(commit: Commit, batch: DataFrame) -> None:
         with cached(batch):
-            days = _widened(commit.days_to_read(seen, batch, day))
+            days = commit.days_to_read(seen, batch, day, margin=1)
             earlier = commit.with_stored(seen, batch.limit(0), days)
             commit.append(seen, batch.subtract(earlier), day)
             new = commit.added(seen)
@@ -91,13 +88,6 @@ def stream_detects_near_sensors(spark: SparkSession, data_dir: str, settings: Se
     )
 
 
-def _widened(days: Collection[date]) -> set[date]:
-    """The days, and those next to them."""
-    before = {day - timedelta(days=1) for day in days if day > date.min}
-    after = {day + timedelta(days=1) for day in days if day < date.max}
-    return {*before, *days, *after}
-
-
 def _in_windows(found: DataFrame) -> DataFrame:
     latest_start = F.floor(times.hour_number("utc_ts") / SLIDE_HOURS) * SLIDE_HOURS
     starts = F.sequence(latest_start - WINDOW_HOURS + SLIDE_HOURS, latest_start, F.lit(SLIDE_HOURS))

@@ -49,27 +49,24 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
     run, table, side_table = Run(spark, data_dir, settings), "sensor_hourly", "sensor_off_time_rows"
     arriving = run.inputs.stream("sensor_readings", settings.files_per_batch)
     rows = sensors.identified(arriving.where(F.isnotnull("epa_pm25")))
-    # Unlike ``dropDuplicates``, an aggregation reduces a flood of copies before the shuffle.
+    # This passes on each sample in the batch that first brings it; in a stream the current time is the batch's,
+    # also when that is replayed. Unlike dropDuplicates, an aggregation reduces copies before the shuffle.
     samples = (
         rows.where(sensors.is_on_time())
-        .withColumn("measured", times.instant("utc_ts"))
+        .withColumns({"measured": times.instant("utc_ts"), "batch": F.current_timestamp()})
         .withWatermark("measured", f"{air.LATE_MINUTES + 1} minutes")
         .groupBy("sensor_index", "measured", "epa_pm25")
-        .agg(F.min("fetched_at").alias("known_since"))
+        .agg(F.min("batch").alias("first_batch"))
+        .where(F.col("first_batch") == F.current_timestamp())
     )
     reason = F.when(F.col("utc_ts") > F.col("fetched_at"), "future").otherwise("late")
     off_time = rows.where(~sensors.is_on_time()).withColumn("reason", reason)
 
-    def count(commit: Commit, listed: DataFrame) -> None:
-        """A sample is new if it was first fetched after all that earlier batches counted."""
-        day, counted_until = times.day("hour_start"), F.lit(commit.state.get("counted_until")).cast("timestamp_ntz")
-        new = listed.where(counted_until.isNull() | (F.col("known_since") > counted_until))
-        with cached(_merged_hours(_as_hours(new))) as hours:
-            last = hours.agg(F.max("known_since").cast("string")).first()[0]
-            if last or not commit.has(table):
-                with_earlier = commit.with_stored(table, hours, commit.days_to_read(table, hours, day))
-                commit.replace_days(table, _merged_hours(with_earlier), day)
-                commit.state["counted_until"] = last
+    def count(commit: Commit, new_samples: DataFrame) -> None:
+        day = times.day("hour_start")
+        with cached(_as_hours(new_samples)) as hours:
+            with_earlier = commit.with_stored(table, hours, commit.days_to_read(table, hours, day))
+            commit.replace_days(table, _merged_hours(with_earlier), day)
 
     def set_aside(commit: Commit, batch: DataFrame) -> None:
         commit.append(side_table, batch)
@@ -78,7 +75,7 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
         batches.start(run, table, samples, batches.once_per_batch(run, table, count), "update"),
         batches.start(run, side_table, off_time, batches.once_per_batch(run, side_table, set_aside)),
     )
-    return run.warehouse.table(table).drop("known_since")
+    return run.warehouse.table(table)
 
 
 def _as_hours(samples: DataFrame) -> DataFrame:
@@ -88,7 +85,6 @@ def _as_hours(samples: DataFrame) -> DataFrame:
         times.hour_start(F.floor(F.unix_seconds("measured") / 3600)).alias("hour_start"),
         F.lit(1).alias("samples"),
         *[not_negative("epa_pm25").alias(name) for name in ("mean_pm25", "min_pm25", "max_pm25")],
-        "known_since",
     )
 
 
@@ -98,7 +94,6 @@ def _merged_hours(hours: DataFrame) -> DataFrame:
         (F.sum(F.col("mean_pm25") * F.col("samples")) / F.sum("samples")).alias("mean_pm25"),
         F.min("min_pm25").alias("min_pm25"),
         F.max("max_pm25").alias("max_pm25"),
-        F.max("known_since").alias("known_since"),
     )
 
 

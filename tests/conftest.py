@@ -14,7 +14,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder()
         .master("local[*]")
-        .config("spark.driver.memory", "8g")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.showConsoleProgress", "false")

@@ -32,7 +32,7 @@ def options(spark, changed):
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 0."""
-    return spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500))
+    return spark.range(30_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id % 500) AS key")
 
 
 def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, skewed):
@@ -54,10 +54,10 @@ def test_a_salted_join_loses_and_repeats_no_pair(spark, skewed):
     assert values(joined, "id", "other") == values(skewed.join(other, "key"), "id", "other")
 
 
-def test_folds_in_chunks_equal_one_window(skewed):
+def test_folds_in_ranges_equal_one_window(skewed):
     rows = skewed.where("id < 3000").withColumn("value", F.nullif(F.hash("id") % 5, F.lit(0)))
     folds = {"peak": ordered.largest(F.col("value")), "sum": ordered.total(F.col("value"))}
-    found = ordered.with_preceding(rows, ["key"], ["id"], F.floor(F.col("id") / 700), **folds)
+    found = ordered.with_preceding(rows, ["key"], ["id"], rows_per_window=100, **folds)
     earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     expected = F.max("value").over(earlier), F.coalesce(F.sum("value").over(earlier), F.lit(0))
     assert values(found, "id", "peak", "sum") == values(rows, "id", *expected)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.functions import air, sphere, text, times, values
+from hazeline.functions import air, geometry, sphere, text, times, values
 from hazeline.plans import smoke
 
 
@@ -101,6 +101,13 @@ def test_title_case_agrees_with_python(check):
     check(text.title_case, "string", {None: None, **{name: name.title() for name in names}})
 
 
+def test_which_geojson_polygons_are_usable(check):
+    usable = ["[[[0,0],[1,0],[0,1],[0,0]]]", '[[["0","0"],[1,0,250],[0,1.0],[0,0]]]']
+    unusable = [None, "[]", "[[]]", "[[[0,0],[1,0],[0,0]]]", "[[[0,0],[1,0],[0,1],[1,1]]]", "[[[0,0],[1],[0,1],[0,0]]]"]
+    cases = dict.fromkeys(usable, True) | dict.fromkeys(unusable, False)
+    check(lambda rings: geometry.is_usable(geometry.from_geojson(F.lit("Polygon"), rings)), "string", cases)
+
+
 def test_distances_across_the_date_line_and_between_antipodes(spark):
     rows = spark.createDataFrame([(0.0, 179.5, 0.0, -179.5), (12.0, 30.0, -12.0, -150.0)], list("abcd"))
     found = [row[0] for row in rows.select(sphere.distance_km(*"abcd")).collect()]

@@ -8,7 +8,7 @@ import pytest
 
 from hazeline import Settings, Warehouse
 from tests.awkward import AwkwardTables
-from tests.support import QUERIES, InputFolder, assert_matches_statement, at, values
+from tests.support import QUERIES, InputFolder, assert_matches_statement, at, sensor_row, values
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 FEEDS = ("sensor_readings", "monitor_files", "smoke_files", "detect_files")
@@ -82,3 +82,10 @@ def test_late_rows_are_set_aside_and_closed_hours_leave_the_state(spark, finishe
     assert set(values(warehouse.table("sensor_off_time_rows"), "reason")) == {"late", "future"}
     state = spark.read.format("statestore").load(f"{warehouse.root}/_checkpoints/sensor_hourly")
     assert 0 < state.count() < results["stream_sensor_hourly"].count() / 4
+
+
+def test_a_snapshot_that_comes_slightly_out_of_order_still_counts(spark, inputs, settings):
+    inputs.deliver("sensor_readings", sensor_row(1, 0, 2, pm25=10))
+    inputs.deliver("sensor_readings", sensor_row(1, 0, 1, pm25=10), sensor_row(1, 0, 1, pm25=20))
+    hours = QUERIES["stream_sensor_hourly"](spark, inputs.path, replace(settings, files_per_batch=1))
+    assert values(hours, "samples", "mean_pm25") == [(2, 15.0)]

@@ -53,6 +53,13 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, warehouse):
     assert warehouse.table("days", [date(2025, 11, 1)]).inputFiles() == first_day
 
 
+def test_days_beyond_the_range_of_python_dates_can_be_read_back(spark, warehouse):
+    rows = spark.sql("SELECT DATE '9999-12-31' + 1 AS day")
+    with warehouse.commit("job") as commit:
+        commit.append("days", rows, F.col("day"))
+        assert commit.read("days", commit.days_to_read("days", rows, F.col("day"), margin=1)).count() == 1
+
+
 def test_a_split_sends_each_row_to_all_outputs_that_want_it(spark, warehouse):
     outputs = [
         Output("even", F.col("id") % 2 == 0, ["id"]),
