@@ -58,16 +58,18 @@ def with_preceding(
     def earlier(partition: Sequence[str], *by: str) -> WindowSpec:
         return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
 
+    def folded(source: DataFrame, partition: Sequence[str], carried: Callable[[str], Column]) -> DataFrame:
+        window = earlier(partition, *order)
+        results = [f.combine(f.aggregate(f.value).over(window), carried(name)).alias(name) for name, f in folds.items()]
+        return source.select(*rows.columns, *results)
+
     if rows.groupBy(*keys).count().where(F.col("count") > rows_per_window).isEmpty():
-        part, carried = list(keys), dict.fromkeys(folds, F.lit(None))
-    else:
-        part, carried = [*keys, "_range"], {name: F.col(name) for name in folds}
-        ranged = _in_ranges(rows, *keys, *order)
-        summaries = ranged.groupBy(part).agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
-        before = {name: fold.aggregate(F.col(name)).over(earlier(keys, "_range")) for name, fold in folds.items()}
-        rows = ranged.join(summaries.withColumns(before), part)
-    own = {name: fold.aggregate(fold.value).over(earlier(part, *order)) for name, fold in folds.items()}
-    return rows.withColumns({name: folds[name].combine(own[name], carried[name]) for name in folds}).drop("_range")
+        return folded(rows, keys, carried=lambda _: F.lit(None))
+
+    ranged, part = _in_ranges(rows, *keys, *order), [*keys, "_range"]
+    summaries = ranged.groupBy(part).agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
+    before = {name: fold.aggregate(F.col(name)).over(earlier(keys, "_range")) for name, fold in folds.items()}
+    return folded(ranged.join(summaries.withColumns(before), part), part, carried=F.col)
 
 
 def _in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "4")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
