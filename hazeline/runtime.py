@@ -36,25 +36,33 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_one_process(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hazeline-"))
     return context.getCheckpointDir()
 
 
+def _is_one_process(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def unique_name(label: str) -> str:
     return f"hazeline-{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder inside the shared one; it is removed when the application ends."""
+    root = shared_folder(spark)
+    return Storage(spark, root).new_scratch_folder(root, unique_name(label))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and return that table.
 
-    Unlike a cache it outlives executors, and later joins are planned from its true size. The folder
-    made here is removed when the application ends.
+    Unlike a cache it outlives executors, and later joins are planned from its true size.
     """
     spark = rows.sparkSession
-    root = shared_folder(spark)
-    folder = Storage(spark, root).new_scratch_folder(root, unique_name("stage"))
+    folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -85,8 +93,8 @@ def fixed_partitions(spark: SparkSession) -> int:
 
     That is the session's number, except that on a single machine more tasks than cores only add overhead.
     """
-    context, wanted = spark.sparkContext, int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return min(wanted, context.defaultParallelism) if context.master.startswith("local") else wanted
+    wanted = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return min(wanted, spark.sparkContext.defaultParallelism) if _is_one_process(spark) else wanted
 
 
 def shared_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -17,6 +17,10 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path with its scheme, for readers that don't know Hadoop's default file system."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
