@@ -68,14 +68,19 @@ def distinct_within(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     return values[places], np.searchsorted(places, bounds)
 
 
+def octets_at(data: np.ndarray, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """So many bytes from each place, but at most eight, as one integer."""
+    octets = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+    return octets[places] & _LOW_BYTES[np.minimum(lengths, 8)]
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty span of bytes, taken eight bytes at a time."""
-    octets = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
     counts = (ends - starts + 7) >> 3
     bounds = bounds_of(counts)
     places = 8 * np.arange(bounds[-1]) + np.repeat(starts - 8 * bounds[:-1], counts)
     left = np.repeat(ends, counts) - places
-    parts = mix((octets[places] & _LOW_BYTES[np.minimum(left, 8)]) + left.view(np.uint64) * GOLDEN)
+    parts = mix(octets_at(data, places, left) + left.view(np.uint64) * GOLDEN)
     return np.diff(np.cumsum(parts)[bounds[1:] - 1], prepend=np.uint64(0))
 
 

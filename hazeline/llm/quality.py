@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import changes, distinct_within, from_binary, hash_spans, owners_of, pieces, places_in
+from hazeline.llm.arrays import changes, distinct_within, from_binary, mix, octets_at, owners_of, pieces, places_in
 from hazeline.llm.corpus import DOCUMENT_KEY, broadcast_if_few, document_key, whole_text
 from hazeline.llm.logistic import Examples, LinearModel, fit
 from hazeline.llm.words import AT_PUNCTUATION, Words, shingle_hashes, split_words
@@ -31,7 +31,7 @@ from hazeline.runtime import materialize, shared_out
 
 MOST_TRAINING_ROWS = 20_000
 MARKERS_PER_FAULT = 1_000
-_STEM_BYTES = 5
+_STEM_BYTES = (3, 4, 5, 6)
 # A marker is a word or stem whose documents are faulty at least this often, with this log-likelihood ratio to chance.
 _MARKER_PRECISION, _MARKER_EVIDENCE = 0.8, 10.0
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\n", ".,", "!?", "#$%&*+=^~", "|/\\<>[]{}_")
@@ -199,9 +199,10 @@ def _markers(sample: DataFrame, flags: list[str]) -> np.ndarray:
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """A ragged array of each word's hash and its stem's."""
-    stems = ~hash_spans(words.folded, words.starts, np.minimum(words.ends, words.starts + _STEM_BYTES))
-    return np.column_stack([words.hashes, stems]).ravel(), 2 * words.bounds
+    """A ragged array of the hashes of each word and of its stems, which carry over to endings not seen in training."""
+    heads = octets_at(words.folded, words.starts, words.ends - words.starts)
+    stems = [mix(heads & (1 << 8 * length) - 1) for length in _STEM_BYTES]
+    return np.column_stack([words.hashes, *stems]).ravel(), (1 + len(stems)) * words.bounds
 
 
 def _style(texts: pa.Array, words: Words) -> np.ndarray:
