@@ -9,13 +9,15 @@ folders making up each of its tables::
 
 Readers see all of a commit or none of it, and a job that stops half-way leaves only folders that no
 manifest names. Each writer has its own manifests, so different jobs never contend; a table that
-several writers append to is the union of what they list. Nothing is ever deleted here.
+several writers append to is the union of what they list. Once appends have left a table, or one of its
+days, with many folders, the small ones are merged in the same commit. Nothing is ever deleted here.
 """
 
 import json
 import logging
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazeline.runtime import materialize
 from hazeline.settings import check_identifier
 from hazeline.storage import Storage
 
@@ -33,19 +36,18 @@ log = logging.getLogger(__name__)
 # Dates, or their ISO texts.
 Days = Collection[date | str]
 
+MOST_FOLDERS = 24
+
 _TABLE, _DAY = "stored_table", "stored_day"
 
 
 class Output(NamedTuple):
-    """The rows and columns that :meth:`Commit.split` sends to one table.
-
-    They are appended, unless ``replace_days`` gives their day: then they replace the days they fall on.
-    """
+    """The rows and columns that :meth:`Commit.split` appends to one table, in one folder per ``day`` if given."""
 
     table: str
     where: Column
     columns: Sequence[str]
-    replace_days: Column | None = None
+    day: Column | None = None
 
 
 class Warehouse:
@@ -83,6 +85,10 @@ class Warehouse:
             if (name, write) not in used
         ]
 
+    def view(self, writer: str) -> "Commit":
+        """One writer's tables as of a single commit, for readers that combine several of them."""
+        return Commit(self, self._manifest(check_identifier(writer)))
+
     @contextmanager
     def commit(self, writer: str) -> Iterator["Commit"]:
         """Gather writes, and publish them together if the block ends without an error."""
@@ -91,6 +97,7 @@ class Warehouse:
         commit = Commit(self, manifest)
         yield commit
         if json.dumps(manifest) != before:
+            commit.merge_small_folders()
             self._publish(writer, {**manifest, "number": manifest["number"] + 1, "rows_written": commit.written})
             log.info("%s: wrote %s", writer, ", ".join(f"{n} rows to {t}" for t, n in commit.written.items()))
 
@@ -181,18 +188,25 @@ class Commit:
             return rows
         return rows.join(self.read(name, days), list(keys), "left_anti").select(rows.columns)
 
-    def unseen(self, name: str, rows: DataFrame, key: str = "file_id") -> DataFrame:
-        """The ``rows`` whose file or snapshot the table doesn't name yet.
+    def unseen(self, name: str, rows: DataFrame, key: str = "file_id", time: str = "fetched_at") -> DataFrame:
+        """The ``rows`` whose file the table doesn't name yet.
 
-        The smallest new key is found from the key column alone. Keys mostly rise with arrival, so as a
-        pushed-down filter it lets the scan skip the old part of a long archive.
+        The earliest new ``time`` is found from these two columns alone. As a pushed-down filter, it lets
+        the scan skip the old part of a long archive.
         """
         if not self.has(name):
             return rows
-        seen = self.read(name).select(key)
-        first = rows.select(key).distinct().join(seen, key, "left_anti").agg(F.min(key).cast("string")).first()[0]
-        recent = F.col(key) >= F.lit(first).cast(rows.schema[key].dataType)
-        return rows.where(recent).join(seen.where(recent), key, "left_anti").select(rows.columns)
+        return _of_keys(rows, rows.select(*{key, time}).distinct().join(self.read(name), key, "left_anti"), key, time)
+
+    def grown(self, name: str, rows: DataFrame) -> DataFrame:
+        """All ``rows`` of the snapshots that :meth:`log_snapshots` hasn't logged, or logged with another size."""
+        if not self.has(name):
+            return rows
+        changed = _snapshot_sizes(rows).join(self.read(name), ["fetched_at", "rows"], "left_anti")
+        return _of_keys(rows, changed, "fetched_at", "fetched_at")
+
+    def log_snapshots(self, name: str, rows: DataFrame) -> None:
+        self.append(name, _snapshot_sizes(rows))
 
     def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> None:
         self._record(name, rows.schema, file_format, [], self._write(name, rows, None, file_format))
@@ -214,6 +228,33 @@ class Commit:
         new = self._write(name, rows, day, "parquet")
         self._record(name, rows.schema, "parquet", self._folders(name, but_days_of=new), new)
 
+    def drop_days(self, name: str, days: Days) -> None:
+        """Take days out of a table; their folders stay where they are."""
+        dropped = [f"{_DAY}={day}" for day in days]
+        self._tables[self._warehouse.stored_name(name)]["folders"] = self._folders(name, but_days_of=dropped)
+
+    def merge_small_folders(self) -> None:
+        """Where a table or day has more than :data:`MOST_FOLDERS`, merge all but those that outweigh the smaller ones.
+
+        A row is therefore copied only a logarithmic number of times, however many appends follow it.
+        """
+        storage, root = self._warehouse.storage, self._warehouse.root
+        for name, entry in self._tables.items():
+            by_day = defaultdict(list)
+            for folder in entry["folders"]:
+                by_day[_leaf(folder) if _leaf(folder).startswith(_DAY) else ""].append(folder)
+            for day, folders in by_day.items():
+                if len(folders) <= MOST_FOLDERS:
+                    continue
+                sizes = {folder: storage.size(f"{root}/{folder}") for folder in folders}
+                small = sorted(folders, key=sizes.get)
+                while len(small) > 2 and 2 * sizes[small[-1]] > sum(map(sizes.get, small)):
+                    small.pop()
+                merged = f"{name}/{uuid.uuid4().hex}/{day}".rstrip("/")
+                rows = _read(self._warehouse, [entry | {"folders": small}], None).hint("rebalance")
+                rows.write.save(f"{root}/{merged}", entry["format"], ignoreNullFields=False)
+                entry["folders"] = [*(folder for folder in entry["folders"] if folder not in small), merged]
+
     def split(self, rows: DataFrame, *outputs: Output) -> None:
         """Write several tables in one pass over ``rows``, with no cache and no shuffle.
 
@@ -225,8 +266,8 @@ class Commit:
         folder = self._save(routed, counts, [name for name in (_TABLE, _DAY) if name in routed.columns], "parquet")
         for table, _, columns, day in outputs:
             new = self._filled(table, f"{folder}/{_TABLE}={table}", by_day=day is not None)
-            kept = self._folders(table, but_days_of=() if day is None else new)
-            self._record(table, StructType([rows.schema[name] for name in columns]), "parquet", kept, new)
+            schema = StructType([rows.schema[name] for name in columns])
+            self._record(table, schema, "parquet", self._folders(table), new)
 
     def new_file(self, name: str, file_name: str) -> str:
         """An unused path to write to, which becomes the file ``name`` when the commit is published."""
@@ -269,12 +310,22 @@ class Commit:
         return [folder] if self.written[name] else []
 
 
+def _snapshot_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("fetched_at").agg(F.count("*").alias("rows"))
+
+
+def _of_keys(rows: DataFrame, chosen: DataFrame, key: str, time: str) -> DataFrame:
+    chosen = materialize(chosen)
+    first = F.lit(chosen.agg(F.min(time).cast("string")).first()[0]).cast(rows.schema[time].dataType)
+    return rows.where(F.col(time) >= first).join(chosen, key, "left_semi").select(rows.columns)
+
+
 def _routed(rows: DataFrame, outputs: Sequence[Output]) -> DataFrame:
     """A copy of each row for each output that takes it, with the columns that name its folder."""
     targets = F.array(*[F.when(output.where, output.table) for output in outputs])
     copies = rows.select("*", F.explode(targets).alias(_TABLE)).where(F.isnotnull(_TABLE))
     columns = [F.col(_TABLE)]
-    if days := [F.when(F.col(_TABLE) == o.table, o.replace_days) for o in outputs if o.replace_days is not None]:
+    if days := [F.when(F.col(_TABLE) == o.table, o.day) for o in outputs if o.day is not None]:
         columns.append(F.coalesce(*days).alias(_DAY))
     for field in rows.schema:
         if takers := ", ".join(f"'{output.table}'" for output in outputs if field.name in output.columns):

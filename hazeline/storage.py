@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
@@ -11,6 +12,7 @@ class Storage:
     """The Hadoop file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,6 +27,18 @@ class Storage:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
+    def size_of_few(self, path: str, most_files: int) -> int | None:
+        """Like :meth:`size`, but None as soon as more than ``most_files`` turn up, so no large folder is listed."""
+        files, size = self._fs.listFiles(self._path(path), True), 0
+        for _ in range(most_files):
+            if not files.hasNext():
+                break
+            size += files.next().getLen()
+        return None if files.hasNext() else size
+
+    def modified_millis(self, path: str) -> int:
+        return self._fs.getFileStatus(self._path(path)).getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of the visible entries of a folder; none if it doesn't exist."""
         if not self.exists(folder):
@@ -42,6 +56,24 @@ class Storage:
         with closing(self._fs.create(self._path(path), False)) as stream:
             yield stream
 
+    @contextmanager
+    def replace(self, path: str) -> Iterator[Any]:
+        """Like :meth:`create`, but the finished file takes the place of any other in one step."""
+        folder, _, name = path.rpartition("/")
+        draft, target = self._path(f"{folder}/.{name}.{uuid.uuid4().hex}"), self._path(path)
+        # Local files have their checksums in a second file, and the two could not be renamed together.
+        is_local = self._fs.getUri().getScheme() == "file"
+        files = self._fs.getRawFileSystem() if is_local else self._fs
+        with closing(files.create(draft, False)) as stream:
+            yield stream
+        if not is_local:
+            hadoop = self._spark._jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, target, options)
+        elif not files.rename(draft, target):
+            raise OSError(f"{path} could not be replaced")
+
     def copy_into(self, target: Any, path: str, offset: int = 0) -> None:
         """Stream a file, from ``offset`` on, into a file opened by :meth:`create`."""
         with closing(self._fs.open(self._path(path))) as stream:

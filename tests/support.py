@@ -9,6 +9,7 @@ import math
 import os
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from importlib import import_module
 from itertools import count
@@ -19,10 +20,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from hazeline import crosscheck, jobs, models, reports, streaming
+from hazeline.functions.geometry import GEOMETRY
 from hazeline.sources.schemas import SCHEMAS
 
 START = datetime(2025, 11, 3)
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+    "geometry": pa.list_(pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))),
+}
+
 
 def _public_queries():
     for package in (jobs, reports, streaming, models):
@@ -90,6 +102,11 @@ def sample_table(name, scale="sf0.001"):
     return pq.read_table(Path(os.environ["TEST_DATA_DIR"], scale, f"{name}.parquet"))
 
 
+def declared_schema(name):
+    fields = (field.split() for field in SCHEMAS[name].replace(GEOMETRY, "geometry").split(","))
+    return pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
+
+
 class InputFolder:
     """A data folder to which rows are delivered one Parquet file at a time."""
 
@@ -105,10 +122,21 @@ class InputFolder:
         number = next(self._deliveries)
         target = Path(self.path, f"{name}.parquet", f"delivery-{number:04d}.parquet")
         target.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, sample_table(name).schema), target)
+        pq.write_table(pa.Table.from_pylist(rows, declared_schema(name)), target)
         os.utime(target, (1_800_000_000 + number,) * 2)
 
 
+@contextmanager
+def options(spark, changed):
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def duck(data_dir, sql):
     """The result of a statement over the tables of a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline import Settings, Warehouse
 from hazeline.runtime import materialize
-from hazeline.sinks.warehouse import Output
+from hazeline.sinks.warehouse import MOST_FOLDERS, Output
 from tests.support import values
 
 
@@ -63,7 +63,7 @@ def test_days_beyond_the_range_of_python_dates_can_be_read_back(spark, warehouse
 def test_a_split_sends_each_row_to_all_outputs_that_want_it(spark, warehouse):
     outputs = [
         Output("even", F.col("id") % 2 == 0, ["id"]),
-        Output("squares", F.lit(True), ["square"], replace_days=day()),
+        Output("squares", F.lit(True), ["square"], day()),
         Output("never", F.lit(False), ["square", "id"]),
     ]
     for numbers in (spark.range(9, 12), spark.range(12, 13)):
@@ -71,15 +71,33 @@ def test_a_split_sends_each_row_to_all_outputs_that_want_it(spark, warehouse):
             commit.split(numbers.withColumn("square", F.col("id") * F.col("id")), *outputs)
     assert commit.written == {"even": 1, "squares": 1, "never": 0}
     assert values(warehouse.table("even"), "*") == [10, 12]
-    assert values(warehouse.table("squares"), "*") == [81, 144]
+    assert values(warehouse.table("squares"), "*") == [81, 100, 121, 144]
+    assert values(warehouse.table("squares", [date(2025, 11, 1)]), "*") == [81]
     assert warehouse.table("never").columns == ["square", "id"]
 
 
 def test_unseen_rows_include_those_with_an_old_key(spark, warehouse):
     with warehouse.commit("job") as commit:
         commit.append("log", spark.range(5).where("id != 1"))
-        assert values(commit.unseen("log", spark.range(7), "id"), "id") == [1, 5, 6]
-        assert commit.unseen("log", spark.range(1), "id").isEmpty()
+        assert values(commit.unseen("log", spark.range(7), "id", "id"), "id") == [1, 5, 6]
+        assert commit.unseen("log", spark.range(1), "id", "id").isEmpty()
+
+
+def test_many_appends_leave_few_folders_and_a_large_one_is_not_copied(spark, warehouse):
+    with warehouse.commit("job") as commit:
+        commit.append("log", spark.range(-200_000, 0))
+    large = set(warehouse.table("log").inputFiles())
+    for tens in range(0, 200, 10):
+        with warehouse.commit("job") as commit:
+            for number in range(tens, tens + 10):
+                commit.append("log", spark.range(number, number + 1, numPartitions=1))
+            for number in (0, 1):
+                commit.append("days", spark.range(number, number + 1, numPartitions=1), day(), "json")
+    files = set(warehouse.table("log").inputFiles())
+    assert large < files and len({path.rpartition("/")[0] for path in files}) <= MOST_FOLDERS
+    assert values(warehouse.table("log").where("id >= 0"), "id") == list(range(200))
+    one_day = warehouse.table("days", [date(2025, 11, 1)])
+    assert one_day.count() == 40 and len(one_day.inputFiles()) <= MOST_FOLDERS
 
 
 def test_tables_can_be_renamed(spark, settings):
