@@ -1,34 +1,23 @@
-"""Merge reading snapshots into their histories.
-
-Each source has its own table ``history_<source>``, stored by day; a merge rewrites only the days that
-its readings fall on. ``history_<source>_snapshots`` lists the snapshots applied. All sources append to
-``history_change_log``, ``history_quarantine`` and ``history_merges``, which counts what each merge did.
-A source's five writes are one commit, so after a stop a snapshot has been applied in full or not at
-all, and is never applied twice.
-"""
+"""Merge reading snapshots into their histories, whose tables :mod:`hazeline.jobs.history_tables` describes."""
 
 import logging
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions import times
 from hazeline.jobs import readings
 from hazeline.jobs.context import Run
-from hazeline.operators import upsert
+from hazeline.jobs.history_tables import MERGES, HistoryTables, read_change_log, read_history, writer_of
 from hazeline.plans import history, monitors, sensors, snapshots
 from hazeline.plans.history import Source
 from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
-from hazeline.sinks.warehouse import Commit, Output
 from hazeline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-CHANGE_LOG, QUARANTINE, MERGES = "history_change_log", "history_quarantine", "history_merges"
-
 
 def history_sync_purple_air(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the low-cost sensors into their history, with display names and fault codes; return it."""
@@ -64,7 +53,7 @@ def history_changelog(spark: SparkSession, data_dir: str, settings: Settings = D
     """Bring all histories up to date; return every change that was ever made to a stored reading."""
     run = Run(spark, data_dir, settings)
     sync_all(run, merge_fetched)
-    return run.warehouse.table(CHANGE_LOG)
+    return read_change_log(run.warehouse)
 
 
 def history_key_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,7 +64,26 @@ def history_key_conflicts(spark: SparkSession, data_dir: str, settings: Settings
         spark, lambda: history.refused_rows(sensor_rows), lambda: history.refused_rows(materialize(monitor_rows))
     )
     refused = from_sensors.unionByName(from_monitors, allowMissingColumns=True)
-    return history.refused_keys(run.replace("history_refused_rows", refused))
+    variants = history.every_variant(refused, run.inputs.read("unit_outliers"), run.inputs.read("sensor_names"))
+    return history.refused_keys(run.replace("history_refused_rows", variants))
+
+
+def repair_monitor_histories(run: Run, late_files: DataFrame) -> DataFrame:
+    """Merge monitor files into histories that have moved on; return what became of each reading that they bring."""
+
+    def histories() -> DataFrame:
+        tables = [read_history(run.warehouse, source) for source in history.MONITOR_SOURCES]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+    before = histories()
+    merge_monitor_files(run, late_files)
+    offers = history.offers(history.incoming_monitors(monitors.readings(late_files), run.inputs.read("unit_outliers")))
+    return history.repairs(offers.where(~snapshots.is_refused()).select(*history.KEY).distinct(), before, histories())
+
+
+def merge_monitor_files(run: Run, files: DataFrame) -> None:
+    """Merge monitor files into the four histories that take them, side by side."""
+    side_by_side(run.spark, *[partial(_merge_files, run, source, files) for source in history.MONITOR_SOURCES])
 
 
 def all_incoming(inputs: Tables) -> tuple[DataFrame, DataFrame]:
@@ -87,10 +95,6 @@ def all_incoming(inputs: Tables) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def table_of(source: Source) -> str:
-    return f"history_{source.name}"
-
-
 def sync_all(run: Run, merge_one: Callable[[Run, Source], None]) -> DataFrame:
     """Merge all sources side by side. If one fails the others still commit, and then the error is raised."""
     side_by_side(run.spark, *[partial(merge_one, run, source) for source in history.SOURCES])
@@ -102,7 +106,7 @@ def merge_fetched(run: Run, source: Source) -> None:
     if source is history.PURPLE_AIR:
         merge(run, source, run.inputs.read("sensor_readings"), sensors.readings)
     else:
-        merge(run, source, run.inputs.read("monitor_files").where(F.col("feed").isin(*source.feeds)), monitors.readings)
+        _merge_files(run, source, run.inputs.read("monitor_files"))
 
 
 def merge_loaded(run: Run, source: Source) -> None:
@@ -116,59 +120,20 @@ def merge_loaded(run: Run, source: Source) -> None:
 
 
 def merge(run: Run, source: Source, feed: DataFrame, to_readings: Callable[[DataFrame], DataFrame]) -> None:
-    """Apply the snapshots in ``feed`` that haven't been applied yet; only those go through ``to_readings``.
-
-    The first merge starts from the source's rows in the input table ``reading_history``. Snapshots take
-    effect in the order in which they were fetched, but after all that earlier merges applied.
-    """
-    table = table_of(source)
-    applied, snapshot = f"{table}_snapshots", "fetched_at" if source is history.PURPLE_AIR else "file_id"
-    with run.warehouse.commit(table) as commit:
-        new = commit.unseen(applied, feed, snapshot)
-        if commit.has(table) and new.isEmpty():
-            log.info("%s: no new snapshots", table)
-            return
-        side_by_side(
-            run.spark,
-            lambda: _apply(run, commit, source, to_readings(new)),
-            lambda: commit.append(applied, new.select(snapshot).distinct()),
-        )
-
-
-def _apply(run: Run, commit: Commit, source: Source, rows: DataFrame) -> None:
-    table, day, tally = table_of(source), times.day("utc_ts"), Observation()
-    is_first = not commit.has(table)
-    incoming = _incoming(run.inputs, source, rows)
-    if is_first:
-        stored = run.inputs.read("reading_history").where(F.col("source") == source.name)
-    else:
-        stored = commit.read(table, commit.days_to_read(table, incoming, day))
-    outcomes = history.outcomes(stored, history.offers(incoming)).observe(
-        tally, *[F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in history.OUTCOMES]
-    )
-    outputs = [
-        Output(table, F.col("is_final"), ["source", *source.columns, "changes"], replace_days=day),
-        Output(CHANGE_LOG, history.is_change(), history.CHANGE_LOG_COLUMNS),
-        Output(QUARANTINE, snapshots.is_refused(), history.QUARANTINE_COLUMNS),
-    ]
-    commit.split(history.versions(outcomes), *outputs)
-
-    # Spark drops the tally from a plan that it knows to be empty.
-    counts = tally.get if any(commit.written[o.table] for o in outputs) else dict.fromkeys(history.OUTCOMES, 0)
-    if not is_first:
-        counts[upsert.STORED] = 0
-    figures = [F.lit(count).cast("bigint").alias(outcome) for outcome, count in counts.items()]
-    commit.append(MERGES, run.spark.range(1, numPartitions=1).select(F.lit(source.name).alias("source"), *figures))
-    log.info("%s: %s", table, ", ".join(f"{counts[outcome]} {outcome}" for outcome in history.OUTCOMES[1:]))
-
-
-def _incoming(inputs: Tables, source: Source, rows: DataFrame) -> DataFrame:
-    outliers = inputs.read("unit_outliers") if source.takes_outlier_codes else None
-    if source is history.PURPLE_AIR:
-        return history.incoming_sensors(rows, outliers, inputs.read("sensor_names"))
-    return history.incoming_monitors(rows, outliers, [source])
+    """Apply the snapshots in ``feed`` that are new or have grown; only those go through ``to_readings``."""
+    with run.warehouse.commit(writer_of(source)) as commit:
+        tables = HistoryTables(run, commit, source)
+        new = tables.unapplied(feed)
+        if tables.merges and new.isEmpty():
+            log.info("%s: no new snapshots", writer_of(source))
+        else:
+            tables.apply(new, to_readings)
+
+
+def _merge_files(run: Run, source: Source, files: DataFrame) -> None:
+    merge(run, source, files.where(F.col("feed").isin(*source.feeds)), monitors.readings)
 
 
 def _sync(run: Run, source: Source) -> DataFrame:
     merge_fetched(run, source)
-    return run.warehouse.table(table_of(source)).select(*source.columns)
+    return read_history(run.warehouse, source).select(*source.columns)

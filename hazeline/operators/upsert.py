@@ -37,14 +37,19 @@ def with_outcomes(rows: DataFrame, keys: Sequence[str], order: Sequence[str], tr
 def versions(outcomes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows that the table held at some point; this reuses the shuffle and sort of :func:`with_outcomes`.
 
-    ``changes``, which the table's rows bring along, goes on counting the key's replacements. ``is_final``
-    marks the row that the table holds at the end.
+    ``changes`` counts the key's replacements so far. ``is_final`` marks the row that the table holds at the end.
     """
     in_order = Window.partitionBy(*keys).orderBy(*order)
-    step = F.coalesce("changes", (F.col("outcome") == UPDATED).cast("bigint"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return outcomes.where(F.col("outcome") != UNCHANGED).withColumns(
         {
-            "changes": F.sum(step).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "changes": F.count_if(F.col("outcome") == UPDATED).over(so_far),
             "is_final": F.lead("outcome").over(in_order).isNull(),
         }
     )
+
+
+def in_force(rows: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """The ``rows`` of an append-only table whose key no merge with a higher ``merge_no`` has ``withdrawn``."""
+    same = [rows[name] == withdrawn[name] for name in withdrawn.columns if name != "merge_no"]
+    return rows.join(withdrawn, [*same, rows["merge_no"] < withdrawn["merge_no"]], "left_anti")

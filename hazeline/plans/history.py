@@ -35,7 +35,7 @@ CHANGE_LOG_COLUMNS = (
     *("source", "unit_id", "utc_ts", "change_no", "changed_at"),
     *(f"{side}_{name}" for name in TRACKED for side in ("old", "new")),
 )
-QUARANTINE_COLUMNS = (*_OFFER, "reason", "content")
+REFUSAL_COLUMNS = (*_OFFER, "reason")
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def _incoming(rows: DataFrame, sources: Sequence[Source], outliers: DataFrame |
     """Label rows with their source and keep the values that it stores.
 
     A unit that the override lists give several names or statuses has as many versions of each row.
-    They are counted in ``variants`` instead of being listed, so the lists never multiply rows.
+    They are counted in ``variants``, so the lists multiply only the rows that go to :func:`every_variant`.
     """
     label = F.coalesce(*[F.when(F.col("feed").isin(*s.feeds) & F.expr(s.condition), s.name) for s in sources])
     rows = rows.withColumn("source", label).where(F.isnotnull("source"))
@@ -153,9 +153,8 @@ def _slice(key_hash: Column) -> Column:
 def offers(incoming: DataFrame) -> DataFrame:
     """One row per key and snapshot, reduced before the shuffle however many rows the key has.
 
-    A key that the merge must refuse has a ``reason``, and its lowest and highest row as JSON in ``content``.
-    Rows without a unit are told apart by their values, so that each is kept and they don't pile up on one
-    key. ``slice`` shares out the keys of each day.
+    A key that the merge must refuse has a ``reason``. Rows without a unit are told apart by their values, so
+    that they don't pile up on one key. ``slice`` shares out the keys of each day.
     """
     values = F.struct(*[name for name in incoming.columns if name not in (*_OFFER, "variants")])
     spread = F.xxhash64(F.coalesce("unit_id", F.to_json("values")), "utc_ts")
@@ -164,13 +163,8 @@ def offers(incoming: DataFrame) -> DataFrame:
         .groupBy(spread.alias("spread"), *_OFFER)
         .agg(F.min("values").alias("lowest"), F.max("values").alias("highest"), F.max("variants").alias("variants"))
     )
-    return grouped.withColumn("reason", _refusal(F.expr("lowest != highest OR variants > 1"))).select(
-        _slice(F.col("spread")).alias("slice"),
-        *_OFFER,
-        "lowest.*",
-        "reason",
-        F.when(F.isnotnull("reason"), F.to_json(F.struct("lowest", "highest", "variants"))).alias("content"),
-    )
+    reason = _refusal(F.expr("lowest != highest OR variants > 1"))
+    return grouped.select(_slice(F.col("spread")).alias("slice"), *_OFFER, "lowest.*", reason.alias("reason"))
 
 
 def refused_rows(incoming: DataFrame) -> DataFrame:
@@ -186,20 +180,50 @@ def refused_rows(incoming: DataFrame) -> DataFrame:
     return lookup(suspects, refused(suspects), _OFFER, "inner")
 
 
-def refused_keys(refused: DataFrame) -> DataFrame:
-    """Reduce :func:`refused_rows` to one row per key and snapshot, counting its different versions."""
-    keys = refused.groupBy("source", *SNAPSHOT_ORDER, "unit_id", "utc_ts", "reason")
-    return keys.agg(F.sum("variants").alias("variants"))
+def rows_of_refusals(incoming: DataFrame, refusals: DataFrame) -> DataFrame:
+    """Like :func:`refused_rows`, where a merge has already named the refused keys."""
+    return lookup(incoming, refusals.select(*_OFFER), _OFFER, "left_semi").withColumn("reason", _refusal(F.lit(True)))
+
+
+def every_variant(refused: DataFrame, outliers: DataFrame | None, names: DataFrame | None) -> DataFrame:
+    """Refused rows once for each name and status that the override lists give them."""
+    rows = refused.drop("variants").distinct()
+    if names is not None:
+        listed = names.dropna(subset="unit_id").distinct().withColumn("source", F.lit(PURPLE_AIR.name))
+        name = F.when(F.col("source") == PURPLE_AIR.name, F.col("location_name")).otherwise(F.col("site_name"))
+        rows = lookup(rows, listed, ["source", "unit_id"]).withColumn("site_name", name)
+    if outliers is not None:
+        checked = F.col("source").isin([source.name for source in SOURCES if source.takes_outlier_codes])
+        status = F.coalesce(F.nullif("unit_status", F.lit(0)), air.latency_status("latency_mins"))
+        rows = lookup(rows, outliers.dropna(subset="unit_id").distinct(), ["unit_id"])
+        rows = rows.withColumn("status", F.when(checked, status).otherwise(F.col("status")))
+    return rows.drop("location_name", "unit_status").distinct()
+
+
+def quarantined(variants: DataFrame) -> DataFrame:
+    """The rows of :func:`every_variant` with their values as JSON in ``content``, which suits every source."""
+    values = [name for name in variants.columns if name not in (*REFUSAL_COLUMNS, "created_at")]
+    return variants.select(*REFUSAL_COLUMNS, F.to_json(F.struct(values)).alias("content"))
+
+
+def refused_keys(variants: DataFrame) -> DataFrame:
+    """Reduce :func:`every_variant` to one row per key and snapshot, counting its different versions."""
+    keys = variants.groupBy("source", *SNAPSHOT_ORDER, "unit_id", "utc_ts", "reason")
+    return keys.agg(F.count("*").alias("variants"))
+
+
+def replay(inputs: DataFrame) -> DataFrame:
+    """The :func:`outcomes` of all that some keys were given: incoming rows, and stored ones with no ``fetched_at``."""
+    is_stored = F.isnull("fetched_at")
+    return outcomes(inputs.where(is_stored), offers(inputs.where(~is_stored).drop("created_at")))
 
 
 def outcomes(stored: DataFrame, all_offers: DataFrame) -> DataFrame:
     """The stored rows and the :func:`offers`, each with one of :data:`OUTCOMES`."""
-    if "changes" not in stored.columns:
-        stored = stored.withColumn("changes", F.lit(0).cast("bigint"))
     stored = stored.withColumn("slice", _slice(F.xxhash64("unit_id", "utc_ts")))
     offered = all_offers.withColumn("created_at", F.col("fetched_at"))
     shared = [name for name in offered.columns if name in stored.columns]
-    rows = stored.select(*shared, "changes").unionByName(offered, allowMissingColumns=True).repartition("slice")
+    rows = stored.select(*shared).unionByName(offered, allowMissingColumns=True).repartition("slice")
     merged = upsert.with_outcomes(rows, _MERGE_KEY, SNAPSHOT_ORDER, TRACKED)
     return merged.withColumn("outcome", F.when(F.isnull("reason"), F.col("outcome")).otherwise(REFUSED))
 
@@ -237,6 +261,17 @@ def accounts(merges: DataFrame) -> DataFrame:
     )
 
 
+def repairs(keys: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Some keys' rows before and after a merge, and whether it 'inserted', 'corrected' or left each 'unchanged'."""
+    compared = (*TRACKED, "created_at", "changes")
+    old, new = (rows.select(*KEY, F.struct(*compared).alias(side)) for rows, side in ((before, "old"), (after, "new")))
+    is_same = F.col("old").eqNullSafe(F.col("new"))
+    outcome = F.when(F.isnull("old"), upsert.INSERTED).when(is_same, upsert.UNCHANGED).otherwise("corrected")
+    pairs = [column for name in compared for column in (F.col(f"old.{name}").alias(f"old_{name}"), f"new.{name}")]
+    joined = keys.join(new, list(KEY)).join(old, list(KEY), "left")
+    return joined.select("source", "unit_id", "utc_ts", outcome.alias("outcome"), *pairs)
+
+
 def as_of(all_outcomes: DataFrame, clock: datetime) -> DataFrame:
     """Each key as it stood at ``clock``, and how often it changed afterwards."""
     is_later = F.coalesce(F.col("fetched_at") > times.moment(clock), F.lit(False))

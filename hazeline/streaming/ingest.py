@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.jobs import history as history_jobs
 from hazeline.jobs import smoke as smoke_jobs
 from hazeline.jobs.context import Run
+from hazeline.jobs.history_tables import HistoryTables, read_history, writer_of
 from hazeline.plans import history, monitors, sensors, smoke, snapshots
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks.warehouse import Commit, Output
@@ -30,19 +30,19 @@ def stream_monitor_ingest(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the low-cost sensors' history and change log up to date as whole snapshots arrive in order.
+    """Keep the low-cost sensors' history and change log up to date as snapshots arrive, in any order or parts.
 
-    This is the batch job's merge on the same tables. It knows which snapshots it has applied, so a batch
-    that comes twice changes nothing, and the two jobs can take turns.
+    This is the batch job's merge on the same tables. Rows that it was given before change nothing, so the
+    two jobs can take turns.
     """
     run, source = Run(spark, data_dir, settings), history.PURPLE_AIR
-    table = history_jobs.table_of(source)
+    writer, arriving = writer_of(source), run.inputs.stream("sensor_readings", settings.files_per_batch)
 
-    def merge(rows: DataFrame, _: int) -> None:
-        history_jobs.merge(run, source, rows, sensors.readings)
+    def merge(commit: Commit, rows: DataFrame) -> None:
+        HistoryTables(run, commit, source).apply(rows, sensors.readings)
 
-    batches.wait(batches.start(run, table, run.inputs.stream("sensor_readings", settings.files_per_batch), merge))
-    return run.warehouse.table(table).select(
+    batches.wait(batches.start(run, writer, arriving, batches.once_per_batch(run, writer, merge)))
+    return read_history(run.warehouse, source).select(
         "unit_id", "utc_ts", "raw_pm25", "corrected_pm25", "nowcast", "status", "created_at", "changes"
     )
 

@@ -1,12 +1,30 @@
 """History merges over several runs, and after failures."""
 
 import json
+import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hazeline import Warehouse
+from hazeline import Warehouse, crosscheck
 from hazeline.jobs import history
-from tests.support import assert_matches_statement, at, collection, fetched, monitor, sensor_row, stored_row, values
+from hazeline.jobs.context import Run
+from hazeline.jobs.history_tables import CHANGE_LOG, QUARANTINE, read_change_log, read_history
+from hazeline.plans.history import PURPLE_AIR, SOURCES
+from tests.awkward import AwkwardTables
+from tests.support import (
+    assert_matches_statement,
+    at,
+    collection,
+    duck,
+    fetched,
+    monitor,
+    sensor_row,
+    stored_row,
+    values,
+)
+
+VERSIONS = "history_purple_air_versions"
 
 
 def test_only_a_change_of_a_tracked_value_replaces_a_row(spark, inputs, settings, warehouse):
@@ -14,23 +32,98 @@ def test_only_a_change_of_a_tracked_value_replaces_a_row(spark, inputs, settings
     inputs.deliver("sensor_readings", sensor_row(1, 0, 1, latitude=41.0))
     merged = history.history_sync_purple_air(spark, inputs.path, settings)
     assert values(merged, "created_at", "latitude") == [(at(-48), 40.0), (at(0), 40.0)]
-    untouched_day = warehouse.table("history_purple_air", [at(-48).date()]).inputFiles()
+    untouched_day = warehouse.table(VERSIONS, [at(-48).date()]).inputFiles()
 
     inputs.deliver("sensor_readings", sensor_row(1, 0, 1.5, raw_pm25=None), sensor_row(1, 0, 2, latitude=40.000005))
     merged = history.history_sync_purple_air(spark, inputs.path, settings)
     assert values(merged, "created_at", "latitude") == [(at(-48), 40.0), (at(2), 40.00001)]
-    changes = values(warehouse.table(history.CHANGE_LOG), "change_no", "old_raw_pm25", "new_raw_pm25")
+    changes = values(read_change_log(warehouse), "change_no", "old_raw_pm25", "new_raw_pm25")
     assert changes == [(1, 10.0, None), (2, None, 10.0)]
-    assert warehouse.table("history_purple_air", [at(-48).date()]).inputFiles() == untouched_day
+    assert warehouse.table(VERSIONS, [at(-48).date()]).inputFiles() == untouched_day
+    # Half of the other day was withdrawn, so it has been written anew.
+    assert warehouse.table(VERSIONS).count() == 2
+
+
+def test_one_late_row_in_a_large_day_writes_only_its_own_key(spark, inputs, settings, warehouse):
+    inputs.deliver("sensor_readings", *[sensor_row(sensor, 0, 2, 20) for sensor in range(3_000)])
+    history.history_sync_purple_air(spark, inputs.path, settings)
+    files = set(warehouse.table(VERSIONS).inputFiles())
+    inputs.deliver("sensor_readings", sensor_row(7, 0, 1, 10))
+    merged = history.history_sync_purple_air(spark, inputs.path, settings)
+    assert values(merged.where("unit_id = '7'"), "raw_pm25", "created_at") == [(20, at(2))]
+    assert values(read_change_log(warehouse), "old_raw_pm25", "new_raw_pm25", "changed_at") == [(10, 20, at(2))]
+    assert files < set(warehouse.table(VERSIONS).inputFiles())
+    assert (merged.count(), warehouse.table(VERSIONS).count()) == (3_000, 3_001)
+
+
+def test_rows_delivered_in_any_order_and_parts_give_the_histories_of_one_run(spark, inputs, settings, warehouse):
+    tables = AwkwardTables(seed=4)
+    for name in ("reading_history", "unit_outliers", "sensor_names"):
+        inputs.deliver(name, *getattr(tables, name)())
+    feeds = {name: getattr(tables, name)() for name in ("sensor_readings", "monitor_files")}
+    for rows in feeds.values():
+        random.Random(0).shuffle(rows)
+    logged = set()
+    for part in range(3):
+        for name, rows in feeds.items():
+            inputs.deliver(name, *rows[part::3])
+        accounts = history.history_sync_all(spark, inputs.path, settings)
+        assert logged <= (logged := set(warehouse.table(CHANGE_LOG).collect()))
+
+    names = [f"history_sync_{name}" for name in ("purple_air", "permanent", "airnow_sensors", "clarity", "mobile")]
+    results = {name: read_history(warehouse, source).select(*source.columns) for name, source in zip(names, SOURCES)}
+    results |= {"history_sync_all": accounts, "history_changelog": read_change_log(warehouse)}
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda name: assert_matches_statement(results[name], name, inputs.path), results))
+    refused = duck(inputs.path, crosscheck.statement("history_key_conflicts"))
+    assert warehouse.table(QUARANTINE).count() == sum(refused["variants"].to_pylist())
+
+
+def test_the_second_part_of_a_snapshot_can_dispute_the_first(spark, inputs, settings, warehouse):
+    for part in ([sensor_row(1, 0, 1, 10), sensor_row(2, 0, 1)], [sensor_row(1, 0, 1, 11), sensor_row(3, 0, 1)]):
+        inputs.deliver("sensor_readings", *part)
+        history.history_sync_purple_air(spark, inputs.path, settings)
+    assert values(read_history(warehouse, PURPLE_AIR), "unit_id") == ["2", "3"]
+    assert values(warehouse.table(QUARANTINE), "unit_id", "reason") == [("1", "conflict")] * 2
+
+
+def test_a_repair_reports_what_each_late_reading_changed(spark, inputs, settings):
+    def file(hour, **levels):
+        return fetched(collection(*[monitor(unit, pm25=pm25) for unit, pm25 in levels.items()]), hour, feed="clarity")
+
+    inputs.deliver("monitor_files", file(1, same=5), file(3, same=5, revised=20), file(2, same=5, revised=10, new=7))
+    run = Run(spark, inputs.path, settings)
+    files = run.inputs.read("monitor_files")
+    history.merge_monitor_files(run, files.where("file_id < 3"))
+    repairs = history.repair_monitor_histories(run, files.where("file_id = 3"))
+    columns = "unit_id", "outcome", "old_raw_pm25", "raw_pm25", "created_at", "old_changes", "changes"
+    assert values(repairs, *columns) == [
+        ("new", "inserted", None, 7, at(2), None, 0),
+        ("revised", "corrected", 20, 20, at(3), 0, 1),
+        ("same", "unchanged", 5, 5, at(1), 0, 0),
+    ]
 
 
-def test_bad_keys_are_quarantined_with_their_values(spark, inputs, settings, warehouse):
-    rows = [sensor_row(sensor, 0, 1, pm25) for sensor, pm25 in [(1, 1), (1, 1), (2, 1), (2, 2), (None, 3), (None, 4)]]
-    inputs.deliver("sensor_readings", *rows)
+def test_every_variant_of_a_bad_key_is_in_both_quarantines(spark, inputs, settings, warehouse):
+    levels = [(1, 1), (1, 1), (2, 1), (2, 2), (2, 3), (3, 5), (4, 6), (None, 3), (None, 4)]
+    inputs.deliver("sensor_readings", *[sensor_row(sensor, 0, 1, pm25) for sensor, pm25 in levels])
+    inputs.deliver("sensor_names", *[{"unit_id": "3", "location_name": name} for name in "ABB"])
+    inputs.deliver("unit_outliers", *[{"unit_id": "4", "unit_status": code} for code in (0, 7, 8)])
     assert values(history.history_sync_purple_air(spark, inputs.path, settings), "unit_id") == ["1"]
-    refused = values(warehouse.table(history.QUARANTINE), "reason", "content")
-    spans = [(reason, *[json.loads(text)[end]["nowcast"] for end in ("lowest", "highest")]) for reason, text in refused]
-    assert spans == [("conflict", 1, 2), ("no_unit", 3, 3), ("no_unit", 4, 4)]
+    keys = history.history_key_conflicts(spark, inputs.path, settings)
+    assert set(values(keys, "unit_id", "reason", "variants")) == {
+        ("2", "conflict", 3),
+        ("3", "conflict", 2),
+        ("4", "conflict", 3),
+        (None, "no_unit", 2),
+    }
+    expected = {("2", pm25, None, 0) for pm25 in (1, 2, 3)} | {(None, pm25, None, 0) for pm25 in (3, 4)}
+    expected |= {("3", 5, name, 0) for name in "AB"} | {("4", 6, None, code) for code in (0, 7, 8)}
+    columns = "nowcast", "site_name", "status"
+    contents = values(warehouse.table(QUARANTINE), "unit_id", "content")
+    merged = [(unit, *map(json.loads(content).get, columns)) for unit, content in contents]
+    for found in (merged, values(warehouse.table("history_refused_rows"), "unit_id", *columns)):
+        assert (set(found), len(found)) == (expected, len(expected))
 
 
 def test_after_a_stop_finished_sources_stay_and_nothing_is_repeated(spark, inputs, settings, warehouse, monkeypatch):
@@ -47,7 +140,7 @@ def test_after_a_stop_finished_sources_stay_and_nothing_is_repeated(spark, input
     monkeypatch.setattr(Warehouse, "_publish", publish_or_stop)
     with pytest.raises(InterruptedError):
         history.history_sync_all(spark, inputs.path, settings)
-    assert values(warehouse.table(history.CHANGE_LOG), "source") == ["purple_air"]
+    assert values(read_change_log(warehouse), "source") == ["purple_air"]
 
     stop_at = "nothing"
     assert_matches_statement(history.history_changelog(spark, inputs.path, settings), "history_changelog", inputs.path)
