@@ -28,14 +28,18 @@ def feed_file_validation(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def active_sensors_approx(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store daily sketches of new snapshots; return estimates of distinct sensors and readings from all sketches."""
+    """Store daily sketches of new snapshots; return estimates of distinct sensors and readings from all sketches.
+
+    A snapshot that has grown is taken in again whole: sketches ignore repeats, and its largest count holds.
+    """
     run = Run(spark, data_dir, settings)
-    table, snapshot_log = "sensor_activity_sketches", "sensor_activity_snapshot_log"
+    table, counts, snapshot_log = "sensor_activity_sketches", "sensor_activity_counts", "sensor_activity_snapshot_log"
     with run.warehouse.commit(table) as commit:
-        rows = commit.unseen(snapshot_log, run.inputs.read("sensor_readings"), "fetched_at")
+        rows = commit.grown(snapshot_log, run.inputs.read("sensor_readings"))
         side_by_side(
             spark,
             lambda: commit.append(table, sketches.daily_activity(rows)),
-            lambda: commit.append(snapshot_log, rows.select("fetched_at").distinct()),
+            lambda: commit.append(counts, sketches.snapshot_activity(rows)),
+            lambda: commit.log_snapshots(snapshot_log, rows),
         )
-    return sketches.activity_rollup(commit.read(table))
+    return sketches.activity_rollup(commit.read(table), commit.read(counts))

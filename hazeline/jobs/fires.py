@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_GRID_CLOCK = datetime(2025, 11, 6)
 
+DETECTIONS, DETECTION_FILE_LOG = "detections", "detections_file_log"
 DETECTION_FEED = SnapshotFeed(
     "fire_detect", "fire_detects", detections.TABLE_COLUMNS, detections.parse, detections.records
 )
@@ -73,7 +74,7 @@ def detect_grid_rebuild(spark: SparkSession, data_dir: str, settings: Settings =
 def detect_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge new files into the table of distinct detections, rewriting only the days that they touch."""
     run = Run(spark, data_dir, settings)
-    table, file_log, day = "detections", "detections_file_log", times.day("utc_ts")
+    table, file_log, day = DETECTIONS, DETECTION_FILE_LOG, times.day("utc_ts")
     with run.warehouse.commit(table) as commit:
         files = commit.unseen(file_log, run.inputs.read("detect_files"))
         merged = detections.distinct_detections(files)

@@ -6,17 +6,22 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions import times
 from hazeline.jobs.context import Run
 from hazeline.jobs.snapshot_feed import SnapshotFeed
+from hazeline.operators.joins import lookup
 from hazeline.plans import air_layer, exclusions, monitors, sensors, snapshots
-from hazeline.runtime import side_by_side
+from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
-from hazeline.sinks.warehouse import Output
+from hazeline.sinks.warehouse import Commit, Output
+from hazeline.sources import sensor_csv
 from hazeline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-SENSOR_SNAPSHOTS = "purple_air_snapshots"
+SENSOR_SNAPSHOTS, SENSOR_QUARANTINE = "purple_air_snapshots", "purple_air_quarantine"
+SENSOR_FILE_LOG, SENSOR_FILE_QUARANTINE = "purple_air_file_log", "purple_air_file_quarantine"
+_SENSOR_SNAPSHOT_LOG = "purple_air_snapshot_log"
 
 _CURRENT_MONITOR_TABLES = {
     "airnow": "airnow_monitors",
@@ -55,44 +60,72 @@ def _load_monitors(run: Run, name: str) -> DataFrame:
 def monitor_current_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the four monitor tables that the map reads up to date, without archiving; return them as one."""
     run = Run(spark, data_dir, settings)
-    files = run.inputs.read("monitor_files")
-    checked = monitors.check(files)
+    files = materialize(monitors.in_force(run.inputs.read("monitor_files")))
     columns = ["sector_id", "file_id", "pos", "fetched_at", "unit_id", "latitude", "longitude", "utc_ts"]
     columns += ["raw_pm25", "nowcast", "site_name", "aqi", "latency_mins", "status"]
 
     def refresh(name: str) -> DataFrame:
-        own = F.col("feed") == name
-        current = MONITOR_FEEDS[name].refresh_current(run.warehouse, files.where(own), checked.where(own))
+        current = MONITOR_FEEDS[name].refresh_current(run.warehouse, files.where(F.col("feed") == name))
         return current.select(F.lit(name).alias("feed"), *columns)
 
     return reduce(DataFrame.union, side_by_side(spark, *[partial(refresh, name) for name in MONITOR_FEEDS]))
 
 
 def purple_air_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Load the low-cost sensor snapshots not seen before; return all readings with AQI, latency and status.
+    """Load the low-cost sensor rows not seen before; return all readings with AQI, latency and status.
 
-    The current table, ``purple_air``, holds the newest snapshot.
+    A snapshot may arrive in parts, over several runs. The current table, ``purple_air``, holds the newest.
+    From a folder of CSV files, every file is accounted for in ``purple_air_file_log``, and those that
+    cannot be read are quarantined.
     """
-    run = Run(spark, data_dir, settings)
-    snapshot_log, quarantine, current = "purple_air_snapshot_log", "purple_air_quarantine", "purple_air"
+    run, current = Run(spark, data_dir, settings), "purple_air"
     with run.warehouse.commit(sensors.FEED) as commit:
-        rows = commit.unseen(snapshot_log, run.inputs.read("sensor_readings"), "fetched_at")
-        records = sensors.records(rows)
-        loaded = Output(SENSOR_SNAPSHOTS, ~snapshots.is_refused(), sensors.TABLE_COLUMNS)
-        refused = Output(quarantine, snapshots.is_refused(), sensors.QUARANTINE_COLUMNS)
-
-        def refresh_current() -> None:
-            commit.append(snapshot_log, rows.groupBy("fetched_at").agg(F.count("*").alias("rows")))
-            if commit.written[snapshot_log] or not commit.has(current):
-                readings = commit.with_stored(current, records.where(loaded.where).select(*loaded.columns))
-                newest = commit.read(snapshot_log).agg(F.max("fetched_at")).scalar()
-                commit.replace(current, readings.where(F.col("fetched_at") == newest))
-
-        side_by_side(spark, lambda: commit.split(records, loaded, refused), refresh_current)
-    log.info("%s: read %d rows", sensors.FEED, commit.written[SENSOR_SNAPSHOTS] + commit.written[quarantine])
+        files = run.inputs.fetched_files("sensor_readings")
+        rows, records = _new_sensor_rows(run.inputs, commit) if files is None else _new_sensor_files(files, commit)
+        loaded = Output(SENSOR_SNAPSHOTS, ~snapshots.is_refused(), sensors.TABLE_COLUMNS, times.day("fetched_at"))
+        refused = Output(SENSOR_QUARANTINE, snapshots.is_refused(), sensors.QUARANTINE_COLUMNS)
+        side_by_side(
+            spark,
+            lambda: commit.split(records, loaded, refused),
+            lambda: commit.log_snapshots(_SENSOR_SNAPSHOT_LOG, rows),
+        )
+        if commit.written[_SENSOR_SNAPSHOT_LOG] or not commit.has(current):
+            is_newest = F.col("fetched_at") == commit.read(_SENSOR_SNAPSHOT_LOG).agg(F.max("fetched_at")).scalar()
+            commit.replace(current, commit.with_stored(current, commit.added(SENSOR_SNAPSHOTS)).where(is_newest))
+    log.info("%s: read %d rows", sensors.FEED, commit.written[SENSOR_SNAPSHOTS] + commit.written[SENSOR_QUARANTINE])
     return commit.read(SENSOR_SNAPSHOTS)
 
 
+def _new_sensor_rows(inputs: Tables, commit: Commit) -> tuple[DataFrame, DataFrame]:
+    """The rows of the snapshots that are new or have grown, and those of their records that aren't stored yet."""
+    rows = commit.grown(_SENSOR_SNAPSHOT_LOG, inputs.read("sensor_readings"))
+    records = sensors.records(rows)
+    if not commit.has(SENSOR_SNAPSHOTS):
+        return rows, records
+    begun = materialize(commit.read(_SENSOR_SNAPSHOT_LOG).select("fetched_at").intersect(rows.select("fetched_at")))
+    if begun.isEmpty():
+        return rows, records
+    days = commit.days_to_read(SENSOR_SNAPSHOTS, begun, times.day("fetched_at"))
+    stored = commit.read(SENSOR_SNAPSHOTS, days), commit.read(SENSOR_QUARANTINE)
+    loaded, refused = (
+        records.where(kind).select(table.columns).exceptAll(lookup(table, begun, ["fetched_at"], "left_semi"))
+        for table, kind in zip(stored, (~snapshots.is_refused(), snapshots.is_refused()))
+    )
+    return rows, loaded.unionByName(refused, allowMissingColumns=True)
+
+
+def _new_sensor_files(files: DataFrame, commit: Commit) -> tuple[DataFrame, DataFrame]:
+    """Log the CSV files not seen before and quarantine the unusable ones; their records are all new."""
+    records = materialize(sensors.records(sensor_csv.rows(commit.unseen(SENSOR_FILE_LOG, files))))
+    unusable = records.where(F.col("verdict") != "ok").select(*sensors.FILE_KEY, "body")
+    side_by_side(
+        files.sparkSession,
+        lambda: commit.append(SENSOR_FILE_LOG, sensors.file_accounts(records)),
+        lambda: commit.append(SENSOR_FILE_QUARANTINE, unusable),
+    )
+    return (records.where(F.isnotnull("pos")),) * 2
+
+
 def exclusion_lists_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Load both exclusion lists; return the entries of all versions, marking those in force."""
     run = Run(spark, data_dir, settings)

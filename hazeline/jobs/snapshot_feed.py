@@ -1,6 +1,6 @@
 """Load a feed whose files are full snapshots of a sector. A feed ``name`` has these tables:
 
-- ``<name>_snapshots``: the rows of all its files
+- ``<name>_snapshots``: the rows of all its files, stored by the day of their fetch
 - ``<name>_quarantine``: the files and features that were refused, with the reason
 - ``<name>_file_log``: one row per file seen, which lets a later run skip it unparsed
 - its current table: each sector's rows from its last accepted file
@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from hazeline.functions import times
 from hazeline.plans import snapshots
 from hazeline.sinks.warehouse import Commit, Output, Warehouse
 from hazeline.sources.schemas import FILE_COLUMNS
@@ -48,7 +49,7 @@ class SnapshotFeed:
             )
             commit.split(
                 self.records(parsed),
-                Output(self.snapshots_table, snapshots.is_loaded(), self.columns),
+                Output(self.snapshots_table, snapshots.is_loaded(), self.columns, times.day("fetched_at")),
                 Output(quarantine, snapshots.is_refused(), snapshots.QUARANTINE_COLUMNS),
                 Output(file_log, F.col("opens_file"), [*FILE_COLUMNS, "verdict", "accepted", "elements"]),
             )
@@ -61,11 +62,11 @@ class SnapshotFeed:
                 log.warning("%s: ignored text after the document in %d files; see %s", self.name, recovered, file_log)
         return commit
 
-    def refresh_current(self, warehouse: Warehouse, files: DataFrame, checked: DataFrame) -> DataFrame:
-        """Bring only the current table up to date, and return it. ``checked`` says which files are ``accepted``."""
+    def refresh_current(self, warehouse: Warehouse, files: DataFrame) -> DataFrame:
+        """Bring only the current table up to date from ``files`` that are known to be accepted, and return it."""
         with warehouse.commit(self.name) as commit:
-            promoted = self._promote(commit, checked)
-            records = self.records(self.parse(snapshots.of_files(files, promoted)))
+            promoted = self._promote(commit, files.withColumn("accepted", F.lit(True)))
+            records = self.records(self.parse(files.join(promoted, "file_id", "left_semi")))
             self._show(commit, promoted, records.where(snapshots.is_loaded()).select(*self.columns))
         return commit.read(self.current_table)
 

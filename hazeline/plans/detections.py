@@ -87,9 +87,9 @@ def _spot(feature: Column, pos: Column) -> Column:
 
 
 def current(files: DataFrame) -> DataFrame:
-    """The detections of each sector's last unbroken file; only those files are parsed in full."""
+    """The detections of each sector's last unbroken file; older files are not parsed."""
     unbroken = documents.features("body", documents.ANY_FEATURE, ignore_trailing_text=True).isNotNull()
-    newest = snapshots.in_force(files, with_costly_columns(files, accepted=unbroken))
+    newest = snapshots.in_force(files, lambda some: with_costly_columns(some, accepted=unbroken))
     return records(parse(newest)).where(snapshots.is_loaded()).select(*TABLE_COLUMNS)
 
 

@@ -93,9 +93,14 @@ def readings(files: DataFrame) -> DataFrame:
     return records(parse(files)).where(F.isnotnull("utc_ts")).select("feed", *TABLE_COLUMNS["airnow"])
 
 
+def in_force(files: DataFrame) -> DataFrame:
+    """Each feed's and sector's last accepted file."""
+    return snapshots.in_force(files, check, ["feed", "sector_id"])
+
+
 def current(files: DataFrame) -> DataFrame:
-    """The readings of each feed's and sector's last accepted file; only those files are parsed in full."""
-    return readings(snapshots.in_force(files, check(files), ["feed", "sector_id"]))
+    """The readings of each feed's and sector's last accepted file; older files are not parsed."""
+    return readings(in_force(files))
 
 
 def rosters(files: DataFrame) -> DataFrame:

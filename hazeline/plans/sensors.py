@@ -17,6 +17,7 @@ _ORIGIN = ("fetched_at", "unit_id", "latitude", "longitude")
 _VALUES = ("corrected_pm25", "nowcast", "timezone", "raw_pm25")
 TABLE_COLUMNS = (*_ORIGIN, "utc_ts", *_VALUES, "aqi", "latency_mins", "status")
 QUARANTINE_COLUMNS = (*_ORIGIN, "time_text", *_VALUES, "reason")
+FILE_KEY = ("file_id", "path", "fetched_at", "verdict")
 
 FLATLINE_HOURS, FLATLINE_READINGS = 6, 4
 JITTER_KM = 0.5
@@ -52,6 +53,18 @@ def readings(rows: DataFrame) -> DataFrame:
     return records(rows).where(F.isnotnull("utc_ts")).select(*TABLE_COLUMNS)
 
 
+def file_accounts(file_records: DataFrame) -> DataFrame:
+    """What each CSV file brought, from the :func:`records` of its rows. The maxima reveal swapped columns."""
+    is_loaded = snapshots.is_loaded()
+    measured = ("utc_ts", "latitude", "longitude", "raw_pm25", "corrected_pm25", "aqi")
+    return file_records.groupBy(*FILE_KEY).agg(
+        F.count("pos").alias("rows_read"),
+        F.count_if(is_loaded).alias("rows_loaded"),
+        F.count_distinct(F.when(is_loaded, F.col("unit_id"))).alias("sensors"),
+        *[F.max(F.when(is_loaded, F.col(name))).alias(f"max_{name}") for name in measured],
+    )
+
+
 def newest_snapshot(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("fetched_at") == rows.agg(F.max("fetched_at")).scalar())
 

@@ -1,6 +1,6 @@
 """Estimates over the raw sensor archive. Each task sends one summary of fixed size per group."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hazeline.functions import sphere, times
@@ -28,24 +28,30 @@ def pm25_quantiles(rows: DataFrame) -> DataFrame:
     )
 
 
+def _by_zone_and_day(rows: DataFrame, *more: str) -> GroupedData:
+    zone = F.coalesce("timezone", F.lit("(none)"))
+    return sensors.identified(rows).groupBy(zone.alias("zone_name"), times.day("fetched_at").alias("fetch_date"), *more)
+
+
 def daily_activity(rows: DataFrame) -> DataFrame:
     """Per time zone and day, sketches of the distinct sensors and readings; any period can be merged from them."""
-    zone = F.coalesce("timezone", F.lit("(none)"))
-    return (
-        sensors.identified(rows)
-        .groupBy(zone.alias("zone_name"), times.day("fetched_at").alias("fetch_date"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("sensor_index", DISTINCT_LOG2_REGISTERS).alias("sensors"),
-            F.hll_sketch_agg(F.xxhash64("sensor_index", "utc_ts"), DISTINCT_LOG2_REGISTERS).alias("readings"),
-        )
+    return _by_zone_and_day(rows).agg(
+        F.hll_sketch_agg("sensor_index", DISTINCT_LOG2_REGISTERS).alias("sensors"),
+        F.hll_sketch_agg(F.xxhash64("sensor_index", "utc_ts"), DISTINCT_LOG2_REGISTERS).alias("readings"),
     )
 
 
-def activity_rollup(daily: DataFrame) -> DataFrame:
-    """Estimates from :func:`daily_activity` sketches by zone and day (level 0), by zone (1) and in all (2)."""
+def snapshot_activity(rows: DataFrame) -> DataFrame:
+    """The exact rows per time zone and snapshot."""
+    return _by_zone_and_day(rows, "fetched_at").agg(F.count("*").alias("row_count"))
+
+
+def activity_rollup(daily: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Merge :func:`daily_activity` and :func:`snapshot_activity` by zone and day (level 0), zone (1) and in all (2)."""
+    counts = snapshots.groupBy("zone_name", "fetch_date", "fetched_at").agg(F.max("row_count").alias("row_count"))
     return (
-        daily.rollup("zone_name", "fetch_date")
+        daily.unionByName(counts, allowMissingColumns=True)
+        .rollup("zone_name", "fetch_date")
         .agg(
             F.bit_count(F.grouping_id()).alias("level"),
             F.sum("row_count").alias("row_count"),

@@ -4,6 +4,8 @@ Satellites see no smoke at night, so an empty file doesn't mean clear skies. A s
 on the map until a file brings new ones, or until they are too old.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from hazeline.functions.text import DENSITY_CLASSES, density_class
 from hazeline.functions.values import last_per_key, reused, value_counts
 from hazeline.operators.ordered import largest, with_preceding
 from hazeline.plans import snapshots
-from hazeline.runtime import materialize, with_costly_columns
+from hazeline.runtime import materialize, side_by_side, with_costly_columns
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sources import documents
 from hazeline.sources.schemas import FILE_COLUMNS, SNAPSHOT_ORDER
@@ -228,6 +230,27 @@ def still_shown(rows: DataFrame, all_runs: DataFrame) -> DataFrame:
     return rows.join(held, F.col("file_id") == F.col("table_file_id")).drop("table_file_id")
 
 
+def last_runs(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each sector's last run that didn't fail, without parsing the whole archive."""
+    return snapshots.newest(replay(_deciding_files(files), settings))
+
+
+def current(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The plumes shown after each sector's last file, without parsing the whole archive."""
+    deciding = _deciding_files(files)
+    return still_shown(plumes(deciding), replay(deciding, settings))
+
+
+def _deciding_files(files: DataFrame) -> DataFrame:
+    """A sector's last file with plumes and its last two accepted ones settle what its last run did."""
+
+    def with_plumes(some: DataFrame) -> DataFrame:
+        return parse(some).withColumn("accepted", F.col("verdict") == "ok")
+
+    searches = partial(snapshots.in_force, files, parse, count=2), partial(snapshots.in_force, files, with_plumes)
+    return materialize(DataFrame.union(*side_by_side(files.sparkSession, *searches)).distinct())
+
+
 def status_documents(all_runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each run that didn't fail, the document that tells map users how fresh the layer is."""
     return all_runs.where("accepted").select(

@@ -8,9 +8,9 @@ record that is refused has a ``reason`` and its ``content``. One pass over the r
 the table, the quarantine and the log of files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, times
@@ -20,6 +20,9 @@ from hazeline.sources.schemas import FILE_COLUMNS, SNAPSHOT_ORDER
 
 QUARANTINE_COLUMNS = (*FILE_COLUMNS, "pos", "reason", "content")
 
+# How many of each sector's newest files are parsed at first, and by what factor that grows where none will do.
+FIRST_TRIES, MORE_TRIES = 4, 8
+
 
 def itemized(parsed: DataFrame, elements: str) -> DataFrame:
     """One row per ``item`` of an array, with its ``pos``. Every file has a row, and one that ``opens_file``."""
@@ -53,15 +56,36 @@ def newest(files: DataFrame, keys: Sequence[str] = ("sector_id",)) -> DataFrame:
 def of_files(rows: DataFrame, chosen: DataFrame) -> DataFrame:
     """The ``rows`` of the files in ``chosen``, which should be a stored table so that its size is known.
 
-    Chosen files are mostly recent, so their smallest id lets the scan skip the rest of a long archive.
+    Chosen files are mostly recent, so their earliest time lets the scan skip the rest of a long archive.
     """
-    recent = rows.where(F.col("file_id") >= chosen.agg(F.min("file_id")).scalar())
-    return recent.join(chosen, "file_id", "left_semi")
+    first = F.lit(chosen.agg(F.min("fetched_at").cast("string")).first()[0]).cast("timestamp_ntz")
+    return rows.where(F.col("fetched_at") >= first).join(chosen, "file_id", "left_semi").select(rows.columns)
+
 
+def in_force(
+    files: DataFrame, check: Callable[[DataFrame], DataFrame], keys: Sequence[str] = ("sector_id",), count: int = 1
+) -> DataFrame:
+    """Each sector's last ``count`` files that ``check`` marks as ``accepted``, without checking the whole archive.
 
-def in_force(files: DataFrame, checked: DataFrame, keys: Sequence[str] = ("sector_id",)) -> DataFrame:
-    """The ``files`` that are the :func:`newest` of ``checked``. They are picked by id, so no body is sorted."""
-    return of_files(files, materialize(newest(checked, keys).select("file_id")))
+    Files are ranked by their ids and times alone, and only the newest few are checked. The search goes
+    further back, as far as it must, only for the sectors in which too few of them were accepted.
+    """
+    keys, order = list(keys), F.struct(*SNAPSHOT_ORDER)
+    place = F.row_number().over(Window.partitionBy(keys).orderBy(*map(F.desc, SNAPSHOT_ORDER)))
+    waiting, found, tried, tries = files.select(*keys, *SNAPSHOT_ORDER), None, 0, FIRST_TRIES
+    while True:
+        chosen = materialize(waiting.withColumn("place", place).where(F.col("place") <= tries))
+        checked = materialize(check(of_files(files, chosen)).select(*files.columns, "accepted"))
+        found = checked if found is None else found.union(checked)
+        tried += tries
+        is_lacking = (F.count_if("accepted") < count) & (F.count("*") == tried)
+        lacking = found.groupBy(keys).agg(F.min(order).alias("earliest"), is_lacking.alias("is_lacking"))
+        lacking = lacking.where("is_lacking")
+        if lacking.isEmpty():
+            ranked = found.where("accepted").withColumn("place", place)
+            return ranked.where(F.col("place") <= count).select(files.columns)
+        waiting = files.select(*keys, *SNAPSHOT_ORDER).join(lacking, keys).where(order < F.col("earliest"))
+        tries *= MORE_TRIES
 
 
 def with_aqi_and_status(readings: DataFrame, clock: Column | str = "fetched_at") -> DataFrame:

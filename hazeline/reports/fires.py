@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazeline.jobs.context import Run
+from hazeline.jobs.fires import DETECTION_FILE_LOG, DETECTIONS
 from hazeline.plans import detections, fire_events, fires, perimeters
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sources.tables import Tables
@@ -16,7 +18,12 @@ def _reports(spark: SparkSession, data_dir: str, settings: Settings) -> DataFram
 
 
 def _detections(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return detections.distinct_detections(Tables(spark, data_dir, settings.sources).read("detect_files"))
+    """Where the warehouse has an archive of detections, only the files that it lacks are parsed."""
+    files = Tables(spark, data_dir, settings.sources).read("detect_files")
+    if settings.warehouse and (archive := Run(spark, data_dir, settings).warehouse.view(DETECTIONS)).has(DETECTIONS):
+        recent = detections.distinct_detections(archive.unseen(DETECTION_FILE_LOG, files))
+        return detections.merge(archive.with_stored(DETECTIONS, recent))
+    return detections.distinct_detections(files)
 
 
 def perimeter_dissolve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -6,64 +6,80 @@ Every file is one snapshot. Its path says what the table's other columns would::
     monitor_files/feed=airnow/sector_id=7/latest_20251103_010500Z.geojson
     exclusion_files/list_name=qc/sector_id=7/list_20251103_000000Z.json
 
-Without a time in its name a file counts as fetched when it was last modified, and without a
-``sector_id=`` folder it belongs to sector 0.
+Without a time in its name, or in a ``fetched_at=`` folder, a file counts as fetched when it was last
+modified. Without a ``sector_id=`` folder it belongs to sector 0. Its id is a hash of its path and time,
+so files of one sector and moment take effect in an arbitrary but fixed order. A sensor snapshot may be
+several files.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import re
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hazeline.functions import times
+from hazeline.sources import sensor_csv
 from hazeline.sources.schemas import SCHEMAS
+from hazeline.storage import Storage
 
 FEEDS = ("sensor_readings", "monitor_files", "detect_files", "smoke_files", "exclusion_files")
 
-_TIME_IN_NAME = r"^.*(\d{4})(\d\d)(\d\d)[_T](\d\d)(\d\d)(\d\d)Z[^/]*$"
-
-
-def read(reader: DataFrameReader | DataStreamReader, name: str, folder: str) -> DataFrame:
-    """The feed ``name`` from the files below ``folder``, through a batch or a stream reader."""
-    reader = reader.option("recursiveFileLookup", True)
-    schema = StructType.fromDDL(SCHEMAS[name])
-    rows = _sensor_rows(reader, folder) if name == "sensor_readings" else _documents(reader, folder)
-    return rows.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
-
-
-def _last_modified() -> Column:
-    return times.in_utc("_metadata.file_modification_time")
+_TIME = r"(\d{4})(\d\d)(\d\d)[_T](\d\d)(\d\d)(\d\d(?:\.\d+)?)Z"
+_NO_HOST = r"^(\w+:)//(?=/)"
 
 
-def _fetched_at() -> Column:
-    named = times.parse_time(F.regexp_replace("_metadata.file_name", _TIME_IN_NAME, "$1-$2-$3 $4:$5:$6"))
-    return F.coalesce(named, _last_modified())
+def read(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """One row per file below ``folder``, through a batch or a stream reader. Neither sees files of zero bytes."""
+    return _described(_contents(reader, folder))
 
 
-def _folder_value(name: str) -> Column:
-    return F.nullif(F.regexp_extract("_metadata.file_path", f"/{name}=([^/]+)/", 1), F.lit(""))
+def listed(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read`, with the files of zero bytes added from the listing that Spark has made anyway."""
+    contents = _contents(spark.read, folder)
+    paths = pa.array([re.sub(_NO_HOST, r"\1", path) for path in contents.inputFiles()], pa.string())
+    unread = spark.createDataFrame(pa.table({"path": paths})).join(contents, "path", "left_anti").collect()
+    if not unread:
+        return _described(contents)
+    storage = Storage(spark, folder)
+    empty = pa.Table.from_pylist([{"path": path, "ms": storage.modified_millis(unquote(path))} for (path,) in unread])
+    return _described(contents.union(spark.createDataFrame(empty).select("path", F.timestamp_millis("ms"), F.lit(b""))))
 
 
-def _sensor_rows(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """A header that differs from the declared columns fails the read; unreadable values are null."""
-    declared = [field for field in StructType.fromDDL(SCHEMAS["sensor_readings"]) if field.name != "fetched_at"]
-    rows = reader.csv(folder, schema=StructType(declared), header=True, enforceSchema=False, escape='"')
-    return rows.withColumn("fetched_at", _fetched_at())
+def as_table(name: str, files: DataFrame) -> DataFrame:
+    """Fetched files with the columns of the feed's table."""
+    rows = sensor_csv.rows(files).where(F.isnotnull("pos")) if name == "sensor_readings" else files
+    fields = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields])
 
 
-def _documents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+def _contents(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return (
-        reader.format("binaryFile")
-        .schema(schema)
-        .load(folder)
-        .select(
-            F.xxhash64("path", _fetched_at()).alias("file_id"),
-            F.coalesce(_folder_value("sector_id"), F.lit("0")).alias("sector_id"),
-            _fetched_at().alias("fetched_at"),
-            _last_modified().alias("last_modified"),
-            _folder_value("feed").alias("feed"),
-            _folder_value("list_name").alias("list_name"),
-            F.col("content").alias("body"),
-        )
+    files = reader.option("recursiveFileLookup", True).format("binaryFile").schema(schema).load(folder)
+    path = F.regexp_replace("_metadata.file_path", _NO_HOST, "$1")
+    return files.select(path.alias("path"), "modificationTime", "content")
+
+
+def _described(contents: DataFrame) -> DataFrame:
+    def folder_value(name: str) -> Column:
+        return F.nullif(F.regexp_extract("path", f"/{name}=([^/]+)/", 1), F.lit(""))
+
+    def time_in(text: Column) -> Column:
+        stamp = F.regexp_extract(text, f".*({_TIME})", 1)
+        return F.regexp_replace(stamp, _TIME, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+
+    modified = times.in_utc("modificationTime")
+    fetched_at = F.coalesce(time_in(F.substring_index("path", "/", -1)), time_in(folder_value("fetched_at")), modified)
+    return contents.select(
+        F.xxhash64("path", fetched_at).alias("file_id"),
+        "path",
+        F.coalesce(folder_value("sector_id"), F.lit("0")).alias("sector_id"),
+        fetched_at.alias("fetched_at"),
+        modified.alias("last_modified"),
+        folder_value("feed").alias("feed"),
+        folder_value("list_name").alias("list_name"),
+        F.col("content").cast("string").alias("body"),
     )

@@ -45,7 +45,7 @@ class Tables:
             return _missing_as_null(database.read(self._spark, name, self._sources[name]))
         path = self._path(name)
         if self._is_raw(name, path):
-            return _missing_as_null(raw_files.read(self._spark.read, name, path))
+            return _missing_as_null(raw_files.as_table(name, raw_files.listed(self._spark, path)))
         return _missing_as_null(self._spread(self._spark.read.schema(SCHEMAS[name]).parquet(path), name, path))
 
     def read_checked(self, name: str) -> DataFrame:
@@ -64,12 +64,18 @@ class Tables:
         # Spark would otherwise ignore a file that turns up dated a week before the newest.
         reader = reader.option("maxFileAge", "36500d")
         if self._is_raw(name, path):
-            return _missing_as_null(raw_files.read(reader, name, path))
+            return _missing_as_null(raw_files.as_table(name, raw_files.read(reader, path)))
         # A plain path must be a folder, whereas a pattern may also match a single file.
         folder, _, last = path.rpartition("/")
         rows = reader.schema(SCHEMAS[name]).parquet(f"{folder or '.'}/{{{last}}}")
         return _missing_as_null(self._spread(rows, name, path))
 
+    def fetched_files(self, name: str) -> DataFrame | None:
+        """One row per file if the feed is a folder of files as they were fetched, and otherwise None."""
+        if self._is_in_database(name) or not self._is_raw(name, self._path(name)):
+            return None
+        return raw_files.listed(self._spark, self._path(name))
+
     def _is_in_database(self, name: str) -> bool:
         return isinstance(self._sources.get(name), DatabaseTable)
 
@@ -90,7 +96,8 @@ class Tables:
         """Share out a costly table whose splits would leave most cores idle; larger ones aren't shuffled."""
         if name not in _COSTLY_TABLES:
             return rows
-        size, cores = Storage(self._spark, path).size(path), self._spark.sparkContext.defaultParallelism
+        cores = self._spark.sparkContext.defaultParallelism
+        size = Storage(self._spark, path).size_of_few(path, most_files=cores) or 0
         tasks, splits = min(cores, size // _COSTLY_BYTES_PER_TASK), size // _SMALLEST_SPLIT_BYTES + 1
         if tasks <= 2 * splits:
             return rows

@@ -11,6 +11,9 @@ import pytest
 
 from hazeline.__main__ import main
 from hazeline.jobs import feed_health, fires, outlooks, readings, runner
+from hazeline.plans import monitors, snapshots
+from hazeline.reports.fires import detect_tile_pyramid
+from hazeline.sources.tables import Tables
 from tests.support import (
     assert_matches_statement,
     at,
@@ -62,6 +65,40 @@ def test_a_late_sensor_snapshot_is_stored_but_not_shown(spark, inputs, settings,
     assert values(warehouse.table("purple_air"), "unit_id") == [1]
 
 
+def test_a_sensor_snapshot_that_comes_in_parts_is_loaded_and_counted_whole(spark, inputs, settings, warehouse):
+    timeless = sensor_row(9, 0, 1, utc_ts="noon")
+    for part in ([sensor_row(1, 0, 1), timeless], [sensor_row(1, 0, 1), sensor_row(2, 0, 1), timeless], []):
+        inputs.deliver("sensor_readings", *part)
+        loaded = readings.purple_air_load(spark, inputs.path, settings)
+        activity = feed_health.active_sensors_approx(spark, inputs.path, settings)
+    assert values(loaded, "unit_id") == values(warehouse.table("purple_air"), "unit_id") == [1, 1, 2]
+    assert values(warehouse.table("purple_air_quarantine"), "unit_id") == [9, 9]
+    assert values(activity, "level", "row_count", "sensors") == [(level, 3, 2) for level in range(3)]
+
+
+def test_only_as_many_files_are_parsed_as_it_takes_to_find_each_sectors_last_good_one(spark, inputs):
+    def last_good():
+        parsed = []
+
+        def check(files):
+            parsed.append(files.count())
+            return monitors.check(files)
+
+        found = snapshots.in_force(Tables(spark, inputs.path).read("monitor_files"), check)
+        return values(found, "sector_id", "fetched_at"), sum(parsed)
+
+    def deliver(body, hours, sectors):
+        files = [fetched(body, hour, sector, feed="clarity") for hour in hours for sector in sectors]
+        inputs.deliver("monitor_files", *files)
+
+    deliver(collection(monitor("a")), range(-300, 1), [1, 2])
+    deliver("Bad gateway", range(1, 51), [2, 3])
+    found, parsed = last_good()
+    assert found == [(1, at(0)), (2, at(0))]
+    deliver(collection(monitor("a")), range(-900, -300), [1, 2])
+    assert last_good() == (found, parsed)
+
+
 def test_an_empty_list_lifts_id_exclusions_but_not_quality_records(spark, inputs, settings, warehouse):
     for hour, ids, records in [(0, '["0012"]', '[{"unit_id": 34, "unit_type": "sensor"}]'), (1, "[]", "[]")]:
         inputs.deliver("exclusion_files", fetched(ids, hour, list_name="purple_air"))
@@ -92,6 +129,11 @@ def test_the_detection_archive_counts_each_file_once(spark, inputs, settings):
         archive = fires.detect_archive(spark, inputs.path, settings)
     assert_matches_statement(archive, "detect_archive", inputs.path)
 
+    inputs.deliver("detect_files", fetched(collection(spot(), spot(41.0)), 26))
+    report = detect_tile_pyramid(spark, inputs.path, settings)
+    assert set(archive.inputFiles()) < set(report.inputFiles())
+    assert_matches_statement(report, "detect_tile_pyramid", inputs.path)
+
 
 def test_validation_spots_a_redelivery_in_a_later_run(spark, inputs, settings, warehouse):
     for _ in range(2):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.jobs import readings
+from hazeline.jobs.feed_health import feed_file_validation
 from hazeline.sources import documents
 from hazeline.sources.tables import Tables
 from hazeline.streaming import ingest
@@ -70,6 +71,53 @@ def test_sensor_snapshots_as_csv_files(spark, tmp_path, settings, warehouse):
     assert values(warehouse.table("purple_air_quarantine"), "unit_id", "reason") == [(2, "unreadable_time")]
 
 
+def test_csv_columns_are_found_by_name_and_bad_files_stop_nothing(spark, inputs, tmp_path, settings, warehouse):
+    names = "sensor_index,latitude,longitude,utc_ts,epa_pm25,epa_nowcast,timezone,raw_pm25"
+    backwards = ",".join(reversed(names.split(",")))
+    deliveries = [
+        {
+            "a": f'\ufeff{names}\r\n1,40,-120,2025-11-03 00:00:00,5,6,"",7\r\n3,,,soon,,,5" tube,\r\n',
+            "empty": "",
+            "error page": "Bad gateway",
+            "short": names.replace("utc_ts,", ""),
+        },
+        {
+            "b": f'note,{backwards}\n"two\nlines, ""quoted""",8,"A,""B""",6,5,2025-11-03 00:00:00,-121,41,2',
+            "none": names,
+        },
+        {},
+    ]
+    (folder := tmp_path / "sensor_readings" / "fetched_at=20251103_010000Z").mkdir(parents=True)
+    for files in deliveries:
+        for name, body in files.items():
+            (folder / name).write_bytes(body.encode())
+        loaded = readings.purple_air_load(spark, str(tmp_path), settings)
+    for table in (loaded, warehouse.table("purple_air")):
+        rows = values(table, "unit_id", "fetched_at", "latitude", "timezone", "raw_pm25")
+        assert rows == [(1, at(1), 40, "", 7), (2, at(1), 41, 'A,"B"', 8)]
+    log = warehouse.table(readings.SENSOR_FILE_LOG).withColumn("name", F.url_decode(F.substring_index("path", "/", -1)))
+    assert values(log, "name", "verdict", "rows_read", "rows_loaded") == [
+        ("a", "ok", 2, 1),
+        ("b", "ok", 1, 1),
+        ("empty", "empty", 0, 0),
+        ("error page", "missing_columns", 0, 0),
+        ("none", "ok", 0, 0),
+        ("short", "missing_columns", 0, 0),
+    ]
+    set_aside = warehouse.table(readings.SENSOR_FILE_QUARANTINE)
+    assert values(set_aside, "body") == ["", "Bad gateway", deliveries[0]["short"]]
+    settings = replace(settings, sources={"sensor_readings": str(folder.parent)})
+    assert values(ingest.stream_history_upsert(spark, inputs.path, settings), "unit_id") == ["1", "2"]
+
+
+def test_a_file_of_zero_bytes_gets_a_verdict(spark, inputs, tmp_path, settings):
+    (folder := tmp_path / "fetched").mkdir()
+    (folder / "smoke_20251103_010000Z.geojson").touch()
+    (folder / "smoke_20251103_020000Z.geojson").write_text(collection())
+    verdicts = feed_file_validation(spark, inputs.path, replace(settings, sources={"smoke_files": str(folder)}))
+    assert values(verdicts, "fetched_at", "verdict") == [(at(1), "broken"), (at(2), "empty")]
+
+
 def test_monitor_snapshots_as_geojson_files_in_a_folder_of_their_own(spark, tmp_path, settings):
     folder = tmp_path / "fetched" / "feed=clarity" / "sector_id=7"
     folder.mkdir(parents=True)
