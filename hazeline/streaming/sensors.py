@@ -12,6 +12,8 @@ from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks.warehouse import Commit
 from hazeline.streaming import batches
 
+_WATERMARK_MINUTES = air.LATE_MINUTES + 1
+
 
 def stream_sensor_latest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep each sensor's newest reading, whatever order rows come in; return them with their staleness.
@@ -44,7 +46,8 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
 
     Lateness is judged against each row's own snapshot, so it doesn't depend on batch sizes; late and
     future rows go to a side table. The watermark trails all rows that can still be on time, and so only
-    forgets the samples that can no longer be sent again.
+    forgets the samples that can no longer be sent again. Should a whole snapshot come hours late, its rows
+    behind the watermark go to the side table too.
     """
     run, table, side_table = Run(spark, data_dir, settings), "sensor_hourly", "sensor_off_time_rows"
     arriving = run.inputs.stream("sensor_readings", settings.files_per_batch)
@@ -54,27 +57,31 @@ def stream_sensor_hourly(spark: SparkSession, data_dir: str, settings: Settings
     samples = (
         rows.where(sensors.is_on_time())
         .withColumns({"measured": times.instant("utc_ts"), "batch": F.current_timestamp()})
-        .withWatermark("measured", f"{air.LATE_MINUTES + 1} minutes")
+        .withWatermark("measured", f"{_WATERMARK_MINUTES} minutes")
         .groupBy("sensor_index", "measured", "epa_pm25")
         .agg(F.min("batch").alias("first_batch"))
         .where(F.col("first_batch") == F.current_timestamp())
     )
-    reason = F.when(F.col("utc_ts") > F.col("fetched_at"), "future").otherwise("late")
-    off_time = rows.where(~sensors.is_on_time()).withColumn("reason", reason)
-
-    def count(commit: Commit, new_samples: DataFrame) -> None:
-        day = times.day("hour_start")
-        with cached(_as_hours(new_samples)) as hours:
+    is_sample, day = F.isnotnull("measured"), times.day("hour_start")
+
+    def count(commit: Commit, batch: DataFrame) -> None:
+        # This is never behind Spark's own watermark, so each row is either counted or set aside.
+        closed = F.lit(commit.state.get("closed_until")).cast("timestamp_ntz")
+        is_open = closed.isNull() | (F.coalesce("utc_ts", times.in_utc("measured")) > closed)
+        with cached(batch.where(F.when(is_sample, is_open).otherwise(~(is_open & sensors.is_on_time())))) as kept:
+            newest = kept.agg(times.plus_minutes(times.in_utc(F.max("measured")), -_WATERMARK_MINUTES).alias("time"))
+            commit.state["closed_until"] = newest.select(F.greatest("time", closed).cast("string")).first()[0]
+            hours = _as_hours(kept.where(is_sample))
             with_earlier = commit.with_stored(table, hours, commit.days_to_read(table, hours, day))
-            commit.replace_days(table, _merged_hours(with_earlier), day)
-
-    def set_aside(commit: Commit, batch: DataFrame) -> None:
-        commit.append(side_table, batch)
+            reason = F.when(F.col("utc_ts") > F.col("fetched_at"), "future").otherwise("late")
+            side_by_side(
+                spark,
+                lambda: commit.replace_days(table, _merged_hours(with_earlier), day),
+                lambda: commit.append(side_table, kept.where(~is_sample).select(*rows.columns, reason.alias("reason"))),
+            )
 
-    batches.wait(
-        batches.start(run, table, samples, batches.once_per_batch(run, table, count), "update"),
-        batches.start(run, side_table, off_time, batches.once_per_batch(run, side_table, set_aside)),
-    )
+    both = samples.drop("first_batch").unionByName(rows, allowMissingColumns=True)
+    batches.wait(batches.start(run, table, both, batches.once_per_batch(run, table, count), "update"))
     return run.warehouse.table(table)
 
 

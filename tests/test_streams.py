@@ -89,3 +89,11 @@ def test_a_snapshot_that_comes_slightly_out_of_order_still_counts(spark, inputs,
     inputs.deliver("sensor_readings", sensor_row(1, 0, 1, pm25=10), sensor_row(1, 0, 1, pm25=20))
     hours = QUERIES["stream_sensor_hourly"](spark, inputs.path, replace(settings, files_per_batch=1))
     assert values(hours, "samples", "mean_pm25") == [(2, 15.0)]
+
+
+def test_a_snapshot_that_comes_hours_late_goes_to_the_side_table(spark, inputs, settings, warehouse):
+    for hour in (10, 11, 12, 0):
+        inputs.deliver("sensor_readings", sensor_row(1, hour, hour + 1))
+    hours = QUERIES["stream_sensor_hourly"](spark, inputs.path, replace(settings, files_per_batch=1))
+    assert values(hours, "hour_start") == [at(10), at(11), at(12)]
+    assert values(warehouse.table("sensor_off_time_rows"), "utc_ts", "reason") == [(at(0), "late")]
