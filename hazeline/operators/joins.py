@@ -24,28 +24,43 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def salted_join(
-    crowd: DataFrame, other: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    rows_per_slice: int = ROWS_PER_SLICE,
+    *,
+    left_rows_whole: bool = False,
 ) -> DataFrame:
-    """An inner join that cuts the hot keys of ``crowd`` into slices, and repeats ``other`` for each.
+    """An inner join that cuts each side's rows of a hot key into slices, and joins every two slices on their own.
 
     Adaptive execution splits partitions by their bytes, so it misses a key that is small to read but
-    has many matches, such as a dense grid cell. Only the ``MAX_HOT_KEYS`` largest keys are sliced, which
-    bounds the broadcast; all other keys are joined whole, so no row is lost. ``crowd`` is read twice.
+    has many matches, such as a dense grid cell. Only the ``MAX_HOT_KEYS`` keys with the most matches are
+    sliced, which bounds the broadcast; all others are joined whole, so no row is lost. Both sides are read twice.
 
-    The result is partitioned by the keys and the added column ``_slice``.
+    The result is partitioned by the keys and the added column ``_slice``. With ``left_rows_whole``, all matches
+    of a left row are in one slice: the left side is then cut finer in place of the right.
     """
     keys = list(keys)
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    lefts, rights = F.col("_lefts"), F.col("_rights")
+    down, across = (F.least(F.ceil(count / rows_per_slice), F.lit(MAX_SLICES)) for count in (lefts, rights))
+    if left_rows_whole:
+        down, across = F.least(lefts, down * across, F.lit(MAX_SLICES)), F.lit(1)
     hot = F.broadcast(
-        crowd.groupBy(*keys)
-        .count()
-        .where(F.col("count") > rows_per_slice)
-        .orderBy(F.desc("count"), *keys)
+        sides.groupBy(*keys)
+        .agg(F.count_if("_left").alias("_lefts"), F.count_if(~F.col("_left")).alias("_rights"))
+        .where(down * across > 1)
+        .orderBy(F.desc(lefts.cast("double") * rights), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).alias("_slices"))
+        .select(*keys, down.alias("_down"), across.alias("_across"))
     )
-    slices = F.coalesce("_slices", F.lit(1))
-    sliced = crowd.join(hot, keys, "left").withColumn("_slice", F.pmod(F.xxhash64(*crowd.columns), slices))
-    repeated = other.join(hot, keys, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+
+    def sliced(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = rows.join(hot, keys, "left").fillna(1, [own, other])
+        placed = counted.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        numbered = placed.withColumn("_slice", F.col("_down") * MAX_SLICES + F.col("_across"))
+        return shared_out(numbered.drop(own, other), *keys, "_slice")
+
     # Were one side broadcast, the matches would be made in the few tasks that read the other.
-    left, right = (shared_out(side.drop("_slices"), *keys, "_slice") for side in (sliced, repeated))
-    return left.hint("merge").join(right, [*keys, "_slice"])
+    return sliced(left, "_down", "_across").hint("merge").join(sliced(right, "_across", "_down"), [*keys, "_slice"])

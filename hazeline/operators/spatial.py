@@ -24,13 +24,19 @@ _GRID_LIMIT = 512
 
 
 def within_km(
-    left: DataFrame, right: DataFrame, km: float, right_position: Sequence[str], on: Sequence[str] = ()
+    left: DataFrame,
+    right: DataFrame,
+    km: float,
+    right_position: Sequence[str],
+    on: Sequence[str] = (),
+    left_rows_whole: bool = True,
 ) -> DataFrame:
     """Pair rows at most ``km`` apart, adding ``distance_km`` and the :data:`SEARCH` columns.
 
     ``left`` has ``latitude`` and ``longitude``; ``right_position`` names those columns of ``right``.
     The globe is cut into bands of latitude, and each band into as many cells as fit around it, so a
-    search covers only a few cells, even at the poles and across the date line.
+    search covers only a few cells, even at the poles and across the date line. Callers that don't
+    group by :data:`SEARCH` should unset ``left_rows_whole``, so that a crowd on the right can be split too.
     """
     reach = sphere.latitude_reach(km)
     height = 1.5 * reach
@@ -56,7 +62,7 @@ def within_km(
         .withColumn("_cell", F.pmod(F.col("_cell"), cells_in_band))
     )
     return (
-        salted_join(homes, searches, [*on, "_band", "_cell"])
+        salted_join(homes, searches, [*on, "_band", "_cell"], left_rows_whole=left_rows_whole)
         .withColumn("distance_km", sphere.distance_km("latitude", "longitude", *right_position))
         .where(F.col("distance_km") <= km)
     )

@@ -105,6 +105,7 @@ def _matches(with_readings: DataFrame, with_detections: DataFrame) -> DataFrame:
     slot, is_detection = F.floor(times.hour_number("utc_ts") / MATCH_HOURS), F.isnull("sensor_index")
     readings = with_readings.where(~is_detection).withColumn("slot", slot)
     spots = with_detections.where(is_detection).select(*detections.KEY, F.explode(F.array(slot, slot + 1)))
-    near = within_km(readings, spots.toDF(*_DETECTION, "slot"), MATCH_KM, _DETECTION[:2], on=["slot"])
+    spots = spots.toDF(*_DETECTION, "slot")
+    near = within_km(readings, spots, MATCH_KM, _DETECTION[:2], on=["slot"], left_rows_whole=False)
     in_time = F.col("utc_ts").between(F.col("detect_utc_ts"), times.plus_hours("detect_utc_ts", MATCH_HOURS))
     return near.where(in_time).select(*_READING, *_DETECTION, "distance_km")

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import defaultdict
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import Window
@@ -13,22 +12,11 @@ from hazeline.functions import geometry, sphere
 from hazeline.operators import ordered, spatial
 from hazeline.operators.components import with_component
 from hazeline.operators.joins import lookup, salted_join
-from tests.support import values
+from tests.support import options, values
 
 BOX = "struct<minx: double, miny: double, maxx: double, maxy: double>"
 
 
-@contextmanager
-def options(spark, changed):
-    for name, value in changed.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in changed:
-            spark.conf.unset(name)
-
-
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 0."""
@@ -54,6 +42,15 @@ def test_a_salted_join_loses_and_repeats_no_pair(spark, skewed):
     assert values(joined, "id", "other") == values(skewed.join(other, "key"), "id", "other")
 
 
+@pytest.mark.parametrize("left_rows_whole", [False, True])
+def test_a_key_that_is_crowded_only_on_the_right_is_spread_too(spark, skewed, left_rows_whole):
+    few = spark.range(20).selectExpr("id div 20 AS key", "id AS other")
+    joined = salted_join(few, skewed, ["key"], 500, left_rows_whole=left_rows_whole)
+    tasks = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(tasks) == 20 * skewed.where("key = 0").count() and max(tasks) <= 100_000
+    assert (joined.select("other", "_slice").distinct().count() == 20) == left_rows_whole
+
+
 def test_folds_in_ranges_equal_one_window(skewed):
     rows = skewed.where("id < 3000").withColumn("value", F.nullif(F.hash("id") % 5, F.lit(0)))
     folds = {"peak": ordered.largest(F.col("value")), "sum": ordered.total(F.col("value"))}
