@@ -1,102 +1,80 @@
 """Unite the geometries of each key, and measure the ground that geometries share or cover together."""
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import geometry
-from hazeline.operators import overlay
 from hazeline.operators.joins import lookup
-from hazeline.operators.rings import Rings
+from hazeline.operators.overlay import border
+from hazeline.operators.stitch import stitched
 from hazeline.runtime import materialize, shared_out
 
 FAN_IN = 64
-TILE_DEGREES = 4.0
 
 
 def dissolve(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
-    """Unite the usable geometries ``geom`` of each non-null key.
-
-    No task unites more than about ``fan_in`` geometries at once. A key with more is reduced as a tree:
-    repeats go first, then batches are united in parallel, then the results of those, so that the
-    inner edges of a crowded key vanish before its outlines meet. ``shapes`` is read more than once.
+    """Unite the usable geometries ``geom`` of each non-null key. ``shapes`` is read more than once.
 
     Returns:
         The keys, ``outlines`` (the rows united), ``minx``, ``miny``, ``maxx``, ``maxy`` and ``geom``.
     """
-    keys = list(keys)
-    box = F.inline(F.array(geometry.bounds(geometry.points())))
-    parts = shapes.select(*keys, F.lit(1).cast("bigint").alias("outlines"), box, "geom")
-    crowded = shapes.groupBy(*keys).count().where(F.col("count") > fan_in)
-    most = crowded.agg(F.max("count")).first()[0]
-    if most is None:
-        return _unite(parts, keys)
-
-    distinct = lookup(parts, crowded, keys, "inner").groupBy(*keys, "count", *geometry.BOUNDS, "geom")
-    batch = F.pmod(F.xxhash64("geom"), F.ceil(F.col("count") / fan_in))
-    tree = _unite(distinct.agg(F.sum("outlines").alias("outlines")).withColumn("_batch", batch), [*keys, "_batch"])
-    batches = math.ceil(most / fan_in)
-    while batches > 1:
-        tree = tree.withColumn("_batch", F.floor(F.col("_batch") / fan_in))
-        tree = _unite(tree, [*keys, "_batch"], each_is_valid=True)
-        batches = math.ceil(batches / fan_in)
-    return _unite(lookup(parts, crowded, keys, "left_anti"), keys).unionByName(tree.drop("_batch"))
-
-
-def covered_area(shapes: DataFrame, keys: Sequence[str], tile_degrees: float = TILE_DEGREES) -> DataFrame:
-    """The exact ``area`` that the usable geometries of each key cover together.
-
-    Polygons are cut into tiles and united tile by tile, so a key's whole shape is never in one row.
+    boxes = shapes.select(*keys, F.inline(F.array(geometry.bounds(geometry.points()))))
+    extremes = [(F.min if name.startswith("min") else F.max)(name).alias(name) for name in geometry.BOUNDS]
+    measured = boxes.groupBy(*keys).agg(F.count("*").alias("outlines"), *extremes)
+    united = _unite(_reduced(shapes.select(_shape(keys), "geom"), fan_in))
+    joined = measured.withColumn("shape", _shape(keys)).join(united, "shape", "left")
+    return joined.drop("shape").withColumn("geom", F.coalesce("geom", F.array()))
+
+
+def covered_area(shapes: DataFrame, keys: Sequence[str], fan_in: int = FAN_IN) -> DataFrame:
+    """The ``area`` that the usable geometries of each key cover together; it is summed from pieces, with no rings."""
+    return _areas(shapes, keys, border(_polygons(_reduced(shapes.select(_shape(keys), "geom"), fan_in))))
+
+
+def shared_area(pairs: DataFrame, keys: Sequence[str], a: str, b: str) -> DataFrame:
+    """The ``area`` that each key's polygons ``a`` share with its polygons ``b``; those of a side must not overlap."""
+    sides = F.expr(f"array(struct(1L AS tag, array({a}) AS geom), struct(2L AS tag, array({b}) AS geom))")
+    polygons = _polygons(pairs.select(_shape(keys), F.inline(sides)).distinct(), tag=F.col("tag"))
+    return _areas(pairs, keys, border(polygons, lambda cover: cover == 1 | 2))
+
+
+def _shape(keys: Sequence[str]) -> Column:
+    """The keys as one short text, which is all that the many edges of a shape need carry."""
+    return F.to_json(F.array(*[F.col(key).cast("string") for key in keys])).alias("shape")
+
+
+def _areas(rows: DataFrame, keys: Sequence[str], pieces: DataFrame) -> DataFrame:
+    areas = pieces.groupBy("shape").agg(F.sum("area").cast("double").alias("area"))
+    joined = rows.select(*keys, _shape(keys)).distinct().join(areas, "shape", "left")
+    return joined.select(*keys, F.greatest("area", F.lit(0.0)).alias("area"))
+
+
+def _reduced(shapes: DataFrame, fan_in: int) -> DataFrame:
+    """Leave no shape with more than ``fan_in`` geometries, since crossings grow with the square of their number.
+
+    Repeats go first. Then batches are united, and batches of those, so that a crowded shape's inner edges vanish
+    before its outlines meet.
     """
-    last = math.ceil(180 / tile_degrees)
-    polygons = shapes.select(*keys, F.explode("geom").alias("polygon"))
-    tiles = polygons.withColumn("box", geometry.polygon_bounds())
-    limits = {}
-    for axis in "xy":
-        low, high = (
-            F.greatest(F.least(F.floor(F.col(f"box.{end}{axis}") / tile_degrees), F.lit(last)), F.lit(-last))
-            for end in ("min", "max")
-        )
-        tiles = tiles.withColumn(f"tile_{axis}", F.explode(F.sequence(low, high)))
-        tile = F.col(f"tile_{axis}")
-        limits[f"min{axis}"] = F.when(tile > low, tile * tile_degrees).otherwise(-math.inf)
-        limits[f"max{axis}"] = F.when(tile < high, (tile + 1) * tile_degrees).otherwise(math.inf)
-
-    uncut = F.least(*[F.abs(limit) for limit in limits.values()]) == math.inf
-    clipped = F.transform("polygon", lambda ring: geometry.clip_ring(ring, **limits))
-    piece = F.when(uncut, F.col("polygon")).otherwise(F.filter(clipped, lambda ring: F.size(ring) >= 4))
-    tile_keys = [*keys, "tile_x", "tile_y"]
-    pieces = materialize(tiles.select(*tile_keys, F.array(piece).alias("geom")))
-    united = dissolve(pieces.where(F.size(F.col("geom")[0]) > 0), tile_keys)
-    return united.groupBy(*keys).agg(F.sum(geometry.area().try_cast("decimal(38,24)")).cast("double").alias("area"))
-
-
-def shared_area(a: Column, b: Column) -> Column:
-    """The area that two polygons both cover."""
-    return F.arrow_udf(_shared_areas, "double")(F.array(a, b))
-
-
-def _unite(parts: DataFrame, keys: Sequence[str], each_is_valid: bool = False) -> DataFrame:
-    def unions(geometries: pa.Array) -> pa.Array:
-        given = Rings.from_arrow(geometries)
-        united = [overlay.union(given.geometry(row), each_is_valid) for row in range(len(geometries))]
-        return Rings.from_lists(united).to_arrow()
-
-    gathered = (
-        shared_out(parts, *keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("outlines").alias("outlines"),
-            *[(F.min if name.startswith("min") else F.max)(name).alias(name) for name in geometry.BOUNDS],
-            F.flatten(F.collect_list("geom")).alias("geom"),
-        )
-    )
-    return gathered.withColumn("geom", F.arrow_udf(unions, geometry.GEOMETRY)("geom"))
-
-
-def _shared_areas(pairs: pa.Array) -> pa.Array:
-    given = Rings.from_arrow(pairs)
-    return pa.array([overlay.shared_area(*given.geometry(row)) for row in range(len(pairs))], pa.float64())
+    while True:
+        crowded = shapes.groupBy("shape").count().where(F.col("count") > fan_in)
+        if crowded.isEmpty():
+            return shapes
+        batch = F.pmod(F.xxhash64("geom"), F.ceil(F.col("count") / fan_in))
+        batches = lookup(shapes, crowded, ["shape"], "inner")
+        batches = batches.select(F.concat_ws("\n", "shape", batch).alias("shape"), "geom")
+        united = _unite(batches.distinct()).withColumn("shape", F.substring_index("shape", "\n", 1))
+        shapes = materialize(lookup(shapes, crowded, ["shape"], "left_anti").union(united))
+
+
+def _polygons(shapes: DataFrame, tag: Column | None = None) -> DataFrame:
+    polygons = shared_out(shapes.withColumn("polygon", F.explode("geom")).drop("geom"), "polygon")
+    numbered = materialize(polygons.withColumn("polygon_no", F.monotonically_increasing_id()))
+    return numbered.withColumn("tag", F.xxhash64("polygon_no") if tag is None else tag)
+
+
+def _unite(shapes: DataFrame) -> DataFrame:
+    pieces = F.sort_array(F.collect_list(F.struct("x1", "y1", "x2", "y2", "bearing")))
+    gathered = shared_out(border(_polygons(shapes)), "shape").groupBy("shape").agg(pieces.alias("pieces"))
+    return gathered.select("shape", stitched(F.col("pieces")).alias("geom"))

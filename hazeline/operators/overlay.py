@@ -1,196 +1,152 @@
-"""The step inside a task of :mod:`hazeline.operators.dissolve`: overlay one small batch of polygons.
+"""Overlay polygons with joins on their edges, giving the border of the ground that they cover.
 
-Edges are cut where they meet, each piece learns which polygons cover its two sides, and the pieces
-between wanted and unwanted ground are chained into rings. Decisions are made in whole numbers on a
-grid of 1e-12 degrees, so shared edges and touching corners are recognised exactly.
-"""
+Every polygon has a ``tag``, and the cover of a point is the exclusive or of the tags of the edges west of it, which is
+the even-odd rule for all polygons at once. Edges are shared out in thin rows, and two joins within those rows tell each
+edge the cover beside its start and the stops at which other edges change it. A running exclusive or along the edge
+then gives the cover on both sides of each piece.
 
-import math
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+Points lie on a grid of 1e-12 degrees, and sides are decided exactly, so shared edges and touching corners are
+recognised. All coordinates here are in steps of that grid.
+"""
 
-import numpy as np
+from collections.abc import Callable
 
-from hazeline.operators.components import label_components
-from hazeline.operators.rings import close_pairs
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-_GRID = 10**12
+from hazeline.functions import geometry
+from hazeline.operators.joins import lookup
+from hazeline.runtime import shared_out, with_costly_columns
 
-# Rings thinner than this many degrees come from placing a crossing on the grid; they aren't ground.
-_SLIVER = 2e-12
+STEPS_PER_DEGREE = 1e12
 
-Polygon = list[np.ndarray]
-# A node is the grid point (x / d, y / d), held as (x, y, d). Sets of polygons are bit masks.
-Node = tuple[int, int, int]
-Graph = dict[Node, dict[Node, int]]
+_ENDS = ("x1", "y1", "x2", "y2")
+_EDGE = ("shape", "edge", *_ENDS)
+_CHANGES = ("left_cover", "own_tags", "hidden_by")
+# A row is this many times as high as the mean edge of its shape.
+_ROW_HEIGHT = 2
 
 
-def union(polygons: list[Polygon], each_is_valid: bool = False) -> list[Polygon]:
-    """All that the polygons cover by the even-odd rule, as polygons that don't overlap.
+def border(polygons: DataFrame, is_wanted: Callable[[Column], Column] = lambda cover: cover != 0) -> DataFrame:
+    """The pieces of edges between the ground whose cover ``is_wanted`` and all other, with the former on their left.
 
-    If each is known to be valid by itself, those that lie apart from all others are passed on as they are.
+    ``polygons`` is a stored table of ``shape`` (what is overlaid), a unique ``polygon_no``, its ``tag`` and the
+    ``polygon``. Returns ``shape``, ``x1``, ``y1``, ``x2``, ``y2``, the ``bearing`` in radians, and each piece's
+    share of the shape's ``area`` in square degrees, as a decimal so that its sum is the same on every run.
+    """
+    edges = _edges_in_rows(polygons)
+    ours, theirs = edges.hint("merge"), edges.toDF(*[f"other_{name}" for name in edges.columns])
+    pairs = ours.join(theirs, F.expr("shape = other_shape AND row = other_row"))
+    stops = _covers_at_starts(pairs).unionByName(_meetings(pairs)).repartition("edge")
+    stops = stops.groupBy(*_EDGE, "west", "along").agg(
+        F.min("x").alias("x"), F.min("y").alias("y"), *[F.bit_xor(name).alias(name) for name in _CHANGES]
+    )
+    along = Window.partitionBy("edge").orderBy("along")
+    left, own, hidden = (F.bit_xor(name).over(along.rowsBetween(Window.unboundedPreceding, 0)) for name in _CHANGES)
+    pieces = stops.withColumns(
+        {
+            **{f"next_{axis}": F.lead(axis).over(along) for axis in "xy"},
+            "is_forward": is_wanted(left),
+            "is_border": (hidden == 0) & (is_wanted(left) != is_wanted(left.bitwiseXOR(own))),
+        }
+    ).where("is_border")
+    pieces = pieces.withColumns({f"next_{axis}": F.coalesce(f"next_{axis}", f"{axis}2") for axis in "xy"})
+    return pieces.withColumn("sign", F.expr("if(is_forward, 1, -1)")).selectExpr(
+        "shape",
+        *[f"if(is_forward, {axis}, next_{axis}) AS {axis}1" for axis in "xy"],
+        *[f"if(is_forward, next_{axis}, {axis}) AS {axis}2" for axis in "xy"],
+        "atan2(sign * (y2 - y1), sign * (x2 - x1)) AS bearing",
+        f"try_cast(sign * (x - west + (next_x - west)) * (next_y - y) / {2 * STEPS_PER_DEGREE**2} AS decimal(38, 24))"
+        " AS area",
+    )
+
+
+def _edges_in_rows(polygons: DataFrame) -> DataFrame:
+    """Each edge, leading north or else east, once for every ``row`` that it reaches."""
+    numbered = polygons.select("shape", "polygon_no", "tag", F.posexplode(geometry.edges("polygon")).alias("pos", "e"))
+    ends = [F.struct(*[(F.rint(F.col(f"e.{a}{n}") * STEPS_PER_DEGREE) + 0.0).alias(a) for a in "yx"]) for n in "12"]
+    edges = with_costly_columns(numbered, low=F.least(*ends), high=F.greatest(*ends)).where("low != high")
+    edges = edges.selectExpr(
+        "shape",
+        "xxhash64(polygon_no, pos) AS edge",
+        "tag",
+        *[f"{end}.{axis} AS {axis}{number}" for number, end in ((1, "low"), (2, "high")) for axis in "xy"],
+    )
+    # Summed as decimals, so that both sides of the joins get the same height whatever the order of their rows.
+    height = F.greatest(_ROW_HEIGHT * F.avg(F.expr("try_cast(y2 - y1 AS decimal(20))")).cast("double"), F.lit(1.0))
+    sizes = edges.groupBy("shape").agg(height.alias("height"), F.min(F.least("x1", "x2")).alias("west"))
+    first, last = (F.floor(F.col(y) / F.col("height")) for y in ("y1", "y2"))
+    rows = lookup(edges, sizes, ["shape"]).withColumn("first_row", first)
+    rows = rows.withColumn("row", F.explode(F.sequence("first_row", last)))
+    return shared_out(rows.drop("height"), "shape", "row")
+
+
+def _turn(line: str, x: str, y: str, exact: bool) -> str:
+    """SQL for twice the signed area between an edge and a point, positive on its left. The sign is always right.
+
+    Doubles decide unless the result is near 0, or must be ``exact`` to its last digit.
     """
-    united = []
-    for near in _clusters(polygons):
-        united += near if each_is_valid and len(near) == 1 else _nest(list(_boundary(near, bool)))
-    return united
-
-
-def shared_area(a: Polygon, b: Polygon) -> float:
-    """The area that both polygons cover."""
-    return sum(_area(ring) for ring in _boundary([a, b], lambda cover: cover == 0b11))
-
-
-def _clusters(polygons: list[Polygon]) -> list[list[Polygon]]:
-    """Sets of polygons that are apart from all others, and so can be united on their own."""
-    if len(polygons) < 8:
-        return [polygons] if polygons else []
-    corners = np.array([(points.min(axis=0), points.max(axis=0)) for points in map(np.concatenate, polygons)])
-    links = map(np.concatenate, zip(*close_pairs(corners[:, 0], corners[:, 1])))
-    clusters = defaultdict(list)
-    for label, polygon in zip(label_components(len(polygons), *links).tolist(), polygons):
-        clusters[label].append(polygon)
-    return list(clusters.values())
-
-
-def _boundary(polygons: list[Polygon], wanted: Callable[[int], bool]) -> Iterator[np.ndarray]:
-    """Simple closed rings around the ground whose cover is ``wanted``, with that ground on their left."""
-    given: dict[Node, tuple[float, float]] = {}
-    owners: dict[tuple[Node, Node], int] = defaultdict(int)
-    for number, rings in enumerate(polygons):
-        for points in map(np.ndarray.tolist, rings):
-            nodes = [(round(x * _GRID), round(y * _GRID), 1) for x, y in points]
-            given.update(zip(nodes, points))
-            for p, q in pairwise(nodes):
-                owners[(p, q) if p < q else (q, p)] ^= 1 << number
-    edges = [(p, q, mask) for (p, q), mask in owners.items() if mask and p != q]
-    if not edges:
-        return
-    ends = np.array([(p[:2], q[:2]) for p, q, _ in edges], dtype=float)
-    graph = _cut_at_meetings(edges, ends)
-    for nodes in _trace(graph, _cover_on_left(graph, edges, ends), wanted):
-        ring = np.array([given.get(n) or (n[0] / (n[2] * _GRID), n[1] / (n[2] * _GRID)) for n in nodes])
-        if abs(_area(ring)) > _SLIVER * np.ptp(ring, axis=0).sum():
-            # Crossings that are all but the same become one point in doubles.
-            yield ring[np.append(True, (ring[1:] != ring[:-1]).any(axis=1))]
-
-
-def _meetings(a: Node, b: Node, c: Node, d: Node) -> list[Node]:
-    """Where the edges a-b and c-d meet: nowhere, at one point, or at the ends of a shared stretch."""
-    rx, ry, sx, sy, qx, qy = b[0] - a[0], b[1] - a[1], d[0] - c[0], d[1] - c[1], c[0] - a[0], c[1] - a[1]
-    turn, t, u = rx * sy - ry * sx, qx * sy - qy * sx, qx * ry - qy * rx
-    if turn == 0:
-        return [max(a, c), min(b, d)] if u == 0 and max(a, c) < min(b, d) else []
-    if turn < 0:
-        turn, t, u = -turn, -t, -u
-    if not (0 <= t <= turn and 0 <= u <= turn) or (t in (0, turn) and u in (0, turn)):
-        return []
-    x, y = a[0] * turn + rx * t, a[1] * turn + ry * t
-    common = math.gcd(x, y, turn)
-    return [(x // common, y // common, turn // common)]
-
-
-def _ratio(numerator: int, denominator: int) -> int:
-    """A whole number that sorts like the fraction; it has bits enough to tell any two on the grid apart."""
-    return (numerator << 256) // denominator
-
-
-def _bearing(p: Node, q: Node) -> tuple[int, int]:
-    """Sorts directions counter-clockwise, starting just after due south."""
-    dx, dy = q[0] * p[2] - p[0] * q[2], q[1] * p[2] - p[1] * q[2]
-    return (0 if dx > 0 else 2, _ratio(dy, dx)) if dx else (1 if dy > 0 else 3, 0)
-
-
-def _cut_at_meetings(edges: list[tuple[Node, Node, int]], ends: np.ndarray) -> Graph:
-    """Each node's neighbours, counter-clockwise, with the polygons whose border runs between them."""
-    stops = defaultdict(set)
-    for firsts, seconds in close_pairs(ends[:, 0], ends[:, 1]):
-        for i, j in zip(firsts.tolist(), seconds.tolist()):
-            for node in _meetings(*edges[i][:2], *edges[j][:2]):
-                stops[i].add(node)
-                stops[j].add(node)
-    pieces: dict[tuple[Node, Node], int] = defaultdict(int)
-    for number, (p, q, mask) in enumerate(edges):
-        axis = int(p[0] == q[0])
-        path = sorted({p, q, *stops[number]}, key=lambda n: _ratio(n[axis], n[2])) if number in stops else (p, q)
-        for piece in pairwise(path):
-            pieces[piece] ^= mask
-    graph: Graph = defaultdict(dict)
-    for (p, q), mask in pieces.items():
-        if mask:
-            graph[p][q] = graph[q][p] = mask
-    for p, around in graph.items():
-        if len(around) > 2:
-            graph[p] = {q: around[q] for q in sorted(around, key=lambda q: _bearing(p, q))}
-    return graph
-
-
-def _cover_on_left(graph: Graph, edges: list[tuple[Node, Node, int]], ends: np.ndarray) -> Graph:
-    """The polygons covering the left side of each directed piece.
-
-    A ray finds the cover just west of each connected part; stepping over pieces gives the rest.
+    factors = f"{line}x2 - {line}x1", f"{y} - {line}y1", f"{line}y2 - {line}y1", f"{x} - {line}x1"
+    a, b, c, d = (f"({factor})" for factor in factors)
+    precise = "double({} * {} - {} * {})".format(*[f"cast(try_cast({f} AS bigint) AS decimal(18))" for f in factors])
+    is_clear = f"abs({a} * {b} - {c} * {d}) >= 1e-15 * abs({a} * {b}) OR ({x} = {line}x2 AND {y} = {line}y2)"
+    return precise if exact else f"if({is_clear}, {a} * {b} - {c} * {d}, {precise})"
+
+
+def _covers_at_starts(pairs: DataFrame) -> DataFrame:
+    """Each edge's first stop, with the cover just after its start and just to its left."""
+    at_start, at_end = (_turn("other_", f"x{end}", f"y{end}", exact=False) for end in "12")
+    passes = "other_y1 <= y1 AND y1 < other_y2 AND least(other_x1, other_x2) <= x1"
+    is_west = f"greatest(other_x1, other_x2) < x1 OR 2 * sign({at_start}) + sign({at_end}) < 0"
+    return (
+        pairs.where(f"row = first_row AND (edge = other_edge OR {passes})")
+        .groupBy(*_EDGE, "west", "row", "tag")
+        .agg(F.expr(f"bit_xor(if({is_west}, other_tag, 0))").alias("left_cover"))
+        .selectExpr(*_EDGE, "west", "0D AS along", "x1 AS x", "y1 AS y", "left_cover", "tag AS own_tags")
+        .withColumn("hidden_by", F.lit(0))
+    )
+
+
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """The stops at which other edges cross, touch, join or leave each edge; ``along`` runs from 0 to 1.
+
+    Of edges that lie on one another, the one with the lowest number stands for all, and hides the others.
     """
-    left: Graph = {}
-    south, north = ends[:, :, 1].min(axis=1), ends[:, :, 1].max(axis=1)
-    for start in sorted(node for node in graph if node[2] == 1):
-        if start in left:
-            continue
-        outside = 0
-        for number in np.flatnonzero((south <= float(start[1])) & (float(start[1]) < north)).tolist():
-            p, q, mask = edges[number]
-            if ((q[0] - p[0]) * (start[1] - p[1]) - (q[1] - p[1]) * (start[0] - p[0])) * (q[1] - p[1]) < 0:
-                outside ^= mask
-        waiting = [(start, min(graph[start], key=lambda q: _bearing(start, q)), outside)]
-        while waiting:
-            node, first, cover = waiting.pop()
-            if node not in left:
-                left[node], around = {}, list(graph[node])
-                at = around.index(first)
-                for neighbour in around[at:] + around[:at]:
-                    left[node][neighbour] = cover = cover ^ graph[node][neighbour]
-                    waiting.append((neighbour, node, cover))
-    return left
-
-
-def _trace(graph: Graph, left: Graph, wanted: Callable[[int], bool]) -> Iterator[list[Node]]:
-    """Follow the border, turning as far left as possible, and close a ring whenever a node comes up again."""
-    border = {(p, q): None for p in left for q in left[p] if wanted(left[p][q]) and not wanted(left[q][p])}
-    for p, q in sorted(border):
-        path = {p: None}
-        while (p, q) in border:
-            del border[p, q]
-            if q in path:
-                ring = [q]
-                while len(ring) == 1 or ring[-1] != q:
-                    ring.append(path.popitem()[0])
-                yield ring[::-1]
-            path[q] = None
-            around = list(graph[q])
-            at = around.index(p) - 1
-            while wanted(left[around[at]][q]):
-                at -= 1
-            p, q = q, around[at]
-
-
-def _area(ring: np.ndarray) -> float:
-    x, y = (ring - ring[0]).T
-    return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-
-
-def _encloses(ring: np.ndarray, place: np.ndarray) -> bool:
-    x, y = (ring - place).T
-    passes = (y[:-1] > 0) != (y[1:] > 0)
-    return np.count_nonzero(passes & ((x[:-1] * y[1:] - x[1:] * y[:-1] > 0) == (y[1:] > 0))) % 2 == 1
-
-
-def _nest(rings: list[np.ndarray]) -> list[Polygon]:
-    """Make a polygon of each counter-clockwise ring, and give each hole to the smallest one around it."""
-    areas = [_area(ring) for ring in rings]
-    polygons = [[rings[number]] for number in np.argsort(areas) if areas[number] > 0]
-    for hole in (ring for ring, area in zip(rings, areas) if area < 0):
-        longest = np.abs(np.diff(hole, axis=0)).sum(axis=1).argmax()
-        place = hole[longest : longest + 2].mean(axis=0)
-        if around := next((polygon for polygon in polygons if _encloses(polygon[0], place)), None):
-            around.append(hole)
-    return polygons[::-1]
+    near = pairs.where(
+        """row = greatest(first_row, other_first_row) AND y1 <= other_y2 AND other_y1 <= y2
+           AND least(x1, x2) <= greatest(other_x1, other_x2) AND least(other_x1, other_x2) <= greatest(x1, x2)
+           AND edge != other_edge AND (x1 != other_x2 OR y1 != other_y2) AND (x2 != other_x1 OR y2 != other_y1)"""
+    )
+    sides = {f"side{end}": F.signum(F.expr(_turn("", f"other_x{end}", f"other_y{end}", exact=False))) for end in "12"}
+    reaching = with_costly_columns(near, **sides).where("side1 * side2 <= 0")
+    turns = {f"turn{end}": _turn("other_", f"x{end}", f"y{end}", exact=True) for end in "12"}
+    turns |= {f"other_turn{end}": _turn("", f"other_x{end}", f"other_y{end}", exact=True) for end in "12"}
+    met = with_costly_columns(reaching, **{name: F.expr(turn) for name, turn in turns.items()})
+
+    def crossing(axis: str) -> str:
+        """Both edges work it out along the same one, and so get the same point."""
+        on = [f"{e}{axis}1 + ({e}{axis}2 - {e}{axis}1) * ({e}turn1 / ({e}turn1 - {e}turn2))" for e in ("", "other_")]
+        return f"""CASE WHEN side1 = 0 THEN other_{axis}1 WHEN side2 = 0 THEN other_{axis}2
+                        WHEN {axis}1 = {axis}2 THEN {axis}1 WHEN other_{axis}1 = other_{axis}2 THEN other_{axis}1
+                        WHEN edge < other_edge THEN {on[0]} ELSE {on[1]} END"""
+
+    def stop(along: str, x: str, y: str, *changes: str) -> str:
+        fields = zip((along, x, y, *changes), ("along", "x", "y", *_CHANGES))
+        return f"struct({', '.join(f'{value} AS {name}' for value, name in fields)})"
+
+    def end_on_line(end: str) -> str:
+        along = f"if(y1 = y2, (other_x{end} - x1) / (x2 - x1), (other_y{end} - y1) / (y2 - y1))"
+        return stop(along, f"other_x{end}", f"other_y{end}", "0L", "other_tag", "if(other_edge < edge, other_edge, 0)")
+
+    leaves_to_the_left = "if(side1 > 0 OR side2 > 0, other_tag, 0)"
+    across = stop("turn1 / (turn1 - turn2)", crossing("x"), crossing("y"), leaves_to_the_left, "0L", "0L")
+    stops = met.selectExpr(
+        *_EDGE,
+        "west",
+        f"""inline(CASE WHEN side1 = 0 AND side2 = 0 THEN array({end_on_line("1")}, {end_on_line("2")})
+                        WHEN turn1 * turn2 < 0 THEN array({across}) END)""",
+    )
+    start = {"along": F.lit(0.0), "x": F.col("x1"), "y": F.col("y1")}
+    return stops.where("along < 1").withColumns(
+        {name: F.when(F.col("along") > 0, F.col(name)).otherwise(value) for name, value in start.items()}
+    )

@@ -108,8 +108,7 @@ def measures(perimeters: DataFrame) -> DataFrame:
 def overlaps(perimeters: DataFrame, least_share: float = LEAST_OVERLAP_SHARE) -> DataFrame:
     """Pairs of fires that share at least ``least_share`` of the smaller one's ground.
 
-    A united shape's polygons don't overlap, so the shared area is a sum over pairs of polygons, and
-    only polygons whose boxes meet are compared.
+    Only the polygons whose boxes meet are overlaid.
     """
     pieces = materialize(
         with_costly_columns(dissolve(outlines(perimeters), ["fire_id"]), area=geometry.area())
@@ -117,16 +116,16 @@ def overlaps(perimeters: DataFrame, least_share: float = LEAST_OVERLAP_SHARE) ->
         .withColumn("box", geometry.polygon_bounds())
     )
     a, b = (pieces.toDF(*[f"{name}_{side}" for name in ("fire", "area", "polygon", "box")]) for side in "ab")
+    near = materialize(meeting_boxes(a, b, "box_a", "box_b").where(F.col("fire_a") < F.col("fire_b")))
     shared, smaller = F.col("shared_area"), F.least("area_a", "area_b")
     return (
-        meeting_boxes(a, b, "box_a", "box_b")
-        .where(F.col("fire_a") < F.col("fire_b"))
-        .withColumn("shared_area", shared_area(F.col("polygon_a"), F.col("polygon_b")))
-        .groupBy("fire_a", "fire_b", "area_a", "area_b")
-        .agg(F.least(F.sum(shared), smaller).alias("shared_area"))
+        near.select("fire_a", "fire_b", "area_a", "area_b")
+        .distinct()
+        .join(shared_area(near, ["fire_a", "fire_b"], "polygon_a", "polygon_b"), ["fire_a", "fire_b"])
+        .withColumn("shared_area", F.least("area", smaller))
         .where((shared > 0) & (shared >= smaller * least_share))
         .withColumns({f"share_of_{side}": shared / F.col(f"area_{side}") for side in "ab"})
-        .drop("area_a", "area_b")
+        .drop("area", "area_a", "area_b")
     )
 
 

@@ -3,68 +3,95 @@
 from collections import defaultdict
 from itertools import combinations, pairwise
 
-import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from hazeline import crosscheck
 from hazeline.functions.geometry import BOUNDS, GEOMETRY
 from hazeline.jobs.fires import fire_perimeters_load
-from hazeline.operators import overlay
-from hazeline.operators.dissolve import covered_area, dissolve
+from hazeline.operators.dissolve import covered_area, dissolve, shared_area
+from hazeline.operators.overlay import border
 from hazeline.operators.rings import Rings
 from hazeline.operators.simplify import points_to_keep
 from hazeline.reports import fires, smoke
 from tests import shapes
 from tests.awkward import AwkwardTables
-from tests.support import InputFolder, assert_matches_statement, box, duck, ring, sample_table
+from tests.support import InputFolder, assert_matches_statement, box, duck, options, ring, sample_table
 
 TOLERANCE = 0.00001
 
-# Corners on a coarse lattice give shared edges, touching corners, spikes and self-crossings all the time.
-lattice_corners = st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=3, max_size=7)
-lattice_rings = lattice_corners.map(lambda corners: np.array([*corners, corners[0]], float))
-lattice_polygons = st.lists(lattice_rings, min_size=1, max_size=2)
-placements = st.sampled_from([(1.0, 0.0), (0.001, -120.123456), (1 / 3, 39.1)])
-many_examples = hypothesis.settings(max_examples=300, deadline=None, derandomize=True, database=None)
+EXAMPLES = 600
 
 
-@many_examples
-@hypothesis.given(st.lists(lattice_polygons, min_size=1, max_size=9), placements)
-def test_the_union_of_any_polygons(polygons, placement):
-    scale, shift = placement
-    polygons = [[one * scale + shift for one in polygon] for polygon in polygons]
-    shapes.assert_is_union(overlay.union(polygons), polygons)
+def lattice_polygons(random, most, scale=1.0, shift=0.0):
+    """Corners on a coarse lattice give shared edges, touching corners, spikes and self-crossings all the time."""
+    reach = random.integers(3, 8)
 
+    def one_ring():
+        corners = random.integers(reach, size=(random.integers(3, 8), 2))
+        return np.vstack([corners, corners[0]]) * scale + shift
 
-@many_examples
-@hypothesis.given(lattice_polygons, lattice_polygons)
-def test_the_shared_area_of_any_two_polygons(a, b):
-    expected = shapes.covered_area([a]) + shapes.covered_area([b]) - shapes.covered_area([a, b])
-    assert overlay.shared_area(a, b) == pytest.approx(expected, abs=1e-9)
+    return [[one_ring() for _ in range(random.integers(1, 3))] for _ in range(random.integers(1, most + 1))]
 
 
-@many_examples
-@hypothesis.given(st.lists(lattice_polygons, min_size=1, max_size=4), st.sampled_from([0.3, 1.0, 5.0]))
-def test_even_a_coarse_simplification_leaves_a_valid_shape_valid(polygons, tolerance):
-    valid = overlay.union(polygons)
-    kept = iter(points_to_keep(Rings.from_lists([valid]), tolerance))
-    thin = [[np.array([point for point in one if next(kept)]) for one in polygon] for polygon in valid]
-    assert all(len(one) >= 4 for polygon in thin for one in polygon)
-    assert len(shapes.crossings(thin, clearance=1e-12)) == 0
-    assert shapes.stated_area(thin) == pytest.approx(shapes.covered_area(thin))
+def keyed(spark, **geometries):
+    columns = {name: Rings.from_lists(rows).to_arrow() for name, rows in geometries.items()}
+    return spark.createDataFrame(pa.table({"key": range(len(next(iter(columns.values())))), **columns}))
 
 
-def test_enclosed_ground_is_a_hole_and_touching_corners_stay_apart():
-    def rings_per_polygon(cells):
-        return [len(polygon) for polygon in overlay.union(shapes.arrays([[box(x, y, x + 1, y + 1)] for x, y in cells]))]
+def unions(spark, geometries):
+    united = dissolve(keyed(spark, geom=geometries), ["key"]).toArrow().sort_by("key")
+    return [shapes.arrays(geom) for geom in united["geom"].to_pylist()]
 
-    assert rings_per_polygon([(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)]) == [2]
-    assert rings_per_polygon([(0, 0), (1, 1)]) == [1, 1]
 
+@pytest.mark.parametrize("placement", [(1.0, 0.0), (0.001, -120.123456), (1 / 3, 39.1)])
+def test_the_union_of_any_polygons(spark, placement):
+    random = np.random.default_rng(0)
+    examples = [lattice_polygons(random, 9, *placement) for _ in range(EXAMPLES // 2)]
+    for united, polygons in zip(unions(spark, examples), examples, strict=True):
+        shapes.assert_is_union(united, polygons)
 
-def test_a_crowded_key_is_united_as_a_tree_and_measured_tile_by_tile(spark):
+
+def test_the_shared_area_of_any_two_polygons(spark):
+    random = np.random.default_rng(1)
+    ones, others = ([lattice_polygons(random, 1) for _ in range(EXAMPLES)] for _ in range(2))
+    pairs = keyed(spark, a=ones, b=others).selectExpr("key", "a[0] AS a", "b[0] AS b")
+    expected = [sum(map(shapes.covered_area, (a, b))) - shapes.covered_area(a + b) for a, b in zip(ones, others)]
+    assert dict(shared_area(pairs, ["key"], "a", "b").collect()) == pytest.approx(dict(enumerate(expected)), abs=1e-9)
+
+
+def test_even_a_coarse_simplification_leaves_a_valid_shape_valid(spark):
+    random = np.random.default_rng(2)
+    for valid in unions(spark, [lattice_polygons(random, 4) for _ in range(EXAMPLES // 2)]):
+        kept = iter(points_to_keep(Rings.from_lists([valid]), random.choice([0.3, 1.0, 5.0])))
+        thin = [[np.array([point for point in one if next(kept)]) for one in polygon] for polygon in valid]
+        assert all(len(one) >= 4 for polygon in thin for one in polygon)
+        assert len(shapes.crossings(thin, clearance=1e-12)) == 0
+        assert shapes.stated_area(thin) == pytest.approx(shapes.covered_area(thin))
+
+
+def test_enclosed_ground_is_a_hole_and_touching_corners_stay_apart(spark):
+    frame = [(x, y) for x in range(3) for y in range(3) if (x, y) != (1, 1)]
+    layouts = frame, frame[1:], [(0, 0), (1, 1)]
+    examples = [shapes.arrays([[box(x, y, x + 1, y + 1)] for x, y in cells]) for cells in layouts]
+    assert [list(map(len, united)) for united in unions(spark, examples)] == [[2], [2], [1, 1]]
+
+
+def test_one_heavy_shape_is_spread_over_tasks(spark):
+    angles = np.linspace(0, 2 * np.pi, 2_001) % (2 * np.pi)
+    circles = [[[np.column_stack([np.cos(angles) + n / 10, np.sin(angles)])]] for n in range(5)]
+    columns = "'one' AS shape", "key AS polygon_no", "xxhash64(key) AS tag", "geom[0] AS polygon"
+    polygons = keyed(spark, geom=circles).selectExpr(*columns)
+    with options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = border(polygons).groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("area")).collect()
+    lens = 2 * np.arccos(0.05) - 0.1 * np.sqrt(1 - 0.05**2)
+    assert float(sum(row[2] for row in tasks)) == pytest.approx(5 * np.pi - 4 * lens, rel=1e-5)
+    assert max(row[1] for row in tasks) < sum(row[1] for row in tasks) / 3
+
+
+def test_a_crowded_key_is_united_and_measured_as_a_tree(spark):
     corners = np.random.default_rng(1).uniform(-5, 5, (40, 2)).tolist()
     triangles = [[ring((x, y), (x + 2, y + 0.5), (x + 1, y + 2))] for x, y in corners]
     rows = [(1, [triangle]) for triangle in triangles * 2] + [(2, [[box(0, 0, 3, 1)]])]
@@ -73,7 +100,7 @@ def test_a_crowded_key_is_united_as_a_tree_and_measured_tile_by_tile(spark):
     shapes.assert_is_union(shapes.arrays(crowded.geom), shapes.arrays(triangles))
     assert (crowded.outlines, alone.outlines) == (80, 1)
     expected = {1: shapes.covered_area(shapes.arrays(triangles)), 2: 3}
-    assert dict(covered_area(outlines, ["key"], tile_degrees=1.5).collect()) == pytest.approx(expected)
+    assert dict(covered_area(outlines, ["key"], fan_in=4).collect()) == pytest.approx(expected)
 
 
 @pytest.fixture(scope="module")
