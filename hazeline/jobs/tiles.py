@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.jobs.context import Run
 from hazeline.jobs.outlooks import current_outlooks
 from hazeline.jobs.readings import air_quality_layer
-from hazeline.plans import detections, fires, perimeters, smoke, snapshots, tiles
+from hazeline.plans import detections, fires, perimeters, smoke, tiles
 from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks.warehouse import Warehouse
@@ -20,7 +20,9 @@ def vector_tile_export(spark: SparkSession, data_dir: str, settings: Settings =
     """Replace the table of encoded tiles: monitors, fires, outlines, detections, smoke and outlooks."""
     run = Run(spark, data_dir, settings)
     layers = side_by_side(spark, *[partial(_prepare, run, name) for name in _LAYERS])
-    return run.replace(TABLE, tiles.vector_tiles(dict(zip(_LAYERS, layers))))
+    encoded = tiles.vector_tiles(dict(zip(_LAYERS, layers)))
+    # In this order, a reader of one tile can skip all other files.
+    return run.replace(TABLE, encoded.orderBy("zoom", "tile_x", "tile_y", "layer", "part"))
 
 
 def read_tile(warehouse: Warehouse, zoom: int, x: int, y: int) -> bytes:
@@ -52,10 +54,7 @@ def _fire_detects(run: Run) -> DataFrame:
 
 
 def _smoke(run: Run) -> DataFrame:
-    files = run.inputs.read("smoke_files")
-    last_runs = materialize(snapshots.newest(smoke.replay(files, run.settings)))
-    held = snapshots.of_files(files, last_runs.select(F.col("table_file_id").alias("file_id")))
-    shown = smoke.still_shown(smoke.plumes(held), last_runs)
+    shown = smoke.current(run.inputs.read("smoke_files"), run.settings)
     return shown.select("density_class", "start_utc", "end_utc", "is_fallback", "geom")
 
 

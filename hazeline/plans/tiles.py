@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.functions import geometry, sphere
+from hazeline.functions import geometry, sphere, times
 from hazeline.functions.values import let
 from hazeline.operators.joins import lookup
 from hazeline.runtime import materialize, shared_out, with_costly_columns
-from hazeline.sinks.vector_tiles import EXTENT, encode_layer
+from hazeline.sinks.vector_tiles import EXTENT, encode_part, encode_values, layer_opening, layer_preamble
 
 ZOOMS = range(4, 11)
 FEATURES_PER_PART = 10_000
@@ -18,42 +18,54 @@ FEATURES_PER_PART = 10_000
 # Shapes are cut this many units outside their tile, so that no outline is drawn along its border.
 MARGIN = 64
 
+# A shape's pieces multiply from zoom to zoom, so they are shared out anew at every few.
+_ZOOMS_PER_SHUFFLE = 3
+
 _TILE = ["zoom", "tile_x", "tile_y", "layer"]
 
 
 def vector_tiles(
     layers: Mapping[str, DataFrame], zooms: range = ZOOMS, features_per_part: int = FEATURES_PER_PART
 ) -> DataFrame:
-    """One encoded ``tile`` per zoom, tile, layer and ``part``; a tile server concatenates a tile's rows.
+    """One row per zoom, tile, layer and ``part``; a tile is its rows' bytes in order of layer and part.
 
     A layer has a ``geom`` or else a ``latitude`` and ``longitude``; its other columns become properties.
     Polygons smaller than a tile's resolution cannot be drawn at that zoom. No feature is left out to
-    save space: a crowded layer is split into parts named ``layer``, ``layer.1`` and so on.
+    save space: a crowded layer is encoded in parts, which join into one layer of the same name.
     """
-
-    def gather(columns: list[str]) -> list[DataFrame]:
-        found = []
-        for name, rows in layers.items():
-            if ("geom" in rows.columns) == ("geom" in columns):
-                properties = F.to_json(F.struct(rows.drop(*columns).columns))
-                found.append(rows.select(F.lit(name).alias("layer"), properties.alias("properties"), *columns))
-        return [reduce(DataFrame.union, found)] if found else []
-
-    cut = [_cut_points(rows, zooms) for rows in gather(["latitude", "longitude"])]
-    cut += [_cut_polygons(rows, zooms) for rows in gather(["geom"])]
-    features = materialize(reduce(DataFrame.unionByName, cut).withColumn("feature_no", F.monotonically_increasing_id()))
-    crowded = features.groupBy(_TILE).count().where(F.col("count") > features_per_part)
-    part = F.coalesce(F.pmod(F.xxhash64("feature_no"), F.ceil(F.col("count") / features_per_part)), F.lit(0))
-    return (
-        lookup(features, crowded, _TILE)
-        .groupBy(*_TILE, part.cast("int").alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("properties", "rings"))).alias("content"))
-        .select(
-            *_TILE,
-            "part",
-            F.size("content").alias("features"),
-            encode_layer(F.concat_ws(".", "layer", F.nullif("part", F.lit(0))), F.col("content")).alias("tile"),
-        )
+    preambles, points, polygons = {}, [], []
+    for name, rows in layers.items():
+        position, found = (["geom"], polygons) if "geom" in rows.columns else (["latitude", "longitude"], points)
+        kinds = rows.drop(*position).dtypes
+        values = [times.iso_text(key).alias(key) if kind == "timestamp_ntz" else F.col(key) for key, kind in kinds]
+        properties = encode_values(F.struct(values)).alias("properties")
+        found.append(rows.select(F.lit(name).alias("layer"), properties, *position))
+        preambles[name] = layer_preamble(name, [key for key, _ in kinds])
+    cutters = (_cut_points, points), (_cut_polygons, polygons)
+    cut = [cutter(reduce(DataFrame.union, tables), zooms) for cutter, tables in cutters if tables]
+    parts = materialize(_encoded_parts(reduce(DataFrame.unionByName, cut), features_per_part))
+
+    preamble = F.create_map(*[F.lit(item) for pair in preambles.items() for item in pair])[F.col("layer")]
+    sizes = parts.groupBy(_TILE).agg(F.sum(F.length("tile")).alias("size"), F.min("part").alias("first_part"))
+    opening = F.concat(layer_opening(F.col("size") + F.length(preamble)), preamble, "tile")
+    tile = F.when(F.col("part") == F.col("first_part"), opening).otherwise(F.col("tile"))
+    return lookup(parts, sizes, _TILE).select(*_TILE, "part", "features", tile.alias("tile"))
+
+
+def _encoded_parts(features: DataFrame, features_per_part: int) -> DataFrame:
+    """The parts of a layer share its table of values, so each numbers its own from where the one before ends."""
+    features = materialize(features.withColumn("feature_no", F.monotonically_increasing_id()))
+    crowded = materialize(features.groupBy(_TILE).count().where(F.col("count") > features_per_part))
+    part = F.zeroifnull(F.pmod(F.xxhash64("feature_no"), F.ceil(F.col("count") / features_per_part))).cast("int")
+    values = lookup(features, crowded, _TILE, "inner").select(*_TILE, part.alias("part"), F.explode("properties"))
+    own = F.count_distinct("col")
+    first_value = F.sum(own).over(Window.partitionBy(_TILE).orderBy("part")) - own
+    content = F.sort_array(F.collect_list(F.struct("properties", "rings"))).alias("content")
+    gathered = lookup(features, crowded, _TILE).groupBy(*_TILE, part.alias("part")).agg(content)
+    numbered = values.groupBy(*_TILE, "part").agg(first_value.alias("first_value"))
+    tile = encode_part(F.col("content"), F.zeroifnull("first_value"))
+    return gathered.join(numbered, [*_TILE, "part"], "left").select(
+        *_TILE, "part", F.size("content").alias("features"), tile.alias("tile")
     )
 
 
@@ -87,15 +99,8 @@ def _cut_polygons(rows: DataFrame, zooms: range) -> DataFrame:
         latitude = F.greatest(F.least(p["y"], F.lit(sphere.MAX_MAP_LATITUDE)), F.lit(-sphere.MAX_MAP_LATITUDE))
         return geometry.point(sphere.map_x(p["x"]), sphere.map_y(latitude))
 
-    box = F.col("box")
-    low, high = F.lit(float(-MARGIN)), F.lit(float(EXTENT + MARGIN))
-    reach = [_in_tile(box[name], name[-1]) for name in geometry.BOUNDS]
-    fits = (F.least(*reach) >= low) & (F.greatest(*reach) <= high)
-
     def drawn(ring: Column, place: Column) -> Column:
         """Outer rings must have a positive area and holes a negative one; rings with none are null."""
-        scaled = F.transform(ring, lambda p: geometry.point(_in_tile(p["x"], "x"), _in_tile(p["y"], "y")))
-        inside = F.when(fits, scaled).otherwise(geometry.clip_ring(scaled, low, low, high, high))
 
         def oriented(snapped: Column) -> Column:
             steps = F.filter(snapped, lambda p, at: p != F.get(snapped, at + 1))
@@ -103,17 +108,43 @@ def _cut_polygons(rows: DataFrame, zooms: range) -> DataFrame:
             turn = area * F.when(place == 0, 1).otherwise(-1)
             return let(turn, lambda sign: F.when(sign > 0, steps).when(sign < 0, F.reverse(steps)))
 
-        return let(F.transform(inside, lambda p: _snapped(p["x"], p["y"])), oriented)
+        return let(F.transform(ring, lambda p: _snapped(_in_tile(p["x"], "x"), _in_tile(p["y"], "y"))), oriented)
 
     polygons = rows.select("layer", "properties", F.explode("geom").alias("polygon"))
     polygons = with_costly_columns(polygons, polygon=F.transform("polygon", lambda ring: F.transform(ring, projected)))
-    tiles = _with_zooms(polygons.withColumn("box", geometry.polygon_bounds()), zooms)
-    across, down = (F.sequence(_tile_number(box[f"min{axis}"]), _tile_number(box[f"max{axis}"])) for axis in "xy")
-    # One large shape covers many tiles, so its columns of tiles are shared out before the cutting.
-    columns = shared_out(tiles.withColumn("tile_x", F.explode(across)), "zoom", "tile_x", "box", "properties")
-    tiles = columns.withColumn("tile_y", F.explode(down))
     return (
-        with_costly_columns(tiles, rings=F.transform("polygon", drawn))
+        with_costly_columns(_pieces(polygons, zooms), rings=F.transform("polygon", drawn))
         .where(F.get("rings", 0).isNotNull())
         .select(*_TILE, "properties", F.array_compact("rings").alias("rings"))
     )
+
+
+def _pieces(polygons: DataFrame, zooms: range) -> DataFrame:
+    """Each polygon's piece in every tile. A zoom's pieces are cut from those of the zoom before, not from the whole."""
+    box, is_new = F.col("box"), F.col("is_new")
+    limits = {f"min{axis}": (F.col(f"tile_{axis}") - MARGIN / EXTENT) / F.col("tiles") for axis in "xy"}
+    limits |= {f"max{axis}": (F.col(f"tile_{axis}") + 1 + MARGIN / EXTENT) / F.col("tiles") for axis in "xy"}
+    spare = [box[name] - limit if name.startswith("min") else limit - box[name] for name, limit in limits.items()]
+    clipped = F.transform("polygon", lambda ring: geometry.clip_ring(ring, **limits))
+    piece = F.when(is_new & (F.least(*spare) < 0), clipped).otherwise(F.col("polygon"))
+
+    def tiles_along(axis: str) -> Column:
+        """The tiles within the parent that its piece reaches."""
+        parent, children = F.col(f"tile_{axis}"), F.col("children")
+        first = F.greatest(_tile_number(box[f"min{axis}"]), parent * children)
+        last = F.least(_tile_number(box[f"max{axis}"]), (parent + 1) * children - 1)
+        return F.explode(F.when(~is_new, F.array(parent)).when(first <= last, F.sequence(first, last)))
+
+    across, down = tiles_along("x"), tiles_along("y")
+    pieces = polygons.withColumns({"zoom": F.lit(0), "tile_x": F.lit(0), "tile_y": F.lit(0), "is_new": F.lit(True)})
+    for step, (parent_zoom, zoom) in enumerate(zip([0, *zooms], zooms)):
+        pieces = with_costly_columns(pieces, box=F.when(is_new, geometry.polygon_bounds()))
+        if step % _ZOOMS_PER_SHUFFLE == 0:
+            pieces = shared_out(pieces, "tile_x", "tile_y", "box", "properties")
+        # The pieces of the zoom before stay as they are, and also give rise to their children.
+        pieces = pieces.withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(step == 0), is_new))))
+        pieces = pieces.withColumn("zoom", F.when(is_new, zoom).otherwise(F.col("zoom")))
+        pieces = pieces.withColumns({"tiles": F.pow(2.0, "zoom"), "children": F.lit(1 << zoom - parent_zoom)})
+        pieces = with_costly_columns(pieces.withColumn("tile_x", across).withColumn("tile_y", down), polygon=piece)
+        pieces = pieces.where(F.size(F.get("polygon", 0)) > 0)
+    return pieces

@@ -1,85 +1,140 @@
-"""Encode features that are already cut to a tile in the Mapbox Vector Tile format, version 2."""
+"""Encode features that are already cut to a tile in the Mapbox Vector Tile format, version 2.
 
-import json
-import struct
+The format is a protocol buffer, whose repeated fields may be laid end to end. A layer is therefore its
+:func:`layer_opening` followed by any number of parts that are encoded apart, each on whole Arrow batches.
+"""
 
+from collections.abc import Sequence
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazeline.operators.rings import owner_of
+
 EXTENT = 4096
 
-# Numbers fixed by the format's specification: geometry types and drawing commands.
+# Numbers fixed by the format's specification: geometry types, drawing commands and field numbers.
 _POINT, _POLYGON = 1, 3
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
+_LAYER = 3
+_NAME, _FEATURE, _KEY, _VALUE, _EXTENT, _VERSION = 1, 2, 3, 4, 5, 15
+_TAGS, _TYPE, _GEOMETRY = 2, 3, 4
+_TEXT, _DOUBLE, _WHOLE, _BOOLEAN = 1, 3, 6, 7
+
+
+def encode_values(properties: Column) -> Column:
+    """A struct of texts, numbers and booleans as an array of encoded values, null where the property is."""
+    return F.arrow_udf(_encode_values, "array<binary>")(properties)
 
 
-def encode_layer(name: Column, features: Column) -> Column:
-    """The bytes of a tile with one layer. Tiles with different layer names can simply be concatenated.
+def layer_preamble(name: str, keys: Sequence[str]) -> bytes:
+    """The fields that a layer has once, among them the names of its properties."""
+    names = _framed(_NAME, pa.array([name], pa.binary())), _framed(_KEY, pa.array(keys, pa.binary()))
+    numbers = _varints(np.array([_VERSION << 3, 2, _EXTENT << 3, EXTENT]))
+    return b"".join(pa.concat_arrays([*names, numbers]).to_pylist())
 
-    Each feature is a struct of ``properties`` (a JSON object) and ``rings`` of tile coordinates: one
-    ring of one point, or a polygon's rings without their closing points.
+
+def encode_part(features: Column, first_value: Column) -> Column:
+    """Some features of a layer and their distinct values, which are numbered from ``first_value``.
+
+    Each feature is a struct of ``properties`` from :func:`encode_values` and ``rings`` of tile coordinates: one ring
+    of one point, or a polygon's rings without their closing points.
     """
-    return F.arrow_udf(_encode_layers, "binary")(name, features)
-
-
-def _encode_layers(names: pa.Array, layers: pa.Array) -> pa.Array:
-    return pa.array([_layer(name.as_py(), features.as_py()) for name, features in zip(names, layers)], pa.binary())
-
-
-def _varints(*numbers: int) -> bytes:
-    encoded = bytearray()
-    for number in numbers:
-        while number > 0x7F:
-            encoded.append(number & 0x7F | 0x80)
-            number >>= 7
-        encoded.append(number)
-    return bytes(encoded)
-
-
-def _zigzag(number: int) -> int:
-    return number << 1 ^ number >> 63
-
-
-def _field(number: int, value: int | float | bytes) -> bytes:
-    """One protocol buffer field."""
-    if isinstance(value, bytes):
-        return _varints(number << 3 | 2, len(value)) + value
-    if isinstance(value, float):
-        return _varints(number << 3 | 1) + struct.pack("<d", value)
-    return _varints(number << 3, value)
-
-
-def _value(value: str | bool | int | float) -> bytes:
-    if isinstance(value, str):
-        return _field(1, value.encode())
-    if isinstance(value, bool):
-        return _field(7, int(value))
-    return _field(3, value) if isinstance(value, float) else _field(6, _zigzag(value))
-
-
-def _drawing(rings: list[list[dict[str, int]]]) -> bytes:
-    commands, x, y = [], 0, 0
-    for ring in rings:
-        steps = []
-        for point in ring:
-            steps += _zigzag(point["x"] - x), _zigzag(point["y"] - y)
-            x, y = point["x"], point["y"]
-        commands += _MOVE_TO | 1 << 3, *steps[:2]
-        if len(ring) > 1:
-            commands += _LINE_TO | (len(ring) - 1) << 3, *steps[2:], _CLOSE_PATH | 1 << 3
-    return _varints(*commands)
-
-
-def _layer(name: str, features: list[dict]) -> bytes:
-    keys: dict[str, int] = {}
-    values: dict[bytes, int] = {}
-    fields = [_field(15, 2), _field(1, name.encode()), _field(5, EXTENT)]
-    for feature in features:
-        tags = []
-        for key, value in json.loads(feature["properties"]).items():
-            tags += keys.setdefault(key, len(keys)), values.setdefault(_value(value), len(values))
-        kind = _POINT if len(feature["rings"][0]) == 1 else _POLYGON
-        fields.append(_field(2, _field(2, _varints(*tags)) + _field(3, kind) + _field(4, _drawing(feature["rings"]))))
-    fields += [_field(3, key.encode()) for key in keys] + [_field(4, value) for value in values]
-    return _field(3, b"".join(fields))
+    return F.arrow_udf(_encode_parts, "binary")(features, first_value)
+
+
+def layer_opening(size: Column) -> Column:
+    """The bytes that announce a layer whose preamble and parts take ``size`` bytes."""
+    rests = [F.shiftright(size, shift) for shift in range(0, 63, 7)]
+    octets = [F.when(rest > 127, F.hex(rest % 128 + 128)).when(rest > 0, F.lpad(F.hex(rest), 2, "0")) for rest in rests]
+    return F.unhex(F.concat_ws("", F.lit(f"{_LAYER << 3 | 2:02x}"), *octets))
+
+
+def _binary(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(sizes))
+
+
+def _joined(items: pa.Array, starts: np.ndarray) -> pa.Array:
+    """Concatenate consecutive items."""
+    return pc.binary_join(pa.ListArray.from_arrays(starts.astype(np.int32), items), b"")
+
+
+def _together(*columns: pa.Array | bytes) -> pa.Array:
+    return pc.binary_join_element_wise(*columns, b"")
+
+
+def _varints(numbers: np.ndarray) -> pa.Array:
+    numbers = numbers.astype(np.uint64)
+    shifts = np.arange(0, int(numbers.max(initial=1)).bit_length(), 7, dtype=np.uint64)
+    rests = numbers[:, None] >> shifts
+    used = (rests > 0) | (shifts == 0)
+    return _binary(np.where(rests > 127, rests | 128, rests).astype(np.uint8)[used], _starts(used.sum(axis=1)))
+
+
+def _zigzag(numbers: np.ndarray) -> np.ndarray:
+    numbers = numbers.astype(np.int64)
+    return numbers << 1 ^ numbers >> 63
+
+
+def _framed(field: int, contents: pa.Array) -> pa.Array:
+    return _together(bytes([field << 3 | 2]), _varints(pc.binary_length(contents).to_numpy()), contents)
+
+
+def _encode_values(properties: pa.Array) -> pa.Array:
+    def encode(column: pa.Array) -> pa.Array:
+        if pa.types.is_boolean(column.type):
+            return _together(bytes([_BOOLEAN << 3]), _varints(column.fill_null(False).to_numpy(zero_copy_only=False)))
+        if pa.types.is_integer(column.type):
+            return _together(bytes([_WHOLE << 3]), _varints(_zigzag(column.fill_null(0).to_numpy())))
+        if pa.types.is_floating(column.type):
+            doubles = _binary(column.fill_null(0).to_numpy().astype("<f8"), 8 * np.arange(len(column) + 1))
+            return _together(bytes([_DOUBLE << 3 | 1]), doubles)
+        return _framed(_TEXT, column.fill_null("").cast(pa.binary()))
+
+    columns = [pc.if_else(column.is_valid(), encode(column), None) for column in properties.flatten()]
+    by_row = np.arange(len(columns) * len(properties)).reshape(len(columns), -1).T.ravel()
+    starts = len(columns) * np.arange(len(properties) + 1, dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, pa.concat_arrays(columns).take(by_row))
+
+
+def _drawings(features: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each feature's geometry type and its commands: per point an optional command, a step, and an optional closing."""
+    rings = features.flatten()
+    ring_starts = _starts(rings.value_lengths().to_numpy())
+    feature_starts = ring_starts[_starts(features.value_lengths().to_numpy())]
+    points = np.column_stack([axis.to_numpy() for axis in rings.flatten().flatten()])
+    pens = np.roll(points, 1, axis=0)
+    pens[feature_starts[:-1]] = 0
+    ring = owner_of(ring_starts)
+    place, size = np.arange(len(points)) - ring_starts[ring], np.diff(ring_starts)[ring]
+    command = np.where(place == 0, _MOVE_TO | 1 << 3, _LINE_TO | (size - 1) << 3)
+    numbers = np.column_stack([command, _zigzag(points - pens), np.full(len(points), _CLOSE_PATH | 1 << 3)])
+    used = np.column_stack([place < 2, np.ones_like(points, bool), (place == size - 1) & (size > 1)])
+    commands = _joined(_varints(numbers[used]), _starts(used.sum(axis=1))[feature_starts])
+    return np.where(np.diff(feature_starts) == 1, _POINT, _POLYGON), commands
+
+
+def _encode_parts(parts: pa.Array, first_values: pa.Array) -> pa.Array:
+    features, part_starts = parts.flatten(), _starts(parts.value_lengths().to_numpy())
+    properties, rings = features.flatten()
+    slot_starts, slots = _starts(properties.value_lengths().to_numpy()), properties.flatten()
+    filled = np.flatnonzero(slots.is_valid().to_numpy(zero_copy_only=False))
+    feature, values = owner_of(slot_starts)[filled], slots.drop_null().dictionary_encode()
+    part, kinds = owner_of(part_starts)[feature], max(len(values.dictionary), 1)
+    listed, numbers = np.unique(part * kinds + values.indices.to_numpy(), return_inverse=True)
+    value_starts = np.searchsorted(listed // kinds, np.arange(len(parts) + 1))
+    numbers += (first_values.to_numpy() - value_starts[:-1])[part]
+    tags = np.column_stack([filled - slot_starts[feature], numbers])
+    tags = _joined(_varints(tags.ravel()), 2 * np.searchsorted(feature, np.arange(len(features) + 1)))
+    types, drawings = _drawings(rings)
+    encoded = _together(_framed(_TAGS, tags), bytes([_TYPE << 3]), _varints(types), _framed(_GEOMETRY, drawings))
+    table = _framed(_VALUE, values.dictionary.cast(pa.binary())).take(listed % kinds)
+    return _together(_joined(_framed(_FEATURE, encoded), part_starts), _joined(table, value_starts))

@@ -66,23 +66,26 @@ def on_map(longitude, latitude, zoom):
     return np.array(shares) * 2**zoom * EXTENT
 
 
-def test_points_keep_their_place_and_properties_even_in_a_crowded_tile(spark):
-    points = [(n, f"Cañón {n}", n % 2 == 0, n / 4, 40 + n / 1000, -120.0) for n in range(-25, 25)]
-    layer = spark.createDataFrame(points, ["n", "name", "even", "share", "latitude", "longitude"])
-    tiles, found = vector_tiles({"units": layer}, range(5, 6), features_per_part=10).collect(), []
-    for row in tiles:
-        for properties, ((point,),) in sum(decode(row.tile).values(), []):
-            place = point + np.array([row.tile_x, row.tile_y]) * EXTENT
-            assert abs(place - on_map(-120, 40 + properties["n"] / 1000, 5)).max() <= 0.5
-            found.append(tuple(properties.values()))
-    assert len(tiles) == 5 and sorted(found) == [point[:4] for point in points]
+def test_a_crowded_tile_is_one_layer_whose_points_keep_their_place_and_properties(spark):
+    columns = "id AS n", "concat('Cañón ', id % 7) AS name", "nullif(id % 2 = 0, false) AS even", "id / 4 AS share"
+    layer = spark.range(-12_500, 12_500).selectExpr(*columns, "40 + id / 1e5 AS latitude", "-120D AS longitude")
+    parts = vector_tiles({"monitors": layer}, range(5, 6)).orderBy("part").collect()
+    tile = b"".join(row.tile for row in parts)
+    assert len(parts) == 3 and len(message(tile)[3]) == 1
+    ((name, features),) = decode(tile).items()
+    assert name == "monitors" and sorted(properties["n"] for properties, _ in features) == list(range(-12_500, 12_500))
+    for properties, ((point,),) in features:
+        n, place = properties["n"], point + np.array([parts[0].tile_x, parts[0].tile_y]) * EXTENT
+        assert abs(place - on_map(-120, 40 + n / 1e5, 5)).max() <= 0.5
+        expected = {"n": n, "name": f"Cañón {int(math.fmod(n, 7))}", "share": n / 4}
+        assert properties == expected | ({} if n % 2 else {"even": True})
 
 
 def test_the_pieces_of_a_polygon_add_up_to_it(spark):
     polygon = [ring((-124, 36), (-117, 37), (-120, 39), (-118, 43), (-123.5, 42)), box(-123, 38, -121, 41)]
     layer = spark.createDataFrame([("plume", [polygon])], f"name string, geom {GEOMETRY}")
     square, total = shapes.arrays([[box(0, 0, EXTENT, EXTENT)]]), 0.0
-    for row in vector_tiles({"smoke": layer}, range(7, 8)).collect():
+    for row in vector_tiles({"smoke": layer}, range(3, 8)).where("zoom = 7").collect():
         ((_, rings),) = decode(row.tile)["smoke"]
         turns = [np.sign(r[:-1, 0] @ r[1:, 1] - r[1:, 0] @ r[:-1, 1]) for r in rings]
         assert turns == [1] + [-1] * (len(rings) - 1)
