@@ -19,6 +19,7 @@ class Run:
         self.settings = replace(settings, warehouse=folder)
         self.inputs = Tables(spark, data_dir, settings.sources)
         self.warehouse = Warehouse(spark, folder, settings.schema, settings.tables)
+        self.published = (settings.published or f"{folder}/published").rstrip("/")
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a commit of its own, and return it."""

@@ -10,6 +10,7 @@ from hazeline.plans import outlooks
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sinks import geojson
 from hazeline.sinks.warehouse import Commit
+from hazeline.storage import Storage
 
 DEFAULT_CLOCK = datetime(2025, 11, 5, 3)
 
@@ -21,7 +22,8 @@ def outlooks_load(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     run = Run(spark, data_dir, settings)
     with run.warehouse.commit(TABLE) as commit:
         commit.replace(TABLE, with_srid(outlooks.ranked(current_outlooks(run))))
-        _publish(commit, commit.read(TABLE))
+        _write_document(commit, commit.read(TABLE))
+    _publish(run)
     return commit.read(TABLE)
 
 
@@ -29,7 +31,8 @@ def outlooks_geojson_publish(spark: SparkSession, data_dir: str, settings: Setti
     """Replace only the GeoJSON document; return what a reader finds in it."""
     run = Run(spark, data_dir, settings)
     with run.warehouse.commit(TABLE) as commit:
-        _publish(commit, current_outlooks(run))
+        _write_document(commit, current_outlooks(run))
+    _publish(run)
     return outlooks.from_features(geojson.read_collection(spark, run.warehouse.file(DOCUMENT), outlooks.FEATURE_SCHEMA))
 
 
@@ -37,5 +40,11 @@ def current_outlooks(run: Run) -> DataFrame:
     return outlooks.current(run.inputs.read("outlook_forecasts"), run.settings.clock or DEFAULT_CLOCK)
 
 
-def _publish(commit: Commit, current: DataFrame) -> None:
+def _write_document(commit: Commit, current: DataFrame) -> None:
     geojson.write_collection(outlooks.to_features(current), commit.new_file(DOCUMENT, f"{DOCUMENT}.geojson"))
+
+
+def _publish(run: Run) -> None:
+    """Copy the committed document to the path at which the map fetches it."""
+    with Storage(run.spark, run.published).replace(f"{run.published}/{run.settings.outlooks_path}") as stream:
+        run.warehouse.storage.copy_into(stream, run.warehouse.file(DOCUMENT))

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions import times
@@ -17,6 +17,7 @@ from hazeline.jobs.context import Run
 from hazeline.plans import smoke, snapshots
 from hazeline.runtime import materialize, side_by_side
 from hazeline.settings import DEFAULTS, Settings
+from hazeline.sinks import documents
 from hazeline.sinks.warehouse import Commit, Output, Warehouse
 
 log = logging.getLogger(__name__)
@@ -46,16 +47,38 @@ def smoke_payload_archive(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def smoke_status_documents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish each run's status document and each sector's newest; return them without their count maps."""
+    """Publish each run's status document and each sector's newest; return them without their count maps.
+
+    Dated copies stay as they were written, whereas the rows returned take account of files that came late.
+    """
     run = Run(spark, data_dir, settings)
-    runs = materialize(smoke.replay(run.inputs.read("smoke_files"), settings))
-    return _publish_status(run, runs, runs).drop("counts_by_density", "counts_by_satellite")
+    runs = _all_runs(run)
+    _publish_status(run, runs, runs)
+    return smoke.status_documents(runs, settings).drop("counts_by_density", "counts_by_satellite")
 
 
 def smoke_run_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write one monitoring record per run as JSON lines; return their figures."""
+    """Write one monitoring record per run as JSON lines; return their figures, corrected for files that came late."""
     run = Run(spark, data_dir, settings)
-    return _publish_metrics(run, smoke.replay(run.inputs.read("smoke_files"), settings)).drop("environment", "job")
+    runs = _all_runs(run)
+    _publish_metrics(run, runs)
+    return smoke.run_metrics(runs)
+
+
+def status_path(settings: Settings, sector: Column) -> Column:
+    return F.replace(F.lit(settings.status_path), F.lit("{sector}"), sector.cast("string"))
+
+
+def publish_current_status(run: Run, last_runs: DataFrame) -> DataFrame:
+    """Put each sector's status at its fixed path, and return the paths written. Failures are logged, not raised."""
+    current = smoke.status_documents(last_runs, run.settings)
+    members = F.struct(current.drop("file_id", "sector_id", "status_key").columns)
+    path, body = status_path(run.settings, F.col("sector_id")), F.to_json(members, {"ignoreNullFields": "false"})
+    written = documents.publish(current.select(path.alias("path"), body.alias("body")), run.published)
+    failures, example = written.agg(F.count("error"), F.min("error")).first()
+    if failures:
+        log.warning("%d status documents could not be published: %s", failures, example)
+    return written.where(F.isnull("error"))
 
 
 def archived_payload(warehouse: Warehouse, sector_id: int, key: str) -> str | None:
@@ -78,7 +101,13 @@ def load_files(run: Run, files: DataFrame) -> DataFrame:
     return decided.read(PLUMES)
 
 
-def _best_effort(step: Callable[..., DataFrame], run: Run, *inputs: DataFrame) -> None:
+def _all_runs(run: Run) -> DataFrame:
+    """Decide all runs afresh from the log of files, for which only new files are parsed."""
+    file_log = _record(run, run.inputs.read("smoke_files")).read(FILE_LOG)
+    return materialize(smoke.runs(file_log, run.settings.smoke_retention_hours))
+
+
+def _best_effort(step: Callable[..., object], run: Run, *inputs: DataFrame) -> None:
     try:
         step(run, *inputs)
     except Exception:
@@ -126,7 +155,7 @@ def _archive(run: Run, files: DataFrame) -> DataFrame:
     return commit.read(PAYLOADS)
 
 
-def _publish_status(run: Run, runs: DataFrame, recent_runs: DataFrame) -> DataFrame:
+def _publish_status(run: Run, runs: DataFrame, recent_runs: DataFrame) -> None:
     with run.warehouse.commit(STATUS) as commit:
         dated = smoke.status_documents(commit.unseen(STATUS_ARCHIVE, runs), run.settings)
         current = smoke.status_documents(snapshots.newest(recent_runs), run.settings)
@@ -134,12 +163,11 @@ def _publish_status(run: Run, runs: DataFrame, recent_runs: DataFrame) -> DataFr
             run.spark,
             lambda: commit.append(STATUS_ARCHIVE, dated, times.day("last_checked"), "json", sorted_by=["sector_id"]),
             lambda: commit.replace(STATUS, current, "json"),
+            lambda: publish_current_status(run, snapshots.newest(recent_runs)),
         )
-    return commit.read(STATUS_ARCHIVE)
 
 
-def _publish_metrics(run: Run, runs: DataFrame) -> DataFrame:
+def _publish_metrics(run: Run, runs: DataFrame) -> None:
     labels = {"environment": F.lit(run.settings.environment), "job": F.lit(smoke_plumes_load.__name__)}
     with run.warehouse.commit(METRICS) as commit:
         commit.append(METRICS, smoke.run_metrics(commit.unseen(METRICS, runs)).withColumns(labels), file_format="json")
-    return commit.read(METRICS)

@@ -48,6 +48,10 @@ class Settings:
         lull_end_hour: First UTC hour after that lull.
         payload_prefix: Start of the keys of archived smoke files.
         status_prefix: Start of the keys of dated status documents.
+        published: Folder of the documents that the map fetches; ``published`` in the warehouse if unset.
+        outlooks_path: Path of the outlook GeoJSON in that folder.
+        status_path: Path of each ``{sector}``'s smoke status in that folder.
+        exports: Folder of the bulk-load files for the map's database; ``exports`` in the warehouse if unset.
         environment: Label on monitoring records.
         files_per_batch: Most input files in one batch of a stream; all that have arrived if unset.
         trigger_interval: Keeps streams running, such as ``"1 minute"``; if unset they stop once
@@ -64,6 +68,10 @@ class Settings:
     lull_end_hour: int = 16
     payload_prefix: str = "hms/archive"
     status_prefix: str = "status/archive"
+    published: str | None = None
+    outlooks_path: str = "outlooks/published_outlooks.geojson"
+    status_path: str = "{sector}/status/hms_status.json"
+    exports: str | None = None
     environment: str = "dev"
     files_per_batch: int | None = None
     trigger_interval: str | None = None
@@ -75,6 +83,8 @@ class Settings:
             raise ValueError("two tables cannot be given the same name")
         if not (0 <= self.lull_start_hour <= 24 and 0 <= self.lull_end_hour <= 24):
             raise ValueError("the lull's hours must lie between 0 and 24")
+        if self.status_path.count("{sector}") != 1:
+            raise ValueError("status_path must hold {sector} once")
         if self.smoke_retention_hours < 0:
             raise ValueError("smoke_retention_hours cannot be negative")
 

@@ -69,3 +69,12 @@ def test_an_archived_body_comes_back_byte_for_byte(spark, inputs, settings, ware
     listed = smoke.smoke_payload_archive(spark, inputs.path, settings).where("sector_id = 1").first()
     assert smoke.archived_payload(warehouse, 1, listed.archived_geojson_key) == body
     assert listed.sha256_hash == hashlib.sha256(body.encode()).hexdigest()
+
+
+def test_status_and_metrics_take_account_of_a_late_file(spark, inputs, settings):
+    for file in (fetched(EMPTY, 12), fetched(SMOKY, 3)):
+        inputs.deliver("smoke_files", file)
+        status = smoke.smoke_status_documents(spark, inputs.path, settings)
+        metrics = smoke.smoke_run_metrics(spark, inputs.path, settings)
+    assert values(status, "file_id", "features", "is_fallback") == [(1, 1, True), (2, 1, False)]
+    assert values(metrics, "file_id", "feature_count", "age_hours") == [(1, 1, 10.0), (2, 1, 0.0)]

@@ -50,5 +50,6 @@ def test_the_paths_for_crowded_keys_give_the_same_rows(spark, inputs, monkeypatc
 
 
 def test_the_other_queries_give_no_rows_for_empty_tables(spark, inputs):
+    always = {"map_database_export": 13, "map_documents_publish": 1}
     for name, result in run_queries(spark, inputs.path, QUERIES.keys() - EXACT_QUERIES).items():
-        assert result.result().num_rows == 0, name
+        assert result.result().num_rows == always.get(name, 0), name
