@@ -49,7 +49,7 @@ def cluster(unit_profiles: DataFrame) -> DataFrame:
     """Add ``cluster_id`` by k-means, started from the quarter of the day in which each profile peaks.
 
     MLlib's k-means cannot be given that start, from which no step can make the groups less tight. Each
-    step is one aggregation that returns at most 16 rows of sums.
+    step is one aggregation that returns at most 16 rows of sums. Groups that don't settle are an error.
     """
     group = F.floor((F.array_position("profile", F.array_max("profile")) - 1) / (HOURS // GROUPS)).cast("int")
     sums = F.array(*[F.sum(F.col("profile")[hour]) for hour in range(HOURS)])
@@ -59,13 +59,13 @@ def cluster(unit_profiles: DataFrame) -> DataFrame:
         moves = unit_profiles.groupBy(group.alias("old"), proposed.alias("new")).agg(*totals).collect()
         moved = sum(move.units for move in moves if move.old != move.new)
         if not moves or (step > 0 and moved < SETTLED_SHARE * sum(move.units for move in moves)):
-            break
+            return unit_profiles.withColumn("cluster_id", group)
         centres = {}
         for new in sorted({move.new for move in moves}):
             joining = [move for move in moves if move.new == new]
             centres[new] = np.sum([move.sums for move in joining], axis=0) / sum(move.units for move in joining)
         group, proposed = proposed, _nearest(centres)
-    return unit_profiles.withColumn("cluster_id", group)
+    raise RuntimeError(f"the groups did not settle within {MOST_STEPS} steps")
 
 
 def _nearest(centres: dict[int, np.ndarray]) -> Column:

@@ -81,15 +81,23 @@ def with_redeliveries(checked: DataFrame) -> DataFrame:
 def delivery_gaps(tables: dict[str, DataFrame]) -> DataFrame:
     """The stretches in which one or more fetches brought a sector no unbroken file of a GeoJSON feed.
 
-    A gap that is still open is measured up to the feed's last fetch in any sector.
+    A gap that is still open is measured up to the feed's last fetch in any sector. A sector whose first files
+    are broken has a gap from its first fetch, with no ``last_seen``.
     """
     files = _geojson_feeds(tables, documents.ANY_FEATURE)
     fetches = materialize(files.withColumn("is_unbroken", F.isnotnull("features")).drop("features"))
-    ends = fetches.groupBy("feed").agg(F.max("fetched_at").alias("last_fetch"))
+    fetches = lookup(fetches, fetches.groupBy("feed").agg(F.max("fetched_at").alias("last_fetch")), ["feed"])
     keys = ["feed", "sector_id", "fetch_minutes", "last_fetch"]
-    delivered = lookup(fetches.where("is_unbroken"), ends, ["feed"])
     overdue = F.ceil(F.col("fetch_minutes") * MISSED_AFTER_INTERVALS)
-    return silences(delivered, keys, "fetched_at", overdue, F.col("last_fetch")).drop(*keys[2:])
+    later = silences(fetches.where("is_unbroken"), keys, "fetched_at", overdue, F.col("last_fetch"))
+    first_unbroken = F.min(F.when(F.col("is_unbroken"), F.col("fetched_at")))
+    opening = (
+        fetches.groupBy(keys)
+        .agg(F.min("fetched_at").alias("first_fetch"), first_unbroken.alias("next_seen"))
+        .where(~F.col("next_seen").eqNullSafe(F.col("first_fetch")))
+        .withColumn("gap_mins", times.minutes_between("first_fetch", F.coalesce("next_seen", "last_fetch")))
+    )
+    return later.unionByName(opening.drop("first_fetch"), allowMissingColumns=True).drop(*keys[2:])
 
 
 def property_drift(tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,4 +1,5 @@
--- The stretches of more than 1.75 times a feed's usual interval in which a sector got no unbroken file.
+-- The stretches of more than 1.75 times a feed's usual interval in which a sector got no unbroken file,
+-- and those from a sector's first fetch, if that was broken.
 WITH files AS (
     SELECT *, max(fetched_at) OVER (PARTITION BY feed) AS last_fetch
     FROM (SELECT feed, sector_id, fetched_at, features, 1 AS hours FROM monitor_documents
@@ -11,3 +12,9 @@ SELECT feed, sector_id, fetched_at AS last_seen,
 FROM files
 WHERE features IS NOT NULL
 QUALIFY coalesce(next_seen, last_fetch) > fetched_at + to_minutes(105 * hours)
+UNION ALL
+SELECT feed, sector_id, NULL, min(fetched_at) FILTER (features IS NOT NULL) AS next_seen,
+       date_sub('minute', min(fetched_at), coalesce(next_seen, last_fetch))
+FROM files
+GROUP BY feed, sector_id, last_fetch
+HAVING next_seen IS DISTINCT FROM min(fetched_at)
