@@ -110,7 +110,7 @@ def _tokenised(rows: DataFrame, key: list[Column], seeds: SpacedSeeds, padding:
 def _seeded(tokenised: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """One row per ``place`` and mask, with the hash of the words that the mask counts."""
     hashes = [
-        F.xxhash64(F.lit(number), *[F.get("tokens", F.col("place") + (seeds.lead + at)) for at in _counted_places(mask)])
+        F.xxhash64(F.lit(number), *[F.expr(f"get(tokens, place + {seeds.lead + at})") for at in _counted_places(mask)])
         for number, mask in enumerate(seeds.masks)
     ]
     places = tokenised.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("words") - seeds.shortest)))

@@ -70,8 +70,8 @@ def chunk_ends(data: np.ndarray, bounds: np.ndarray, normal_bytes: int) -> np.nd
     for text_end in bounds[1:].tolist():
         while start < text_end:
             normal = start + normal_bytes - 1
-            start = find_hard(1, start + least - 1, normal) + 1 or find_easy(1, normal, start + most) + 1 or start + most
-            start = start if start < text_end else text_end
+            cut = find_hard(1, start + least - 1, normal) + 1 or find_easy(1, normal, start + most) + 1 or start + most
+            start = cut if cut < text_end else text_end
             ends.append(start)
     return np.array(ends, np.int64)
 
@@ -89,7 +89,8 @@ def _fingerprints(texts: pa.Array, normal_bytes: int) -> pa.Array:
 
 def _containment(fingerprints: pa.Array, others: pa.Array) -> np.ndarray:
     shares = np.empty(len(fingerprints))
-    (chunks, bounds), (other_chunks, other_bounds) = from_binary(fingerprints, np.uint64), from_binary(others, np.uint64)
+    chunks, bounds = from_binary(fingerprints, np.uint64)
+    other_chunks, other_bounds = from_binary(others, np.uint64)
     rows, lengths = owners_of(bounds), chunks & _LENGTH_MASK
     tagged = np.concatenate([chunks ^ mix(rows), other_chunks ^ mix(owners_of(other_bounds))])
     order = np.argsort(tagged)

@@ -140,7 +140,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     components = with_component(sets.select("node", "digest"), links).drop("node")
     own = F.struct(F.col("doc_id").isNull().alias("nameless"), *DOCUMENT_KEY)
-    equal = members.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min(own).alias("first"), F.count("*").alias("n"))
+    equal = members.where(F.col("n_shingles") > 0).groupBy("digest")
+    equal = equal.agg(F.min(own).alias("first"), F.count("*").alias("n"))
     equal = materialize(equal.join(components, "digest", "left").where((F.col("n") > 1) | F.isnotnull("component")))
     labelled = equal.withColumn("label", F.coalesce(F.col("component").cast("string").cast("binary"), "digest"))
     firsts = lookup(labelled.drop("first"), labelled.groupBy("label").agg(F.min("first").alias("first")), ["label"])
@@ -211,7 +212,7 @@ def _tiles(entries: DataFrame, probes: DataFrame, groups: DataFrame) -> DataFram
     meetings = probing.drop("node").distinct().join(listed.drop("node").distinct(), _LIST)
     meetings = materialize(meetings.where((F.col("group") != F.col("other")) | ~F.col("group.linked")))
     sides = [
-        side.join(meetings, [*_LIST, key]).select(F.struct("group", "other").alias("tile"), "node", F.lit(flag).alias("probing"))
+        side.join(meetings, [*_LIST, key]).selectExpr("struct(`group`, other) AS tile", "node", f"{flag} AS probing")
         for side, key, flag in ((probing, "group", True), (listed, "other", False))
     ]
     return sides[0].union(sides[1]).distinct()
@@ -223,7 +224,7 @@ def _shingle_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray,
 
 
 def _segmented(shingles: np.ndarray, bounds: np.ndarray, similarity: Similarity) -> Iterator[_Segments]:
-    """Cut each set for its own band, and for the next if a partner could lie there. A pair meets in its larger set's band.
+    """Cut each set for its own band, and for the next if a partner could lie there: a pair meets in the higher band.
 
     A signature is the sum of a segment's shingles and of a salt for the band and segment.
     """

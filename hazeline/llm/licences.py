@@ -93,7 +93,7 @@ def classify_paragraphs(
 def scan_licences(
     docs: DataFrame, notices: Mapping[str, Sequence[str]] | None = None, separator: str = r"\n"
 ) -> DataFrame:
-    """For every row: ``doc_id``, its ``licence``, with ``probability``, ``likeness`` and ``paragraph``, and all ``families``.
+    """For every row: ``doc_id``, ``licence``, ``probability``, ``likeness``, ``paragraph`` and all its ``families``.
 
     Only confirmed findings of :func:`classify_paragraphs` count. The one most like its notice, and then the first,
     gives the licence. Without any, it is ``unknown``, the figures are null and there are no families. Rows with null

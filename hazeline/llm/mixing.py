@@ -46,7 +46,11 @@ def repeating_weights(*weights: float) -> Weights:
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, budgets: Sequence[float] = (1.0,), most_epochs: float = MOST_EPOCHS, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    budgets: Sequence[float] = (1.0,),
+    most_epochs: float = MOST_EPOCHS,
+    seed: int = 0,
 ) -> DataFrame:
     """Decide how many ``copies`` of each row go into the mix, for each budget (a share of all the corpus's words).
 

@@ -151,7 +151,8 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, least: int) -> np.nd
 
 
 def _versioned(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("bigint"), F.crc32(whole_text()).alias("version"), whole_text().alias("text"))
+    text = whole_text()
+    return docs.select(F.col("doc_id").cast("bigint"), F.crc32(text).alias("version"), text.alias("text"))
 
 
 def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -199,7 +200,8 @@ def _cut_out(start: str, end: str) -> Column:
 def _verify(rule: PassageRule, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Narrow each candidate to its stretches of passages that have enough shingles in common with the other side."""
     for piece in pieces(pieces(batches, "ours"), "theirs"):
-        sides = [shingle_hashes(*from_binary(piece[name], _WORD_HASH), rule.shingle_words) for name in ("ours", "theirs")]
+        words = (from_binary(piece[name], _WORD_HASH) for name in ("ours", "theirs"))
+        sides = [shingle_hashes(hashes, bounds, rule.shingle_words) for hashes, bounds in words]
         common = _common(*[shingles ^ mix(owners_of(bounds)) for shingles, bounds in sides])
         (rows, starts, ends), theirs = (_stretches(rule, found, bounds) for found, (_, bounds) in zip(common, sides))
         first, last = (np.searchsorted(theirs[0], rows, side=side) for side in ("left", "right"))

@@ -42,7 +42,7 @@ _LEAST_RATE = 1e-6
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The sorted hashes of the ``markers``, and for each fault its classifier and its rate in training, if it has any."""
+    """The sorted hashes of the ``markers``, and each fault's classifier and rate in training, if it has any."""
 
     markers: np.ndarray
     classifiers: Mapping[str, tuple[LinearModel, float] | None]
@@ -185,7 +185,7 @@ def _markers(sample: DataFrame, flags: list[str]) -> np.ndarray:
     columns = [f"{flag}_{count}" for flag in flags for count in ("seen", "faulty")]
     terms = sample.mapInArrow(count_terms, ", ".join(f"{name} bigint" for name in ("term", *columns)))
     terms = terms.groupBy("term").agg(*[F.sum(name).alias(name) for name in columns])
-    precise = {flag: F.col(f"{flag}_faulty") >= F.greatest(_MARKER_PRECISION * F.col(f"{flag}_seen"), F.lit(2)) for flag in flags}
+    precise = {flag: F.expr(f"{flag}_faulty >= greatest({_MARKER_PRECISION} * {flag}_seen, 2)") for flag in flags}
     terms = materialize(terms.where(F.array_contains(F.array(*precise.values()), True)))
     rates, found = sample.agg(*[F.avg(F.nullif(flag, F.lit(-1))) for flag in flags]).first(), set()
     for flag, rate in zip(flags, rates):

@@ -36,7 +36,8 @@ FOLDS, HELD_OUT_FOLD = 5, 1
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the ``benchmark`` table, even with some words changed."""
-    return decontamination.contamination_report(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return decontamination.contamination_report(read_documents(spark, data_dir), benchmark)
 
 
 def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,8 @@ def assign_shards(docs: DataFrame, dimensions: Sequence[str], shards: int, bits:
 
     @F.arrow_udf("bigint")
     def sort_key(levels: pa.Array, tie: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index([axis.to_numpy() for axis in levels.flatten()], bits) << _TIE_BITS | tie.to_numpy())
+        index = hilbert_index([axis.to_numpy() for axis in levels.flatten()], bits)
+        return pa.array(index << _TIE_BITS | tie.to_numpy())
 
     levels = [_level(F.col(value), cuts).alias(value) for value, cuts in zip(values, scales)]
     key = sort_key(F.struct(*levels), "tie")
