@@ -22,15 +22,20 @@ _CROWDED = 8
 
 
 def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One block per bucket, keeping the records' order. Equal bytes of all records lie together and so compress."""
+    """One block per bucket, keeping the records' order.
+
+    The same byte of all records lies together, and the first field is held as steps, which are small if it is sorted.
+    """
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    widths = bytes((int(field.max(initial=0)).bit_length() + 7) // 8 for field in records)
-    planes, first_planes = np.empty((sum(widths), len(order)), np.uint8), bounds_of(list(widths))
-    for field, first, width in zip(records, first_planes, widths):
-        if width:
-            planes[first : first + width] = field[order].view(np.uint8).reshape(-1, 8)[:, :width].T
     buckets = buckets[order]
     starts = np.flatnonzero(changes(buckets))
+    widths = bytes((int(field.max(initial=0)).bit_length() + 7) // 8 for field in records)
+    planes, first_planes = np.empty((sum(widths), len(order)), np.uint8), bounds_of(list(widths))
+    for number in np.flatnonzero(list(widths)):
+        values, first, width = records[number][order], first_planes[number], widths[number]
+        if number == 0:
+            values[1:] -= values[:-1] * (buckets[1:] == buckets[:-1])
+        planes[first : first + width] = values.view(np.uint8).reshape(-1, 8)[:, :width].T
     sizes, codec = np.diff(starts, append=len(order)), pa.Codec("zstd", 1)
     blocks = [codec.compress(planes[:, at : at + size].tobytes(), asbytes=True) for at, size in zip(starts, sizes)]
     columns = {"bucket": buckets[starts].astype(np.int32), "records": sizes.astype(np.int32)}
@@ -44,13 +49,16 @@ def unpack(blocks: pa.Table) -> np.ndarray:
     for size, widths, planes in zip(*(blocks[name].to_pylist() for name in ("records", "widths", "planes"))):
         alike[widths].append(np.frombuffer(codec.decompress(planes, size * sum(widths)), np.uint8).reshape(-1, size))
     octets, done = np.zeros((len(next(iter(alike))), blocks["records"].to_numpy().sum(), 8), np.uint8), 0
+    records = octets.view(np.uint64)[:, :, 0]
     for widths, parts in alike.items():
         planes = np.concatenate(parts, axis=1)
         targets = [(field, place) for field, width in enumerate(widths) for place in range(width)]
         for (field, place), plane in zip(targets, planes):
             octets[field, done : done + len(plane), place] = plane
-        done += planes.shape[1]
-    return octets.view(np.uint64)[:, :, 0]
+        for part in parts:
+            steps = records[0, done : (done := done + part.shape[1])]
+            steps[:] = np.cumsum(steps) & (1 << 8 * widths[0]) - 1
+    return records
 
 
 def as_records(*fields: np.ndarray) -> np.ndarray:

@@ -39,7 +39,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _END_HASH = 1
 # An unknown word has the id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
-# Of each n-gram: its adjusted count; and, as a context, its followers' counts and how many of them are 1, 2 and more.
+# Of each n-gram: its adjusted count; and, as a context, the sum of its followers' counts, the part of that sum from
+# counts above 1, and how many followers have a count of 2 and of more.
 _TALLIES = 5
 _SCORE_SCHEMA = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
@@ -205,9 +206,14 @@ def _store_grams(model: KneserNeyModel, length: int, shard: int, records: np.nda
     (*ids, counts), lower = seen, partial(_send_grams, model.grams(length - 1), length=length - 1)
     # No word comes before the start of a text, so n-grams that begin there keep their plain counts.
     continuations, nothing = np.where(ids[1] == _START_ID, counts, 1), np.zeros_like(counts)
-    suffixes = lower(as_records(*ids[1:], continuations, *[nothing] * (_TALLIES - 1)))
-    prefixes = lower(as_records(*ids[:-1], nothing, counts, counts == 1, counts == 2, counts > 2))
-    return pa.Table.from_batches([suffixes, prefixes])
+    # The longest contexts are followed as often as they occur, and all but a text's first occur as suffixes. So the
+    # suffixes can bring the sums, and the many n-grams that were seen once need not tell their prefixes.
+    is_longest = length == model.order
+    by_suffix, by_prefix = (counts, counts * (ids[-2] == _START_ID)) if is_longest else (nothing, counts)
+    suffixes = lower(as_records(*ids[1:], continuations, by_suffix, nothing, nothing, nothing))
+    prefixes = as_records(*ids[:-1], nothing, by_prefix, counts * (counts > 1), counts == 2, counts > 2)
+    prefixes = prefixes.compress((by_prefix > 0) | (counts > 1), axis=1)
+    return pa.Table.from_batches([suffixes, lower(prefixes)] if prefixes.size else [suffixes])
 
 
 def _with_statistics(spark: SparkSession, model: KneserNeyModel) -> KneserNeyModel:
@@ -229,7 +235,7 @@ def _with_statistics(spark: SparkSession, model: KneserNeyModel) -> KneserNeyMod
         model,
         tokens=int(totals[0].sum()),
         vocabulary=int(entries[0].sum()),
-        empty_context=[int(totals[1].sum()), *entries[1, 1:3].tolist(), int(entries[1, 3:].sum())],
+        empty_context=[int(part.sum()) for part in (totals[1], totals[1, 2:], entries[1, 2], entries[1, 3:])],
         discounts=[list(estimate_discounts(counts[1:5].tolist())) for counts in entries[1:]],
     )
 
@@ -242,16 +248,16 @@ def _score(model: KneserNeyModel, batches: Iterator[pa.RecordBatch]) -> Iterator
         ids, word_counts = words.lookup(hashes)
         stream, places = _after_starts(ids, bounds, model.order)
         probability = np.full(len(ids), 1 / (model.vocabulary + 1))
-        (total, *followers), contexts = model.empty_context, np.zeros_like(stream)
+        (total, repeated, twice, oftener), contexts = model.empty_context, np.zeros_like(stream)
         for table, discounts in zip(tables, model.discounts):
             grams = mix(contexts + stream)
             found = table.lookup(grams).view(np.int64)
             counts = found[0, places]
             kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-            set_aside = sum(discount * number for discount, number in zip(discounts, followers))
+            set_aside = discounts[0] * (total - repeated) + discounts[1] * twice + discounts[2] * oftener
             np.divide(kept + set_aside * probability, total, out=probability, where=total > 0)
             if table is not tables[-1]:
-                (total, *followers), contexts = found[1:].take(places - 1, axis=1), np.roll(grams, 1)
+                (total, repeated, twice, oftener), contexts = found[1:].take(places - 1, axis=1), np.roll(grams, 1)
         by_token = {
             "n_known": (word_counts > 0).astype(np.int64),
             "unigram_score": np.log10(word_counts + 0.5) - unigram_total,
