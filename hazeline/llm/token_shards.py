@@ -7,28 +7,25 @@ is run twice leaves one copy.
 """
 
 import os
-from array import array
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from hazeline.llm.arrays import bounds_of, from_binary, pieces, to_binary
+from hazeline.llm.arrays import bounds_of, pieces, to_binary
 from hazeline.llm.corpus import constant, whole_text
+from hazeline.llm.encoding import WordEncoder, encode_texts, load_tokenizer
 from hazeline.llm.wavelet import WaveletMatrix
 from hazeline.runtime import fixed_partitions
 
 SHARD_TOKENS = 1 << 22
 _SHARD_SCHEMA = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, matrix binary"
 _PART_SCHEMA = "part int, part_start bigint"
-_MOST_KNOWN_WORDS = 400_000
-_LONGEST_KNOWN_WORD = 40
 
 
 @dataclass(frozen=True)
@@ -104,7 +101,7 @@ def write_token_shards(
     """Encode every text, append ``end_id`` to each, and write the shards to a ``folder`` that holds none yet.
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` library. If it drops white space and never merges across
-    it, ``word_by_word`` gives the same ids several times faster, by encoding a repeated word once.
+    it, ``word_by_word`` gives the same ids many times faster, by encoding a repeated word once.
 
     The texts are shuffled once, into ranges of ids. A shard is closed by the document that brings it to
     ``shard_tokens``, so no document is split. A null or empty text is the end id alone. Every row is written, repeated
@@ -112,14 +109,15 @@ def write_token_shards(
     """
     spark = docs.sparkSession
     # A Python worker keeps a broadcast value between tasks, and with it the words that it has encoded.
-    shared = spark.sparkContext.broadcast((_whole_text_tokenizer(tokenizer_file), {}))
+    shared = spark.sparkContext.broadcast((load_tokenizer(tokenizer_file), []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer, known = shared.value
+        tokenizer, encoders = shared.value
+        if not encoders:
+            encoders.append(WordEncoder(tokenizer) if word_by_word else partial(encode_texts, tokenizer))
         for piece in pieces(batches):
-            texts = piece["text"]
-            ids, bounds = _encode_words(tokenizer, known, texts) if word_by_word else _encode_texts(tokenizer, texts)
+            ids, bounds = encoders[0](piece["text"])
             ended = np.split(np.insert(ids, bounds[1:], end_id), (bounds + np.arange(len(bounds)))[1:-1])
             yield from zip(piece["doc_id"].to_pylist(), ended)
 
@@ -128,44 +126,15 @@ def write_token_shards(
     ordered = texts.repartitionByRange(fixed_partitions(spark), *order).sortWithinPartitions(*order, "text")
     shards = ordered.mapInArrow(lambda batches: _cut_into_shards(encode(batches), shard_tokens), _SHARD_SCHEMA)
     shards.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/shards", compression="zstd")
+    shared.unpersist()
 
-    sizes = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards").groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    written = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
+    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     start = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     sizes.select("part", start.alias("part_start")).write.parquet(f"{folder}/parts")
     return TokenShards(spark, folder)
 
 
-def _whole_text_tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _encoded(tokenizer: Tokenizer, texts: list[str], at_once: int = 2_000) -> Iterator[bytes]:
-    for start in range(0, len(texts), at_once):
-        for encoding in tokenizer.encode_batch_fast(texts[start : start + at_once], add_special_tokens=False):
-            yield array("I", encoding.ids).tobytes()
-
-
-def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return from_binary(pa.array(_encoded(tokenizer, texts.to_pylist()), pa.large_binary()), np.uint32)
-
-
-def _encode_words(tokenizer: Tokenizer, known: dict[str, bytes], texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.to_pylist()
-    found = list(map(known.get, distinct))
-    missing = [place for place, ids in enumerate(found) if ids is None]
-    for place, ids in zip(missing, _encoded(tokenizer, [distinct[place] for place in missing])):
-        found[place] = ids
-        if len(known) < _MOST_KNOWN_WORDS and len(distinct[place]) <= _LONGEST_KNOWN_WORD:
-            known[distinct[place]] = ids
-    ids, word_bounds = from_binary(pa.array(found, pa.large_binary()).take(words.indices), np.uint32)
-    return ids, word_bounds[bounds_of(split.value_lengths().to_numpy())]
-
-
 def _cut_into_shards(documents: Iterator[tuple[int | None, np.ndarray]], size: int) -> Iterator[pa.RecordBatch]:
     offset = 0
     while True:

@@ -33,7 +33,9 @@ class WaveletMatrix:
         for level in range(depth):
             bits = ids & (1 << (depth - 1 - level)) != 0
             octets[level, : (len(ids) + 7) // 8] = np.packbits(bits, bitorder="little")
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            # Only the bits still to come need be moved, and half way down those fit a smaller type.
+            rest = ids.astype(np.min_scalar_type((1 << depth - 1 - level) - 1), copy=False)
+            ids = np.concatenate([rest.take(np.flatnonzero(side), mode="wrap") for side in (~bits, bits)])
         planes = octets.view("<u8").reshape(depth, -1, _BLOCK_WORDS)
         ones = np.bitwise_count(planes).sum(axis=2)
         return cls(len(ids), planes, (ones.cumsum(axis=1) - ones).astype("<u4"))

@@ -19,6 +19,7 @@ def _folding(separators: str) -> bytes:
     )
 
 
+AS_WRITTEN = bytes.maketrans(string.whitespace.encode(), b" " * len(string.whitespace))
 AT_WHITE_SPACE = _folding(string.whitespace)
 AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
@@ -39,7 +40,7 @@ def plain_words(text: Column) -> Column:
 
 
 def split_words(texts: pa.Array, folding: bytes = AT_WHITE_SPACE) -> Words:
-    """Split texts at the separators of ``folding``, with A to Z in lower case."""
+    """Translate the texts' bytes by ``folding``, by default with A to Z in lower case, and split them at spaces."""
     data, text_bounds = from_binary(texts)
     folded = np.frombuffer(data.tobytes().translate(folding), np.uint8)
     inside = folded != ord(" ")
