@@ -31,9 +31,9 @@ from hazeline.runtime import materialize, shared_out
 
 MOST_TRAINING_ROWS = 20_000
 MARKERS_PER_FAULT = 1_000
-_STEM_BYTES = (3, 4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8, 10, 12)
 # A marker is a word or stem whose documents are faulty at least this often, with this log-likelihood ratio to chance.
-_MARKER_PRECISION, _MARKER_EVIDENCE = 0.8, 10.0
+_MARKER_PRECISION, _MARKER_EVIDENCE = 0.6, 10.0
 _KINDS = (string.ascii_uppercase, string.digits, " ", "\n", ".,", "!?", "#$%&*+=^~", "|/\\<>[]{}_")
 _KIND_OF_BYTE = bytes(next((k + 1 for k, kind in enumerate(_KINDS) if chr(byte) in kind), 0) for byte in range(256))
 _FILTER_BITS = 18
@@ -165,7 +165,7 @@ def _fit(table: pa.Table, flag: str, features: int) -> tuple[LinearModel, float]
     if labels.all() or not labels.any():
         return None
     examples = Examples.of(np.array(table["style"].to_pylist()), table["markers"].to_pylist())
-    return fit(examples, labels, classes=2, features=features, l1=0.05, l2=0.01), float(labels.mean())
+    return fit(examples, labels, classes=2, features=features, l1=0.3, l2=0.01), float(labels.mean())
 
 
 def _markers(sample: DataFrame, flags: list[str]) -> np.ndarray:
@@ -200,9 +200,13 @@ def _markers(sample: DataFrame, flags: list[str]) -> np.ndarray:
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """A ragged array of the hashes of each word and of its stems, which carry over to endings not seen in training."""
-    heads = octets_at(words.folded, words.starts, words.ends - words.starts)
-    stems = [mix(heads & (1 << 8 * length) - 1) for length in _STEM_BYTES]
-    return np.column_stack([words.hashes, *stems]).ravel(), (1 + len(stems)) * words.bounds
+    middles, lengths = np.minimum(words.starts + 8, words.ends), words.ends - words.starts
+    head, rest = (octets_at(words.folded, places, words.ends - places) for places in (words.starts, middles))
+    terms = np.repeat(words.hashes[:, None], 1 + len(_STEM_BYTES), axis=1)
+    for column, size in enumerate(_STEM_BYTES, 1):
+        longer, mask = np.flatnonzero(lengths > size), (1 << 8 * size) - 1
+        terms[longer, column] = mix(mix(head[longer] & mask % 2**64) ^ rest[longer] & mask >> 64)
+    return terms.ravel(), terms.shape[1] * words.bounds
 
 
 def _style(texts: pa.Array, words: Words) -> np.ndarray:
