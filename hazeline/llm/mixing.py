@@ -3,7 +3,8 @@
 Each document draws a fixed pseudo-random number. A source is taken whole as often as its target allows, and once
 more up to the draw at which the target is reached. That threshold comes from a histogram of words over the draws'
 leading bits, of which only the boundary bucket is refined, so no document is ever sorted or shuffled. Thresholds
-are nested: the mix for a budget holds the mix for every smaller one. All of it is built-in functions.
+are nested: the mix for a budget holds the mix for every smaller one. All of it is built-in functions, and only
+the table of targets, with one row per source, passes through a single task.
 
 A document's size is its number of words, and 0 for a null text. A null source is a source like any other. Rows with
 the same id and text draw the same number, and so are taken together. A source without words or without a positive
@@ -90,8 +91,9 @@ def _targets(sources: DataFrame, budgets: Sequence[float], most_epochs: float) -
     weight, cap = F.greatest("weight", F.lit(0.0)), most_epochs * F.col("source_size")
     everything = Window.partitionBy("budget")
     filling = everything.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
+    backwards = everything.orderBy(F.try_divide(cap, weight).desc_nulls_first(), F.desc("source"))
     taken_by_full = F.zeroifnull(F.sum(cap).over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    weight_of_rest = F.sum(weight).over(filling.rowsBetween(0, Window.unboundedFollowing))
+    weight_of_rest = F.sum(weight).over(backwards)
     level = F.try_divide(F.col("budget") * F.sum("source_size").over(everything) - taken_by_full, weight_of_rest)
     return (
         sources.withColumn("budget", F.explode(F.lit(sorted(set(map(float, budgets))))))
