@@ -9,6 +9,8 @@ nodes per passage length (Peng, Wang and Deng, "Near-duplicate sequence search a
 2. Join each window with the first in the corpus that has its signature, and merge those that overlap. A passage in
    a million documents makes a million candidates, not all their pairs.
 3. Verify the candidates on their words.
+4. A window's first may be a mere look-alike, such as a shorter piece of boilerplate. So the passages that fail are
+   also joined with one another by a hash of all their words, and no passage survives verbatim in two documents.
 
 A passage with a Jaccard similarity of ``s`` to an earlier one shares a signature with it with the probability
 ``1 - (1 - s ** hashes_per_band) ** bands``: always if it is a copy, and at 0.8 in 95% of cases for each of its starts.
@@ -24,16 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import (
-    bounds_of,
-    changes,
-    from_binary,
-    mix,
-    owners_of,
-    pieces,
-    ranges,
-    to_binary,
-)
+from hazeline.llm.arrays import bounds_of, changes, from_binary, mix, owners_of, pieces, ranges, to_binary
 from hazeline.llm.blocks import as_records, records_with_shared_keys
 from hazeline.llm.corpus import MOST_BROADCAST_ROWS, broadcast_if_few, text_bytes, whole_text
 from hazeline.llm.words import shingle_hashes, split_words
@@ -43,6 +36,7 @@ from hazeline.runtime import materialize
 # Texts under one id are told apart by a short hash, because every window carries it.
 _KEY = ["doc_id", "version"]
 _SOURCE_KEY = ["source_id", "source_version"]
+_WINDOW = ["signature", *_KEY, "start", "words"]
 _BYTES_PER_WORD = 6
 _WORD_HASH = np.uint32
 # Equal shingles are ranked by their scrambled places, which keeps the tree of a repetitive text shallow.
@@ -85,16 +79,7 @@ def find_repeats(docs: DataFrame, rule: PassageRule | None = None) -> DataFrame:
     rule = rule or PassageRule()
     texts = _versioned(docs).where(F.col("doc_id").isNotNull())
     expected = text_bytes(texts) / _BYTES_PER_WORD * 2 * rule.bands * rule.hashes_per_band / rule.shingles
-    fields = ["signature", *_KEY, "start", "words"]
-    windows = records_with_shared_keys(texts, partial(_windows, rule), fields, expected)
-    end = (F.col("start") + F.col("words")).cast("int").alias("end")
-    windows = materialize(windows.select("signature", *_KEY, F.col("start").cast("int"), end))
-
-    first = F.min(F.struct(*_KEY, "start", "end")).alias("first")
-    sources = windows.groupBy("signature").agg(first).select("signature", "first.*")
-    matched = lookup(windows, sources.toDF("signature", *_SOURCE_KEY, "source_start", "source_end"), ["signature"])
-    extent = F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")
-    candidates = materialize(_merged(matched.where(F.col("doc_id") != F.col("source_id")), _KEY + _SOURCE_KEY, *extent))
+    candidates = _with_firsts(records_with_shared_keys(texts, partial(_windows, rule), _WINDOW, expected))
 
     involved = broadcast_if_few(candidates.select(_KEY).union(candidates.select(_SOURCE_KEY)).distinct())
     hashed = texts.join(involved, _KEY, "semi").mapInArrow(_word_hashes, "doc_id bigint, version bigint, hashes binary")
@@ -102,7 +87,13 @@ def find_repeats(docs: DataFrame, rule: PassageRule | None = None) -> DataFrame:
     with_source = candidates.join(hashed.toDF(*_SOURCE_KEY, "hashes"), _SOURCE_KEY)
     with_source = with_source.withColumn("theirs", _cut_out("source_start", "source_end")).drop("hashes")
     with_both = with_source.join(hashed, _KEY).withColumn("ours", _cut_out("start", "end")).drop("hashes")
-    return materialize(with_both.mapInArrow(partial(_verify, rule, candidates.columns), candidates.schema))
+    schema = candidates.withColumn("failed", F.lit(None).cast("binary")).schema
+    verified = materialize(with_both.mapInArrow(partial(_verify, rule, candidates.columns), schema))
+
+    failed = verified.where(F.isnotnull("failed"))
+    expected = failed.agg(F.sum(F.col("end") - F.col("start") - rule.least_words + 1)).first()[0] or 0
+    runs = records_with_shared_keys(failed.select(*_KEY, "start", "failed"), partial(_runs, rule), _WINDOW, expected)
+    return verified.where(F.isnull("failed")).drop("failed").union(_with_firsts(runs))
 
 
 def remove_repeats(docs: DataFrame, rule: PassageRule | None = None) -> DataFrame:
@@ -176,6 +167,26 @@ def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[n
             yield as_records(signatures, *keys, starts - bounds[texts], ends - starts + rule.least_words - 1)
 
 
+def _runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each passage of the stretches that failed, as a window whose signature is the hash of all its words."""
+    for piece in pieces(batches, "failed"):
+        signatures, bounds = shingle_hashes(*from_binary(piece["failed"], _WORD_HASH), rule.least_words)
+        keys = [piece[name].to_numpy()[owners_of(bounds)] for name in _KEY]
+        starts = ranges(piece["start"].to_numpy(), np.diff(bounds))
+        yield as_records(signatures, *keys, starts, np.full(len(starts), rule.least_words))
+
+
+def _with_firsts(windows: DataFrame) -> DataFrame:
+    """Pair all other windows with the first that has their signature, and unite the pairs that overlap."""
+    end = (F.col("start") + F.col("words")).cast("int").alias("end")
+    windows = materialize(windows.select("signature", *_KEY, F.col("start").cast("int"), end))
+    own, source = [*_KEY, "start", "end"], [*_SOURCE_KEY, "source_start", "source_end"]
+    firsts = windows.groupBy("signature").agg(F.min(F.struct(own)).alias("first")).select("signature", "first.*")
+    matched = lookup(windows, firsts.toDF("signature", *source), ["signature"]).where(F.struct(own) != F.struct(source))
+    extent = F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")
+    return materialize(_merged(matched, _KEY + _SOURCE_KEY, *extent))
+
+
 def _merged(spans: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     """Unite the ranges from ``start`` to ``end`` that overlap within each key."""
     in_order = Window.partitionBy(keys).orderBy("start", "end")
@@ -198,25 +209,43 @@ def _cut_out(start: str, end: str) -> Column:
 
 
 def _verify(rule: PassageRule, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Narrow each candidate to its stretches of passages that have enough shingles in common with the other side."""
+    """Narrow each candidate to its stretches of passages that have enough shingles in common with the other side.
+
+    The passages that lie in no such stretch are passed on too, with their words in ``failed``.
+    """
     for piece in pieces(pieces(batches, "ours"), "theirs"):
         words = (from_binary(piece[name], _WORD_HASH) for name in ("ours", "theirs"))
         sides = [shingle_hashes(hashes, bounds, rule.shingle_words) for hashes, bounds in words]
         common = _common(*[shingles ^ mix(owners_of(bounds)) for shingles, bounds in sides])
         (rows, starts, ends), theirs = (_stretches(rule, found, bounds) for found, (_, bounds) in zip(common, sides))
         first, last = (np.searchsorted(theirs[0], rows, side=side) for side in ("left", "right"))
-        mutual = first < last
-        verified = piece.select(columns).take(rows[mutual])
-        ours_from, theirs_from = verified["start"].to_numpy(), verified["source_start"].to_numpy()
-        narrowed = {
-            "start": ours_from + starts[mutual],
-            "end": ours_from + ends[mutual],
-            "source_start": theirs_from + theirs[1][first[mutual]],
-            "source_end": theirs_from + theirs[2][last[mutual] - 1],
-        }
-        yield pa.record_batch(
-            {name: narrowed[name].astype(np.int32) if name in narrowed else verified[name] for name in columns}
-        )
+        passed = (first < last) & (piece["doc_id"].to_numpy() != piece["source_id"].to_numpy())[rows]
+        rows, starts, ends, candidates = rows[passed], starts[passed], ends[passed], piece.select(columns)
+        verified = _narrowed(candidates.take(rows), "", starts, ends)
+        verified = _narrowed(verified, "source_", theirs[1][first[passed]], theirs[2][last[passed] - 1])
+        yield verified.append_column("failed", pa.nulls(len(rows), pa.binary()))
+
+        hashes, bounds = from_binary(piece["ours"], _WORD_HASH)
+        starts, lengths = _gaps(rule.least_words, bounds, rows, starts, ends)
+        rows = np.searchsorted(bounds, starts, side="right") - 1
+        failed = _narrowed(candidates.take(rows), "", starts - bounds[rows], starts - bounds[rows] + lengths)
+        yield failed.append_column("failed", to_binary(hashes[ranges(starts, lengths)], bounds_of(lengths)))
+
+
+def _narrowed(spans: pa.RecordBatch, side: str, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Replace one side's ranges by parts of them, which are counted from their old starts."""
+    origin = spans[f"{side}start"].to_numpy()
+    for name, places in ((f"{side}start", starts), (f"{side}end", ends)):
+        spans = spans.set_column(spans.schema.get_field_index(name), name, pa.array(origin + places, pa.int32()))
+    return spans
+
+
+def _gaps(least: int, bounds: np.ndarray, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The starts and lengths of the ranges that hold every run of ``least`` values not inside a given stretch."""
+    after, before = np.maximum(ends - least + 1, starts), np.minimum(starts + least - 1, np.diff(bounds)[rows])
+    firsts = np.sort(np.concatenate([bounds[:-1], bounds[rows] + after]))
+    lengths = np.sort(np.concatenate([bounds[1:], bounds[rows] + before])) - firsts
+    return np.stack([firsts, lengths])[:, lengths >= least]
 
 
 def _common(ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:

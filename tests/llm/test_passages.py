@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from hazeline.llm.corpus import read_documents
 from hazeline.llm.passages import compact_windows, find_repeats, remove_repeats
@@ -47,11 +46,19 @@ def test_passages_are_found_through_edits_that_leave_no_fifty_words_intact(spark
     assert removed[0] == 0 and min(removed[1:]) >= 100 and np.mean(removed[1:]) >= 150
 
 
-def test_a_passage_in_most_documents_gives_one_repeat_each(spark, writer):
+def test_copies_are_found_though_their_min_hashes_lie_in_shorter_boilerplate(spark, writer):
+    boilerplate = writer.text(44)
+    passages = [f"{boilerplate} {writer.text(6, 10**12)}" for _ in range(100)]
+    texts = [f"{writer.text(9, 10**12)} {middle} {writer.text(9, 10**12)}" for middle in (boilerplate, *passages * 2)]
+    rows = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [row.removed for row in rows] == [[]] * 101 + [[(9, 59)]] * 100
+
+
+def test_a_passage_in_most_documents_gives_about_one_repeat_each(spark, writer):
     passage = writer.text(60)
     docs = documents(spark, [f"{writer.text(15, 10**12)} {passage} {writer.text(15, 10**12)}" for _ in range(1_500)])
-    repeats = find_repeats(docs).select("doc_id", "start", "end", "source_id", "source_start", "source_end").collect()
-    assert sorted(repeats) == [(number, 15, 75, 0, 15, 75) for number in range(1, 1_500)]
+    repeats = find_repeats(docs).select("doc_id", "start", "end", "source_start", "source_end").collect()
+    assert set(repeats) == {(number, 15, 75, 15, 75) for number in range(1, 1_500)} and len(repeats) < 2_000
 
 
 def test_the_sample_loses_every_repeated_run_and_nothing_of_its_own(spark, sample_dir):
@@ -68,7 +75,7 @@ def test_the_sample_loses_every_repeated_run_and_nothing_of_its_own(spark, sampl
             assert np.mean([tuple(words[at : at + 5]) in shingles for at in range(start, end - 4)]) >= 0.8
         runs.update(own)
         shingles.update(shingles_of(text, 5))
-    assert repeated > 10_000 and missed == pytest.approx(0, abs=repeated / 1_000)
+    assert repeated > 10_000 and missed == 0
 
 
 def test_awkward_rows(awkward):
