@@ -16,7 +16,7 @@ from hazeline.llm.arrays import bounds_of, changes
 from hazeline.runtime import shared_out
 
 BLOCK_SCHEMA = "bucket int, records int, widths binary, planes binary"
-RECORDS_PER_BUCKET = 500_000
+RECORDS_PER_BUCKET = 250_000
 _RECORDS_PER_FLUSH = 500_000
 _CROWDED = 8
 
@@ -66,14 +66,16 @@ def as_records(*fields: np.ndarray) -> np.ndarray:
 
 
 def gathered(parts: Iterable[np.ndarray], size: int = _RECORDS_PER_FLUSH) -> Iterator[np.ndarray]:
-    """Join small arrays of records into non-empty ones of about ``size``."""
+    """Regroup arrays of records into arrays of ``size``, and a last one of at least one."""
     waiting, count = [], 0
     for part in parts:
-        waiting.append(part)
-        count += part.shape[-1]
-        if count >= size:
-            joined, waiting, count = np.concatenate(waiting, axis=-1), [], 0
-            yield joined
+        while part.size:
+            taken, part = part[..., : size - count], part[..., size - count :]
+            waiting.append(taken)
+            count += taken.shape[-1]
+            if count == size:
+                yield np.concatenate(waiting, axis=-1)
+                waiting, count = [], 0
     if count:
         yield np.concatenate(waiting, axis=-1)
 
@@ -102,7 +104,7 @@ def records_with_shared_keys(
     buckets = int(expected_records // RECORDS_PER_BUCKET) + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in gathered(records_of(batches)):
+        for records in gathered(records_of(batches), RECORDS_PER_BUCKET):
             records, firsts, shared = _by_key(records, np.zeros(records.shape[1], bool))
             targets = np.where(shared & ~firsts, np.arange(len(shared), dtype=np.uint64), records[0]) % buckets
             yield pack(as_records(*records, shared), targets)
