@@ -70,7 +70,7 @@ def _reduced(shapes: DataFrame, fan_in: int) -> DataFrame:
 
 def _polygons(shapes: DataFrame, tag: Column | None = None) -> DataFrame:
     polygons = shared_out(shapes.withColumn("polygon", F.explode("geom")).drop("geom"), "polygon")
-    numbered = materialize(polygons.withColumn("polygon_no", F.monotonically_increasing_id()))
+    numbered = polygons.withColumn("polygon_no", F.monotonically_increasing_id())
     return numbered.withColumn("tag", F.xxhash64("polygon_no") if tag is None else tag)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import geometry
 from hazeline.operators.joins import lookup
-from hazeline.runtime import shared_out, with_costly_columns
+from hazeline.runtime import materialize, shared_out, with_costly_columns
 
 STEPS_PER_DEGREE = 1e12
 
@@ -30,7 +30,7 @@ _ROW_HEIGHT = 2
 def border(polygons: DataFrame, is_wanted: Callable[[Column], Column] = lambda cover: cover != 0) -> DataFrame:
     """The pieces of edges between the ground whose cover ``is_wanted`` and all other, with the former on their left.
 
-    ``polygons`` is a stored table of ``shape`` (what is overlaid), a unique ``polygon_no``, its ``tag`` and the
+    ``polygons`` has the ``shape`` (what is overlaid), a unique ``polygon_no``, its ``tag`` and the
     ``polygon``. Returns ``shape``, ``x1``, ``y1``, ``x2``, ``y2``, the ``bearing`` in radians, and each piece's
     share of the shape's ``area`` in square degrees, as a decimal so that its sum is the same on every run.
     """
@@ -72,13 +72,13 @@ def _edges_in_rows(polygons: DataFrame) -> DataFrame:
         "tag",
         *[f"{end}.{axis} AS {axis}{number}" for number, end in ((1, "low"), (2, "high")) for axis in "xy"],
     )
-    # Summed as decimals, so that both sides of the joins get the same height whatever the order of their rows.
+    # Summed as decimals, so that a task that is run again gets the same height whatever the order of its rows.
     height = F.greatest(_ROW_HEIGHT * F.avg(F.expr("try_cast(y2 - y1 AS decimal(20))")).cast("double"), F.lit(1.0))
     sizes = edges.groupBy("shape").agg(height.alias("height"), F.min(F.least("x1", "x2")).alias("west"))
     first, last = (F.floor(F.col(y) / F.col("height")) for y in ("y1", "y2"))
     rows = lookup(edges, sizes, ["shape"]).withColumn("first_row", first)
     rows = rows.withColumn("row", F.explode(F.sequence("first_row", last)))
-    return shared_out(rows.drop("height"), "shape", "row")
+    return shared_out(materialize(rows.drop("height")), "shape", "row")
 
 
 def _turn(line: str, x: str, y: str, exact: bool) -> str:

@@ -232,23 +232,25 @@ def still_shown(rows: DataFrame, all_runs: DataFrame) -> DataFrame:
 
 def last_runs(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each sector's last run that didn't fail, without parsing the whole archive."""
-    return snapshots.newest(replay(_deciding_files(files), settings))
+    return snapshots.newest(_last_few_runs(files, settings)[1])
 
 
 def current(files: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The plumes shown after each sector's last file, without parsing the whole archive."""
-    deciding = _deciding_files(files)
-    return still_shown(plumes(deciding), replay(deciding, settings))
+    parsed, decided = _last_few_runs(files, settings)
+    return still_shown(records(parsed).where(snapshots.is_loaded()).select(*PLUME_COLUMNS), decided)
 
 
-def _deciding_files(files: DataFrame) -> DataFrame:
-    """A sector's last file with plumes and its last two accepted ones settle what its last run did."""
+def _last_few_runs(files: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """A sector's last file with plumes and its last two accepted ones settle its last run; parse and replay those."""
 
     def with_plumes(some: DataFrame) -> DataFrame:
         return parse(some).withColumn("accepted", F.col("verdict") == "ok")
 
     searches = partial(snapshots.in_force, files, parse, count=2), partial(snapshots.in_force, files, with_plumes)
-    return materialize(DataFrame.union(*side_by_side(files.sparkSession, *searches)).distinct())
+    deciding = DataFrame.union(*side_by_side(files.sparkSession, *searches)).distinct()
+    parsed = materialize(with_summary(parse(deciding), settings))
+    return parsed, runs(parsed.select(*SUMMARY_COLUMNS), settings.smoke_retention_hours)
 
 
 def status_documents(all_runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

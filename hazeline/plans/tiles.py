@@ -18,8 +18,8 @@ FEATURES_PER_PART = 10_000
 # Shapes are cut this many units outside their tile, so that no outline is drawn along its border.
 MARGIN = 64
 
-# A shape's pieces multiply from zoom to zoom, so they are shared out anew at every few.
-_ZOOMS_PER_SHUFFLE = 3
+# So many zooms are cut from the same pieces, before the smallest of them are shared out and cut in turn.
+_ZOOMS_PER_STEP = 3
 
 _TILE = ["zoom", "tile_x", "tile_y", "layer"]
 
@@ -120,7 +120,7 @@ def _cut_polygons(rows: DataFrame, zooms: range) -> DataFrame:
 
 
 def _pieces(polygons: DataFrame, zooms: range) -> DataFrame:
-    """Each polygon's piece in every tile. A zoom's pieces are cut from those of the zoom before, not from the whole."""
+    """Each polygon's piece in every tile. They are cut from the pieces of a coarser zoom, not from the whole."""
     box, is_new = F.col("box"), F.col("is_new")
     limits = {f"min{axis}": (F.col(f"tile_{axis}") - MARGIN / EXTENT) / F.col("tiles") for axis in "xy"}
     limits |= {f"max{axis}": (F.col(f"tile_{axis}") + 1 + MARGIN / EXTENT) / F.col("tiles") for axis in "xy"}
@@ -136,15 +136,18 @@ def _pieces(polygons: DataFrame, zooms: range) -> DataFrame:
         return F.explode(F.when(~is_new, F.array(parent)).when(first <= last, F.sequence(first, last)))
 
     across, down = tiles_along("x"), tiles_along("y")
-    pieces = polygons.withColumns({"zoom": F.lit(0), "tile_x": F.lit(0), "tile_y": F.lit(0), "is_new": F.lit(True)})
-    for step, (parent_zoom, zoom) in enumerate(zip([0, *zooms], zooms)):
-        pieces = with_costly_columns(pieces, box=F.when(is_new, geometry.polygon_bounds()))
-        if step % _ZOOMS_PER_SHUFFLE == 0:
-            pieces = shared_out(pieces, "tile_x", "tile_y", "box", "properties")
-        # The pieces of the zoom before stay as they are, and also give rise to their children.
-        pieces = pieces.withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(step == 0), is_new))))
-        pieces = pieces.withColumn("zoom", F.when(is_new, zoom).otherwise(F.col("zoom")))
-        pieces = pieces.withColumns({"tiles": F.pow(2.0, "zoom"), "children": F.lit(1 << zoom - parent_zoom)})
+    steps = [zooms[:1], *(zooms[at : at + _ZOOMS_PER_STEP] for at in range(1, len(zooms), _ZOOMS_PER_STEP))]
+    pieces = polygons.withColumns(dict.fromkeys(("zoom", "tile_x", "tile_y"), F.lit(0)))
+    for step, parent_zoom in zip(steps, [0, *(step[-1] for step in steps)]):
+        is_parent = F.col("zoom") == parent_zoom
+        pieces = with_costly_columns(pieces, box=F.when(is_parent, geometry.polygon_bounds()))
+        pieces = shared_out(pieces, "tile_x", "tile_y", "box", "properties")
+        # All pieces but the whole polygons stay as they are, and the smallest also give rise to new ones.
+        uncut = [] if step is steps[0] else [None]
+        cuts = F.when(is_parent, F.lit([*uncut, *step])).otherwise(F.lit(uncut))
+        pieces = pieces.withColumn("cut", F.explode(cuts)).withColumn("zoom", F.coalesce("cut", "zoom"))
+        scales = {"tiles": F.pow(2.0, "zoom"), "children": F.pow(2.0, F.col("cut") - parent_zoom).cast("int")}
+        pieces = pieces.withColumns(scales | {"is_new": F.isnotnull("cut")})
         pieces = with_costly_columns(pieces.withColumn("tile_x", across).withColumn("tile_y", down), polygon=piece)
         pieces = pieces.where(F.size(F.get("polygon", 0)) > 0)
     return pieces

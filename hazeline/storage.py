@@ -28,13 +28,14 @@ class Storage:
         return self._fs.getContentSummary(self._path(path)).getLength()
 
     def size_of_few(self, path: str, most_files: int) -> int | None:
-        """Like :meth:`size`, but None as soon as more than ``most_files`` turn up, so no large folder is listed."""
-        files, size = self._fs.listFiles(self._path(path), True), 0
-        for _ in range(most_files):
-            if not files.hasNext():
-                break
-            size += files.next().getLen()
-        return None if files.hasNext() else size
+        """Like :meth:`size`, but None at a subfolder or after ``most_files``, so that no large folder is listed."""
+        entries, size = self._fs.listStatusIterator(self._path(path)), 0
+        while entries.hasNext():
+            entry, most_files = entries.next(), most_files - 1
+            if most_files < 0 or entry.isDirectory():
+                return None
+            size += entry.getLen()
+        return size
 
     def modified_millis(self, path: str) -> int:
         return self._fs.getFileStatus(self._path(path)).getModificationTime()

@@ -63,6 +63,12 @@ def test_daily_patterns_are_settled_and_tighter_than_groups_by_peak_hour(spark,
     assert looseness(groups) <= looseness(profiles.argmax(axis=1) // 6)
 
 
+def test_groups_that_do_not_settle_are_an_error(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(daily_patterns, "MOST_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        daily_patterns.daily_pattern_clusters(spark, sample_dir)
+
+
 def test_profiles_are_medians_by_hour_of_day(spark, sample_dir):
     history = sample_table("reading_history", "sf0.01").to_pandas().sort_values("utc_ts")
     history["pm25"] = history.corrected_pm25.where(history.source == "purple_air", history.raw_pm25).clip(lower=0)
