@@ -2,5 +2,5 @@
 
 The rest of the library does not depend on this package. Its operators read the columns ``doc_id`` (bigint) and
 ``text``, and any others that they name. A null text is an empty one, texts are always processed whole, and other
-columns may have any names.
+columns may have any names. One text is worked on by one task, whose memory grows with the text's length.
 """

@@ -7,6 +7,9 @@ Wherever the changed words fall, one mask steps over them, so no overlap is miss
 
 All of it is built-in functions. The corpus is scanned, hashed, joined and verified in one stage, and only verified
 hits are shuffled.
+
+Texts and items of any length are searched whole, and other columns play no part. No documents give no rows, and an
+empty benchmark leaves all clean.
 """
 
 import math

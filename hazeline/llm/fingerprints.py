@@ -4,6 +4,8 @@ A rolling gear hash over the UTF-8 bytes chooses the cuts, so an insertion or de
 around it. Chunking is normalised: a cut is hard to come by before the normal size and easy after it (Xia et al.,
 "FastCDC", 2016). A fingerprint is the sorted set of a text's chunks, each as eight bytes that hold a 48-bit digest
 and the chunk's length. Nothing here shuffles.
+
+A text of any length is chunked whole, columns that aren't named are ignored, and no rows give no rows.
 """
 
 from collections.abc import Iterator, Sequence

@@ -15,6 +15,8 @@ partition based method for exact set similarity joins", 2015). The steps here ar
 A set is the distinct runs of some words between white space, with A to Z in lower case. A shorter text is one
 shingle. A text without words, or a null one, has the empty set and is linked with nothing. Shingles are compared by
 their 64-bit hashes.
+
+A text of any length is shingled whole, other columns play no part, and no rows give no rows.
 """
 
 import hashlib
@@ -78,13 +80,14 @@ class _Segments:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that its links reach.
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that its links reach) and
+    ``set_id`` (the smallest id with an equal set, or its own if the set is empty).
 
     Rows with a null or repeated id are linked by their texts like any other. A component has a null id only if all
     its rows have.
     """
     grouped = _grouped(docs, similarity or Similarity())
-    return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return grouped.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "first_equal.doc_id AS set_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
@@ -107,7 +110,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 def similar_pairs(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Every link between two different sets, as ``doc_id``, ``other_id`` and ``jaccard``.
 
-    Rows with equal sets stand under the smallest of their ids. A crowd of close copies has a link for each pair,
+    Rows with equal sets stand under their common ``set_id``. A crowd of close copies has a link for each pair,
     so prefer :func:`near_duplicate_groups` unless the links themselves are needed.
     """
     similarity = similarity or Similarity()
@@ -122,7 +125,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity | None = None) -> Data
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key and ``n_shingles``, with the key of the ``first`` row of its component."""
+    """Each row's key and ``n_shingles``, with the keys of the ``first`` row of its component and ``first_equal``."""
     members, sets = _distinct_sets(docs, similarity)
     entries, probes = _index(sets, similarity)
 
@@ -144,8 +147,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     equal = equal.agg(F.min(own).alias("first"), F.count("*").alias("n"))
     equal = materialize(equal.join(components, "digest", "left").where((F.col("n") > 1) | F.isnotnull("component")))
     labelled = equal.withColumn("label", F.coalesce(F.col("component").cast("string").cast("binary"), "digest"))
-    firsts = lookup(labelled.drop("first"), labelled.groupBy("label").agg(F.min("first").alias("first")), ["label"])
-    return lookup(members, firsts.select("digest", "first"), ["digest"]).withColumn("first", F.coalesce("first", own))
+    firsts = labelled.groupBy("label").agg(F.min("first").alias("first"))
+    firsts = lookup(labelled.withColumnRenamed("first", "first_equal"), firsts, ["label"])
+    named = lookup(members, firsts.select("digest", "first", "first_equal"), ["digest"])
+    return named.withColumns({name: F.coalesce(name, own) for name in ("first", "first_equal")})
 
 
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,8 @@ it). Everything is summed before it is sent, so frequent words and contexts crow
 
 Tokens are the words between white space, with A to Z in lower case, and one end token. A null or empty text is the
 end token alone. Every row counts and is scored, also if it is repeated or its id is null.
+
+A text of any length is counted and scored whole, other columns are ignored, and no rows give no scores.
 """
 
 import json

@@ -6,6 +6,8 @@ paragraph also holds most word pairs of one of that family's notices.
 
 Documents are split, classified and compared with built-in functions alone. Only the numbers of a paragraph's known
 n-grams are shuffled, and paragraphs without any are passed over, as nothing in them could be classified or confirmed.
+
+A text of any length is scanned whole, other columns are ignored, and no rows give no rows.
 """
 
 from collections.abc import Mapping, Sequence

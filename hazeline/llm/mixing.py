@@ -9,6 +9,8 @@ the table of targets, with one row per source, passes through a single task.
 A document's size is its number of words, and 0 for a null text. A null source is a source like any other. Rows with
 the same id and text draw the same number, and so are taken together. A source without words or without a positive
 weight gets no target, and none of its rows is taken.
+
+A document is taken whole or not at all, however long it is. Other columns play no part, and no rows give no rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -14,6 +14,8 @@ nodes per passage length (Peng, Wang and Deng, "Near-duplicate sequence search a
 
 A passage with a Jaccard similarity of ``s`` to an earlier one shares a signature with it with the probability
 ``1 - (1 - s ** hashes_per_band) ** bands``: always if it is a copy, and at 0.8 in 95% of cases for each of its starts.
+
+A text of any length is searched whole, other columns are ignored, and no rows give no rows.
 """
 
 import math

@@ -9,6 +9,8 @@ all documents, and no text is shuffled.
 A null text is an empty one. A null host or path is a group like any other. Every row is scored, also if it is
 repeated or its id is null. Null labels are left out, and a document with conflicting labels counts as faulty. A
 fault without both faulty and sound examples is never found.
+
+A text of any length is judged whole, other columns play no part, and no rows give no rows.
 """
 
 import math

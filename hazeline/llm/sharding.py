@@ -3,6 +3,8 @@
 Each column is cut into levels of equal row counts, the grid of levels is walked along the curve, and the walk is cut
 into runs of equal bytes. All cuts are exact and come from a narrow table of keys; the documents themselves are
 shuffled once, straight into their runs.
+
+A null text counts as an empty one, a long one is never split, other columns are kept, and no rows give no files.
 """
 
 import math

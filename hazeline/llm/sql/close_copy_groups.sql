@@ -24,5 +24,6 @@ reached AS (
     UNION
     SELECT reached.doc_id, linked.other_id FROM reached JOIN linked ON linked.doc_id = reached.other_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id
+SELECT doc_id, len(shingles) AS n_shingles, component_id,
+       if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY list_sort(shingles))) AS set_id
 FROM shingled JOIN (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)

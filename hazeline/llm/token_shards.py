@@ -4,6 +4,8 @@ The documents are laid end to end in order of id. A shard is one compressed Parq
 that stream, its documents' ids and lengths, and its :mod:`~hazeline.llm.wavelet` matrix. The same file gives back
 the ids, and counts or finds a token without decoding the others. Spark's own writer commits the files, so a task that
 is run twice leaves one copy.
+
+A text of any length is encoded whole, other columns are ignored, and no rows give an empty set of shards.
 """
 
 import os

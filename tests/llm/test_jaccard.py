@@ -24,7 +24,7 @@ def plain_groups(texts, similarity):
         if labels[m] != labels[n]:
             low, high = sorted((labels[m], labels[n]))
             labels = [low if label == high else label for label in labels]
-    return [(n, len(sets[n]), label) for n, label in enumerate(labels)]
+    return [(n, len(sets[n]), label, sets.index(sets[n]) if sets[n] else n) for n, label in enumerate(labels)]
 
 
 def variants(writer):
@@ -76,7 +76,7 @@ def test_the_sample_matches_its_statement(spark, sample_dir):
 def test_awkward_rows(awkward):
     rows = awkward_rows()
     twice = rows[4][1]
-    expected = [(doc_id, len(shingles_of(text, 5)), 5 if text == twice else doc_id) for doc_id, text, *_ in rows]
+    expected = [(doc_id, len(shingles_of(text, 5)), *[5 if text == twice else doc_id] * 2) for doc_id, text, *_ in rows]
     assert in_order(near_duplicate_groups(awkward).collect()) == in_order(expected)
     kept = drop_near_duplicates(awkward)
     assert kept.columns == awkward.columns

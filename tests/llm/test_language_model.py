@@ -1,9 +1,15 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyarrow import fs
 
+from hazeline.llm.arrays import mix
+from hazeline.llm.blocks import as_records
+from hazeline.llm.hash_arrays import HashArrays
 from hazeline.llm.language_model import FALLBACK_DISCOUNTS, KneserNeyModel, estimate_discounts, train_model
 from hazeline.llm.queries import language_model_scores
 from tests.llm.texts import awkward_rows, documents, in_order, words_of
@@ -46,6 +52,20 @@ def zipf_text(writer, words):
     return " ".join(f"W{int(writer.paretovariate(0.6))}" for _ in range(words))
 
 
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_hash_arrays_give_back_their_values_and_zeros_for_the_rest(spark, tmp_path, monkeypatch, is_remote):
+    table, hashes = HashArrays(tmp_path.as_uri(), shard_bits=2, width=2), np.sort(mix(np.arange(9_000)))
+    values = as_records(hashes % 7, hashes >> 8)
+    is_stored = (np.arange(9_000) % 2 == 0) & (table.shard_of(hashes) != 3)
+    for shard in range(3):
+        chosen = is_stored & (table.shard_of(hashes) == shard)
+        table.write(shard, hashes[chosen], values[:, chosen])
+    if is_remote:
+        nothing_is_local = SimpleNamespace(FileSystem=fs.FileSystem, copy_files=fs.copy_files, LocalFileSystem=())
+        monkeypatch.setattr("hazeline.llm.hash_arrays.fs", nothing_is_local)
+    assert (table.lookup(hashes[::-1])[:, ::-1] == values * is_stored).all()
+
+
 def test_discounts_by_hand():
     assert estimate_discounts([100, 50, 20, 10]) == pytest.approx((0.5, 1.4, 2.0))
     assert estimate_discounts([5, 0, 1, 1]) == estimate_discounts([10, 1, 50, 1]) == FALLBACK_DISCOUNTS
