@@ -6,6 +6,7 @@ import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from hazeline.jobs.exports import map_database_export
 from hazeline.jobs.runner import JOBS, run_named_jobs
 from hazeline.runtime import session_builder
 from hazeline.settings import DEFAULTS, Settings
@@ -23,6 +24,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             sources=dict(options.source),
             clock=options.clock or datetime.now(UTC),
             smoke_retention_hours=options.smoke_retention_hours,
+            published=options.published,
+            exports=options.export,
             environment=options.environment,
         )
     except ValueError as error:
@@ -31,9 +34,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("hazeline").setLevel(logging.WARNING if options.quiet else logging.INFO)
 
     names = list(JOBS) if "all" in options.jobs else options.jobs
-    outcomes = run_named_jobs(session_builder().getOrCreate(), options.data, settings, names).collect()
+    spark = session_builder().getOrCreate()
+    outcomes = run_named_jobs(spark, options.data, settings, names).collect()
     for job, outcome, rows in outcomes:
         print(f"{job}: {outcome}" if rows is None else f"{job}: {outcome}, {rows} rows")
+    if options.export:
+        for table in map_database_export(spark, options.data, settings).collect():
+            print(f"{table.table_name}: exported, {table.row_count} rows")
     return int(any(row.outcome != "ok" for row in outcomes))
 
 
@@ -49,6 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--table", metavar="TABLE=NAME", help="give an output table another name", **pairs)
     add("--clock", type=datetime.fromisoformat, help="the moment that decides what is current (default: now)")
     add("--smoke-retention-hours", type=float, default=DEFAULTS.smoke_retention_hours, metavar="HOURS")
+    add("--published", metavar="FOLDER", help="where the map fetches its documents (default: in the warehouse)")
+    add("--export", metavar="FOLDER", help="afterwards, write bulk-load files for the map's database there")
     add("--environment", default=DEFAULTS.environment, help="label on monitoring records")
     add("--quiet", action="store_true", help="log only warnings and errors")
     return parser

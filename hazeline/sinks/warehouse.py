@@ -196,7 +196,8 @@ class Commit:
         """
         if not self.has(name):
             return rows
-        return _of_keys(rows, rows.select(*dict.fromkeys((key, time))).distinct().join(self.read(name), key, "left_anti"), key, time)
+        files = rows.select(*dict.fromkeys((key, time))).distinct()
+        return _of_keys(rows, files.join(self.read(name), key, "left_anti"), key, time)
 
     def grown(self, name: str, rows: DataFrame) -> DataFrame:
         """All ``rows`` of the snapshots that :meth:`log_snapshots` hasn't logged, or logged with another size."""
