@@ -1,6 +1,16 @@
 import pytest
 
 from tests.llm.texts import Writer, awkward_rows, documents, with_clashing_columns
+from tests.support import options
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Make every result count as too large to broadcast, as on a large corpus."""
+    for module in ("corpus", "passages"):
+        monkeypatch.setattr(f"hazeline.llm.{module}.MOST_BROADCAST_ROWS", -1)
+    with options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture

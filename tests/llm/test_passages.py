@@ -61,7 +61,7 @@ def test_a_passage_in_most_documents_gives_about_one_repeat_each(spark, writer):
     assert set(repeats) == {(number, 15, 75, 15, 75) for number in range(1, 1_500)} and len(repeats) < 2_000
 
 
-def test_the_sample_loses_every_repeated_run_and_nothing_of_its_own(spark, sample_dir):
+def test_the_sample_loses_every_repeated_run_and_nothing_of_its_own(spark, sample_dir, without_broadcasts):
     docs = read_documents(spark, sample_dir)
     found = {row.doc_id: row for row in remove_repeats(docs).collect()}
     runs, shingles, repeated, missed = set(), set(), 0, 0

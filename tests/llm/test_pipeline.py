@@ -17,7 +17,7 @@ def outputs(spark, docs, data_dir):
     return found
 
 
-def test_each_stage_takes_effect_among_awkward_rows(spark, sample_dir, awkward, writer):
+def test_each_stage_takes_effect_among_awkward_rows(spark, sample_dir, awkward, writer, without_broadcasts):
     sample, labels = read_documents(spark, sample_dir), read_table(spark, sample_dir, "labels")
     sound = sample.join(labels.where("quality = 1 AND toxic = 0"), "doc_id").where("lang = 'en'").orderBy("doc_id")
     words = " ".join(row.text for row in sound.limit(40).collect()).split(" ")
