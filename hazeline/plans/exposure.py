@@ -1,31 +1,26 @@
-"""Readings taken under smoke plumes."""
+"""Readings taken under smoke plumes, and the fires that the smoke came from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions import air, sphere, times
 from hazeline.functions.text import DENSITY_CLASSES
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import lookup, salted_join
 from hazeline.operators.ordered import exact_percentiles, histogram
 from hazeline.operators.spatial import points_in_polygons
 from hazeline.plans import units
 from hazeline.runtime import materialize, with_costly_columns
 
 CLEAR = "Clear"
+FEEDING_HOURS = 24
 _THIN_TO_THICK = ["Other", *DENSITY_CLASSES]
 _PLACE_DAY = ["latitude", "longitude", "day"]
 
 
-def with_smoke(history: DataFrame, plumes: DataFrame) -> DataFrame:
-    """Every located reading with the ``plumes`` that were over it and their thickest ``smoke_class``.
-
-    Units rarely move, so geometry is tested once per place and day. That gives each a short list of
-    smoky time spans, whole minutes within the day, which its readings look through.
-    """
-    readings = history.where(sphere.is_located()).withColumns({"day": times.day("utc_ts"), "pm25": units.pm25()})
-    place_days = materialize(readings.select(_PLACE_DAY).distinct())
+def _polygons(plumes: DataFrame) -> DataFrame:
+    """Each ``polygon`` of each numbered ``shape``, which stands for the ``plumes`` with one geometry and time span."""
     thickness = F.greatest(F.array_position(F.lit(_THIN_TO_THICK), F.col("density_class")), F.lit(1)).cast("int")
-    polygons = materialize(
+    return materialize(
         plumes.where(F.col("start_utc") <= F.col("end_utc"))
         .groupBy("start_utc", "end_utc", "geom")
         .agg(F.count("*").alias("plumes"), F.max(thickness).alias("thickness"))
@@ -33,15 +28,29 @@ def with_smoke(history: DataFrame, plumes: DataFrame) -> DataFrame:
         .withColumn("polygon", F.explode("geom"))
         .drop("geom")
     )
-    # A plume with a wild date is followed only over the days that have readings.
-    first_day, last_day = (F.lit(day).cast("date") for day in place_days.agg(F.min("day"), F.max("day")).first())
-    first, last = F.greatest(times.day("start_utc"), first_day), F.least(times.day("end_utc"), last_day)
+
+
+def _covered_that_day(points: DataFrame, polygons: DataFrame, hours_before: int = 0) -> DataFrame:
+    """Pair points with the polygons over them whose time span, begun ``hours_before`` early, touches their ``day``."""
+    # A plume with a wild date is followed only over the days that have points.
+    first_day, last_day = (F.lit(day).cast("date") for day in points.agg(F.min("day"), F.max("day")).first())
+    first = F.greatest(times.day(times.plus_hours("start_utc", -hours_before)), first_day)
+    last = F.least(times.day("end_utc"), last_day)
     in_range = polygons.where(first_day.isNotNull() & (first <= last))
-    daily = in_range.withColumn("day", F.explode(F.sequence(first, last)))
+    return points_in_polygons(points, in_range.withColumn("day", F.explode(F.sequence(first, last))), on=["day"])
 
+
+def with_smoke(history: DataFrame, plumes: DataFrame) -> DataFrame:
+    """Every located reading with the ``plumes`` that were over it and their thickest ``smoke_class``.
+
+    Units rarely move, so geometry is tested once per place and day. That gives each a short list of
+    smoky time spans, whole minutes within the day, which its readings look through.
+    """
+    readings = history.where(sphere.is_located()).withColumns({"day": times.day("utc_ts"), "pm25": units.pm25()})
+    place_days = materialize(readings.select(_PLACE_DAY).distinct())
     midnight = F.col("day").cast("timestamp_ntz")
     spans = (
-        points_in_polygons(place_days, daily, on=["day"])
+        _covered_that_day(place_days, _polygons(plumes))
         .distinct()
         .groupBy(
             *_PLACE_DAY,
@@ -86,3 +95,64 @@ def by_smoke_class(history: DataFrame, plumes: DataFrame) -> DataFrame:
         .join(exact_percentiles(counts, keys, "pm25", median_pm25=50), keys)
         .select(*keys, "readings", "units", "mean_pm25", "median_pm25", "share_above")
     )
+
+
+def by_fire(history: DataFrame, plumes: DataFrame, detections: DataFrame, hours: int = FEEDING_HOURS) -> DataFrame:
+    """Per fire that feeds a plume: how many it feeds, from when to when, and the air measured under them.
+
+    A fire feeds the plumes that cover one of its ``detections`` (a place, ``utc_ts`` and ``fire_id``) seen during their
+    time span or up to ``hours`` before it. A reading counts once for each fire whose smoke was over it, whatever its
+    status; ``shared_readings`` are those that count for another fire too.
+    """
+    polygons = _polygons(plumes)
+    seen = detections.where(F.isnotnull("fire_id")).withColumn("day", times.day("utc_ts"))
+    feeds = materialize(
+        _covered_that_day(materialize(seen.select(*_PLACE_DAY, "utc_ts", "fire_id")), polygons, hours)
+        .where(F.col("utc_ts").between(times.plus_hours("start_utc", -hours), F.col("end_utc")))
+        .select("fire_id", "shape", "plumes", "start_utc", "end_utc")
+        .distinct()
+    )
+    smoke = feeds.groupBy("fire_id").agg(
+        F.sum("plumes").alias("plumes"), F.min("start_utc").alias("first_smoke"), F.max("end_utc").alias("last_smoke")
+    )
+
+    exposed = materialize(_readings_by_sky(history, polygons.join(feeds, "shape", "left_semi")))
+    skies = exposed.select("sky").distinct().withColumn("shape", F.explode("sky"))
+    causes = materialize(skies.join(feeds, "shape").select("sky", "fire_id").distinct())
+    causes = lookup(causes, causes.groupBy("sky").agg(F.count("*").alias("fires")), ["sky"])
+    counts = {
+        "readings": F.sum("readings"),
+        "units": F.count_distinct(*units.UNIT),
+        "unhealthy_readings": F.sum("unhealthy_readings"),
+        "shared_readings": F.sum(F.when(F.col("fires") > 1, F.col("readings"))),
+    }
+    measured = (
+        salted_join(exposed, causes, ["sky"])
+        .groupBy("fire_id")
+        .agg(*[count.alias(name) for name, count in counts.items()], F.max("max_aqi").alias("max_aqi"))
+    )
+    return smoke.join(measured, "fire_id", "left").fillna(0, list(counts))
+
+
+def _readings_by_sky(history: DataFrame, polygons: DataFrame) -> DataFrame:
+    """Sum up each unit's readings by their ``sky``: the shapes, at least one, that were over them.
+
+    Neighbouring units and successive readings have the same sky, so its fires need be found only once.
+    """
+    readings = history.where(sphere.is_located()).withColumn("day", times.day("utc_ts"))
+    passing = (
+        _covered_that_day(materialize(readings.select(_PLACE_DAY).distinct()), polygons)
+        .groupBy(_PLACE_DAY)
+        .agg(F.sort_array(F.collect_set(F.struct("shape", "start_utc", "end_utc"))).alias("passing"))
+    )
+    overhead = F.filter("passing", lambda shape: F.col("utc_ts").between(shape["start_utc"], shape["end_utc"]))
+    return (
+        with_costly_columns(lookup(readings, passing, _PLACE_DAY, "inner"), sky=overhead["shape"])
+        .where(F.size("sky") > 0)
+        .groupBy("sky", *units.UNIT)
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(air.aqi("nowcast") > air.MODERATE_AQI).alias("unhealthy_readings"),
+            F.max(air.aqi("nowcast")).alias("max_aqi"),
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.jobs.context import Run
 from hazeline.jobs.fires import DETECTION_FILE_LOG, DETECTIONS
-from hazeline.plans import detections, fire_events, fires, perimeters
+from hazeline.plans import detections, exposure, fire_events, fires, perimeters, smoke
 from hazeline.settings import DEFAULTS, Settings
 from hazeline.sources.tables import Tables
 
@@ -76,6 +76,13 @@ def detect_nearest_fire(spark: SparkSession, data_dir: str, settings: Settings =
     return fires.nearest_fire(_detections(spark, data_dir, settings), _reports(spark, data_dir, settings))
 
 
+def fire_smoke_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each reported fire's smoke plumes, found through its detections, and the air measured under them."""
+    inputs = Tables(spark, data_dir, settings.sources)
+    plumes = smoke.plumes(inputs.read("smoke_files"))
+    return exposure.by_fire(inputs.read("reading_history"), plumes, detect_nearest_fire(spark, data_dir, settings))
+
+
 def detect_tile_pyramid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Detections per web map tile at every zoom level."""
     return detections.tile_pyramid(_detections(spark, data_dir, settings))

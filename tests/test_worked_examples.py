@@ -461,6 +461,39 @@ FIRES = [
             ],
         },
     ),
+    Example(
+        "fire_smoke_impact",
+        "fire_id plumes first_smoke last_smoke readings units unhealthy_readings shared_readings max_aqi",
+        [
+            (1, 2, at(24), at(26), 3, 2, 1, 3, 101),
+            (2, 3, at(24), at(27), 4, 2, 2, 3, 151),
+            (5, 1, at(0), at(2), 0, 0, 0, 0, None),
+        ],
+        {
+            "fire_points": [
+                {"fire_id": fire, "latitude": latitude, "longitude": -120.0}
+                for fire, latitude in ((1, 39.2), (2, 39.4), (3, 39.6), (4, 39.8), (5, 50.0))
+            ],
+            "detect_files": detections(
+                spot(39.2, time=0),
+                spot(39.4, time=2500),
+                spot(39.4, time=2600),
+                spot(39.6, time=2359, day=2025306),
+                spot(39.8, time=2701),
+                spot(40.5, time=2500),
+                spot(50.0, time=200),
+            ),
+            "smoke_files": [
+                fetched(collection(plume(start=f"2025308 {start}", end=f"2025308 {end}")))
+                for start, end in (("0000", "0200"), ("0000", "0200"), ("0100", "0300"), ("0900", "0800"))
+            ]
+            + [fetched(collection(plume(box(-121, 50, -119, 51))))],
+            "reading_history": [
+                *[stored_row("a", hour, pm25) for hour, pm25 in ((23, 99), (24, 35.4), (26, 35.5), (27, 55.5))],
+                stored_row("a", 25, None, source=PERMANENT, status=7),
+            ],
+        },
+    ),
     Example(
         "detect_grid_rebuild",
         "cell_x cell_y lsd last_72hr detections",
