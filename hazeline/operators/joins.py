@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.runtime import shared_out
@@ -40,6 +40,27 @@ def salted_join(
     The result is partitioned by the keys and the added column ``_slice``. With ``left_rows_whole``, all matches
     of a left row are in one slice: the left side is then cut finer in place of the right.
     """
+    left, right = _in_slices(left, right, keys, rows_per_slice, left_rows_whole)
+    return left.join(right, [*keys, "_slice"])
+
+
+def salted_semi_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, rows_per_slice: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """The left rows for which some right row of their key meets the ``condition``; each search stops at its first.
+
+    The left rows of a hot key are shared out as in :func:`salted_join`. Both sides are read twice.
+    """
+    left, right = _in_slices(left, right, keys, rows_per_slice, left_rows_whole=True)
+    renamed = {key: f"_right_{key}" for key in (*keys, "_slice")}
+    same_slice = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), [*same_slice, condition], "left_semi").drop("_slice")
+
+
+def _in_slices(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int, left_rows_whole: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, partitioned by the keys and a ``_slice``. Each two rows of a key meet in exactly one."""
     keys = list(keys)
     sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
     lefts, rights = F.col("_lefts"), F.col("_rights")
@@ -63,4 +84,4 @@ def salted_join(
         return shared_out(numbered.drop(own, other), *keys, "_slice")
 
     # Were one side broadcast, the matches would be made in the few tasks that read the other.
-    return sliced(left, "_down", "_across").hint("merge").join(sliced(right, "_across", "_down"), [*keys, "_slice"])
+    return sliced(left, "_down", "_across").hint("merge"), sliced(right, "_across", "_down")

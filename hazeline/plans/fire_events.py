@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import sphere, times
 from hazeline.operators.components import with_component
+from hazeline.operators.joins import salted_semi_join
 from hazeline.operators.spatial import within_km
 from hazeline.runtime import materialize
 
@@ -91,17 +92,15 @@ def _linked_cells(cells: DataFrame, places: DataFrame, km: float, hours: int) ->
         near.where(once & may_reach_other("min_", "max_", "last_ts")).select(*_CELL, "node", "other", "distance_km")
     )
 
+    ends = [F.col("node").alias("a"), other["node"].alias("b")]
     # Most pairs are settled by the detections that stand for them. For the rest, one link is enough.
-    targets = places.select(F.struct("*").alias("target"))
-    is_link = [F.col(f"target.{name}") == other[name] for name in _CELL] + [
-        F.col("target.first_ts") <= times.plus_hours("last_ts", hours),
-        sphere.distance_km("latitude", "longitude", "target.latitude", "target.longitude") <= km,
-    ]
-    searched = (
+    searching = materialize(
         candidates.where(F.col("distance_km") > km)
         .join(places, _CELL)
         .where(may_reach_other("", "", "last_ts"))
-        .join(targets, is_link, "left_semi")
+        .select(*ends, "latitude", "longitude", "last_ts", *[other[name].alias(name) for name in _CELL])
     )
-    ends = [F.col("node").alias("a"), other["node"].alias("b")]
-    return candidates.where(F.col("distance_km") <= km).select(ends).unionByName(searched.select(ends))
+    in_time = F.col("target.first_ts") <= times.plus_hours("last_ts", hours)
+    in_reach = sphere.distance_km("latitude", "longitude", "target.latitude", "target.longitude") <= km
+    found = salted_semi_join(searching, places.select(*_CELL, F.struct("*").alias("target")), _CELL, in_time & in_reach)
+    return candidates.where(F.col("distance_km") <= km).select(ends).union(found.select("a", "b"))

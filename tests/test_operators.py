@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import geometry, sphere
 from hazeline.operators import ordered, spatial
 from hazeline.operators.components import with_component
-from hazeline.operators.joins import lookup, salted_join
+from hazeline.operators.joins import lookup, salted_join, salted_semi_join
 from tests.support import options, values
 
 BOX = "struct<minx: double, miny: double, maxx: double, maxy: double>"
@@ -51,6 +51,15 @@ def test_a_key_that_is_crowded_only_on_the_right_is_spread_too(spark, skewed, le
     assert (joined.select("other", "_slice").distinct().count() == 20) == left_rows_whole
 
 
+def test_a_salted_semi_join_spreads_a_hot_key_and_keeps_each_match_once(spark, skewed):
+    limits = spark.createDataFrame([(0, 9_000), (0, 20_000), (None, 30_000)], "key bigint, below bigint")
+    found = salted_semi_join(skewed, limits, ["key"], F.col("id") < F.col("below"), rows_per_slice=100)
+    assert sorted(found.columns) == sorted(skewed.columns)
+    assert values(found, "id") == values(skewed.where("key = 0 AND id < 20000"), "id")
+    tasks = values(found.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(tasks) <= sum(tasks) / 2
+
+
 def test_folds_in_ranges_equal_one_window(skewed):
     rows = skewed.where("id < 3000").withColumn("value", F.nullif(F.hash("id") % 5, F.lit(0)))
     folds = {"peak": ordered.largest(F.col("value")), "sum": ordered.total(F.col("value"))}

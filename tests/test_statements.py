@@ -4,7 +4,7 @@ import pytest
 
 from hazeline import crosscheck
 from hazeline.operators.components import with_component
-from hazeline.operators.joins import salted_join
+from hazeline.operators.joins import salted_join, salted_semi_join
 from hazeline.operators.ordered import with_preceding
 from tests.awkward import AwkwardTables
 from tests.support import EXACT_QUERIES, QUERIES, InputFolder, assert_same_rows, duck, run_queries
@@ -36,14 +36,14 @@ def test_query(request, results, data_dir, name):
 
 def test_the_paths_for_crowded_keys_give_the_same_rows(spark, inputs, monkeypatch):
     """The default thresholds are lowered until the awkward tables count as large and skewed."""
-    for operator, threshold in [(with_preceding, 1), (salted_join, 3), (with_component, 5)]:
+    for operator, threshold in [(with_preceding, 1), (salted_join, 3), (salted_semi_join, 1), (with_component, 5)]:
         monkeypatch.setattr(operator, "__defaults__", (threshold,))
     AwkwardTables(seed=6).deliver_to(inputs)
     names = [
         *("smoke_plumes_load", "smoke_payload_archive", "smoke_retention_decisions", "monitor_roster_changes"),
         *("exclusion_list_periods", "sensor_relocations", "fire_growth", "pm25_by_smoke_density"),
         *("neighbour_outlier_check", "detect_nearest_fire", "nearest_permanent_monitor", "outlook_air_quality"),
-        *("detect_clusters", "fire_identity_groups", "smoke_plume_tracks"),
+        *("detect_clusters", "fire_identity_groups", "smoke_plume_tracks", "fire_smoke_impact"),
     ]
     for name, result in run_queries(spark, inputs.path, names).items():
         assert_same_rows(result.result(), duck(inputs.path, crosscheck.statement(name)))
