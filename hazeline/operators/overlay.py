@@ -30,7 +30,7 @@ _ROW_HEIGHT = 2
 def border(polygons: DataFrame, is_wanted: Callable[[Column], Column] = lambda cover: cover != 0) -> DataFrame:
     """The pieces of edges between the ground whose cover ``is_wanted`` and all other, with the former on their left.
 
-    ``polygons`` has the ``shape`` (what is overlaid), a unique ``polygon_no``, its ``tag`` and the
+    ``polygons`` has the ``shape`` (what is overlaid), a ``polygon_no`` that is unique within it, its ``tag`` and the
     ``polygon``. Returns ``shape``, ``x1``, ``y1``, ``x2``, ``y2``, the ``bearing`` in radians, and each piece's
     share of the shape's ``area`` in square degrees, as a decimal so that its sum is the same on every run.
     """
@@ -68,7 +68,8 @@ def _edges_in_rows(polygons: DataFrame) -> DataFrame:
     edges = with_costly_columns(numbered, low=F.least(*ends), high=F.greatest(*ends)).where("low != high")
     edges = edges.selectExpr(
         "shape",
-        "xxhash64(polygon_no, pos) AS edge",
+        # A task that is run again may give a polygon the number that it first gave to one of another shape.
+        "xxhash64(shape, polygon_no, pos) AS edge",
         "tag",
         *[f"{end}.{axis} AS {axis}{number}" for number, end in ((1, "low"), (2, "high")) for axis in "xy"],
     )

@@ -179,3 +179,10 @@ def test_daily_smoke_coverage(spark, data_dir):
         groups[row["sector_id"], row["end_utc"].date(), row["density_class"]].append(shapes.arrays(row["geom"]))
     expected = {key: pytest.approx((len(found), shapes.covered_area(sum(found, [])))) for key, found in groups.items()}
     assert {row[:3]: row[3:] for row in smoke.smoke_daily_coverage(spark, data_dir).collect()} == expected
+
+
+def test_shapes_whose_polygons_have_the_same_number_stay_apart(spark):
+    rows = [("small", 0, 1, [box(0, 0, 1, 1)]), ("large", 0, 1, [box(5, 5, 7, 8)])]
+    polygon = "array<array<struct<x: double, y: double>>>"
+    pieces = border(spark.createDataFrame(rows, f"shape string, polygon_no bigint, tag bigint, polygon {polygon}"))
+    assert dict(pieces.groupBy("shape").sum("area").collect()) == {"small": 1, "large": 6}
