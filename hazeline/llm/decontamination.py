@@ -26,6 +26,8 @@ from hazeline.operators.joins import lookup
 from hazeline.runtime import materialize, with_costly_columns
 
 WORDS_PER_PASS = 500_000
+_WORDS_PER_PIECE, _LEAST_PIECES_PER_PASS = 1_000, 8
+_ALIGNMENT = [*DOCUMENT_KEY, "item", "item_id", "shift"]
 
 
 @dataclass(frozen=True)
@@ -67,15 +69,38 @@ def find_overlaps(
     (from 0), and the item's ``first_item_word``. Case and punctuation are ignored. An item of 9 or 10 words must
     appear whole. Shorter and null items are no evidence, and match nothing. Repeated rows on either side count once.
 
-    The benchmark is broadcast in blocks of about ``words_per_pass`` words, with one scan of the corpus for each.
+    The benchmark is broadcast in blocks that have seeds at no more than ``words_per_pass`` words, however long its
+    items are. Each block takes one scan of the corpus.
     """
     seeds = seeds or SpacedSeeds()
-    items = _tokenised(benchmark.select("item_id", "text").distinct(), [F.col("item_id")], seeds, padding=1)
-    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
-    passes = max(1, math.ceil((items.agg(F.sum("words")).first()[0] or 0) / words_per_pass))
-    probes = _seeded(_tokenised(docs, document_key(), seeds, padding=0), seeds).drop("words")
-    blocks = [items.where(F.pmod(F.xxhash64("item"), F.lit(passes)) == block) for block in range(passes)]
-    return reduce(DataFrame.union, [materialize(_overlaps(probes, block, seeds)) for block in blocks])
+    probes = _seeded(_tokenised(docs, document_key(), seeds, padding=0).drop("words"), seeds)
+    blocks = benchmark_blocks(benchmark, seeds, words_per_pass)
+    spans = _united(reduce(DataFrame.union, [materialize(_overlaps(probes, block, seeds)) for block in blocks]))
+    return spans.withColumn("first_item_word", F.col("first_word") - F.col("shift")).drop("item", "shift")
+
+
+def benchmark_blocks(benchmark: DataFrame, seeds: SpacedSeeds, words_per_pass: int) -> list[DataFrame]:
+    """Cut the items into pieces, and share those out in blocks until none has more than ``words_per_pass`` ``places``.
+
+    A piece has the ``places`` of its item at which seeds begin, from its ``offset`` on, and the ``tokens`` around them.
+    """
+    if words_per_pass < 1:
+        raise ValueError("words_per_pass must be positive")
+    step = min(_WORDS_PER_PIECE, math.ceil(words_per_pass / _LEAST_PIECES_PER_PASS))
+    pieces = materialize(
+        _tokenised(benchmark.select("item_id", "text").distinct(), [F.col("item_id")], seeds, padding=1)
+        .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("places") - 1, F.lit(step))))
+        .withColumn("places", F.least(F.col("places") - F.col("offset"), F.lit(step)))
+        .withColumn("tokens", F.slice("tokens", F.col("offset") + 1, F.col("places") - 1 + seeds.lead + seeds.window))
+    )
+    passes = 1
+    while True:
+        block = F.pmod(F.xxhash64("item", "offset"), F.lit(passes))
+        largest = pieces.groupBy(block).agg(F.sum("places").alias("places")).agg(F.max("places")).first()[0] or 0
+        if largest <= words_per_pass:
+            return [pieces.where(block == number) for number in range(passes)]
+        passes = math.ceil(passes * largest / words_per_pass)
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None) -> DataFrame:
@@ -107,7 +132,7 @@ def _tokenised(rows: DataFrame, key: list[Column], seeds: SpacedSeeds, padding:
     tokens = F.concat(margins[0], F.transform(plain_words(whole_text()), lambda word: F.xxhash64(word)), margins[1])
     tokenised = with_costly_columns(rows.select(*key, "text"), tokens=tokens).drop("text")
     words = F.size("tokens") - seeds.lead - seeds.window
-    return tokenised.withColumn("words", words).where(F.col("words") >= seeds.shortest)
+    return tokenised.withColumns({"words": words, "places": words - seeds.shortest + 1}).where(F.col("places") > 0)
 
 
 def _seeded(tokenised: DataFrame, seeds: SpacedSeeds) -> DataFrame:
@@ -116,14 +141,14 @@ def _seeded(tokenised: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         F.xxhash64(F.lit(number), *[F.expr(f"get(tokens, place + {seeds.lead + at})") for at in _counted_places(mask)])
         for number, mask in enumerate(seeds.masks)
     ]
-    places = tokenised.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("words") - seeds.shortest)))
-    return places.withColumn("seed", F.explode(F.array(*hashes)))
+    places = tokenised.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("places") - 1)))
+    return places.withColumn("seed", F.explode(F.array(*hashes))).drop("places")
 
 
-def _overlaps(probes: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    index = _seeded(items, seeds).select("seed", "item", F.col("place").alias("item_place"))
-    items = items.withColumnRenamed("tokens", "item_tokens")
-    hits = probes.join(F.broadcast(index), "seed").join(F.broadcast(items), "item")
+def _overlaps(probes: DataFrame, pieces: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    index = _seeded(pieces, seeds).select("seed", "item", "offset", F.col("place").alias("item_place"))
+    pieces = pieces.withColumnRenamed("tokens", "item_tokens")
+    hits = probes.join(F.broadcast(index), "seed").join(F.broadcast(pieces), ["item", "offset"])
     # Cutting out the surroundings first keeps a long document from being copied for each of its hits.
     around = with_costly_columns(
         hits,
@@ -142,9 +167,13 @@ def _overlaps(probes: DataFrame, items: DataFrame, seeds: SpacedSeeds) -> DataFr
     def word_of(bit: Column) -> Column:
         return F.col("place") - seeds.lead + F.length(F.bin(bit)) - 1
 
-    shift = (F.col("place") - F.col("item_place")).alias("shift")
-    spans = verified.groupBy(*DOCUMENT_KEY, "item", "item_id", shift).agg(
-        F.min(word_of(F.col("bits").bitwiseAND(-F.col("bits")))).alias("first_word"),
-        F.max(word_of(F.col("bits"))).alias("last_word"),
-    )
-    return spans.withColumn("first_item_word", F.col("first_word") - F.col("shift")).drop("item", "shift")
+    found = {
+        "shift": F.col("place") - F.col("offset") - F.col("item_place"),
+        "first_word": word_of(F.col("bits").bitwiseAND(-F.col("bits"))),
+        "last_word": word_of(F.col("bits")),
+    }
+    return _united(verified.withColumns(found))
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    return spans.groupBy(_ALIGNMENT).agg(F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"))

@@ -2,7 +2,13 @@ from itertools import combinations
 
 import pytest
 
-from hazeline.llm.decontamination import SpacedSeeds, contamination_report, decontaminate, find_overlaps
+from hazeline.llm.decontamination import (
+    SpacedSeeds,
+    benchmark_blocks,
+    contamination_report,
+    decontaminate,
+    find_overlaps,
+)
 from tests.llm.texts import awkward_rows, documents, in_order
 
 
@@ -43,6 +49,16 @@ def test_overlaps_are_those_of_brute_force(spark, writer, words_per_pass):
     assert in_order(found.drop("text_hash").collect()) == in_order(expected) != []
 
 
+def test_an_item_longer_than_a_block_is_cut_and_no_passage_is_lost_at_the_cuts(spark, writer):
+    words = writer.words(300)
+    benchmark = items(spark, " ".join(words))
+    sizes = [block.groupBy().sum("places").first()[0] for block in benchmark_blocks(benchmark, SpacedSeeds(), 150)]
+    assert max(sizes) <= 150 and sum(sizes) == 300 - SpacedSeeds().shortest + 1
+    texts = [" ".join(words[start : start + 11]) for start in range(290)] + [" ".join(words)]
+    found = find_overlaps(documents(spark, texts), benchmark, words_per_pass=150).drop("text_hash")
+    assert sorted(found.collect()) == [*((start, 0, 0, 10, start) for start in range(290)), (290, 0, 0, 299, 0)]
+
+
 def test_case_and_punctuation_hide_nothing_and_short_items_must_appear_whole(spark):
     benchmark = items(spark, "Which river runs through the old town of Prague?", "the old town", None)
     texts = ["Q: WHICH river\nruns through the old-town of Prague", "which river runs through the new town of prague"]
