@@ -98,9 +98,12 @@ def _covers_at_starts(pairs: DataFrame) -> DataFrame:
     """Each edge's first stop, with the cover just after its start and just to its left."""
     at_start, at_end = (_turn("other_", f"x{end}", f"y{end}", exact=False) for end in "12")
     passes = "other_y1 <= y1 AND y1 < other_y2 AND least(other_x1, other_x2) <= x1"
-    is_west = f"greatest(other_x1, other_x2) < x1 OR 2 * sign({at_start}) + sign({at_end}) < 0"
+    # Both turns in one expression would make a generated method too long for the JVM to compile.
+    side = F.expr(f"if(greatest(other_x1, other_x2) < x1, -1, {at_start})")
+    is_west = f"side < 0 OR (side = 0 AND {at_end} < 0)"
     return (
         pairs.where(f"row = first_row AND (edge = other_edge OR {passes})")
+        .withColumn("side", side)
         .groupBy(*_EDGE, "west", "row", "tag")
         .agg(F.expr(f"bit_xor(if({is_west}, other_tag, 0))").alias("left_cover"))
         .selectExpr(*_EDGE, "west", "0D AS along", "x1 AS x", "y1 AS y", "left_cover", "tag AS own_tags")
