@@ -11,6 +11,8 @@ nodes per passage length (Peng, Wang and Deng, "Near-duplicate sequence search a
 3. Verify the candidates on their words.
 4. A window's first may be a mere look-alike, such as a shorter piece of boilerplate. So the passages that fail are
    also joined with one another by a hash of all their words, and no passage survives verbatim in two documents.
+5. Passages that still have no partner are tried against the other holders of their signatures. A partner lacks only
+   a few of a passage's shingles, so it must hold one of the rarest; all who do are tried, until one passes.
 
 A passage with a Jaccard similarity of ``s`` to an earlier one shares a signature with it with the probability
 ``1 - (1 - s ** hashes_per_band) ** bands``: always if it is a copy, and at 0.8 in 95% of cases for each of its starts.
@@ -21,7 +23,7 @@ A text of any length is searched whole, other columns are ignored, and no rows g
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +41,10 @@ from hazeline.runtime import materialize
 _KEY = ["doc_id", "version"]
 _SOURCE_KEY = ["source_id", "source_version"]
 _WINDOW = ["signature", *_KEY, "start", "words"]
+_PAIR = [*_KEY, *_SOURCE_KEY, "start", "end", "source_start", "source_end"]
 _BYTES_PER_WORD = 6
+_PARTNER_GROWTH = 16
+_PASSAGES_AT_ONCE = 20_000
 _WORD_HASH = np.uint32
 # Equal shingles are ranked by their scrambled places, which keeps the tree of a repetitive text shallow.
 _SCRAMBLE, _LOW_HALF = 0x9E3779B9, 0xFFFFFFFF
@@ -81,21 +86,18 @@ def find_repeats(docs: DataFrame, rule: PassageRule | None = None) -> DataFrame:
     rule = rule or PassageRule()
     texts = _versioned(docs).where(F.col("doc_id").isNotNull())
     expected = text_bytes(texts) / _BYTES_PER_WORD * 2 * rule.bands * rule.hashes_per_band / rule.shingles
-    candidates = _with_firsts(records_with_shared_keys(texts, partial(_windows, rule), _WINDOW, expected))
+    windows = _as_ranges(records_with_shared_keys(texts, partial(_windows, rule), _WINDOW, expected))
+    candidates = _with_firsts(windows)
 
     involved = broadcast_if_few(candidates.select(_KEY).union(candidates.select(_SOURCE_KEY)).distinct())
     hashed = texts.join(involved, _KEY, "semi").mapInArrow(_word_hashes, "doc_id bigint, version bigint, hashes binary")
     hashed = materialize(hashed.dropDuplicates(_KEY))
-    with_source = candidates.join(hashed.toDF(*_SOURCE_KEY, "hashes"), _SOURCE_KEY)
-    with_source = with_source.withColumn("theirs", _cut_out("source_start", "source_end")).drop("hashes")
-    with_both = with_source.join(hashed, _KEY).withColumn("ours", _cut_out("start", "end")).drop("hashes")
-    schema = candidates.withColumn("failed", F.lit(None).cast("binary")).schema
-    verified = materialize(with_both.mapInArrow(partial(_verify, rule, candidates.columns), schema))
+    verified = materialize(_verified(rule, candidates, hashed))
 
-    failed = verified.where(F.isnotnull("failed"))
-    expected = failed.agg(F.sum(F.col("end") - F.col("start") - rule.least_words + 1)).first()[0] or 0
-    runs = records_with_shared_keys(failed.select(*_KEY, "start", "failed"), partial(_runs, rule), _WINDOW, expected)
-    return verified.where(F.isnull("failed")).drop("failed").union(_with_firsts(runs))
+    failed = verified.where(F.isnotnull("failed")).withColumnRenamed("failed", "hashes")
+    verbatim = _with_firsts(_shared_runs(failed, rule.least_words))
+    found = [verified.where(F.isnull("failed")), verbatim, *_with_other_holders(rule, windows, hashed, verified)]
+    return reduce(DataFrame.union, [pairs.select(_PAIR) for pairs in found])
 
 
 def remove_repeats(docs: DataFrame, rule: PassageRule | None = None) -> DataFrame:
@@ -169,22 +171,124 @@ def _windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[n
             yield as_records(signatures, *keys, starts - bounds[texts], ends - starts + rule.least_words - 1)
 
 
-def _runs(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """Each passage of the stretches that failed, as a window whose signature is the hash of all its words."""
-    for piece in pieces(batches, "failed"):
-        signatures, bounds = shingle_hashes(*from_binary(piece["failed"], _WORD_HASH), rule.least_words)
+def _runs(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each run of so many ``words`` in some stretches, as a window whose signature is the hash of all its words."""
+    for piece in pieces(batches, "hashes"):
+        signatures, bounds = shingle_hashes(*from_binary(piece["hashes"], _WORD_HASH), words)
         keys = [piece[name].to_numpy()[owners_of(bounds)] for name in _KEY]
         starts = ranges(piece["start"].to_numpy(), np.diff(bounds))
-        yield as_records(signatures, *keys, starts, np.full(len(starts), rule.least_words))
+        yield as_records(signatures, *keys, starts, np.full(len(starts), words))
+
+
+def _shared_runs(stretches: DataFrame, words: int) -> DataFrame:
+    expected = stretches.agg(F.sum(F.col("end") - F.col("start") - words + 1)).first()[0] or 0
+    stretches = stretches.select(*_KEY, "start", "hashes")
+    return _as_ranges(records_with_shared_keys(stretches, partial(_runs, words), _WINDOW, expected))
+
+
+def _as_ranges(windows: DataFrame) -> DataFrame:
+    end = (F.col("start") + F.col("words")).cast("int").alias("end")
+    return materialize(windows.select("signature", *_KEY, F.col("start").cast("int"), end))
 
 
 def _with_firsts(windows: DataFrame) -> DataFrame:
     """Pair all other windows with the first that has their signature, and unite the pairs that overlap."""
-    end = (F.col("start") + F.col("words")).cast("int").alias("end")
-    windows = materialize(windows.select("signature", *_KEY, F.col("start").cast("int"), end))
     own, source = [*_KEY, "start", "end"], [*_SOURCE_KEY, "source_start", "source_end"]
     firsts = windows.groupBy("signature").agg(F.min(F.struct(own)).alias("first")).select("signature", "first.*")
     matched = lookup(windows, firsts.toDF("signature", *source), ["signature"]).where(F.struct(own) != F.struct(source))
+    return _candidates(matched)
+
+
+def _with_other_holders(
+    rule: PassageRule, windows: DataFrame, hashed: DataFrame, verified: DataFrame
+) -> Iterator[DataFrame]:
+    """Verified pairs for the passages that failed against the first holders of all their signatures.
+
+    The holders of a passage's rarest shingles take turns, in ever larger groups, until one passes or none is left.
+    So a crowd of near copies is settled by a few of its members, and no possible partner of the rest goes untried.
+    """
+    # Where a document is itself the first holder, there is no earlier one.
+    verdicts = verified.where(F.col("doc_id") != F.col("source_id"))
+    shingles = _contested_shingles(rule, windows, hashed, verdicts.where(F.isnotnull("failed")))
+    seen = shingles.where(F.col("first_id") < F.col("doc_id")).groupBy(_KEY)
+    seen = seen.agg(F.collect_list(F.struct("start", "signature", "holders")).alias("seen"))
+    seen = materialize(seen.where(F.size("seen") >= rule.common_shingles))
+    probes = _probes(rule, seen, verdicts)
+    if probes.isEmpty():
+        return
+
+    drawn = 1 + F.pmod(F.xxhash64(*_KEY), F.greatest(F.col("holders") - 1, F.lit(1)))
+    partners = lookup(shingles, broadcast_if_few(probes.select("signature").distinct()), ["signature"], "semi")
+    partners = partners.withColumn("turn", F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(drawn))
+    partners = materialize(_around(rule, partners, "turn"))
+    hashed = materialize(hashed.join(broadcast_if_few(partners.select(_KEY).distinct()), _KEY, "semi"))
+    partners = partners.toDF("signature", *_SOURCE_KEY, "turn", "source_start", "source_end")
+    tried, reach = 0, 1
+    while not probes.isEmpty():
+        matched = probes.join(partners.where(F.col("turn").between(tried, reach - 1)), "signature")
+        candidates = _candidates(matched.where(F.col("source_id") < F.col("doc_id")))
+        passed = materialize(_verified(rule, candidates, hashed).where(F.isnull("failed")))
+        yield passed
+        verdicts, tried, reach = verdicts.union(passed), reach, reach * _PARTNER_GROWTH
+        probes = _probes(rule, seen.join(probes, _KEY, "semi"), verdicts).where(F.col("holders") > tried)
+
+
+def _contested_shingles(rule: PassageRule, windows: DataFrame, hashed: DataFrame, failed: DataFrame) -> DataFrame:
+    """The shared shingles in all windows with a failed passage's signature, with ``holders`` and their ``first_id``."""
+    inside = (F.col("start") <= F.col("last")) & (F.col("first") <= F.col("end") - rule.least_words)
+    signatures = windows.join(failed.select(*_KEY, "first", "last"), _KEY).where(inside).select("signature").distinct()
+    stretches = materialize(_merged(lookup(windows, broadcast_if_few(signatures), ["signature"], "semi"), _KEY))
+    stretches = stretches.join(hashed, _KEY).withColumn("hashes", _cut_out("start", "end"))
+    shingles = _shared_runs(stretches, rule.shingle_words).drop("end")
+    tally = shingles.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"))
+    return lookup(shingles, broadcast_if_few(tally), ["signature"])
+
+
+def _probes(rule: PassageRule, seen: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The shingles, each with the range around it, of which any partner of an unsettled passage must hold one."""
+    verdict = F.struct("first", "last", F.isnull("failed").alias("passed"))
+    texts = seen.join(verdicts.groupBy(_KEY).agg(F.collect_set(verdict).alias("verdicts")), _KEY)
+    schema = "doc_id bigint, version bigint, start int, signature bigint, holders bigint"
+    return materialize(_around(rule, texts.mapInArrow(partial(_rarest_shingles, rule), schema), "holders"))
+
+
+def _rarest_shingles(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        seen, bounds = batch["seen"].flatten(), bounds_of(batch["seen"].value_lengths().to_numpy())
+        places, holders = (seen.field(name).to_numpy() for name in ("start", "holders"))
+        chosen = np.zeros(len(seen), bool)
+        for start, end, verdicts in zip(bounds, bounds[1:], batch["verdicts"]):
+            chosen[start:end] = _are_rarest(rule, places[start:end], holders[start:end], verdicts.as_py())
+        keys = batch.select(_KEY).take(owners_of(bounds)[chosen])
+        yield pa.record_batch([*keys.columns, *seen.filter(chosen).flatten()], [*_KEY, "start", "signature", "holders"])
+
+
+def _are_rarest(rule: PassageRule, places: np.ndarray, holders: np.ndarray, verdicts: list[dict]) -> np.ndarray:
+    """Mark, in each passage of a text that has only failed, one shingle more than a partner may lack.
+
+    Earlier documents hold the shingles at ``places``. All others are the rarest of all, and lead to no partner.
+    """
+    size = max(places.max() + 1, *(verdict["last"] + rule.shingles for verdict in verdicts))
+    counts, (failed, passed, rarest) = np.zeros(size, np.int64), np.zeros((3, size), bool)
+    counts[places] = holders
+    for verdict in verdicts:
+        (passed if verdict["passed"] else failed)[verdict["first"] : verdict["last"] + 1] = True
+    starts, before = np.flatnonzero(failed & ~passed), bounds_of(counts > 0)
+    starts = starts[before[starts + rule.shingles] - before[starts] >= rule.common_shingles]
+    for at in range(0, len(starts), _PASSAGES_AT_ONCE):
+        some = starts[at : at + _PASSAGES_AT_ONCE, None]
+        order = np.argsort(counts[some + np.arange(rule.shingles)], kind="stable")
+        rarest[some + order[:, : rule.shingles - rule.common_shingles + 1]] = True
+    return rarest[places]
+
+
+def _around(rule: PassageRule, shingles: DataFrame, kept: str) -> DataFrame:
+    """Widen each shingle to all passages that hold it; where a text repeats the shingle, these ranges are united."""
+    start, end = F.greatest(F.col("start") - rule.shingles + 1, F.lit(0)), F.col("start") + rule.least_words
+    return _merged(shingles.withColumns({"start": start, "end": end}), ["signature", *_KEY, kept])
+
+
+def _candidates(matched: DataFrame) -> DataFrame:
     extent = F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")
     return materialize(_merged(matched, _KEY + _SOURCE_KEY, *extent))
 
@@ -210,28 +314,45 @@ def _cut_out(start: str, end: str) -> Column:
     return F.substring("hashes", size * F.col(start) + 1, size * (F.col(end) - F.col(start)))
 
 
+def _verified(rule: PassageRule, candidates: DataFrame, hashed: DataFrame) -> DataFrame:
+    with_source = candidates.join(hashed.toDF(*_SOURCE_KEY, "hashes"), _SOURCE_KEY)
+    with_source = with_source.withColumn("theirs", _cut_out("source_start", "source_end")).drop("hashes")
+    with_both = with_source.join(hashed, _KEY).withColumn("ours", _cut_out("start", "end")).drop("hashes")
+    added = {"first": "int", "last": "int", "failed": "binary"}
+    schema = candidates.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    return with_both.mapInArrow(partial(_verify, rule, candidates.columns), schema)
+
+
 def _verify(rule: PassageRule, columns: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Narrow each candidate to its stretches of passages that have enough shingles in common with the other side.
 
-    The passages that lie in no such stretch are passed on too, with their words in ``failed``.
+    The passages that lie in no such stretch are passed on too, with their words in ``failed``. Either kind of row
+    speaks for the passages that start at the words from ``first`` to ``last``.
     """
     for piece in pieces(pieces(batches, "ours"), "theirs"):
         words = (from_binary(piece[name], _WORD_HASH) for name in ("ours", "theirs"))
         sides = [shingle_hashes(hashes, bounds, rule.shingle_words) for hashes, bounds in words]
         common = _common(*[shingles ^ mix(owners_of(bounds)) for shingles, bounds in sides])
-        (rows, starts, ends), theirs = (_stretches(rule, found, bounds) for found, (_, bounds) in zip(common, sides))
+        (rows, *ours), theirs = (_stretches(rule, found, bounds) for found, (_, bounds) in zip(common, sides))
         first, last = (np.searchsorted(theirs[0], rows, side=side) for side in ("left", "right"))
         passed = (first < last) & (piece["doc_id"].to_numpy() != piece["source_id"].to_numpy())[rows]
-        rows, starts, ends, candidates = rows[passed], starts[passed], ends[passed], piece.select(columns)
+        rows, starts, ends, *passing = (values[passed] for values in (rows, *ours))
+        candidates = piece.select(columns)
         verified = _narrowed(candidates.take(rows), "", starts, ends)
         verified = _narrowed(verified, "source_", theirs[1][first[passed]], theirs[2][last[passed] - 1])
-        yield verified.append_column("failed", pa.nulls(len(rows), pa.binary()))
+        yield _judged(verified, *(piece["start"].to_numpy()[rows] + passing), pa.nulls(len(rows), pa.binary()))
 
         hashes, bounds = from_binary(piece["ours"], _WORD_HASH)
         starts, lengths = _gaps(rule.least_words, bounds, rows, starts, ends)
         rows = np.searchsorted(bounds, starts, side="right") - 1
         failed = _narrowed(candidates.take(rows), "", starts - bounds[rows], starts - bounds[rows] + lengths)
-        yield failed.append_column("failed", to_binary(hashes[ranges(starts, lengths)], bounds_of(lengths)))
+        failing = failed["start"].to_numpy(), failed["end"].to_numpy() - rule.least_words
+        yield _judged(failed, *failing, to_binary(hashes[ranges(starts, lengths)], bounds_of(lengths)))
+
+
+def _judged(spans: pa.RecordBatch, first: np.ndarray, last: np.ndarray, failed: pa.Array) -> pa.RecordBatch:
+    spans = spans.append_column("first", pa.array(first, pa.int32())).append_column("last", pa.array(last, pa.int32()))
+    return spans.append_column("failed", failed)
 
 
 def _narrowed(spans: pa.RecordBatch, side: str, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
@@ -259,15 +380,19 @@ def _common(ours: np.ndarray, theirs: np.ndarray) -> list[np.ndarray]:
 
 
 def _stretches(rule: PassageRule, common: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The row, first word and end of each run of overlapping passages that pass, trimmed to their common shingles."""
+    """The row, first word and end of each run of overlapping passages that pass, trimmed to their common shingles.
+
+    These are followed by the untrimmed starts of the run's first and last passage.
+    """
     before = bounds_of(common)
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - rule.shingles + 1, 0))
     starts = starts[before[starts + rule.shingles] - before[starts] >= rule.common_shingles]
     rows = np.searchsorted(bounds, starts, side="right") - 1
     opens = changes(rows) | (np.diff(starts, prepend=0) > rule.shingles)
     places, rows = np.flatnonzero(common), rows[opens]
-    first, last = places[before[starts[opens]]], places[before[starts[np.roll(opens, -1)] + rule.shingles] - 1]
-    return rows, first - bounds[rows], last - bounds[rows] + rule.shingle_words
+    passing = np.stack([starts[opens], starts[np.roll(opens, -1)]])
+    first, last = places[before[passing[0]]], places[before[passing[1] + rule.shingles] - 1]
+    return rows, first - bounds[rows], last - bounds[rows] + rule.shingle_words, *(passing - bounds[rows])
 
 
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,27 @@ def test_copies_are_found_though_their_min_hashes_lie_in_shorter_boilerplate(spa
     assert [row.removed for row in rows] == [[]] * 101 + [[(9, 59)]] * 100
 
 
+def test_edited_passages_are_found_behind_frequent_shorter_boilerplate(spark, writer):
+    boilerplates = [writer.words(40) for _ in range(100)]
+    originals = [boilerplate + writer.words(20, 10**12) for boilerplate in boilerplates]
+    edited = [[*words[:43], "changed", *words[44:]] for words in originals]
+    texts = [" ".join(words + writer.words(30, 10**12)) for words in boilerplates * 20]
+    texts += [" ".join(words) for words in originals + edited]
+    alone = remove_repeats(documents(spark, texts[2_000:])).orderBy("doc_id").collect()
+    behind = remove_repeats(documents(spark, texts)).orderBy("doc_id").collect()
+    assert not any(row.removed for row in behind[:2_100]) and sum(bool(row.removed) for row in alone) >= 90
+    assert [one.doc_id for one, other in zip(alone, behind[2_000:]) if other.removed_words < one.removed_words] == []
+
+
+def test_a_crowd_of_edited_passages_is_found_though_look_alikes_hold_every_shingle_first(spark, writer):
+    words = writer.words(50)
+    parts = [words[:40], words[10:]] * 100
+    texts = [f"{writer.text(30, 10**12)} {' '.join(part)} {writer.text(30, 10**12)}" for part in parts]
+    texts += [" ".join([*words[:49], f"x{number}"]) for number in range(400)]
+    repeats = find_repeats(documents(spark, texts)).select("doc_id", "start", "end").collect()
+    assert set(repeats) == {(number, 0, 49) for number in range(201, 600)} and len(repeats) < 400 * 20
+
+
 def test_a_passage_in_most_documents_gives_about_one_repeat_each(spark, writer):
     passage = writer.text(60)
     docs = documents(spark, [f"{writer.text(15, 10**12)} {passage} {writer.text(15, 10**12)}" for _ in range(1_500)])
