@@ -4,6 +4,9 @@ A sparse logistic regression on words and word pairs names each paragraph's lice
 probabilities, and the weight of ``unknown``, are calibrated on held-out examples. A finding is confirmed if the
 paragraph also holds most word pairs of one of that family's notices.
 
+Notices are often wrapped, so each line is judged alone, together with the next line, with the next two, and so on,
+until the longest notice would fit twice after the first break. The width of the lines therefore doesn't matter.
+
 Documents are split, classified and compared with built-in functions alone. Only the numbers of a paragraph's known
 n-grams are shuffled, and paragraphs without any are passed over, as nothing in them could be classified or confirmed.
 
@@ -15,7 +18,7 @@ from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.llm import licence_notices
@@ -30,6 +33,8 @@ MOST_BACKGROUND_ROWS = 2_000
 LEAST_LIKENESS = 0.7
 _EXAMPLES_PER_FAMILY = 120
 _HELD_OUT_EVERY = 4
+# "All rights reserved" has two word pairs, and heads many open licences too.
+_FORMULA_PAIRS = 2
 
 
 @dataclass(frozen=True)
@@ -39,6 +44,7 @@ class _Wording:
     grams: Sequence[str]
     notices: Mapping[str, Sequence[Sequence[int]]]
     decoys: Sequence[Sequence[int]]
+    most_words: int
 
     def cue_words(self) -> list[str]:
         words = (gram for gram in self.grams if " " not in gram)
@@ -60,6 +66,8 @@ def classify_paragraphs(
 
     Returns ``doc_id``, ``text_hash``, ``paragraph`` (from 0, between matches of the pattern ``separator``), ``family``,
     its ``probability``, the ``likeness`` to that family's closest notice, and whether that has ``confirmed`` it.
+    ``word_pairs`` counts the pairs that it holds of that notice. A notice that is wrapped over separators is reported
+    if it is confirmed, at the paragraph in which it begins.
 
     The classifier learns from altered copies of the ``notices``, by default those of common public licences. As
     ``unknown`` it learns decoys, and at most ``most_background_rows`` paragraphs of ``docs`` that resemble no notice.
@@ -68,7 +76,9 @@ def classify_paragraphs(
     wording = _wording(docs.sparkSession, notices or licence_notices.templates())
     paragraphs = materialize(_paragraph_features(docs, wording, separator))
     pairs = constant(wording.word_pairs(), "array<array<array<int>>>")
-    background = paragraphs.select("features").distinct().where(_likeness(F.flatten(pairs)) < LEAST_LIKENESS / 2)
+    alone = F.col("paragraph") == F.col("last")
+    background = paragraphs.where(alone).select("features").distinct()
+    background = background.where(_closest(F.flatten(pairs))["likeness"] < LEAST_LIKENESS / 2)
     background = background.orderBy(F.xxhash64("features")).limit(most_background_rows)
     intercepts, weights = _train(wording, [row.features for row in background.collect()])
 
@@ -85,11 +95,13 @@ def classify_paragraphs(
     classified = found.where(F.col("number") >= 0).select(
         *DOCUMENT_KEY,
         "paragraph",
+        "last",
         F.get(F.lit(list(wording.notices)), "number").alias("family"),
         (1 / total).alias("probability"),
-        _likeness(F.get(pairs, "number")).alias("likeness"),
+        F.inline(F.array(_closest(F.get(pairs, "number")))),
     )
-    return materialize(classified.withColumn("confirmed", F.col("likeness") >= LEAST_LIKENESS))
+    judged = classified.withColumn("confirmed", F.col("likeness") >= LEAST_LIKENESS)
+    return materialize(_tightest(judged.where(alone | F.col("confirmed"))).drop("last"))
 
 
 def scan_licences(
@@ -98,11 +110,13 @@ def scan_licences(
     """For every row: ``doc_id``, ``licence``, ``probability``, ``likeness``, ``paragraph`` and all its ``families``.
 
     Only confirmed findings of :func:`classify_paragraphs` count. The one most like its notice, and then the first,
-    gives the licence. Without any, it is ``unknown``, the figures are null and there are no families. Rows with null
-    or repeated ids are scanned like any other.
+    gives the licence, except that a bare formula such as "All rights reserved" gives way to any longer notice. Without
+    any, it is ``unknown``, the figures are null and there are no families. Rows with null or repeated ids are scanned
+    like any other.
     """
     figures = "probability", "likeness", "paragraph"
-    best = F.max_by(F.struct("family", *figures), F.struct("likeness", -F.col("paragraph")))
+    rank = F.struct(F.col("word_pairs") > _FORMULA_PAIRS, "likeness", -F.col("paragraph"), "word_pairs", "family")
+    best = F.max_by(F.struct("family", *figures), rank)
     confirmed = classify_paragraphs(docs, notices, separator).where("confirmed").groupBy(DOCUMENT_KEY)
     found = confirmed.agg(best.alias("best"), F.sort_array(F.collect_set("family")).alias("families"))
     return lookup(docs.select(document_key()), found, DOCUMENT_KEY).select(
@@ -127,28 +141,78 @@ def _wording(spark: SparkSession, notices: Mapping[str, Sequence[str]]) -> _Word
     labelled = {**notices, UNKNOWN: licence_notices.DECOYS}
     rows = [{"family": family, "text": text} for family, texts in labelled.items() for text in texts]
     split = constant_table(spark, rows, "family: string, text: string").withColumn("words", _words(F.col("text")))
-    split = split.where(F.size("words") > 0).select("family", _grams("words")).collect()
-    numbers = {gram: number for number, gram in enumerate(sorted({gram for _, grams in split for gram in grams}))}
+    split = split.where(F.size("words") > 0).select("family", _grams("words"), F.size("words")).collect()
+    numbers = {gram: number for number, gram in enumerate(sorted({gram for _, grams, _ in split for gram in grams}))}
     numbered: dict[str, list[list[int]]] = {}
-    for family, grams in split:
+    for family, grams, _ in split:
         numbered.setdefault(family, []).append(sorted({numbers[gram] for gram in grams}))
     decoys = numbered.pop(UNKNOWN)
-    return _Wording(list(numbers), numbered, decoys)
+    return _Wording(list(numbers), numbered, decoys, max(words for family, _, words in split if family != UNKNOWN))
+
+
+def _line_runs(docs: DataFrame, wording: _Wording, separator: str) -> DataFrame:
+    """The ``words`` of each line, or run of lines from ``paragraph`` to ``last``, that could hold a notice."""
+    cues, reach = wording.cue_words(), 2 * wording.most_words
+    known = [gram for gram in wording.grams if " " not in gram]
+
+    def is_cued(words: Column) -> Column:
+        return F.exists(words, lambda word: word.isin(cues))
+
+    def tally(lines: Column, words: Column) -> Column:
+        return F.struct(lines.alias("lines"), words.alias("words"))
+
+    def counted(so_far: Column, size: Column) -> Column:
+        return F.when(so_far["words"] < reach, tally(so_far["lines"] + 1, so_far["words"] + size)).otherwise(so_far)
+
+    def within_reach(line: Column, at: Column) -> Column:
+        # A notice may begin with a few common words at the end of a line.
+        may_open = F.element_at(line["words"], -1).isin(known) | is_cued(line["words"])
+        following = F.aggregate(F.slice("sizes", at + 2, reach), tally(F.lit(0), F.lit(0)), counted)["lines"]
+        return F.when(may_open, F.slice("lines", at + 1, following + 1))
+
+    def numbered(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), _words(line).alias("words"))
+
+    lines = F.filter(F.transform(F.split(whole_text(), separator), numbered), lambda line: F.size(line["words"]) > 0)
+    split = with_costly_columns(docs.select(*document_key(), "text"), lines=lines).drop("text")
+    split = with_costly_columns(split, sizes=F.transform("lines", lambda line: F.size(line["words"])))
+    longest = split.select(*DOCUMENT_KEY, F.explode(F.transform("lines", within_reach)).alias("run"))
+    runs = longest.where(F.isnotnull("run")).withColumn("breaks", F.explode(F.sequence(F.lit(0), F.size("run") - 1)))
+    first, last = F.get("run", 0), F.get("run", "breaks")
+    kept = F.least(F.size(first["words"]), F.lit(reach))
+    rest = F.slice(F.flatten(F.slice("run", 2, F.col("breaks"))["words"]), 1, reach)
+    words = F.when(F.col("breaks") > 0, F.concat(F.slice(first["words"], -kept, kept), rest)).otherwise(first["words"])
+    runs = with_costly_columns(runs, paragraph=first["number"], last=last["number"], words=words)
+    return runs.drop("run", "breaks").where(is_cued(F.col("words")))
 
 
 def _paragraph_features(docs: DataFrame, wording: _Wording, separator: str) -> DataFrame:
-    paragraphs = docs.select(*document_key(), F.posexplode(F.split(whole_text(), separator)).alias("paragraph", "line"))
-    cues = wording.cue_words()
-    cued = with_costly_columns(paragraphs, words=_words(F.col("line"))).where(F.exists("words", lambda w: w.isin(cues)))
+    cued = _line_runs(docs, wording, separator)
     vocabulary = docs.sparkSession.range(1, numPartitions=1)
     vocabulary = vocabulary.select(F.posexplode(constant(wording.grams, "array<string>")).alias("feature", "gram"))
     known = cued.withColumn("gram", F.explode(_grams("words"))).join(F.broadcast(vocabulary), "gram")
-    return known.groupBy(*DOCUMENT_KEY, "paragraph").agg(F.sort_array(F.collect_set("feature")).alias("features"))
+    features = F.sort_array(F.collect_set("feature")).alias("features")
+    return known.groupBy(*DOCUMENT_KEY, "paragraph", "last").agg(features)
+
+
+def _closest(notices: Column) -> Column:
+    """The largest share of a notice's word pairs that a paragraph holds, as ``likeness``, and their number."""
+
+    def held(pairs: Column) -> Column:
+        count = F.size(F.array_intersect(pairs, "features"))
+        return F.struct((count / F.size(pairs)).alias("likeness"), count.alias("word_pairs"))
+
+    return F.array_max(F.transform(notices, held))
 
 
-def _likeness(notices: Column) -> Column:
-    """The largest share of a notice's word pairs that a paragraph holds."""
-    return F.array_max(F.transform(notices, lambda pairs: F.size(F.array_intersect(pairs, "features")) / F.size(pairs)))
+def _tightest(findings: DataFrame) -> DataFrame:
+    """Leave out the runs that are as like their family's notice with fewer lines at either end."""
+    closeness, is_closer = F.struct("likeness", "word_pairs"), F.lit(True)
+    for end, outwards in (("paragraph", F.asc("last")), ("last", F.desc("paragraph"))):
+        in_order = Window.partitionBy(*DOCUMENT_KEY, "family", end).orderBy(outwards)
+        shorter = F.max(closeness).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        is_closer &= shorter.isNull() | (closeness > shorter)
+    return findings.withColumn("is_closer", is_closer).where("is_closer").drop("is_closer")
 
 
 def _train(wording: _Wording, background: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

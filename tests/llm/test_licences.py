@@ -1,3 +1,5 @@
+import textwrap
+
 import numpy as np
 import pytest
 
@@ -26,6 +28,46 @@ HELD_OUT = {
     "Licensed under the Example Corp Evaluation License.": "unknown",
 }
 
+# The opening paragraphs of two public licences; their copyright lines are made up for the test.
+MIT = (
+    "Copyright (c) 2031 Example Ltd.",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    'documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+    "to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+    "the Software.",
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
+    "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
+)
+BSD = (
+    "Copyright (c) 2031 Example Ltd.",
+    "All rights reserved.",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+    "following disclaimer in the documentation and/or other materials provided with the distribution.",
+)
+
+
+def wrapped(paragraphs, width, gap="\n\n", margin=""):
+    return textwrap.indent(gap.join(textwrap.fill(paragraph, width) for paragraph in paragraphs), margin)
+
+
+def test_wrapped_licences_are_found_at_any_width(spark):
+    layouts = [(width, gap, margin) for width in (16, 40, 72, 80) for gap in ("\n\n", "\r\n") for margin in ("", " * ")]
+    texts = [wrapped(licence, *layout) for layout in layouts for licence in (MIT, BSD)]
+    rows = scan_licences(documents(spark, texts)).orderBy("doc_id").select("licence", "families").collect()
+    assert rows == [("mit", ["mit"]), ("bsd", ["bsd", "proprietary"])] * len(layouts)
+
+
+def test_a_wrapped_notice_is_reported_once_at_the_line_where_it_begins(spark):
+    texts = [wrapped(BSD, 80), "Photos\nlicensed under CC BY\n4.0\nCode released under the\nMIT License"]
+    rows = classify_paragraphs(documents(spark, texts)).where("confirmed").select("doc_id", "paragraph", "family")
+    assert in_order(rows.collect()) == [(0, 2, "proprietary"), (0, 4, "bsd"), (1, 1, "cc-by"), (1, 3, "mit")]
+
 
 def test_held_out_paragraphs_inside_other_text(spark, writer):
     texts = [f"{writer.text(30)}\n{paragraph} {writer.text(200)}\n{writer.text(9)}" for paragraph in HELD_OUT]
