@@ -3,7 +3,8 @@
 A document overlaps a benchmark item if, with the two laid side by side, at least 11 of some 13 consecutive words
 agree. Contiguous n-grams would miss such a passage once a name or number is changed, so each position is hashed
 through masks that ignore some words (Burkhardt and Kärkkäinen, "Better filtering with gapped q-grams", 2003).
-Wherever the changed words fall, one mask steps over them, so no overlap is missed.
+Wherever the changed words fall, one mask steps over them, so no overlap is missed. An item too short for the
+masks is hashed whole, and so is every run of as many words in the documents.
 
 All of it is built-in functions. The corpus is scanned, hashed, joined and verified in one stage, and only verified
 hits are shuffled.
@@ -66,16 +67,16 @@ def find_overlaps(
     """One row for each document, item (``item_id``, ``text``) and alignment at which they overlap.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the document's ``first_word`` and ``last_word`` that agree
-    (from 0), and the item's ``first_item_word``. Case and punctuation are ignored. An item of 9 or 10 words must
-    appear whole. Shorter and null items are no evidence, and match nothing. Repeated rows on either side count once.
+    (from 0), and the item's ``first_item_word``. Case and punctuation are ignored. An item of up to 11 words must
+    appear whole, however short it is. Items without words match nothing. Repeated rows on either side count once.
 
     The benchmark is broadcast in blocks that have seeds at no more than ``words_per_pass`` words, however long its
     items are. Each block takes one scan of the corpus.
     """
     seeds = seeds or SpacedSeeds()
-    probes = _seeded(_tokenised(docs, document_key(), seeds, padding=0).drop("words"), seeds)
+    texts = _tokenised(docs, document_key(), seeds, padding=0)
     blocks = benchmark_blocks(benchmark, seeds, words_per_pass)
-    spans = _united(reduce(DataFrame.union, [materialize(_overlaps(probes, block, seeds)) for block in blocks]))
+    spans = _united(reduce(DataFrame.union, [materialize(_overlaps(texts, block, seeds)) for block in blocks]))
     return spans.withColumn("first_item_word", F.col("first_word") - F.col("shift")).drop("item", "shift")
 
 
@@ -90,6 +91,7 @@ def benchmark_blocks(benchmark: DataFrame, seeds: SpacedSeeds, words_per_pass: i
     pieces = materialize(
         _tokenised(benchmark.select("item_id", "text").distinct(), [F.col("item_id")], seeds, padding=1)
         .withColumn("item", F.monotonically_increasing_id())
+        .withColumn("places", F.greatest(F.col("words") - seeds.shortest + 1, F.lit(1)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("places") - 1, F.lit(step))))
         .withColumn("places", F.least(F.col("places") - F.col("offset"), F.lit(step)))
         .withColumn("tokens", F.slice("tokens", F.col("offset") + 1, F.col("places") - 1 + seeds.lead + seeds.window))
@@ -131,22 +133,31 @@ def _tokenised(rows: DataFrame, key: list[Column], seeds: SpacedSeeds, padding:
     margins = [F.array_repeat(F.lit(padding).cast("bigint"), count) for count in (seeds.lead, seeds.window)]
     tokens = F.concat(margins[0], F.transform(plain_words(whole_text()), lambda word: F.xxhash64(word)), margins[1])
     tokenised = with_costly_columns(rows.select(*key, "text"), tokens=tokens).drop("text")
-    words = F.size("tokens") - seeds.lead - seeds.window
-    return tokenised.withColumns({"words": words, "places": words - seeds.shortest + 1}).where(F.col("places") > 0)
+    return tokenised.withColumn("words", F.size("tokens") - seeds.lead - seeds.window).where(F.col("words") > 0)
 
 
-def _seeded(tokenised: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """One row per ``place`` and mask, with the hash of the words that the mask counts."""
-    hashes = [
-        F.xxhash64(F.lit(number), *[F.expr(f"get(tokens, place + {seeds.lead + at})") for at in _counted_places(mask)])
-        for number, mask in enumerate(seeds.masks)
-    ]
+def _seed(mask: str, seeds: SpacedSeeds) -> Column:
+    """The hash of the words from ``place`` on that the mask counts."""
+    words = [F.expr(f"get(tokens, place + {seeds.lead + at})") for at in _counted_places(mask)]
+    return F.xxhash64(F.lit(sum(1 << at for at in _counted_places(mask))), *words)
+
+
+def _seeded(tokenised: DataFrame, hashes: list[Column]) -> DataFrame:
+    """One row per ``place`` and hash, which is its ``seed``."""
     places = tokenised.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("places") - 1)))
     return places.withColumn("seed", F.explode(F.array(*hashes))).drop("places")
 
 
-def _overlaps(probes: DataFrame, pieces: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    index = _seeded(pieces, seeds).select("seed", "item", "offset", F.col("place").alias("item_place"))
+def _overlaps(texts: DataFrame, pieces: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    words, spaced = F.col("words"), [_seed(mask, seeds) for mask in seeds.masks]
+    lengths = sorted(row.words for row in pieces.where(words < seeds.shortest).select("words").distinct().collect())
+    whole = {length: _seed("1" * length, seeds) for length in lengths}
+    texts = texts.withColumn("places", words - min(lengths, default=seeds.shortest) + 1).where(F.col("places") > 0)
+    probes = _seeded(texts.drop("words"), [*spaced, *whole.values()])
+    fitting = [F.when(words >= seeds.shortest, seed) for seed in spaced]
+    fitting += [F.when(words == length, seed) for length, seed in whole.items()]
+    index = _seeded(pieces, fitting).where(F.isnotnull("seed"))
+    index = index.select("seed", "item", "offset", F.col("place").alias("item_place"))
     pieces = pieces.withColumnRenamed("tokens", "item_tokens")
     hits = probes.join(F.broadcast(index), "seed").join(F.broadcast(pieces), ["item", "offset"])
     # Cutting out the surroundings first keeps a long document from being copied for each of its hits.

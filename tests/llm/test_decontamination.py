@@ -65,6 +65,17 @@ def test_case_and_punctuation_hide_nothing_and_short_items_must_appear_whole(spa
     assert [row.doc_id for row in decontaminate(documents(spark, texts), benchmark).collect()] == [1]
 
 
+@pytest.mark.parametrize("words_per_pass", [10_000, 10])
+def test_items_shorter_than_the_masks_are_found_whole_wherever_they_stand(spark, writer, words_per_pass):
+    benchmark = [writer.text(length, 10**12) for length in range(1, 12)]
+    cases = [(item, before, after) for item in range(11) for before in (0, 20) for after in (0, 20)]
+    texts = [f"{writer.text(before)} {benchmark[item]} {writer.text(after)}" for item, before, after in cases]
+    texts += [f"{writer.text(20)} {writer.edited(item, 1)} {writer.text(20)}" for item in benchmark]
+    found = find_overlaps(documents(spark, texts), items(spark, *benchmark, "?!"), words_per_pass=words_per_pass)
+    expected = [(doc_id, item, before, before + item, 0) for doc_id, (item, before, _) in enumerate(cases)]
+    assert sorted(found.drop("text_hash").collect()) == expected
+
+
 def test_masks_that_could_miss_a_passage_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SpacedSeeds(masks=("1111111",))
