@@ -1,12 +1,14 @@
 """Token ids for batches of texts, as ragged arrays, from a tokenizer of the ``tokenizers`` library."""
 
 from functools import partial
-from itertools import chain
+from itertools import chain, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from hazeline.llm.arrays import bounds_of, changes, ranges, to_binary
 from hazeline.llm.words import AS_WRITTEN, split_words
@@ -30,33 +32,61 @@ def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.
     return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
 
+def _for_small_letters(tokenizer: Tokenizer) -> Tokenizer:
+    """The tokenizer's model alone, if its other steps, which take most of the time, leave words of a to z alone."""
+    word = "".join(chain.from_iterable(product(ascii_lowercase, repeat=2)))
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    text = normalizer.normalize_str(f"{word} {word}") if normalizer else f"{word} {word}"
+    stay_whole = splitter is not None and [part for part, _ in splitter.pre_tokenize_str(text)] == [word, word]
+    if not stay_whole or any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values()):
+        return tokenizer
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    return bare
+
+
 class WordEncoder:
     """Like :func:`encode_texts`, for a tokenizer that drops white space and never merges across it.
 
     Such a tokenizer needs to see each word only once. The words' ids are kept in a table of fixed size, about 100 MB,
-    in which a word's hash chooses its slot and a newcomer displaces the word before it.
+    in which a word's hash chooses its slot and a newcomer displaces the word before it. When the ids fill their space,
+    the words that were not met a second time make room.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._bare = tokenizer, _for_small_letters(tokenizer)
         self._ignores_case = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A") == "a"
         vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._hashes = np.zeros(1 << _SLOT_BITS, np.uint64)
-        self._spans = np.zeros((1 << _SLOT_BITS, 2), np.int32)
+        # A slot's hash and span lie side by side, so that one access to memory brings both.
+        self._slots = np.zeros((1 << _SLOT_BITS, 2), np.uint64)
+        self._hashes, self._spans = self._slots[:, 0], self._slots.view(np.int32)[:, 2:]
+        self._met_again = np.zeros(1 << _SLOT_BITS, bool)
         self._ids, self._used = np.zeros(0, np.min_scalar_type(len(self._ends_word))), 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._used > _MOST_KEPT_IDS:
-            self._hashes[:], self._used = 0, 0
+            self._make_room()
         ids, bounds = self._look_up(texts)
         return ids.astype(np.uint32), bounds
 
+    def _make_room(self) -> None:
+        """Keep only the words that were met again since the last time, in at most half of the space."""
+        kept = np.flatnonzero(self._met_again)
+        kept = kept[np.cumsum(self._spans[kept, 1]) <= _MOST_KEPT_IDS // 2]
+        hashes, (starts, sizes) = self._hashes[kept], self._spans[kept].T
+        bounds, runs = bounds_of(sizes), np.array_split(np.stack([starts, sizes]), 64, axis=1)
+        self._ids[: bounds[-1]] = np.concatenate([self._ids[ranges(*run)] for run in runs])
+        self._hashes[:], self._met_again[:], self._used = 0, False, int(bounds[-1])
+        self._hashes[kept], self._spans[kept, 0] = hashes, bounds[:-1]
+
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts, AS_WRITTEN)
         slots = (words.hashes >> 64 - _SLOT_BITS).view(np.int64)
-        spans, missing = self._spans.take(slots, axis=0), np.flatnonzero(self._hashes[slots] != words.hashes)
+        found = self._slots.take(slots, axis=0)
+        self._met_again[slots] = True
+        spans, missing = found.view(np.int32)[:, 2:], np.flatnonzero(found[:, 0] != words.hashes)
         if len(missing):
             hashes, firsts, places = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
             starts, sizes = words.starts[missing[firsts]], (words.ends - words.starts)[missing[firsts]]
@@ -65,7 +95,8 @@ class WordEncoder:
             last_in_slot = np.roll(changes(slots := slots[missing[firsts]]), -1)
             self._hashes[slots[last_in_slot]] = hashes[last_in_slot]
             self._spans[slots[last_in_slot]] = added[last_in_slot]
-        return self._ids[ranges(spans[:, 0], spans[:, 1])], bounds_of(spans[:, 1])[words.bounds]
+            self._met_again[slots] = False
+        return self._ids.take(ranges(spans[:, 0], spans[:, 1])), bounds_of(spans[:, 1])[words.bounds]
 
     def _add(self, words: pa.Array) -> np.ndarray:
         """Encode and keep some words; return where the ids of each start, and how many there are.
@@ -83,8 +114,15 @@ class WordEncoder:
             return self._look_up(pc.replace_substring_regex(fold(some), f"[{_MARKS}]+", r" \0"))
 
         spans = np.zeros((len(words), 2), np.int32)
-        one_by_one = partial(encode_texts, self._tokenizer)
-        for chosen, encode in ((is_stem, self._in_runs), (has_stem & ~is_stem, by_stems), (~has_stem, one_by_one)):
+        is_small = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        for chosen, encode in (
+            (is_stem & is_small, partial(self._in_runs, self._bare)),
+            (is_stem & ~is_small, partial(self._in_runs, self._tokenizer)),
+            (has_stem & ~is_stem, by_stems),
+            (~has_stem, partial(encode_texts, self._tokenizer)),
+        ):
+            if not chosen.any():
+                continue
             ids, bounds = encode(words.filter(chosen))
             if self._used + len(ids) > len(self._ids):
                 self._ids.resize(self._used + len(ids) + _MOST_KEPT_IDS // 8, refcheck=False)
@@ -99,9 +137,9 @@ class WordEncoder:
         text = normalizer.normalize_str(f"{letter}.") if normalizer else f"{letter}."
         return splitter is not None and splitter.pre_tokenize_str(text)[-1][0] == "."
 
-    def _in_runs(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _in_runs(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words of letters alone are quicker to encode many to a text, if the tokens show where each ends."""
         cuts = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words)).astype(np.int32)
-        ids, _ = encode_texts(self._tokenizer, pc.binary_join(pa.ListArray.from_arrays(cuts, words), " "))
+        ids, _ = encode_texts(tokenizer, pc.binary_join(pa.ListArray.from_arrays(cuts, words), " "))
         bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
-        return (ids, bounds) if len(bounds) == len(words) + 1 else encode_texts(self._tokenizer, words)
+        return (ids, bounds) if len(bounds) == len(words) + 1 else encode_texts(tokenizer, words)

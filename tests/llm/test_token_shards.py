@@ -5,10 +5,12 @@ from pathlib import Path
 
 import hypothesis
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from hazeline.llm import encoding
 from hazeline.llm.queries import TOKENIZER_FILE, tokenise
 from hazeline.llm.token_shards import TokenShards, write_token_shards
 from hazeline.llm.wavelet import WaveletMatrix
@@ -56,6 +58,29 @@ def test_shards_give_back_count_and_find_the_ids(spark, writer, tmp_path, name,
     assert in_order(shards.occurrences(token).collect()) == in_order(places)
 
 
+def test_frequent_words_are_not_encoded_again_when_the_table_of_words_is_full(writer, monkeypatch):
+    encode_texts, encoded = encoding.encode_texts, []
+
+    def noting(tokenizer, texts):
+        encoded.extend(" ".join(texts.to_pylist()).split())
+        return encode_texts(tokenizer, texts)
+
+    monkeypatch.setattr(encoding, "encode_texts", noting)
+    monkeypatch.setattr(encoding, "_MOST_KEPT_IDS", 500)
+    encoder = encoding.WordEncoder(tokenizer := encoding.load_tokenizer(tokenizer_file()))
+    for _ in range(20):
+        text = " ".join(["frequent", *("".join(writer.choices("abcdefghéT.", k=6)) for _ in range(20))])
+        assert encoder(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded.count("frequent") == 1
+
+
+@pytest.mark.parametrize(("name", "is_bare"), [(TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
+def test_words_of_small_letters_skip_only_the_steps_that_leave_them_alone(writer, name, is_bare):
+    tokenizer = encoding.load_tokenizer(tokenizer_file(name))
+    quick, text = encoding._for_small_letters(tokenizer), "".join(writer.choices("etaoinshrdlu ", k=5_000))
+    assert (quick is not tokenizer, [*quick.encode(text).ids, 1]) == (is_bare, *plain_ids([text], name))
+
+
 def test_awkward_rows(awkward):
     rows = sorted(awkward_rows(), key=lambda row: (row[0] is None, row[0] or 0, zlib.crc32((row[1] or "").encode())))
     ids = plain_ids(row[1] for row in rows)
