@@ -1,7 +1,7 @@
 """Encode features that are already cut to a tile in the Mapbox Vector Tile format, version 2.
 
 The format is a protocol buffer, whose repeated fields may be laid end to end. A layer is therefore its
-:func:`layer_opening` followed by any number of parts that are encoded apart, each on whole Arrow batches.
+:func:`layer_opening` followed by any number of parts that are encoded apart, many at a time.
 """
 
 from collections.abc import Sequence
@@ -16,6 +16,9 @@ from hazeline.operators.rings import owner_of
 
 EXTENT = 4096
 
+# Temporary arrays take hundreds of bytes per point or property, so a batch is encoded in runs of about so many.
+_ITEMS_PER_RUN = 100_000
+
 # Numbers fixed by the format's specification: geometry types, drawing commands and field numbers.
 _POINT, _POLYGON = 1, 3
 _MOVE_TO, _LINE_TO, _CLOSE_PATH = 1, 2, 7
@@ -123,6 +126,16 @@ def _drawings(features: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def _encode_parts(parts: pa.Array, first_values: pa.Array) -> pa.Array:
+    properties, rings = parts.flatten().flatten()
+    features, slots, outlines, points = (
+        _starts(lists.value_lengths().to_numpy()) for lists in (parts, properties, rings, rings.flatten())
+    )
+    items_before = (slots + points[outlines])[features[:-1]]
+    cuts = [0, *np.flatnonzero(np.diff(items_before // _ITEMS_PER_RUN)) + 1, len(parts)]
+    return pa.concat_arrays([_encode_run(parts[at:end], first_values[at:end]) for at, end in zip(cuts, cuts[1:])])
+
+
+def _encode_run(parts: pa.Array, first_values: pa.Array) -> pa.Array:
     features, part_starts = parts.flatten(), _starts(parts.value_lengths().to_numpy())
     properties, rings = features.flatten()
     slot_starts, slots = _starts(properties.value_lengths().to_numpy()), properties.flatten()

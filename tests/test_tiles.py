@@ -2,16 +2,19 @@
 
 import math
 import struct
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hazeline import crosscheck
 from hazeline.functions.geometry import GEOMETRY
 from hazeline.jobs.tiles import read_tile, vector_tile_export
 from hazeline.plans.tiles import ZOOMS, vector_tiles
+from hazeline.sinks.vector_tiles import _encode_parts
 from tests import shapes
 from tests.support import box, duck, ring
 
@@ -81,6 +84,20 @@ def test_a_crowded_tile_is_one_layer_whose_points_keep_their_place_and_propertie
         assert properties == expected | ({} if n % 2 else {"even": True})
 
 
+def test_the_memory_for_encoding_does_not_grow_with_the_batch():
+    feature = {"properties": [b"\x38\x01", None], "rings": [[{"x": n, "y": n * n % 97} for n in range(500)]]}
+    part = pa.array([[feature] * 10])
+    alone, peaks = [_encode_parts(part, pa.array([first]))[0] for first in range(400)], []
+    for size in (40, 400):
+        parts = pa.concat_arrays([part] * size)
+        tracemalloc.start()
+        encoded = _encode_parts(parts, pa.array(range(size)))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert list(encoded) == alone[:size]
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_the_pieces_of_a_polygon_add_up_to_it(spark):
     polygon = [ring((-124, 36), (-117, 37), (-120, 39), (-118, 43), (-123.5, 42)), box(-123, 38, -121, 41)]
     layer = spark.createDataFrame([("plume", [polygon])], f"name string, geom {GEOMETRY}")
