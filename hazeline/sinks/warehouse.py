@@ -15,9 +15,10 @@ days, with many folders, the small ones are merged in the same commit. Nothing i
 
 import json
 import logging
+import threading
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -37,6 +38,10 @@ log = logging.getLogger(__name__)
 Days = Collection[date | str]
 
 MOST_FOLDERS = 24
+MOST_OPEN_FILES = 32
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_unsorted_writes, _unsorted_writes_lock = Counter(), threading.Lock()
 
 _TABLE, _DAY = "stored_table", "stored_day"
 
@@ -257,14 +262,15 @@ class Commit:
                 entry["folders"] = [*(folder for folder in entry["folders"] if folder not in small), merged]
 
     def split(self, rows: DataFrame, *outputs: Output) -> None:
-        """Write several tables in one pass over ``rows``, with no cache and no shuffle.
+        """Write several tables in one pass over ``rows``, with no cache, no shuffle and usually no sort.
 
         A row goes to every output whose condition it meets. The files have the columns of all outputs,
         null where they belong to another table, and each table is read with its own.
         """
         counts = {output.table: F.count_if(F.col(_TABLE) == output.table) for output in outputs}
         routed = _routed(rows, outputs)
-        folder = self._save(routed, counts, [name for name in (_TABLE, _DAY) if name in routed.columns], "parquet")
+        with _without_sorting(self._warehouse.spark):
+            folder = self._save(routed, counts, [name for name in (_TABLE, _DAY) if name in routed.columns], "parquet")
         for table, _, columns, day in outputs:
             new = self._filled(table, f"{folder}/{_TABLE}={table}", by_day=day is not None)
             schema = StructType([rows.schema[name] for name in columns])
@@ -311,6 +317,28 @@ class Commit:
         return [folder] if self.written[name] else []
 
 
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each folder, where Spark would first sort all of the task's rows by folder.
+
+    Only a task that meets :data:`MOST_OPEN_FILES` folders sorts the rest. The option belongs to the session, so the
+    last of the writes that run side by side takes it back. A value that the user has chosen is left alone.
+    """
+    with _unsorted_writes_lock:
+        if is_ours := _unsorted_writes[spark] > 0 or spark.conf.get(_OPEN_FILES, None) is None:
+            spark.conf.set(_OPEN_FILES, MOST_OPEN_FILES)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _unsorted_writes_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES)
+
+
 def _snapshot_sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("fetched_at").agg(F.count("*").alias("rows"))
 

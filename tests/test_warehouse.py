@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hazeline import Settings, Warehouse
 from hazeline.runtime import materialize
-from hazeline.sinks.warehouse import MOST_FOLDERS, Output
-from tests.support import values
+from hazeline.sinks.warehouse import MOST_FOLDERS, Commit, Output
+from tests.support import options, values
 
 
 def day():
@@ -76,6 +76,20 @@ def test_a_split_sends_each_row_to_all_outputs_that_want_it(spark, warehouse):
     assert warehouse.table("never").columns == ["square", "id"]
 
 
+def test_a_split_writes_its_folders_without_sorting_a_task(spark, warehouse, monkeypatch):
+    option, save, seen = "spark.sql.maxConcurrentOutputFileWriters", Commit._save, []
+    monkeypatch.setattr(Commit, "_save", lambda *args: seen.append(int(spark.conf.get(option))) or save(*args))
+    numbers, output = spark.range(500, numPartitions=1), Output("days", F.lit(True), ["id"], F.col("id") % 50)
+    with warehouse.commit("job") as commit:
+        commit.split(numbers, output)
+        assert spark.conf.get(option, None) is None
+        with options(spark, {option: 2}):
+            commit.split(numbers, output)
+            assert spark.conf.get(option) == "2"
+    assert seen[0] > 2 == seen[1]
+    assert values(warehouse.table("days"), "id") == sorted([*range(500)] * 2)
+
+
 def test_unseen_rows_include_those_with_an_old_key(spark, warehouse):
     with warehouse.commit("job") as commit:
         commit.append("log", spark.range(5).where("id != 1"))
