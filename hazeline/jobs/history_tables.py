@@ -95,7 +95,8 @@ class HistoryTables:
         commit, outputs = self._commit, (self._versions, self._changes, self._refusals)
         stored = self._run.inputs.read("reading_history").where(F.col("source") == self._source.name)
         stored = stored.select(*history.KEY, *self._source.values, "created_at")
-        commit.append(self._inputs, incoming.unionByName(stored, allowMissingColumns=True), self._day)
+        inputs = incoming.unionByName(stored, allowMissingColumns=True)
+        commit.split(inputs, Output(self._inputs, F.lit(True), inputs.columns, self._day))
         versions, tally = self._replayed(commit.added(self._inputs))
         commit.split(versions, *outputs)
         commit.append(QUARANTINE, self._quarantined(commit.added(self._inputs), commit.added(REFUSALS)))

@@ -10,6 +10,7 @@ from hazeline.runtime import shared_out
 ROWS_PER_SLICE = 2_000
 MAX_SLICES = 1_024
 MAX_HOT_KEYS = 4_096
+SIEVE_WORDS = 1 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,6 +24,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumn("_key", key).drop(*keys), key == F.col("_key"), how).drop("_key")
 
 
+def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """All ``rows`` whose key is in ``table``, and a few others, without a shuffle of ``rows``. Null keys match.
+
+    Ahead of an exact join with a much smaller table, this spares shuffling the rows that cannot match. The keys are
+    broadcast as a Bloom filter of at most ``SIEVE_WORDS`` numbers, however many there are. 'left_anti' gives the
+    remaining rows, none of which has a match.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(key_hash, F.lit(SIEVE_WORDS))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), F.hash(key_hash, F.lit(seed))) for seed in (1, 2))
+    bits = first.bitwiseOR(second)
+    sieve = F.broadcast(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(sieve, [word == F.col("_word"), bits.bitwiseAND(F.col("_bits")) == bits], how)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

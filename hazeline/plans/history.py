@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from hazeline.functions import air, sphere, times
 from hazeline.functions.geometry import point
 from hazeline.operators import upsert
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import lookup, sieved
 from hazeline.plans import monitors, sensors
-from hazeline.runtime import materialize, with_costly_columns
+from hazeline.runtime import in_portions, materialize, with_costly_columns
 from hazeline.sources.schemas import SNAPSHOT_ORDER
 
 KEY = ("unit_id", "utc_ts", "source")
@@ -23,13 +23,16 @@ OUTCOMES = (upsert.STORED, upsert.INSERTED, upsert.UPDATED, upsert.UNCHANGED, RE
 
 # A day's rows are merged and written in at most this many tasks, which bounds its number of files.
 SLICES_PER_DAY = 4_096
+# Up to so many rows, shuffling them all once more is quicker than a search for the repeated ones.
+FEW_ROWS = 1_000_000
 
 _MEASURED = ("latitude", "longitude", "timezone", "raw_pm25", "nowcast")
 _AGENCY = ("deployment_type", "device_type", "instrument", "aqsid", "full_aqsid")
 _OFFER = (*KEY, *SNAPSHOT_ORDER)
 
-# Refused offers pass through the merge under keys of their own, where they affect no other row.
-_MERGE_KEY = ("slice", *KEY, "reason")
+# Refused offers pass through the merge under keys of their own, where they affect no other row. With the key's hash
+# in front, a sort hardly ever has to compare the rest.
+_MERGE_KEY = ("key_hash", "slice", *KEY, "reason")
 
 CHANGE_LOG_COLUMNS = (
     *("source", "unit_id", "utc_ts", "change_no", "changed_at"),
@@ -150,17 +153,23 @@ def _slice(key_hash: Column) -> Column:
     return F.unix_date(times.day("utc_ts")).cast("bigint") * SLICES_PER_DAY + F.pmod(key_hash, F.lit(SLICES_PER_DAY))
 
 
+def _values(incoming: DataFrame) -> list[str]:
+    return [name for name in incoming.columns if name not in (*_OFFER, "variants")]
+
+
+def _spread(values: Column | str) -> Column:
+    return F.xxhash64(F.coalesce("unit_id", F.to_json(values)), "utc_ts")
+
+
 def offers(incoming: DataFrame) -> DataFrame:
     """One row per key and snapshot, reduced before the shuffle however many rows the key has.
 
     A key that the merge must refuse has a ``reason``. Rows without a unit are told apart by their values, so
     that they don't pile up on one key. ``slice`` shares out the keys of each day.
     """
-    values = F.struct(*[name for name in incoming.columns if name not in (*_OFFER, "variants")])
-    spread = F.xxhash64(F.coalesce("unit_id", F.to_json("values")), "utc_ts")
     grouped = (
-        with_costly_columns(incoming, values=values)
-        .groupBy(spread.alias("spread"), *_OFFER)
+        with_costly_columns(incoming, values=F.struct(_values(incoming)))
+        .groupBy(_spread("values").alias("spread"), *_OFFER)
         .agg(F.min("values").alias("lowest"), F.max("values").alias("highest"), F.max("variants").alias("variants"))
     )
     reason = _refusal(F.expr("lowest != highest OR variants > 1"))
@@ -182,7 +191,8 @@ def refused_rows(incoming: DataFrame) -> DataFrame:
 
 def rows_of_refusals(incoming: DataFrame, refusals: DataFrame) -> DataFrame:
     """Like :func:`refused_rows`, where a merge has already named the refused keys."""
-    return lookup(incoming, refusals.select(*_OFFER), _OFFER, "left_semi").withColumn("reason", _refusal(F.lit(True)))
+    refused = lookup(sieved(incoming, refusals, _OFFER), refusals.select(*_OFFER), _OFFER, "left_semi")
+    return refused.withColumn("reason", _refusal(F.lit(True)))
 
 
 def every_variant(refused: DataFrame, outliers: DataFrame | None, names: DataFrame | None) -> DataFrame:
@@ -213,17 +223,30 @@ def refused_keys(variants: DataFrame) -> DataFrame:
 
 
 def replay(inputs: DataFrame) -> DataFrame:
-    """The :func:`outcomes` of all that some keys were given: incoming rows, and stored ones with no ``fetched_at``."""
-    is_stored = F.isnull("fetched_at")
-    return outcomes(inputs.where(is_stored), offers(inputs.where(~is_stored).drop("created_at")))
-
+    """The :func:`outcomes` of all that some keys were given: incoming rows, and stored ones with no ``fetched_at``.
 
-def outcomes(stored: DataFrame, all_offers: DataFrame) -> DataFrame:
-    """The stored rows and the :func:`offers`, each with one of :data:`OUTCOMES`."""
+    Most rows are alone with their key and snapshot, and are offers as they stand. Only hashes are shuffled to find the
+    others. ``inputs`` is read several times, so it should be a stored table.
+    """
+    is_stored, count = F.isnull("fetched_at"), inputs.count()
+    incoming = inputs.where(~is_stored).drop("created_at")
+    if count <= FEW_ROWS:
+        return outcomes(inputs.where(is_stored), offers(incoming))
+    hashed = incoming.withColumn("offer", F.xxhash64(*_OFFER))
+    repeated = materialize(in_portions(hashed, count, "offer").groupBy("offer").count().where(F.col("count") > 1))
+    several, alone = (sieved(hashed, repeated, ["offer"], how).drop("offer") for how in ("left_semi", "left_anti"))
+    added = {"slice": _slice(_spread(F.struct(_values(incoming)))), "reason": _refusal(F.col("variants") > 1)}
+    all_offers = offers(several).unionByName(alone.withColumns(added).drop("variants"))
+    return outcomes(inputs.where(is_stored), all_offers, count)
+
+
+def outcomes(stored: DataFrame, all_offers: DataFrame, count: int = 0) -> DataFrame:
+    """The stored rows and the :func:`offers`, each with one of :data:`OUTCOMES`. Their ``count`` sizes the tasks."""
     stored = stored.withColumn("slice", _slice(F.xxhash64("unit_id", "utc_ts")))
     offered = all_offers.withColumn("created_at", F.col("fetched_at"))
     shared = [name for name in offered.columns if name in stored.columns]
-    rows = stored.select(*shared).unionByName(offered, allowMissingColumns=True).repartition("slice")
+    rows = in_portions(stored.select(*shared).unionByName(offered, allowMissingColumns=True), count, "slice")
+    rows = rows.withColumn("key_hash", F.xxhash64("unit_id", "utc_ts"))
     merged = upsert.with_outcomes(rows, _MERGE_KEY, SNAPSHOT_ORDER, TRACKED)
     return merged.withColumn("outcome", F.when(F.isnull("reason"), F.col("outcome")).otherwise(REFUSED))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hazeline.storage import Storage
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+ROWS_PER_TASK = 250_000
 
 # No result depends on these, so the jobs also run in a session that was started without them.
 SESSION_OPTIONS = {
@@ -105,6 +106,17 @@ def shared_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(fixed_partitions(rows.sparkSession), *keys)
 
 
+def in_portions(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Shuffle about ``count`` rows by some keys, for steps that hold all of a task's rows in memory.
+
+    Adaptive execution only merges partitions, and by their compressed bytes. Here their number follows the rows, so a
+    task gets about :data:`ROWS_PER_TASK` however large the table is. Fewer rows are left to adaptive execution.
+    """
+    if count <= ROWS_PER_TASK:
+        return rows.repartition(*keys)
+    return rows.repartition(max(count // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent actions together; wait for all, then return their results or raise."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
