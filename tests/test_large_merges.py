@@ -8,7 +8,7 @@ from hazeline.jobs import history as jobs
 from hazeline.operators import joins
 from hazeline.plans import history
 from tests.awkward import AwkwardTables
-from tests.support import assert_matches_statement, values
+from tests.support import assert_matches_statement, sensor_row, values
 
 
 @pytest.fixture
@@ -35,3 +35,11 @@ def test_large_merges_give_the_same_accounts(spark, inputs, settings, reduced):
     AwkwardTables(seed=2).deliver_to(inputs)
     assert_matches_statement(jobs.history_sync_all(spark, inputs.path, settings), "history_sync_all", inputs.path)
     assert len(reduced) == len(history.SOURCES)
+
+
+def test_changes_are_logged_across_repeated_and_single_rows(spark, inputs, settings, reduced):
+    levels = [(1, 10), (1.2, 20), (1.2, 20), (1.4, 30), (1.4, 31), (1.6, 10)]
+    inputs.deliver("sensor_readings", *[sensor_row(1, 0, fetch, pm25) for fetch, pm25 in levels])
+    changes = jobs.history_changelog(spark, inputs.path, settings)
+    assert values(changes, "change_no", "old_raw_pm25", "new_raw_pm25") == [(1, 10, 20), (2, 20, 10)]
+    assert sum(rows.count() for rows in reduced) == 4
