@@ -43,3 +43,10 @@ def test_changes_are_logged_across_repeated_and_single_rows(spark, inputs, setti
     changes = jobs.history_changelog(spark, inputs.path, settings)
     assert values(changes, "change_no", "old_raw_pm25", "new_raw_pm25") == [(1, 10, 20), (2, 20, 10)]
     assert sum(rows.count() for rows in reduced) == 4
+
+
+def test_only_repeated_sensor_rows_are_shuffled_twice(spark, inputs, settings, reduced):
+    inputs.deliver("sensor_readings", *[sensor_row(sensor, 0, 1) for sensor in [None, *range(1_000), *[7] * 50]])
+    merged = jobs.history_sync_purple_air(spark, inputs.path, settings)
+    assert_matches_statement(merged, "history_sync_purple_air", inputs.path)
+    assert [values(rows, "unit_id") for rows in reduced] == [["7"] * 51]
