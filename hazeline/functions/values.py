@@ -79,6 +79,15 @@ def round_half_even(value: Column, decimals: int) -> Column:
     return F.rint(value * scale) / scale + 0.0
 
 
+@reused
+def round_half_up(value: Column | str, decimals: int) -> Column:
+    """The same as Spark's ``round`` of a double, which goes by its decimal text; only values near a half need that."""
+    scale = float(10**decimals)
+    scaled = column(value) * scale
+    is_clear = (F.abs(scaled - F.rint(scaled)) < 0.499) & (F.abs(scaled) < 1e11)
+    return F.when(is_clear, F.rint(scaled) / scale + 0.0).otherwise(F.round(value, decimals))
+
+
 def last_per_key(items: Column, key: Sequence[str], also: Callable[[Column], Column] | None = None) -> Column:
     """From an array of structs that start with the fields in ``key``, keep the greatest struct of each key.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions import air, sphere, times
 from hazeline.functions.geometry import point
+from hazeline.functions.values import round_half_up
 from hazeline.operators import upsert
 from hazeline.operators.joins import lookup, sieved
 from hazeline.plans import monitors, sensors
@@ -116,7 +117,7 @@ def _incoming(rows: DataFrame, sources: Sequence[Source], outliers: DataFrame |
     rows = rows.withColumn("source", label).where(F.isnotnull("source"))
     if checked := [source.name for source in sources if source.takes_outlier_codes]:
         rows = _with_outlier_codes(rows, outliers, F.col("source").isin(checked))
-    rows = rows.withColumns({name: F.round(name, 5) for name in ("latitude", "longitude")})
+    rows = rows.withColumns({name: round_half_up(name, 5) for name in ("latitude", "longitude")})
 
     def if_stored(name: str) -> Column | str:
         lacking = [source.name for source in sources if name not in source.values]
