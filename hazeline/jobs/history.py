@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from functools import partial, reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,8 @@ def repair_monitor_histories(run: Run, late_files: DataFrame) -> DataFrame:
 
 def merge_monitor_files(run: Run, files: DataFrame) -> None:
     """Merge monitor files into the four histories that take them, side by side."""
-    side_by_side(run.spark, *[partial(_merge_files, run, source, files) for source in history.MONITOR_SOURCES])
+    alike = [list(sources) for _, sources in groupby(history.MONITOR_SOURCES, lambda source: source.feeds)]
+    side_by_side(run.spark, *[partial(_merge_files, run, sources, files) for sources in alike])
 
 
 def all_incoming(inputs: Tables) -> tuple[DataFrame, DataFrame]:
@@ -106,7 +108,7 @@ def merge_fetched(run: Run, source: Source) -> None:
     if source is history.PURPLE_AIR:
         merge(run, source, run.inputs.read("sensor_readings"), sensors.readings)
     else:
-        _merge_files(run, source, run.inputs.read("monitor_files"))
+        _merge_files(run, [source], run.inputs.read("monitor_files"))
 
 
 def merge_loaded(run: Run, source: Source) -> None:
@@ -130,8 +132,13 @@ def merge(run: Run, source: Source, feed: DataFrame, to_readings: Callable[[Data
             tables.apply(new, to_readings)
 
 
-def _merge_files(run: Run, source: Source, files: DataFrame) -> None:
-    merge(run, source, files.where(F.col("feed").isin(*source.feeds)), monitors.readings)
+def _merge_files(run: Run, sources: list[Source], files: DataFrame) -> None:
+    """Merge sources of the same feeds. Their first merges all take every file, so those are parsed only once."""
+    files = files.where(F.col("feed").isin(*sources[0].feeds))
+    is_shared = len(sources) > 1 and not any(run.warehouse.view(writer_of(source)).state for source in sources)
+    parsed = materialize(monitors.readings(files)) if is_shared else None
+    to_readings = (lambda _: parsed) if is_shared else monitors.readings
+    side_by_side(run.spark, *[partial(merge, run, source, files, to_readings) for source in sources])
 
 
 def _sync(run: Run, source: Source) -> DataFrame:

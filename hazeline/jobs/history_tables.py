@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import times
 from hazeline.jobs.context import Run
 from hazeline.operators import upsert
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import lookup, sieved
 from hazeline.plans import history, snapshots
 from hazeline.plans.history import Source
 from hazeline.runtime import materialize, side_by_side
@@ -107,7 +107,8 @@ class HistoryTables:
         commit, spark, incoming = self._commit, self._run.spark, materialize(incoming)
         days = commit.days_to_read(self._inputs, incoming, self._day)
         keys = incoming.select(*history.KEY).distinct()
-        earlier = materialize(lookup(commit.read(self._inputs, days), keys, history.KEY, "left_semi"))
+        likely = sieved(commit.read(self._inputs, days), incoming, history.KEY)
+        earlier = materialize(lookup(likely, keys, history.KEY, "left_semi"))
         commit.append(self._inputs, incoming.subtract(earlier), self._day)
         everything = earlier.union(commit.added(self._inputs))
 

@@ -287,7 +287,8 @@ def accounts(merges: DataFrame) -> DataFrame:
 
 def repairs(keys: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Some keys' rows before and after a merge, and whether it 'inserted', 'corrected' or left each 'unchanged'."""
-    compared = (*TRACKED, "created_at", "changes")
+    compared, keys = (*TRACKED, "created_at", "changes"), materialize(keys)
+    before, after = (sieved(rows, keys, KEY) for rows in (before, after))
     old, new = (rows.select(*KEY, F.struct(*compared).alias(side)) for rows, side in ((before, "old"), (after, "new")))
     is_same = F.col("old").eqNullSafe(F.col("new"))
     outcome = F.when(F.isnull("old"), upsert.INSERTED).when(is_same, upsert.UNCHANGED).otherwise("corrected")

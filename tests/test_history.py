@@ -10,6 +10,7 @@ from hazeline import Warehouse, crosscheck
 from hazeline.jobs import history
 from hazeline.jobs.context import Run
 from hazeline.jobs.history_tables import CHANGE_LOG, QUARANTINE, read_change_log, read_history
+from hazeline.plans import monitors
 from hazeline.plans.history import PURPLE_AIR, SOURCES
 from tests.awkward import AwkwardTables
 from tests.support import (
@@ -104,6 +105,17 @@ def test_a_repair_reports_what_each_late_reading_changed(spark, inputs, settings
     ]
 
 
+def test_a_feed_of_two_new_histories_is_parsed_once(spark, inputs, settings, warehouse, monkeypatch):
+    readings, parsed = monitors.readings, []
+    monkeypatch.setattr(monitors, "readings", lambda files: parsed.extend(values(files, "file_id")) or readings(files))
+    AwkwardTables(seed=3).deliver_to(inputs)
+    run = Run(spark, inputs.path, settings)
+    history.merge_monitor_files(run, run.inputs.read("monitor_files"))
+    assert len(parsed) == len(set(parsed)) > 0
+    for name, source in zip(("history_sync_permanent", "history_sync_airnow_sensors"), SOURCES[1:]):
+        assert_matches_statement(read_history(warehouse, source).select(*source.columns), name, inputs.path)
+
+
 def test_every_variant_of_a_bad_key_is_in_both_quarantines(spark, inputs, settings, warehouse):
     levels = [(1, 1), (1, 1), (2, 1), (2, 2), (2, 3), (3, 5), (4, 6), (None, 3), (None, 4)]
     inputs.deliver("sensor_readings", *[sensor_row(sensor, 0, 1, pm25) for sensor, pm25 in levels])
