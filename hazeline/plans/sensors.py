@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions import air, sphere, times
 from hazeline.operators.ordered import largest, with_preceding
 from hazeline.plans import snapshots
-from hazeline.runtime import with_costly_columns
+from hazeline.runtime import in_portions, with_costly_columns
 
 FEED = "purple_air"
 
@@ -54,14 +54,22 @@ def readings(rows: DataFrame) -> DataFrame:
 
 
 def file_accounts(file_records: DataFrame) -> DataFrame:
-    """What each CSV file brought, from the :func:`records` of its rows. The maxima reveal swapped columns."""
+    """What each CSV file brought, from the :func:`records` of its rows. The maxima reveal swapped columns.
+
+    The records are counted first, so they should be a stored table.
+    """
     is_loaded = snapshots.is_loaded()
     measured = ("utc_ts", "latitude", "longitude", "raw_pm25", "corrected_pm25", "aqi")
-    return file_records.groupBy(*FILE_KEY).agg(
+    portions = in_portions(file_records, file_records.count(), "file_id", "unit_id")
+    per_sensor = portions.groupBy(*FILE_KEY, "unit_id").agg(
         F.count("pos").alias("rows_read"),
         F.count_if(is_loaded).alias("rows_loaded"),
-        F.count_distinct(F.when(is_loaded, F.col("unit_id"))).alias("sensors"),
-        *[F.max(F.when(is_loaded, F.col(name))).alias(f"max_{name}") for name in measured],
+        *[F.max(F.when(is_loaded, F.col(name))).alias(name) for name in measured],
+    )
+    return per_sensor.groupBy(*FILE_KEY).agg(
+        *[F.sum(name).alias(name) for name in ("rows_read", "rows_loaded")],
+        F.count_if(F.isnotnull("unit_id") & (F.col("rows_loaded") > 0)).alias("sensors"),
+        *[F.max(name).alias(f"max_{name}") for name in measured],
     )
 
 
