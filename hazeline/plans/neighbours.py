@@ -12,7 +12,7 @@ from hazeline.operators.spatial import SEARCH, within_km
 from hazeline.plans import history as history_plans
 from hazeline.plans import units
 from hazeline.plans.units import UNIT
-from hazeline.runtime import materialize
+from hazeline.runtime import in_portions, materialize
 
 MONITOR_SOURCE = history_plans.PERMANENT.name
 SENSOR_SOURCES = (history_plans.PURPLE_AIR.name, history_plans.CLARITY.name, history_plans.AIRNOW_SENSORS.name)
@@ -160,8 +160,9 @@ def surface(history: DataFrame, km: float = SURFACE_KM) -> DataFrame:
 
     latitude, longitude = F.col("latitude"), F.col("longitude")
     upward, sideways = sphere.latitude_reach(km), sphere.longitude_reach(latitude, km)
+    count = history.count()
     weights = (
-        units.positions(history)
+        in_portions(units.positions(history), count, *UNIT)
         .withColumn("cell_y", F.explode(cells_between(latitude - upward, latitude + upward)))
         .withColumn("cell_x", F.explode(cells_between(longitude - sideways, longitude + sideways)))
         .withColumn("cell_x", F.pmod(F.col("cell_x") + around // 2, F.lit(around)) - around // 2)
@@ -171,11 +172,12 @@ def surface(history: DataFrame, km: float = SURFACE_KM) -> DataFrame:
     )
     value = not_negative("pm25")
     mean = F.sum(F.col("weight") * value) / F.sum("weight")
+    readings = units.hourly(in_portions(history, count, *UNIT), "pm25", "status")
+    weighted = readings.where(F.isnotnull("pm25") & air.is_trusted()).join(weights, UNIT)
+    cell = ["hour", "cell_x", "cell_y"]
     return (
-        units.hourly(history, "pm25", "status")
-        .where(F.isnotnull("pm25") & air.is_trusted())
-        .join(weights, UNIT)
-        .groupBy("hour", "cell_x", "cell_y")
+        in_portions(weighted.select(*cell, "weight", "pm25"), count, *cell)
+        .groupBy(cell)
         .agg(F.count("*").alias("units"), F.least(F.greatest(mean, F.min(value)), F.max(value)).alias("pm25"))
         .select(times.hour_start("hour").alias("hour_start"), "cell_x", "cell_y", "units", "pm25")
     )

@@ -6,8 +6,9 @@ import pytest
 
 from hazeline import runtime
 from hazeline.plans import sensors
+from hazeline.reports import air
 from hazeline.sources.tables import Tables
-from tests.support import sensor_row, values
+from tests.support import assert_matches_statement, sensor_row, stored_row, values
 
 
 @pytest.fixture
@@ -30,3 +31,10 @@ def test_the_sensors_of_files_are_counted_in_portions(spark, inputs, tasks):
     accounts = sensors.file_accounts(runtime.materialize(sensors.records(files)))
     assert 31 in tasks(accounts, "file_id")
     assert values(accounts, "rows_read", "rows_loaded", "sensors") == [(303, 302, 300)]
+
+
+def test_the_surface_is_gathered_in_portions(spark, inputs, tasks):
+    inputs.deliver("reading_history", *[stored_row(str(unit), hour, unit) for unit in range(30) for hour in range(10)])
+    surface = air.pm25_surface(spark, inputs.path)
+    assert 31 in tasks(surface, "source") and tasks(surface, "hour") == {31}
+    assert_matches_statement(surface, "pm25_surface", inputs.path)
