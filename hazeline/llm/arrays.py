@@ -3,6 +3,8 @@
 A ragged array is flat values with ``bounds``: item ``i`` holds the values from ``bounds[i]`` up to ``bounds[i + 1]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,12 +103,25 @@ def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def piece_slices(column: pa.Array) -> list[slice]:
-    """Cut a string or binary column into runs of whole rows of about :data:`PIECE_BYTES`."""
-    cuts = np.flatnonzero(changes(from_binary(column)[1][:-1] // PIECE_BYTES)).tolist()
+def piece_slices(column: pa.Array, size: int = PIECE_BYTES) -> list[slice]:
+    """Cut a string or binary column into runs of whole rows of about ``size`` bytes."""
+    cuts = np.flatnonzero(changes(from_binary(column)[1][:-1] // size)).tolist()
     return [slice(start, end) for start, end in zip(cuts, [*cuts[1:], len(column)])]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """A task's rows in :func:`piece_slices`. Free memory is released before the first and after the last."""
+    release_memory()
     for batch in batches:
-        yield from (batch[rows] for rows in piece_slices(batch[column]))
+        yield from (batch[rows] for rows in piece_slices(batch[column], size))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. Workers outlive their tasks, and would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizer use the C heap, whose gaps glibc keeps until it is asked for them.
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))

@@ -26,6 +26,8 @@ from hazeline.llm.wavelet import WaveletMatrix
 from hazeline.runtime import fixed_partitions
 
 SHARD_TOKENS = 1 << 22
+# The encoder's table of words is large already, so the temporary arrays beside it are kept small.
+_PIECE_BYTES = 1 << 20
 _SHARD_SCHEMA = "part int, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, matrix binary"
 _PART_SCHEMA = "part int, part_start bigint"
 
@@ -118,7 +120,7 @@ def write_token_shards(
         tokenizer, encoders = shared.value
         if not encoders:
             encoders.append(WordEncoder(tokenizer) if word_by_word else partial(encode_texts, tokenizer))
-        for piece in pieces(batches):
+        for piece in pieces(batches, size=_PIECE_BYTES):
             ids, bounds = encoders[0](piece["text"])
             ended = np.split(np.insert(ids, bounds[1:], end_id), (bounds + np.arange(len(bounds)))[1:-1])
             yield from zip(piece["doc_id"].to_pylist(), ended)

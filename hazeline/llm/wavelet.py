@@ -16,6 +16,8 @@ import numpy as np
 _HEADER = "<QQ"
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# Ids are reordered in runs whose lists of places fit the processor's cache.
+_RUN = 1 << 15
 _LOW_BITS = np.array([(1 << count) - 1 for count in range(65)], np.uint64)
 
 
@@ -35,7 +37,7 @@ class WaveletMatrix:
             octets[level, : (len(ids) + 7) // 8] = np.packbits(bits, bitorder="little")
             # Only the bits still to come need be moved, and half way down those fit a smaller type.
             rest = ids.astype(np.min_scalar_type((1 << depth - 1 - level) - 1), copy=False)
-            ids = np.concatenate([rest.take(np.flatnonzero(side), mode="wrap") for side in (~bits, bits)])
+            ids = np.concatenate([rest[run].compress(side[run]) for side in (~bits, bits) for run in _runs(len(ids))])
         planes = octets.view("<u8").reshape(depth, -1, _BLOCK_WORDS)
         ones = np.bitwise_count(planes).sum(axis=2)
         return cls(len(ids), planes, (ones.cumsum(axis=1) - ones).astype("<u4"))
@@ -76,9 +78,13 @@ class WaveletMatrix:
         ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         for shift, level in enumerate(reversed(range(len(self.planes)))):
             bits = np.unpackbits(self.planes[level].view(np.uint8), count=self.length, bitorder="little").view(bool)
-            below, ids, zeros = ids, np.empty_like(ids), self._zeros(level)
-            ids[np.flatnonzero(~bits)] = below[:zeros]
-            ids[np.flatnonzero(bits)] = below[zeros:] | 1 << shift
+            below, ids, done = ids, np.empty_like(ids), 0
+            below[self._zeros(level) :] |= 1 << shift
+            for side in (~bits, bits):
+                for run in _runs(self.length):
+                    (places,) = side[run].nonzero()
+                    ids[run][places] = below[done : done + len(places)]
+                    done += len(places)
         return ids
 
     def _descend(self, token_id: int) -> np.ndarray:
@@ -108,3 +114,7 @@ class WaveletMatrix:
             ones = self._rank(level, places + step)
             places += step * ((ones if bit else places + step - ones) <= ranks)
         return places
+
+
+def _runs(length: int) -> list[slice]:
+    return [slice(start, start + _RUN) for start in range(0, length + 1, _RUN)]
