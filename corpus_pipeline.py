@@ -8,18 +8,20 @@ text is an empty one, rows with null or repeated ids are judged by their texts,
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline.llm import decontamination, jaccard, mixing, quality, queries
-from hazeline.llm.corpus import read_documents, read_table
+from hazeline.llm.corpus import read_documents, read_table, small_batches
 from hazeline.runtime import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are probably junk or toxic. Without labels to learn from, all stay."""
-    return quality.drop_faulty(docs, queries.quality_model(docs, sf_dir), queries.SITE_LEVELS)
+    with small_batches(spark):
+        return quality.drop_faulty(docs, queries.quality_model(docs, sf_dir), queries.SITE_LEVELS)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group linked by 80% of their five-word shingles; rows without words all stay."""
-    return jaccard.drop_near_duplicates(docs, jaccard.Similarity(shingle_words=5, percent=80))
+    with small_batches(spark):
+        return jaccard.drop_near_duplicates(docs, jaccard.Similarity(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.llm.arrays import PIECE_BYTES
 from hazeline.operators.joins import lookup
-from hazeline.runtime import materialize
+from hazeline.runtime import default_option, materialize
 from hazeline.storage import Storage
 
 # Ids may be null or repeated, so a document is known by its id together with a hash of its text.
@@ -32,6 +34,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else docs
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions inside the block hand texts to Python about one piece at a time.
+
+    Spark's own batches hold up to 10,000 texts, and each lies twice outside the JVM's heap and again in the worker.
+    """
+    return default_option(spark, "spark.sql.execution.arrow.maxBytesPerBatch", PIECE_BYTES)
+
+
 def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 

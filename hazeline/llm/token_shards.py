@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazeline.llm.arrays import bounds_of, pieces, to_binary
-from hazeline.llm.corpus import constant, whole_text
+from hazeline.llm.arrays import bounds_of, pieces, release_memory, to_binary
+from hazeline.llm.corpus import constant, small_batches, whole_text
 from hazeline.llm.encoding import WordEncoder, encode_texts, load_tokenizer
 from hazeline.llm.wavelet import WaveletMatrix
 from hazeline.runtime import fixed_partitions
@@ -122,14 +122,16 @@ def write_token_shards(
             encoders.append(WordEncoder(tokenizer) if word_by_word else partial(encode_texts, tokenizer))
         for piece in pieces(batches, size=_PIECE_BYTES):
             ids, bounds = encoders[0](piece["text"])
-            ended = np.split(np.insert(ids, bounds[1:], end_id), (bounds + np.arange(len(bounds)))[1:-1])
-            yield from zip(piece["doc_id"].to_pylist(), ended)
+            ended = np.insert(ids, bounds[1:], end_id)
+            ended = ended.astype(np.min_scalar_type(ended.max()))
+            yield from zip(piece["doc_id"].to_pylist(), np.split(ended, (bounds + np.arange(len(bounds)))[1:-1]))
 
     order = [F.asc_nulls_last("doc_id"), F.crc32("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     ordered = texts.repartitionByRange(fixed_partitions(spark), *order).sortWithinPartitions(*order, "text")
     shards = ordered.mapInArrow(lambda batches: _cut_into_shards(encode(batches), shard_tokens), _SHARD_SCHEMA)
-    shards.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/shards", compression="zstd")
+    with small_batches(spark):
+        shards.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/shards", compression="zstd")
     shared.unpersist()
 
     written = spark.read.schema(_SHARD_SCHEMA).parquet(f"{folder}/shards")
@@ -148,6 +150,7 @@ def _cut_into_shards(documents: Iterator[tuple[int | None, np.ndarray]], size: i
             parts.append(ids)
             if (tokens := tokens + len(ids)) >= size:
                 break
+        release_memory()
         if not parts:
             return
         yield pa.record_batch(
@@ -169,5 +172,6 @@ def _for_each(shards: DataFrame, read: Callable[[_Shard], dict], schema: str) ->
             for start, doc_ids, lengths, data in zip(*batch.columns):
                 bounds, matrix = bounds_of(lengths.values.to_numpy()), WaveletMatrix.from_bytes(data.as_py())
                 yield pa.record_batch(read(_Shard(start.as_py(), doc_ids.values, bounds, matrix)))
+        release_memory()
 
     return shards.select("start", "doc_ids", "lengths", "matrix").mapInArrow(read_all, schema)

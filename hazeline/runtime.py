@@ -1,7 +1,9 @@
 """Session-level helpers: shared scratch space, cutting lineage, and running actions side by side."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,12 +28,35 @@ SESSION_OPTIONS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_option_users, _option_users_lock = Counter(), threading.Lock()
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the :data:`SESSION_OPTIONS`; the master and its resources are left to the caller."""
     return SparkSession.builder.appName("hazeline").config(map=SESSION_OPTIONS)
 
 
+@contextmanager
+def default_option(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Set an option for the actions inside the block. A value that the user has chosen is left alone.
+
+    The option belongs to the session, so the last of the blocks that run side by side takes it back.
+    """
+    with _option_users_lock:
+        if is_ours := _option_users[spark, name] > 0 or spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+            _option_users[spark, name] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _option_users_lock:
+                _option_users[spark, name] -= 1
+                if not _option_users[spark, name]:
+                    del _option_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, which only local mode may leave unset."""
     context = spark.sparkContext

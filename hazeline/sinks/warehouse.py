@@ -15,12 +15,11 @@ days, with many folders, the small ones are merged in the same commit. Nothing i
 
 import json
 import logging
-import threading
 import uuid
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date
 from typing import Any, NamedTuple
 
@@ -28,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazeline.runtime import materialize
+from hazeline.runtime import default_option, materialize
 from hazeline.settings import check_identifier
 from hazeline.storage import Storage
 
@@ -41,7 +40,6 @@ MOST_FOLDERS = 24
 MOST_OPEN_FILES = 32
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
-_unsorted_writes, _unsorted_writes_lock = Counter(), threading.Lock()
 
 _TABLE, _DAY = "stored_table", "stored_day"
 
@@ -317,26 +315,12 @@ class Commit:
         return [folder] if self.written[name] else []
 
 
-@contextmanager
-def _without_sorting(spark: SparkSession) -> Iterator[None]:
+def _without_sorting(spark: SparkSession) -> AbstractContextManager[None]:
     """Let a task keep a file open for each folder, where Spark would first sort all of the task's rows by folder.
 
-    Only a task that meets :data:`MOST_OPEN_FILES` folders sorts the rest. The option belongs to the session, so the
-    last of the writes that run side by side takes it back. A value that the user has chosen is left alone.
+    Only a task that meets :data:`MOST_OPEN_FILES` folders sorts the rest.
     """
-    with _unsorted_writes_lock:
-        if is_ours := _unsorted_writes[spark] > 0 or spark.conf.get(_OPEN_FILES, None) is None:
-            spark.conf.set(_OPEN_FILES, MOST_OPEN_FILES)
-            _unsorted_writes[spark] += 1
-    try:
-        yield
-    finally:
-        if is_ours:
-            with _unsorted_writes_lock:
-                _unsorted_writes[spark] -= 1
-                if not _unsorted_writes[spark]:
-                    del _unsorted_writes[spark]
-                    spark.conf.unset(_OPEN_FILES)
+    return default_option(spark, _OPEN_FILES, MOST_OPEN_FILES)
 
 
 def _snapshot_sizes(rows: DataFrame) -> DataFrame:

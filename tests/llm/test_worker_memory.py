@@ -6,7 +6,11 @@ import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pytest
 
+import corpus_pipeline
+from hazeline.llm import jaccard, token_shards
+from hazeline.llm.arrays import PIECE_BYTES, pieces
 from hazeline.llm.wavelet import WaveletMatrix
 
 FREED_BETWEEN_KEPT_ARRAYS = """
@@ -36,3 +40,16 @@ def test_a_shard_is_decoded_in_a_few_bytes_per_token():
     decoded, (_, peak) = matrix.decode(), tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert np.array_equal(decoded, ids) and peak < 9 * len(ids)
+
+
+@pytest.mark.parametrize(("module", "stage"), [(jaccard, "near_duplicates"), (token_shards, "token_shards")])
+def test_long_texts_reach_a_worker_in_small_batches(spark, monkeypatch, module, stage):
+    def checked(batch):
+        if batch.nbytes > 1.5 * PIECE_BYTES:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(module, "pieces", lambda batches, *more, **named: pieces(map(checked, batches), *more, **named))
+    docs = spark.range(400, numPartitions=2).selectExpr("id AS doc_id", "repeat(md5(string(id)) || ' ', 1500) AS text")
+    assert dict(corpus_pipeline.STAGES)[stage](spark, docs, "").count() == 400
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
