@@ -34,7 +34,7 @@ from hazeline.llm.arrays import bounds_of, changes, from_binary, mix, owners_of,
 from hazeline.llm.blocks import as_records, records_with_shared_keys
 from hazeline.llm.corpus import MOST_BROADCAST_ROWS, broadcast_if_few, text_bytes, whole_text
 from hazeline.llm.words import shingle_hashes, split_words
-from hazeline.operators.joins import lookup
+from hazeline.operators.joins import lookup, sieved
 from hazeline.runtime import materialize
 
 # Texts under one id are told apart by a short hash, because every window carries it.
@@ -210,7 +210,9 @@ def _with_other_holders(
     # Where a document is itself the first holder, there is no earlier one.
     verdicts = verified.where(F.col("doc_id") != F.col("source_id"))
     shingles = _contested_shingles(rule, windows, hashed, verdicts.where(F.isnotnull("failed")))
-    seen = shingles.where(F.col("first_id") < F.col("doc_id")).groupBy(_KEY)
+    tally = shingles.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"))
+    tally = broadcast_if_few(tally)
+    seen = lookup(shingles, tally, ["signature"]).where(F.col("first_id") < F.col("doc_id")).groupBy(_KEY)
     seen = seen.agg(F.collect_list(F.struct("start", "signature", "holders")).alias("seen"))
     seen = materialize(seen.where(F.size("seen") >= rule.common_shingles))
     probes = _probes(rule, seen, verdicts)
@@ -218,10 +220,10 @@ def _with_other_holders(
         return
 
     drawn = 1 + F.pmod(F.xxhash64(*_KEY), F.greatest(F.col("holders") - 1, F.lit(1)))
-    partners = lookup(shingles, broadcast_if_few(probes.select("signature").distinct()), ["signature"], "semi")
+    probed = broadcast_if_few(_among(tally, probes, ["signature"]))
+    partners = lookup(sieved(shingles, probes, ["signature"]), probed, ["signature"], "inner")
     partners = partners.withColumn("turn", F.when(F.col("doc_id") == F.col("first_id"), 0).otherwise(drawn))
     partners = materialize(_around(rule, partners, "turn"))
-    hashed = materialize(hashed.join(broadcast_if_few(partners.select(_KEY).distinct()), _KEY, "semi"))
     partners = partners.toDF("signature", *_SOURCE_KEY, "turn", "source_start", "source_end")
     tried, reach = 0, 1
     while not probes.isEmpty():
@@ -230,18 +232,22 @@ def _with_other_holders(
         passed = materialize(_verified(rule, candidates, hashed).where(F.isnull("failed")))
         yield passed
         verdicts, tried, reach = verdicts.union(passed), reach, reach * _PARTNER_GROWTH
-        probes = _probes(rule, seen.join(probes, _KEY, "semi"), verdicts).where(F.col("holders") > tried)
+        probes = _probes(rule, _among(seen, probes, _KEY), verdicts).where(F.col("holders") > tried)
+
+
+def _among(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose key is in a stored ``table``. Most others are dropped where they are read, unshuffled."""
+    return lookup(sieved(rows, table, keys), table.select(keys).distinct(), keys, "semi")
 
 
 def _contested_shingles(rule: PassageRule, windows: DataFrame, hashed: DataFrame, failed: DataFrame) -> DataFrame:
-    """The shared shingles in all windows with a failed passage's signature, with ``holders`` and their ``first_id``."""
+    """The shared shingles in all windows with a failed passage's signature."""
     inside = (F.col("start") <= F.col("last")) & (F.col("first") <= F.col("end") - rule.least_words)
-    signatures = windows.join(failed.select(*_KEY, "first", "last"), _KEY).where(inside).select("signature").distinct()
-    stretches = materialize(_merged(lookup(windows, broadcast_if_few(signatures), ["signature"], "semi"), _KEY))
-    stretches = stretches.join(hashed, _KEY).withColumn("hashes", _cut_out("start", "end"))
-    shingles = _shared_runs(stretches, rule.shingle_words).drop("end")
-    tally = shingles.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("first_id"))
-    return lookup(shingles, broadcast_if_few(tally), ["signature"])
+    contested = sieved(windows, failed, _KEY).join(failed.select(*_KEY, "first", "last"), _KEY).where(inside)
+    signatures = materialize(contested.select("signature").distinct())
+    stretches = materialize(_merged(_among(windows, signatures, ["signature"]), _KEY))
+    stretches = _with_words(stretches, hashed, _KEY).withColumn("hashes", _cut_out("start", "end"))
+    return _shared_runs(stretches, rule.shingle_words).drop("end")
 
 
 def _probes(rule: PassageRule, seen: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -314,10 +320,16 @@ def _cut_out(start: str, end: str) -> Column:
     return F.substring("hashes", size * F.col(start) + 1, size * (F.col(end) - F.col(start)))
 
 
+def _with_words(spans: DataFrame, hashed: DataFrame, key: list[str]) -> DataFrame:
+    """Stored ``spans`` with the ``hashes`` of the text that ``key`` names. Hardly any other text is shuffled."""
+    return spans.join(sieved(hashed.toDF(*key, "hashes"), spans, key), key)
+
+
 def _verified(rule: PassageRule, candidates: DataFrame, hashed: DataFrame) -> DataFrame:
-    with_source = candidates.join(hashed.toDF(*_SOURCE_KEY, "hashes"), _SOURCE_KEY)
+    with_source = _with_words(candidates, hashed, _SOURCE_KEY)
     with_source = with_source.withColumn("theirs", _cut_out("source_start", "source_end")).drop("hashes")
-    with_both = with_source.join(hashed, _KEY).withColumn("ours", _cut_out("start", "end")).drop("hashes")
+    with_both = with_source.join(sieved(hashed, candidates, _KEY), _KEY)
+    with_both = with_both.withColumn("ours", _cut_out("start", "end")).drop("hashes")
     added = {"first": "int", "last": "int", "failed": "binary"}
     schema = candidates.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
     return with_both.mapInArrow(partial(_verify, rule, candidates.columns), schema)

@@ -1,7 +1,10 @@
+import re
+
 import numpy as np
 
 from hazeline.llm.corpus import read_documents
-from hazeline.llm.passages import compact_windows, find_repeats, remove_repeats
+from hazeline.llm.passages import PassageRule, _verified, compact_windows, find_repeats, remove_repeats
+from hazeline.runtime import materialize
 from tests.llm.texts import awkward_rows, documents, in_order, shingles_of, words_of
 
 
@@ -99,6 +102,19 @@ def test_the_sample_loses_every_repeated_run_and_nothing_of_its_own(spark, sampl
     assert repeated > 10_000 and missed == 0
 
 
+def test_only_the_texts_of_candidates_are_shuffled_to_verify_them(spark, capsys, without_broadcasts):
+    hashed = spark.range(5_000).selectExpr("id AS doc_id", "0L AS version", "unhex(repeat(md5('a'), 15)) AS hashes")
+    keys = "id + 10 AS doc_id", "0L AS version", "id AS source_id", "0L AS source_version"
+    candidates = spark.range(10).selectExpr(*keys, "0 AS start", "60 AS end", "0 AS source_start", "60 AS source_end")
+    verified = _verified(PassageRule(), materialize(candidates), materialize(hashed))
+    assert sorted((row.doc_id, row.end, row.failed) for row in verified.collect()) == [
+        (number, 60, None) for number in range(10, 20)
+    ]
+    verified.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) == 10
+
+
 def test_awkward_rows(awkward):
     found = remove_repeats(awkward).select("doc_id", "text").collect()
     expected = [(doc_id, "" if doc_id == 2**62 else text or "") for doc_id, text, *_ in awkward_rows()]
