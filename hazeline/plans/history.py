@@ -158,8 +158,18 @@ def _values(incoming: DataFrame) -> list[str]:
     return [name for name in incoming.columns if name not in (*_OFFER, "variants")]
 
 
-def _spread(values: Column | str) -> Column:
-    return F.xxhash64(F.coalesce("unit_id", F.to_json(values)), "utc_ts")
+def _spread(values: Column | str | None = None) -> Column:
+    """A hash that a unit's readings share if they lie whole hours apart.
+
+    That is 24 keys a day at most, so a unit that floods its feed is still shared out.
+    """
+    unit = F.col("unit_id") if values is None else F.coalesce("unit_id", F.to_json(values))
+    return F.xxhash64(unit, F.minute("utc_ts"), F.extract(F.lit("SECOND"), "utc_ts"))
+
+
+def _key_hash() -> Column:
+    """Sorts a unit's keys side by side, so that a file holds its name and place once, however many units there are."""
+    return F.shiftleft(F.xxhash64("unit_id"), 32).bitwiseOR(F.shiftrightunsigned(F.xxhash64("utc_ts"), 32))
 
 
 def offers(incoming: DataFrame) -> DataFrame:
@@ -243,11 +253,11 @@ def replay(inputs: DataFrame) -> DataFrame:
 
 def outcomes(stored: DataFrame, all_offers: DataFrame, count: int = 0) -> DataFrame:
     """The stored rows and the :func:`offers`, each with one of :data:`OUTCOMES`. Their ``count`` sizes the tasks."""
-    stored = stored.withColumn("slice", _slice(F.xxhash64("unit_id", "utc_ts")))
+    stored = stored.withColumn("slice", _slice(_spread()))
     offered = all_offers.withColumn("created_at", F.col("fetched_at"))
     shared = [name for name in offered.columns if name in stored.columns]
     rows = in_portions(stored.select(*shared).unionByName(offered, allowMissingColumns=True), count, "slice")
-    rows = rows.withColumn("key_hash", F.xxhash64("unit_id", "utc_ts"))
+    rows = rows.withColumn("key_hash", _key_hash())
     merged = upsert.with_outcomes(rows, _MERGE_KEY, SNAPSHOT_ORDER, TRACKED)
     return merged.withColumn("outcome", F.when(F.isnull("reason"), F.col("outcome")).otherwise(REFUSED))
 

@@ -1,5 +1,8 @@
 """The way that merges of many rows take, forced here with small thresholds."""
 
+from itertools import groupby
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +11,7 @@ from hazeline.jobs import history as jobs
 from hazeline.operators import joins
 from hazeline.plans import history
 from tests.awkward import AwkwardTables
-from tests.support import assert_matches_statement, sensor_row, values
+from tests.support import assert_matches_statement, sensor_row, stored_row, values
 
 
 @pytest.fixture
@@ -50,3 +53,19 @@ def test_only_repeated_sensor_rows_are_shuffled_twice(spark, inputs, settings, r
     merged = jobs.history_sync_purple_air(spark, inputs.path, settings)
     assert_matches_statement(merged, "history_sync_purple_air", inputs.path)
     assert [values(rows, "unit_id") for rows in reduced] == [["7"] * 51]
+
+
+def test_a_days_readings_of_a_unit_lie_side_by_side_in_one_file(spark, inputs, settings, reduced):
+    units = range(100)
+    inputs.deliver("reading_history", *[stored_row(str(unit), hour) for hour in range(4) for unit in units])
+    inputs.deliver("sensor_readings", *[sensor_row(unit, hour, hour + 1) for hour in range(2, 8) for unit in units])
+    merged = jobs.history_sync_purple_air(spark, inputs.path, settings)
+    assert_matches_statement(merged, "history_sync_purple_air", inputs.path)
+    files = [pq.ParquetFile(path).read()["unit_id"].to_pylist() for path in merged.inputFiles()]
+    assert len(files) > 1 and sorted(int(unit) for file in files for unit, _ in groupby(file)) == list(units)
+
+
+@pytest.mark.parametrize("step", ["MINUTE", "SECOND", "MICROSECOND"])
+def test_a_unit_that_floods_a_day_with_readings_is_shared_out(spark, step):
+    time = f"timestampadd({step}, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS utc_ts"
+    assert spark.range(60).selectExpr("'7' AS unit_id", time).select(history._spread()).distinct().count() == 60
