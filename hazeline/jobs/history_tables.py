@@ -27,7 +27,7 @@ from hazeline.operators import upsert
 from hazeline.operators.joins import lookup, sieved
 from hazeline.plans import history, snapshots
 from hazeline.plans.history import Source
-from hazeline.runtime import materialize, side_by_side
+from hazeline.runtime import default_option, materialize, side_by_side
 from hazeline.sinks.warehouse import Commit, Days, Output, Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,10 +85,13 @@ class HistoryTables:
             note = partial(commit.append, self._applied, feed.select("file_id").distinct())
         merge = self._merge_again if self.merges else self._merge_first
         commit.state["merges"] = self.merges = self.merges + 1
-        counts, _ = side_by_side(spark, partial(merge, incoming.withColumn("created_at", F.col("fetched_at"))), note)
-        figures = [F.lit(counts[outcome]).cast("bigint").alias(outcome) for outcome in history.OUTCOMES]
-        source = F.lit(self._source.name).alias("source")
-        commit.append(MERGES, spark.range(1, numPartitions=1).select(source, *figures))
+        incoming = incoming.withColumn("created_at", F.col("fetched_at"))
+        # The names and places of many units overflow Parquet's dictionaries, and Snappy would hardly shrink them.
+        with default_option(spark, "spark.sql.parquet.compression.codec", "zstd"):
+            counts, _ = side_by_side(spark, partial(merge, incoming), note)
+            figures = [F.lit(counts[outcome]).cast("bigint").alias(outcome) for outcome in history.OUTCOMES]
+            source = F.lit(self._source.name).alias("source")
+            commit.append(MERGES, spark.range(1, numPartitions=1).select(source, *figures))
         log.info("%s: %s", self._source.name, ", ".join(f"{counts[name]} {name}" for name in history.OUTCOMES[1:]))
 
     def _merge_first(self, incoming: DataFrame) -> Counter:

@@ -254,10 +254,9 @@ def replay(inputs: DataFrame) -> DataFrame:
 def outcomes(stored: DataFrame, all_offers: DataFrame, count: int = 0) -> DataFrame:
     """The stored rows and the :func:`offers`, each with one of :data:`OUTCOMES`. Their ``count`` sizes the tasks."""
     stored = stored.withColumn("slice", _slice(_spread()))
-    offered = all_offers.withColumn("created_at", F.col("fetched_at"))
-    shared = [name for name in offered.columns if name in stored.columns]
-    rows = in_portions(stored.select(*shared).unionByName(offered, allowMissingColumns=True), count, "slice")
-    rows = rows.withColumn("key_hash", _key_hash())
+    shared = [name for name in dict.fromkeys([*all_offers.columns, "created_at"]) if name in stored.columns]
+    rows = in_portions(stored.select(*shared).unionByName(all_offers, allowMissingColumns=True), count, "slice")
+    rows = rows.withColumns({"key_hash": _key_hash(), "created_at": F.coalesce("fetched_at", "created_at")})
     merged = upsert.with_outcomes(rows, _MERGE_KEY, SNAPSHOT_ORDER, TRACKED)
     return merged.withColumn("outcome", F.when(F.isnull("reason"), F.col("outcome")).otherwise(REFUSED))
 

@@ -1,6 +1,7 @@
 """The way that merges of many rows take, forced here with small thresholds."""
 
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,3 +70,12 @@ def test_a_days_readings_of_a_unit_lie_side_by_side_in_one_file(spark, inputs, s
 def test_a_unit_that_floods_a_day_with_readings_is_shared_out(spark, step):
     time = f"timestampadd({step}, id, TIMESTAMP_NTZ '2025-01-01 00:00:00') AS utc_ts"
     assert spark.range(60).selectExpr("'7' AS unit_id", time).select(history._spread()).distinct().count() == 60
+
+
+def test_merges_compress_all_that_they_store_with_zstd(spark, inputs, settings):
+    inputs.deliver("sensor_readings", sensor_row(1, 0, 1, 10), sensor_row(1, 0, 1.2, 20))
+    changes = jobs.history_changelog(spark, inputs.path, settings)
+    assert values(changes, "old_raw_pm25", "new_raw_pm25") == [(10, 20)]
+    files = map(pq.read_metadata, Path(settings.warehouse).rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+    assert spark.conf.get("spark.sql.parquet.compression.codec", None) is None
